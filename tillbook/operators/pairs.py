@@ -1,0 +1,82 @@
+"""Exact counts of the item pairs that share enough baskets, however large some baskets are."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import lookup
+from tillbook.scratch import materialize
+
+PAIR = ["item_a", "item_b"]
+
+
+def _narrow_pairs(items: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The pairs of baskets that are known to be small."""
+    return (
+        items.groupBy(*basket)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    )
+
+
+def _sliced_pairs(items: DataFrame, basket: Sequence[str], width: int) -> DataFrame:
+    """The pairs of large baskets, each spread over as many slices as it has `width` items."""
+    slices = items.groupBy(*basket).agg(F.ceil(F.count("*") / width).alias("slices"))
+    sized = lookup(items, slices, basket)
+    own_slice = F.pmod(F.xxhash64("item"), F.col("slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    keys = [*basket, "slice"]
+    left = sized.select(*basket, own_slice.alias("slice"), F.col("item").alias("item_a"))
+    right = sized.select(*basket, every_slice.alias("slice"), F.col("item").alias("item_b"))
+    return left.join(right.hint("merge"), keys).where(F.col("item_a") < F.col("item_b")).select(PAIR)
+
+
+def _shared_baskets(counts: DataFrame, wide: DataFrame, visits: DataFrame, min_baskets: int) -> DataFrame:
+    """One row per wide basket that a counted pair shares, for pairs with an item that is no regular.
+
+    Pairs that could not reach the minimum even so are not looked up.
+    """
+    for side in "ab":
+        counts = lookup(counts, visits.toDF(f"item_{side}", f"visits_{side}"), f"item_{side}")
+    at_most = F.least("visits_a", "visits_b")
+    rarer_first = F.when(F.col("visits_a") <= F.col("visits_b"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
+    return (
+        counts.where((at_most < min_baskets) & (F.col("count") + at_most >= min_baskets))
+        .select(*PAIR, rarer_first[0].alias("item"), rarer_first[1].alias("partner"))
+        .join(wide, "item")
+        .withColumn("item", F.col("partner"))
+        .join(wide, wide.columns, "left_semi")
+        .select(PAIR)
+    )
+
+
+def frequent_pairs(items: DataFrame, basket: Sequence[str], min_baskets: int, width: int = 64) -> DataFrame:
+    """Each pair `item_a` < `item_b` that shares at least `min_baskets` baskets, with their `count`.
+
+    `items` has one row per basket and `item`, and is read several times. Baskets of up to `width` items
+    list their pairs. A wider basket pairs only its *regulars*, the items that are in `min_baskets` wide
+    baskets. Any other frequent pair must also occur in a narrow basket, and its count is completed by
+    looking it up in the few wide baskets of its rarer item. So a giant basket is never squared, and
+    still counts in full.
+    """
+    sizes = items.groupBy(*basket).count()
+    wide_baskets = materialize(sizes.where(F.col("count") > width).select(*basket))
+    if wide_baskets.isEmpty():
+        return _narrow_pairs(items, basket).groupBy(PAIR).count().where(F.col("count") >= min_baskets)
+
+    narrow = items.join(wide_baskets, list(basket), "left_anti")
+    counts = materialize(_narrow_pairs(narrow, basket).groupBy(PAIR).count())
+    wide = materialize(items.join(wide_baskets, list(basket), "left_semi"))
+    visits = wide.groupBy("item").count()
+    regulars = lookup(wide, visits.where(F.col("count") >= min_baskets), "item", "left_semi")
+    more = _sliced_pairs(regulars, basket, width).unionByName(_shared_baskets(counts, wide, visits, min_baskets))
+    return (
+        counts.unionByName(more.withColumn("count", F.lit(1)))
+        .groupBy(PAIR)
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_baskets)
+    )

@@ -1,0 +1,131 @@
+"""Unpacks one `.xlsx` file (ECMA-376) into raw cells. What the cells mean is decided in Spark."""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
+
+# The ids of the standard's built-in date and time formats.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a format code that show no field: quoted text, escaped or padding characters, colours, locales.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
+_ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_HALF_SECOND = timedelta(milliseconds=500)
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+def _column_number(position: str) -> int:
+    number = 0
+    for letter in position.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+class Workbook:
+    """The sheets of a workbook. Anything but a complete workbook raises, here or while it is read."""
+
+    def __init__(self, content: bytes):
+        self._zip = ZipFile(io.BytesIO(content))
+        main = dict(self._links("").values())["officeDocument"]
+        book, links = self._part(main), self._links(main)
+        parts = dict(links.values())
+        self._ns = book.tag.removesuffix("workbook")
+        self.sheets = {
+            _unescape(sheet.attrib["name"]): links[value][1]
+            for sheet in book.find("{*}sheets")
+            for attribute, value in sheet.items()
+            if attribute.endswith("}id")
+        }
+        from_1904 = any(node.get("date1904") in ("1", "true") for node in book.iterfind("{*}workbookPr"))
+        self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        self._strings = [self._text(item) for item in self._part(parts.get("sharedStrings"))]
+        self._date_styles = self._find_date_styles(self._part(parts.get("styles")))
+
+    def _part(self, name: str | None) -> Element:
+        return fromstring(self._zip.read(name)) if name else Element("absent")
+
+    def _links(self, part: str) -> dict[str, tuple[str, str]]:
+        """The kind and name of each part that a part links to, by link id."""
+        folder, name = posixpath.split(part)
+        return {
+            link.attrib["Id"]: (
+                posixpath.basename(link.attrib["Type"]),
+                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            )
+            for link in self._part(posixpath.join(folder, "_rels", f"{name}.rels"))
+        }
+
+    @staticmethod
+    def _find_date_styles(styles: Element) -> set[str]:
+        shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+            fields = _FORMAT_LITERAL.sub("", custom.get("formatCode", "").lower())
+            shows_date[custom.get("numFmtId")] = any(letter in fields for letter in "ymdhs")
+        cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
+
+    def _text(self, item: Element) -> str:
+        """Plain text, or rich-text runs joined. Phonetic hints are no part of it."""
+        runs = [item, *item.findall(f"{self._ns}r")]
+        return _unescape("".join([run.findtext(f"{self._ns}t", "") for run in runs]))
+
+    def _date(self, stored: str, is_serial: bool) -> tuple[str, str]:
+        try:
+            if is_serial:
+                days = float(stored)
+                # The 1900 epoch counts a 29 February that never was.
+                moment = self._epoch + timedelta(days + (self._epoch.year < 1900 and 0 < days < 60))
+            else:
+                moment = datetime.fromisoformat(stored).replace(tzinfo=None)
+            return "date", (moment + _HALF_SECOND).isoformat(" ", "seconds")
+        except (OverflowError, ValueError):
+            return "error", "#VALUE!"
+
+    def _value(self, cell: Element) -> tuple[str, str] | None:
+        storage = cell.get("t", "n")
+        if storage == "inlineStr":
+            item = cell.find(f"{self._ns}is")
+            return None if item is None else ("text", self._text(item))
+        stored = cell.findtext(f"{self._ns}v")
+        if storage == "str" and stored is not None:
+            return "text", _unescape(stored)
+        if not stored:
+            return None
+        if storage == "n":
+            if cell.get("s", "0") in self._date_styles:
+                return self._date(stored, is_serial=True)
+            # Whole numbers keep every digit; others lose binary noise such as 1.0049999999999999.
+            return "number", stored if stored.lstrip("-").isdigit() else f"{Decimal(repr(float(stored))):f}"
+        if storage == "s":
+            return "text", self._strings[int(stored)]
+        if storage == "b":
+            return "boolean", "true" if stored in ("1", "true") else "false"
+        return self._date(stored, is_serial=False) if storage == "d" else ("error", stored)
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, list[tuple[int, str, str]]]]:
+        """Each row that holds a value: its number, and the column, kind and text of those cells.
+
+        Numbers come in plain notation, dates as `yyyy-MM-dd HH:mm:ss`, formulas as their stored result.
+        """
+        row_tag, row_no = f"{self._ns}row", 0
+        for _, row in iterparse(self._zip.open(self.sheets[sheet])):
+            if row.tag != row_tag:
+                continue
+            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, []
+            for cell in row:
+                position = cell.get("r")
+                column_no = _column_number(position) if position else column_no + 1
+                if value := self._value(cell):
+                    cells.append((column_no, *value))
+            row.clear()
+            if cells:
+                yield row_no, cells
