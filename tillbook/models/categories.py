@@ -16,12 +16,8 @@ from tillbook.operators.joins import lookup
 _DOUBT = 2
 
 
-def _folded_name() -> Column:
-    return F.lower(F.upper("nombre"))
-
-
 def _word() -> Column:
-    words = F.regexp_extract_all(_folded_name(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.upper("nombre"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.explode(F.array_distinct(words)).alias("word")
 
 
@@ -32,7 +28,7 @@ def _best_category(merit: str) -> Column:
 
 def with_roles(products: DataFrame, test_share: float = 0.2) -> DataFrame:
     """The distinct names and categories, as 'train', 'test' or 'unlabelled'. The name alone decides the split."""
-    held_out = F.shiftrightunsigned(F.xxhash64(_folded_name()), 32) < test_share * 2**32
+    held_out = F.shiftrightunsigned(F.xxhash64(F.upper("nombre")), 32) < test_share * 2**32
     role = F.when(F.coalesce("categoria", F.lit("")) == "", "unlabelled").when(held_out, "test").otherwise("train")
     return products.select("nombre", "categoria").dropna(subset="nombre").distinct().withColumn("role", role)
 

@@ -37,6 +37,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphans(data.sales, data.customers, data.products)
 
 
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows that break each declared rule."""
+    return constraints.scorecard(Dataset(spark, data_dir).star)
+
+
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows staged as text in their declared types, with the columns that do not fit."""
     return constraints.conform(Dataset(spark, data_dir).staged_text)

@@ -13,10 +13,12 @@ from tillbook.frames import empty_frame
 from tillbook.functions.conversion import convert, is_unfit, names_where
 from tillbook.schema import TEXT, TableSpec, struct
 from tillbook.sources import landing
-from tillbook.sources.published import PublishedFolder
+from tillbook.sources.published import Export
 
 # With a stated line end, Spark leaves the line breaks inside quoted fields as they are.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READING = {**_DIALECT, "multiLine": True}
+_WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -25,8 +27,8 @@ def _raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     fields = struct(**dict.fromkeys(spec.columns, TEXT), malformed=TEXT)
     if not files.exists(f"{uri}/{spec.name}"):
         return empty_frame(spark, fields.add("archivo", TEXT))
-    reader = spark.read.schema(fields).options(**_DIALECT, **landing.scan_options("csv"))
-    records = reader.csv(f"{uri}/{spec.name}", multiLine=True, columnNameOfCorruptRecord="malformed")
+    reader = spark.read.schema(fields).options(**_READING, **landing.scan_options("csv"))
+    records = reader.csv(f"{uri}/{spec.name}", columnNameOfCorruptRecord="malformed")
     # The CR of a CRLF is left at the end of the last field, and is all there is of an empty line.
     first, last = F.col(spec.columns[0]), spec.columns[-1]
     is_empty_line = first.eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
@@ -44,6 +46,9 @@ def read_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     that its column cannot take (named in `unfit_columns`, and null), else 'loaded'. `record` keeps the
     text of the first two kinds. Lines may end in LF or CRLF, and an empty field is null, quoted or not.
     Fields may span lines, so each file is read by one task, as a stream.
+
+    Spark's parser does not say whether a field was quoted. So if a record's last field ends in a bare
+    CR, that one character is taken for part of the line end, even inside quotes.
     """
     unfit = names_where({field.name: is_unfit(F.col(field.name), field.dataType) for field in spec.schema})
     is_malformed, has_unfit = F.col("malformed").isNotNull(), F.col("unfit_columns") != ""
@@ -63,32 +68,23 @@ def read_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     )
 
 
-class CsvExport(PublishedFolder):
+class CsvExport(Export):
     """A folder of CSV files. Each export takes the place of the one before, whole or not at all.
 
     Null is written as nothing and empty text as `""`, so every value reads back unchanged.
     """
 
-    @property
-    def folder(self) -> str | None:
-        """Where the current export's files are."""
-        record = self.record()
-        return record and f"{self.uri}/{record['folder']}"
-
     def write(self, rows: DataFrame) -> int:
         """Export rows and return their number. Sorted rows run through the files in name order."""
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_DIALECT)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITING)
         with self.draft() as draft:
-            writer.csv(draft.uri, "append", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            if count := written.get["rows"]:
-                draft.record = {"folder": draft.name}
-        return count
+            writer.csv(draft.uri, mode="append")
+            return self._keep(draft, written.get["rows"])
 
     def read(self, schema: StructType) -> DataFrame:
         """What the current files hold."""
         if not self.exists:
             return empty_frame(self.spark, schema)
         # Unless some other text stands for null, Spark reads quoted empty text as null too.
-        reader = self.spark.read.schema(schema).options(**_DIALECT)
-        return reader.csv(self.folder, multiLine=True, nullValue=uuid.uuid4().hex)
+        return self.spark.read.schema(schema).options(**_READING).csv(self.folder, nullValue=uuid.uuid4().hex)

@@ -23,7 +23,7 @@ _STAMPED_NAME = r"(?:^|/)(-?\d+)@([\d-]+)T([\d.-]+)\.\w+$"
 
 
 def require_folder(spark: SparkSession, folder: str) -> str:
-    """The URI of a landing folder, which must exist."""
+    """The URI of a landing folder, or of a lone file in its place, which must exist."""
     uri = files.qualify(spark, folder)
     if not files.exists(uri):
         raise FileNotFoundError(f"the input folder does not exist: {uri}")
@@ -59,7 +59,9 @@ def _describe(found: DataFrame, id_column: str) -> DataFrame:
 
 def empty_files(spark: SparkSession, folder: str, extension: str, id_column: str) -> DataFrame:
     """The files of no bytes, for which Spark's file sources give no row."""
-    listing = files.list_folder(require_folder(spark, folder), recursive=True)
+    uri = require_folder(spark, folder)
+    lone = files.info(uri)
+    listing = {uri: lone} if lone.is_file else files.list_folder(uri, recursive=True)
     empty = [
         (name, entry.mtime, b"")
         for name, entry in listing.items()

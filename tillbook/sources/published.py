@@ -9,6 +9,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from tillbook import files
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published while this one was working."""
@@ -73,3 +76,20 @@ class PublishedFolder:
             folder.discard()
         else:
             files.write_bytes(self._record_uri(version), json.dumps(draft.record).encode())
+
+
+class Export(PublishedFolder):
+    """A folder of report files, in which each export takes the place of the one before."""
+
+    @property
+    def folder(self) -> str | None:
+        """Where the current export's files are."""
+        record = self.record()
+        return record and f"{self.uri}/{record['folder']}"
+
+    def _keep(self, draft: Draft, rows: int, **details: Any) -> int:
+        """Have a draft published if it holds any rows."""
+        if rows:
+            draft.record = {"folder": draft.name, "rows": rows, **details}
+            log.info("%d rows exported to %s", rows, draft.uri)
+        return rows
