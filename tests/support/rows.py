@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -80,15 +79,3 @@ def snapshot(folder: Path) -> dict[Path, int]:
 
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

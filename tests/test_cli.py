@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import awkward
-from tests.support.rows import settings
 from tillbook.cli import main
+from tillbook.session import configured
 from tillbook.sources.database import URL_SETTING, Database
 
 ADDRESSES = ["--sender", "de@example.com", "--recipient", "para@example.com"]
@@ -41,7 +41,7 @@ def test_each_step_alone(command):
 
 def test_reporting_from_the_database(spark, command):
     assert command("watch", "in", "out")[0] == 0
-    with settings(spark, {URL_SETTING: Database.embedded(spark).url}):
+    with configured(spark, {URL_SETTING: Database.embedded(spark).url}):
         assert command("publish", "out")[0] == 0
         assert "Total de ventas analizadas: 2" in command("report", "elsewhere", "--from-database")[1]
 

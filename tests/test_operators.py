@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import by_hand
-from tests.support import rows as support
 from tests.support.plans import assert_scales, plan_of
 from tests.support.rows import bag, frame
 from tillbook.functions import money
@@ -26,6 +25,7 @@ from tillbook.operators.pairs import frequent_pairs
 from tillbook.operators.repeat import repeat_rows
 from tillbook.operators.spelling import close_names
 from tillbook.schema import COLUMN_TYPES
+from tillbook.session import configured
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 amounts = st.decimals("-9999999999.99", "9999999999.99", places=2)
@@ -150,7 +150,7 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with support.settings(spark, as_if_large):
+    with configured(spark, as_if_large):
         joined = lookup(rows, rows.groupBy("key").count(), "key", how)
         joined.collect()
         assert "skew=true" in plan_of(joined)

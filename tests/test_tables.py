@@ -86,6 +86,16 @@ def test_partitions_are_read_and_replaced_apart_and_the_layout_is_remembered(sto
     assert held(table) == [1, 13] and table.partitions()["none"] == untouched
 
 
+def test_compacting_keeps_rows_and_named_writes_and_supersedes_the_old_folders(store, numbers):
+    table = store.table("t")
+    for number in range(3):
+        table.append(numbers(number), LoadId("a", number))
+    (folders,) = table.partitions().values()
+    assert table.superseded() == []
+    table.compact()
+    assert held(table) == [0, 1, 2] and table.has(LoadId("a", 2)) and table.superseded() == folders
+
+
 def test_a_second_writer_is_noticed(store, numbers):
     table = store.table("t")
     with pytest.raises(ConcurrentWrite), table.draft():

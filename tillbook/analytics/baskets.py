@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import regrouped
 from tillbook.operators.pairs import frequent_pairs
 from tillbook.scratch import materialize
 
@@ -34,9 +34,9 @@ def find_baskets(
     sales: DataFrame, customers: DataFrame, at_least: int, one_in: int, counter_account: str = COUNTER_ACCOUNT
 ) -> Baskets:
     """Form the baskets. Frequent means in `at_least` baskets and in one of every `one_in`."""
-    anonymous = customers.where(F.col("nombre") == counter_account).select("cliente_id").distinct()
+    anonymous = materialize(customers.where(F.col("nombre") == counter_account).select("cliente_id").distinct())
     bought = sales.select(*_BASKET, F.col("producto_id").alias("item")).dropna()
-    items = materialize(lookup(bought, anonymous, "cliente_id", "left_anti").distinct())
+    items = materialize(regrouped(bought.join(anonymous, "cliente_id", "left_anti"), "cliente_id").distinct())
     count = items.select(_BASKET).distinct().count()
     minimum = max(at_least, -(-count // one_in))
     products = items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)

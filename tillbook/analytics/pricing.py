@@ -10,7 +10,7 @@ from tillbook.functions.dates import month_start
 from tillbook.operators import history
 from tillbook.operators.joins import lookup
 from tillbook.operators.merge import latest
-from tillbook.operators.star import Star, with_match_count, with_products
+from tillbook.operators.star import Star, with_categories, with_match_count
 from tillbook.schema import ARRIVAL_ORDER
 
 
@@ -56,17 +56,17 @@ def priced_as_of(sales: DataFrame, products: DataFrame, arriving_products: DataF
 def billed_vs_list(star: Star) -> DataFrame:
     """Billed against list-price amounts of the report rows, per month and category."""
     sales = star.sales.dropna(subset=["fecha", "cantidad", "monto_total"])
-    sales = with_match_count(sales, star.customers, "cliente_id", "matches")
+    sales = with_match_count(sales, star.customers, "cliente_id", "customer_rows")
     billed, listed = F.col("monto_total"), money.list_amount(F.col("cantidad"), F.col("precio"))
     comparisons = {"rows_below": billed < listed, "rows_equal": billed == listed, "rows_above": billed > listed}
-    matches = F.col("matches")
+    times = F.col("customer_rows") * F.col("product_rows")
     return (
-        with_products(sales, star.products.dropna(subset="precio"))
+        with_categories(sales, star.products.dropna(subset="precio"), "precio")
         .groupBy(month_start(), "categoria")
         .agg(
-            money.total(billed * matches).alias("billed"),
-            money.total(listed * matches).alias("list_amount"),
-            *[F.sum(F.when(test, matches).otherwise(0)).alias(name) for name, test in comparisons.items()],
+            money.total(billed, times).alias("billed"),
+            money.total(listed, times).alias("list_amount"),
+            *[F.sum(F.when(test, times).otherwise(0)).alias(name) for name, test in comparisons.items()],
         )
         .select(
             "month_start",

@@ -9,45 +9,71 @@ from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, month_start
 from tillbook.operators.headline import add_up
 from tillbook.operators.ordering import with_sum_before
-from tillbook.operators.star import Star, date_bounds, product_totals, with_match_count, with_products
+from tillbook.operators.star import Star, date_bounds, product_totals, with_categories, with_match_count
 from tillbook.schema import TOTAL
 
 
+def _count_buyers_once() -> dict[str, Column]:
+    """For each kind of group, a flag that is true on just one row of each buyer in each such group."""
+    overall = Window.partitionBy("cliente_id").orderBy("month_start")
+    in_category = Window.partitionBy("cliente_id", "categoria").orderBy("month_start")
+    flags = {}
+    for scope, window in (("overall", overall), ("category", in_category)):
+        before = F.lag("month_start").over(window)
+        flags[f"month_{scope}"] = ~before.eqNullSafe(F.col("month_start"))
+        flags[f"year_{scope}"] = ~F.year(before).eqNullSafe(F.year("month_start"))
+        flags[f"all_{scope}"] = before.isNull()
+    return flags
+
+
 def rollup(star: Star) -> DataFrame:
     """Revenue, units, report rows and exact buyers by month, year and all time, per category and overall.
 
-    Sales are first summed per customer, month and category, so the six groupings repeat those sums
-    rather than the sales, and a hot customer shrinks to a few rows before it meets the customer table.
+    Sales are first summed per customer, month and category, which shrinks a hot customer to a few rows.
+    Flagging each customer's first row in a group then makes distinct buyers add up like the other
+    figures, so the six groupings are taken from one small table of months and categories.
     """
-    sales = star.sales.where(ALL_DATES.contains())
+    times = F.col("product_rows")
     per_buyer = (
-        with_products(sales, star.products)
+        with_categories(star.sales.where(ALL_DATES.contains()), star.products)
         .groupBy("cliente_id", month_start(), "categoria")
-        .agg(money.total("monto_total").alias("total"), F.sum("cantidad").alias("units"), F.count("*").alias("rows"))
+        .agg(
+            money.total("monto_total", times).alias("total"),
+            F.sum(F.col("cantidad") * times).alias("units"),
+            F.sum(times).alias("rows"),
+        )
     )
-    known = with_match_count(per_buyer, star.customers, "cliente_id", "matches")
-    matches = F.col("matches")
-    levels = [["month_start"], ["year_start"], []]
-    level = F.when(F.col("month_start").isNotNull(), "month").when(F.col("year_start").isNotNull(), "year")
-    return (
-        known.withColumn("year_start", F.trunc("month_start", "year"))
-        .groupingSets(levels + [[*keys, "categoria"] for keys in levels], "month_start", "year_start", "categoria")
+    flags, times = _count_buyers_once(), F.col("customer_rows")
+    months = (
+        with_match_count(per_buyer, star.customers, "cliente_id", "customer_rows")
+        .withColumns(flags)
+        .groupBy("month_start", "categoria")
         .agg(
-            (F.grouping("categoria") == 1).alias("all_categories"),
-            money.total(F.col("total") * matches).alias("total"),
-            F.coalesce(F.sum(F.col("units") * matches), F.lit(0)).alias("units"),
-            F.sum(F.col("rows") * matches).alias("total_registros"),
-            F.count_distinct("cliente_id").alias("buyers"),
+            money.total("total", times).alias("total"),
+            *[F.sum(F.col(name) * times).alias(name) for name in ("units", "rows")],
+            *[F.count_if(flag).alias(flag) for flag in flags],
         )
-        .select(
-            level.otherwise("all").alias("period_level"),
-            F.coalesce("month_start", "year_start").alias("period_start"),
-            "all_categories",
-            "categoria",
-            "total",
-            "units",
-            "total_registros",
-            "buyers",
+    )
+    starts = {"month": F.col("month_start"), "year": F.trunc("month_start", "year"), "all": F.lit(None)}
+    groups = [
+        F.struct(
+            F.lit(level).alias("period_level"),
+            start.alias("period_start"),
+            F.lit(scope == "overall").alias("all_categories"),
+            category.alias("categoria"),
+            F.col(f"{level}_{scope}").alias("buyers"),
+        )
+        for level, start in starts.items()
+        for scope, category in (("overall", F.lit(None)), ("category", F.col("categoria")))
+    ]
+    return (
+        months.select(F.inline(F.array(groups)), "total", "units", "rows")
+        .groupBy("period_level", "period_start", "all_categories", "categoria")
+        .agg(
+            money.total("total").alias("total"),
+            F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+            F.sum("rows").alias("total_registros"),
+            F.sum("buyers").alias("buyers"),
         )
     )
 
@@ -69,7 +95,9 @@ def daily_trend(star: Star) -> DataFrame:
     sales = with_match_count(sales, star.customers, "cliente_id", "customer_rows")
     sales = with_match_count(sales, star.products, "producto_id", "product_rows")
     times = F.col("customer_rows") * F.col("product_rows")
-    sold = sales.select("fecha", (F.col("monto_total") * times).alias("total"), times.alias("total_registros"))
+    sold = sales.groupBy("fecha").agg(
+        money.total("monto_total", times).alias("total"), F.sum(times).alias("total_registros")
+    )
     idle = _calendar(star.sales).withColumn("total_registros", F.lit(0))
     days = add_up(sold.unionByName(idle, allowMissingColumns=True), "fecha")
 
@@ -86,8 +114,8 @@ def daily_trend(star: Star) -> DataFrame:
 
 def category_revenue(sales: DataFrame, products: DataFrame, by: Column | str) -> DataFrame:
     """The `total` of the dated sales per category and calendar unit. A null category is a group."""
-    paired = with_products(sales.where(ALL_DATES.contains()), products)
-    return paired.groupBy("categoria", by).agg(money.total("monto_total").alias("total"))
+    paired = with_categories(sales.where(ALL_DATES.contains()), products)
+    return paired.groupBy("categoria", by).agg(money.total("monto_total", F.col("product_rows")).alias("total"))
 
 
 def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:

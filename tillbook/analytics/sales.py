@@ -113,7 +113,7 @@ def category_sums(sales: DataFrame, products: DataFrame, weight: str | None = No
     amount = F.col("monto_total")
     times = F.col(weight) if weight else F.lit(1)
     per_product = sales.groupBy("producto_id").agg(
-        money.total(amount * times if weight else amount).alias("total"),
+        money.total(amount, times).alias("total"),
         F.sum(times).alias("sales"),
         F.sum(F.when(amount.isNotNull(), times).otherwise(0)).alias("amounts"),
     )

@@ -26,7 +26,7 @@ from tillbook.sources.csv_files import CsvExport
 from tillbook.sources.database import URL_VARIABLE, Database
 from tillbook.sources.mail import PickupFolderMailer, SmtpMailer
 from tillbook.sources.tables import Store
-from tillbook.streaming.workbooks import ingest_workbooks
+from tillbook.streaming.workbooks import catch_up, ingest_workbooks
 
 log = logging.getLogger("tillbook")
 
@@ -90,7 +90,11 @@ def load(spark: SparkSession, options: Namespace) -> int:
 
 def watch(spark: SparkSession, options: Namespace) -> int:
     """Append each workbook that has not been loaded yet."""
-    ingest_workbooks(Store(spark, options.store), options.input, every=options.every).awaitTermination()
+    store = Store(spark, options.store)
+    if options.every:
+        ingest_workbooks(store, options.input, every=options.every).awaitTermination()
+    else:
+        catch_up(store, options.input)
     return 0
 
 

@@ -12,11 +12,24 @@ from tillbook.schema import AMOUNT, TOTAL
 CURRENCY = "Gs."
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of amounts, 0 where there are none."""
+def total(amount: Column | str, times: Column | None = None) -> Column:
+    """Aggregate: the sum of amounts, each counted a number of `times`; 0 where there are none."""
+    if times is not None:
+        # Nearly every row counts once, and multiplying decimals is slow.
+        amount = F.col(amount) if isinstance(amount, str) else amount
+        amount = F.when(times == 1, amount).otherwise(amount * times)
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def to_cents(amount: Column) -> Column:
+    """One sale's amount in whole cents. A double holds its twelve digits with room to spare."""
+    return F.rint(amount.cast("double") * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast(AMOUNT)
+
+
 def divide_to_cents(amount: Column, count: Column) -> Column:
     """An amount divided by a positive count, rounded once to cents with halves away from zero.
 
@@ -25,7 +38,7 @@ def divide_to_cents(amount: Column, count: Column) -> Column:
     """
     parts = F.when(count > 0, count.cast("long"))
     cents = F.call_function("div", F.abs(amount) * 200 + parts, parts * 2)
-    return (cents * F.signum(amount).cast("long") * F.lit(Decimal("0.01"))).cast(AMOUNT)
+    return from_cents(cents * F.signum(amount).cast("long"))
 
 
 def list_amount(quantity: Column, price: Column) -> Column:

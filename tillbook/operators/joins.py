@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a join's hot partition over many tasks, but only if both sides come straight
+from a shuffle and nothing afterwards relies on the join's partitioning. An aggregate by the join key,
+before or after, defeats it: Spark shares one shuffle between the two and a hot key stays in one task.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def regrouped(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows with their keys restated as expressions, so that Spark reuses no partitioning by them."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a table that was aggregated by those keys.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its keys, so Spark would reuse that layout and send each hot
-    key whole to one task. Restating the keys as expressions gives the small side a shuffle of its own.
-    It costs nothing when Spark finds that side small enough to broadcast.
+    The aggregate gets a shuffle of its own, unless Spark finds it small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(regrouped(per_key, *keys), keys, how)
 
 
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:

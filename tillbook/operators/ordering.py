@@ -61,14 +61,14 @@ def with_sum_before(
     return ranked.select(*rows.columns, before.alias(name)), overall
 
 
-def lower_median(rows: DataFrame, key: str, value: str, name: str, band_width: int = 10_000) -> DataFrame:
+def lower_median(rows: DataFrame, key: str, value: str, name: str, band_width: int = 10**6) -> DataFrame:
     """Each key's exact lower median of a non-null value: the one at position ceil(n / 2).
 
     Values are counted, and the counts summed in bands. The bands locate the median; only the band
-    that holds it is then sorted. For amounts of twelve digits, neither step sees more than a million
+    that holds it is then sorted. For whole values of twelve digits, neither step sees more than a million
     rows of one key, however many sales it has.
     """
-    counts = rows.groupBy(key, value).count().withColumn("band", F.floor(F.col(value) / band_width))
+    counts = materialize(rows.groupBy(key, value).count()).withColumn("band", F.floor(F.col(value) / band_width))
     whole = Window.partitionBy(key)
     middle = F.shiftright(F.sum("size").over(whole) + 1, 1)
     before = F.sum("size").over(whole.orderBy("band")) - F.col("size")

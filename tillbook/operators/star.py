@@ -58,13 +58,22 @@ def with_match_count(sales: DataFrame, table: DataFrame, key: str, name: str, ho
     return lookup(sales, table.groupBy(key).agg(F.count("*").alias(name)), key, how)
 
 
+def with_categories(sales: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+    """Pair sales with each distinct `categoria`, and `more` columns, of their product.
+
+    `product_rows` says how many product rows a pair stands for.
+    """
+    kinds = products.groupBy(PRODUCTS.key, "categoria", *more).agg(F.count("*").alias("product_rows"))
+    return sales.join(kinds, PRODUCTS.key)
+
+
 def _totals_per_id(
     sales: DataFrame, key: str, other: DataFrame, other_key: str, by: Sequence[str], weight: str | None
 ) -> DataFrame:
     matched = with_match_count(sales.where(ALL_DATES.contains()), other, other_key, "matches")
     times = F.col("matches") * F.col(weight) if weight else F.col("matches")
     return matched.groupBy(key, *by).agg(
-        money.total(F.col("monto_total") * times).alias("total"),
+        money.total("monto_total", times).alias("total"),
         F.coalesce(F.sum(F.col("cantidad") * times), F.lit(0)).alias("units"),
         F.sum(times).alias("total_registros"),
     )

@@ -9,7 +9,8 @@ from tillbook.functions import money
 from tillbook.plans.loading import LoadResult, load_in_order, record_audit, store_rows
 from tillbook.schema import TABLES, TableSpec
 from tillbook.scratch import materialize
-from tillbook.sources import csv_files, landing
+from tillbook.sources import csv_files
+from tillbook.sources.landing import LandingFolder
 from tillbook.sources.tables import Store
 
 
@@ -35,7 +36,8 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
     record_audit(store, folder, outcomes)
 
     listed = (
-        landing.read_files(store.spark, folder, "csv", "archivo_id")
+        LandingFolder(store.spark, folder, "csv")
+        .read()
         .select("archivo_id", "archivo", F.substring_index("archivo", "/", 1).alias("hoja"))
         .where(F.col("hoja").isin([spec.name for spec in TABLES]))
     )

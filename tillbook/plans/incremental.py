@@ -19,7 +19,7 @@ from tillbook.functions import money
 from tillbook.operators.headline import headline, name_totals, with_period
 from tillbook.operators.joins import lookup
 from tillbook.operators.merge import latest, upsert
-from tillbook.operators.star import Star, with_products
+from tillbook.operators.star import Star, with_categories
 from tillbook.schema import SALES
 from tillbook.scratch import materialize
 from tillbook.session import together
@@ -118,14 +118,14 @@ class DailyRevenue:
         return self.store.table("daily_revenue")
 
     def __call__(self, changes: DataFrame, load: LoadId) -> None:
-        sign = F.col("sign").cast("long")
+        times = F.col("sign") * F.col("product_rows")
         delta = (
-            with_products(changes.dropna(subset="fecha"), self.products)
+            with_categories(changes.dropna(subset="fecha"), self.products)
             .groupBy("fecha", "categoria")
             .agg(
-                F.sum(sign).alias("sale_count"),
-                money.total(F.col("monto_total") * sign).alias("total"),
-                F.coalesce(F.sum(F.col("cantidad") * sign), F.lit(0)).alias("units"),
+                F.sum(times).alias("sale_count"),
+                money.total("monto_total", times).alias("total"),
+                F.coalesce(F.sum(F.col("cantidad") * times), F.lit(0)).alias("units"),
             )
         )
         accumulate(self.table, delta, ["fecha", "categoria"], "sale_count", load)

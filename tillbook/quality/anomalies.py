@@ -71,16 +71,24 @@ def id_gaps(sales: DataFrame) -> DataFrame:
 
 
 def amount_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
-    """Sales whose amount per unit is at least `factor` times above or below their product's median."""
-    unit, median = F.col("unit_amount"), F.col("median_unit")
-    priced = sales.where(F.col("producto_id").isNotNull() & (F.col("cantidad") > 0) & (F.col("monto_total") > 0))
-    priced = priced.withColumn("unit_amount", money.divide_to_cents(F.col("monto_total"), F.col("cantidad")))
-    medians = lower_median(priced, "producto_id", "unit_amount", "median_unit").where(median > 0)
-    direction = F.when(unit >= median * factor, "high").when(unit * factor <= median, "low")
+    """Sales whose amount per unit is at least `factor` times above or below their product's median.
+
+    Unit amounts are worked out in whole cents, halves up.
+    """
+    unit, median, quantity = F.col("unit"), F.col("median"), F.col("cantidad").cast("long")
+    usable = sales.where(F.col("producto_id").isNotNull() & (quantity > 0) & (F.col("monto_total") > 0))
+    cents = money.to_cents(F.col("monto_total"))
+    priced = usable.withColumn("unit", F.call_function("div", 2 * cents + quantity, 2 * quantity))
+    is_high, is_low = unit >= median * factor, unit * factor <= median
     return (
-        lookup(priced, medians, "producto_id")
-        .select(*SALES.columns, unit, median, direction.alias("direction"))
-        .dropna(subset="direction")
+        lookup(priced, lower_median(priced, "producto_id", "unit", "median"), "producto_id")
+        .where((median > 0) & (is_high | is_low))
+        .select(
+            *SALES.columns,
+            money.from_cents(unit).alias("unit_amount"),
+            money.from_cents(median).alias("median_unit"),
+            F.when(is_high, "high").otherwise("low").alias("direction"),
+        )
     )
 
 
@@ -100,5 +108,5 @@ def reconciliation(star: Star) -> DataFrame:
         F.count("*").alias("sale_count"),
         money.total("monto_total").alias("billed"),
         F.sum(times).alias("report_rows"),
-        money.total(F.col("monto_total") * times).alias("reported"),
+        money.total("monto_total", times).alias("reported"),
     )

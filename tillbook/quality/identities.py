@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, regrouped
 from tillbook.operators.spelling import close_names
 from tillbook.scratch import materialize
 
@@ -65,7 +65,7 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     """Every pair of ids at one address whose names are equal or at most two edits apart."""
     rows = _comparable(customers).select("cliente_id", F.col("address").alias("block"), "name").dropna()
     shared = rows.groupBy("block").agg((F.min("cliente_id") < F.max("cliente_id")).alias("shared")).where("shared")
-    residents = materialize(lookup(rows, shared, "block", "left_semi").distinct())
+    residents = materialize(regrouped(lookup(rows, shared, "block", "left_semi"), "block").distinct())
 
     names = residents.select("block", "name").distinct()
     equal = names.select("block", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from tillbook.files import FreshFolder, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks all run in its own JVM."""
@@ -43,12 +48,25 @@ def _intermediates(parent: str) -> str:
     return folder.uri
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Discard what a block materializes when it ends, so that a long-running job leaves nothing behind."""
+    folder = FreshFolder(shared_folder(spark), "tillbook-step")
+    outer = _step_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table that lasts until this process ends, and read them from it.
+    """Compute rows once into a Parquet table, and read them from it.
 
-    The table cuts the lineage, survives lost executors and tells the planner its true size.
+    The table cuts the lineage, survives lost executors and tells the planner its true size. It lasts
+    until this process ends, or the enclosing `short_lived` block does.
     """
     spark = rows.sparkSession
-    path = f"{_intermediates(shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = f"{_step_folder.get() or _intermediates(shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

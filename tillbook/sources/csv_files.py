@@ -12,28 +12,28 @@ from tillbook import files
 from tillbook.frames import empty_frame
 from tillbook.functions.conversion import convert, is_unfit, names_where
 from tillbook.schema import TEXT, TableSpec, struct
-from tillbook.sources import landing
+from tillbook.sources.landing import LandingFolder, file_id
 from tillbook.sources.published import Export
 
 # With a stated line end, Spark leaves the line breaks inside quoted fields as they are.
 _DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READING = {**_DIALECT, "multiLine": True}
+_READING = {**_DIALECT, "multiLine": True, "inputBufferSize": 2**16}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A table's records as text fields; `malformed` holds the text of one with too few or too many."""
-    uri = landing.require_folder(spark, folder)
+    landing = LandingFolder(spark, folder, "csv")
     fields = struct(**dict.fromkeys(spec.columns, TEXT), malformed=TEXT)
-    if not files.exists(f"{uri}/{spec.name}"):
+    if not files.exists(f"{landing.uri}/{spec.name}"):
         return empty_frame(spark, fields.add("archivo", TEXT))
-    reader = spark.read.schema(fields).options(**_READING, **landing.scan_options("csv"))
-    records = reader.csv(f"{uri}/{spec.name}", columnNameOfCorruptRecord="malformed")
+    reader = spark.read.schema(fields).options(**_READING, **landing.scan_options)
+    records = reader.csv(f"{landing.uri}/{spec.name}", columnNameOfCorruptRecord="malformed")
     # The CR of a CRLF is left at the end of the last field, and is all there is of an empty line.
     first, last = F.col(spec.columns[0]), spec.columns[-1]
     is_empty_line = first.eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
     return (
-        records.select("*", landing.relative_path(uri))
+        records.select("*", landing.relative_path())
         .where(~is_empty_line)
         .withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
     )
@@ -57,7 +57,7 @@ def read_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
         _raw_records(spark, folder, spec)
         .withColumn("unfit_columns", F.when(~is_malformed, unfit))
         .select(
-            landing.file_id().alias("archivo_id"),
+            file_id().alias("archivo_id"),
             "archivo",
             F.lit(spec.name).alias("hoja"),
             F.when(is_malformed, "malformed").when(has_unfit, "unfit").otherwise("loaded").alias("outcome"),

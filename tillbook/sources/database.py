@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -22,18 +22,20 @@ URL_VARIABLE = "TILLBOOK_JDBC_URL"
 USER_VARIABLE = "TILLBOOK_JDBC_USER"
 PASSWORD_VARIABLE = "TILLBOOK_JDBC_PASSWORD"
 URL_SETTING = "spark.tillbook.jdbc.url"
+CONNECTIONS_SETTING = "spark.tillbook.jdbc.connections"
 
 _STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database, the properties to connect with, and how many tasks may be connected at once."""
+    """A database, the properties to connect with, and how many tasks may read and write at once."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    readers: int = 8
+    writers: int = 8
     batch_rows: int = 10_000
 
     @classmethod
@@ -41,7 +43,9 @@ class Database:
         """The database that the session or the environment names, if either does."""
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         login = {"user": os.environ.get(USER_VARIABLE), "password": os.environ.get(PASSWORD_VARIABLE)}
-        return cls(spark, url, {name: value for name, value in login.items() if value}) if url else None
+        properties = {name: value for name, value in login.items() if value}
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.readers)))
+        return cls(spark, url, properties, connections, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -50,7 +54,8 @@ class Database:
             raise ValueError(f"executors cannot see an embedded database: set {URL_SETTING} or {URL_VARIABLE}")
         folder = files.path_of(new_folder(spark, "database"))
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+        # Derby appends to a table one page at a time, and further writers only slow it down.
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true", writers=1)
 
     def _connect(self) -> closing:
         """A connection through the session's JVM, for the statements that Spark's JDBC source lacks."""
@@ -85,26 +90,20 @@ class Database:
                 return False
         return True
 
-    def _reader(self):
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows, **self.properties)
+    def _count(self, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
 
-    def _ask(self, query: str) -> tuple:
-        """The one row of an aggregate that the database computes."""
-        return tuple(self._reader().load(query=query).first())
+    def read(self, table: str, split_by: Sequence[str]) -> DataFrame:
+        """A whole table, read by several tasks at once. Filters and column choices are left to the database.
 
-    def read(self, table: str, key: str) -> DataFrame:
-        """A table, read in parallel ranges of an integer column. The first range takes the nulls.
-
-        Filters and column choices on the result are carried out by the database.
+        Every row falls to exactly one task, by a hash of some integer columns. Unlike ranges of one
+        id, that stays even when ids are hot, null or far apart.
         """
-        whole = self._reader().load(dbtable=table)
-        column = self._quote(key)
-        low, high = self._ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
-        if low == high:
-            return whole
-        return self._reader().load(
-            dbtable=table, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        remainders = " + ".join(f"MOD(COALESCE({self._quote(name)}, 0), {self.readers})" for name in split_by)
+        shares = [f"MOD(ABS({remainders}), {self.readers}) = {task}" for task in range(self.readers)]
+        properties = {"fetchsize": str(self.batch_rows), **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
     @contextmanager
     def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
@@ -113,12 +112,12 @@ class Database:
         A task that is lost between its commit and its report runs again and writes its rows twice.
         The count reveals that, and the table is then written anew.
         """
-        writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.writers)
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex[:16]}"
             try:
                 writer.jdbc(self.url, staging, properties=dict(self.properties))
-                if self._ask(f"SELECT COUNT(*) AS n FROM {staging}") == (count,):
+                if self._count(staging) == count:
                     yield staging
                     return
             finally:

@@ -12,7 +12,7 @@ from tillbook import files, schema
 from tillbook.operators.star import Star
 from tillbook.schema import TableSpec
 from tillbook.scratch import new_folder
-from tillbook.sources import landing
+from tillbook.sources.landing import LandingFolder
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,14 @@ class Dataset:
     def restore_workbooks(self) -> str:
         """Write the archived workbooks to a new landing folder, and return it."""
         folder = new_folder(self.spark, "workbooks")
-        landing.restore(self.workbooks, folder, "xlsx", "libro_id")
+        LandingFolder(self.spark, folder, "xlsx").restore(self.workbooks)
         return folder
 
     def restore_csv_files(self) -> str:
         """Write the archived CSV files of the three tables to a new landing folder, and return it."""
         folder = new_folder(self.spark, "csv")
         known = self.csv_files.where(F.col("hoja").isin([spec.name for spec in schema.TABLES]))
-        landing.restore(known, folder, "csv", "archivo_id", subfolder="hoja")
+        LandingFolder(self.spark, folder, "csv").restore(known, subfolder="hoja")
         return folder
 
     def arriving(self, spec: TableSpec) -> DataFrame:

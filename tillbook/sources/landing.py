@@ -8,113 +8,116 @@ begin with `.` or `_` are ignored, so an upload should use such a name until it
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import files
 from tillbook.files import write_bytes
 from tillbook.frames import small_frame
 
+_ID_COLUMNS = {"xlsx": "libro_id", "csv": "archivo_id"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMPED_NAME = r"(?:^|/)(-?\d+)@([\d-]+)T([\d.-]+)\.\w+$"
 
 
-def require_folder(spark: SparkSession, folder: str) -> str:
-    """The URI of a landing folder, or of a lone file in its place, which must exist."""
-    uri = files.qualify(spark, folder)
-    if not files.exists(uri):
-        raise FileNotFoundError(f"the input folder does not exist: {uri}")
-    return uri
-
-
-def scan_options(extension: str) -> dict[str, str]:
-    """Reader options that find the files with an extension, in any case and at any depth."""
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
-
-
-def relative_path(uri: str) -> Column:
-    """In a file scan under a folder: the path of each row's file within it."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substring_index(path, f"{files.path_of(uri)}/", -1).alias("archivo")
-
-
-def file_id(path: str = "archivo") -> Column:
-    return F.coalesce(F.regexp_extract(path, _STAMPED_NAME, 1).try_cast("bigint"), F.xxhash64(path))
-
-
-def _describe(found: DataFrame, id_column: str) -> DataFrame:
-    day, time = (F.regexp_extract("archivo", _STAMPED_NAME, group) for group in (2, 3))
-    stated = F.concat_ws(" ", day, F.translate(time, "-", ":")).try_cast("timestamp_ntz")
-    return found.select(
-        file_id().alias(id_column),
-        "archivo",
-        F.coalesce(stated, F.col("modificationTime").cast("timestamp_ntz")).alias("recibido"),
-        F.col("content").alias("contenido"),
-    )
-
-
-def empty_files(spark: SparkSession, folder: str, extension: str, id_column: str) -> DataFrame:
-    """The files of no bytes, for which Spark's file sources give no row."""
-    uri = require_folder(spark, folder)
-    lone = files.info(uri)
-    listing = {uri: lone} if lone.is_file else files.list_folder(uri, recursive=True)
-    empty = [
-        (name, entry.mtime, b"")
-        for name, entry in listing.items()
-        if entry.size == 0 and name.lower().endswith(f".{extension}")
-    ]
-    found = small_frame(spark, empty, "archivo string, modificationTime timestamp, content binary")
-    return _describe(found.coalesce(1), id_column)
-
-
-def _scan(reader, uri: str, extension: str) -> DataFrame:
-    found = reader.format("binaryFile").schema(_BINARY_FILE).options(**scan_options(extension)).load(uri)
-    return found.select("*", relative_path(uri))
-
-
-def read_files(spark: SparkSession, folder: str, extension: str, id_column: str) -> DataFrame:
-    """One row per file: its id, `archivo`, `recibido` and `contenido`, which is read only if used."""
-    found = _describe(_scan(spark.read, require_folder(spark, folder), extension), id_column)
-    return found.unionByName(empty_files(spark, folder, extension, id_column))
-
-
-def watch_files(
-    spark: SparkSession, folder: str, extension: str, id_column: str, files_per_batch: int
-) -> DataFrame:
-    """The rows of `read_files` as a stream, but for the `empty_files`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream skips files whose modification time is a week behind the newest.
-    reader = reader.option("maxFileAge", "36500d")
-    return _describe(_scan(reader, require_folder(spark, folder), extension), id_column)
-
-
-def fingerprint(spark: SparkSession, folder: str, extension: str) -> str:
-    """A short text that changes whenever a file with content is added, removed or modified."""
-    found = _scan(spark.read, require_folder(spark, folder), extension)
-    digest = F.bit_xor(F.xxhash64("archivo", "modificationTime", "length"))
-    return found.agg(F.lpad(F.lower(F.hex(F.coalesce(digest, F.lit(0)))), 16, "0")).first()[0]
-
-
-def restore(archive: DataFrame, folder: str, extension: str, id_column: str, subfolder: str | None = None) -> None:
-    """Write the `contenido` of each archived row to a landing folder, filed by month of receipt.
-
-    `subfolder` names a column with a further folder to put in front. A retried task writes the same
-    bytes under the same names.
-    """
-    uri = files.qualify(archive.sparkSession, folder)
-    stamp = F.translate(F.col("recibido").cast("string"), " :", "T-")
-    name = F.format_string(f"%s/%d@%s.{extension}", F.substring_index(stamp, "-", 2), id_column, stamp)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(*batch.columns, strict=True):
-                write_bytes(f"{uri}/{path.as_py()}", content.as_py())
-            yield batch.select(["path"])
-
-    path = F.concat_ws("/", subfolder, name) if subfolder else name
-    named = archive.select(path.alias("path"), F.col("contenido").cast("binary"))
-    named.mapInArrow(write, "path string").write.save(format="noop", mode="append")
+def file_id() -> Column:
+    """The id of the file named in `archivo`."""
+    return F.coalesce(F.regexp_extract("archivo", _STAMPED_NAME, 1).try_cast("bigint"), F.xxhash64("archivo"))
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(*batch.columns, strict=True):
+            write_bytes(f"{folder}/{path.as_py()}", content.as_py())
+        yield batch.select(["path"])
+
+
+class LandingFolder:
+    """The files with one extension, in any case, under a folder that must exist. A lone file will do too."""
+
+    def __init__(self, spark: SparkSession, path: str, extension: str):
+        self.spark = spark
+        self.uri = files.qualify(spark, path)
+        self.extension = extension
+        if not files.exists(self.uri):
+            raise FileNotFoundError(f"the input folder does not exist: {self.uri}")
+
+    @property
+    def scan_options(self) -> dict[str, str]:
+        """The options with which a Spark reader finds the files."""
+        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
+        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
+
+    def relative_path(self) -> Column:
+        """In a scan of these files: `archivo`, the path of each row's file within the folder."""
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return F.substring_index(path, f"{files.path_of(self.uri)}/", -1).alias("archivo")
+
+    @cached_property
+    def _listing(self) -> dict[str, FileInfo]:
+        own = files.info(self.uri)
+        found = {self.uri: own} if own.is_file else files.list_folder(self.uri, recursive=True)
+        suffix = f".{self.extension}"
+        return {name: entry for name, entry in found.items() if entry.is_file and name.lower().endswith(suffix)}
+
+    @property
+    def size(self) -> int:
+        """The bytes of all files together."""
+        return sum(entry.size for entry in self._listing.values())
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        found = reader.format("binaryFile").schema(_BINARY_FILE).options(**self.scan_options).load(self.uri)
+        return found.select("*", self.relative_path())
+
+    def _describe(self, found: DataFrame) -> DataFrame:
+        day, time = (F.regexp_extract("archivo", _STAMPED_NAME, group) for group in (2, 3))
+        stated = F.concat_ws(" ", day, F.translate(time, "-", ":")).try_cast("timestamp_ntz")
+        return found.select(
+            file_id().alias(_ID_COLUMNS[self.extension]),
+            "archivo",
+            F.coalesce(stated, F.col("modificationTime").cast("timestamp_ntz")).alias("recibido"),
+            F.col("content").alias("contenido"),
+        )
+
+    def empty_files(self) -> DataFrame:
+        """The rows of `read` for the files of no bytes, which Spark's file sources pass over."""
+        empty = [(name, entry.mtime, b"") for name, entry in self._listing.items() if not entry.size]
+        found = small_frame(self.spark, empty, "archivo string, modificationTime timestamp, content binary")
+        return self._describe(found)
+
+    def read(self) -> DataFrame:
+        """One row per file: its id, `archivo`, `recibido` and `contenido`, which is read only if used."""
+        return self._describe(self._scan(self.spark.read)).unionByName(self.empty_files())
+
+    def watch(self, files_per_batch: int) -> DataFrame:
+        """The rows of `read` as a stream, but for the `empty_files`."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default a stream skips files whose modification time is a week behind the newest.
+        return self._describe(self._scan(reader.option("maxFileAge", "36500d")))
+
+    def fingerprint(self) -> str:
+        """A short text that changes whenever a file is added, removed or modified."""
+        digest = hashlib.sha256()
+        for name, entry in sorted(self._listing.items()):
+            digest.update(repr((name, entry.size, entry.mtime_ns)).encode())
+        return digest.hexdigest()[:16]
+
+    def restore(self, archive: DataFrame, subfolder: str | None = None) -> None:
+        """Write the `contenido` of each archived row to a file, in one folder per month of receipt.
+
+        `subfolder` names a column with a further folder to put in front. A retried task writes the same
+        bytes under the same names.
+        """
+        stamp = F.translate(F.col("recibido").cast("string"), " :", "T-")
+        month = F.substring_index(stamp, "-", 2)
+        name = F.format_string(f"%s/%d@%s.{self.extension}", month, _ID_COLUMNS[self.extension], stamp)
+        path = F.concat_ws("/", subfolder, name) if subfolder else name
+        named = archive.select(path.alias("path"), F.col("contenido").cast("binary"))
+        named.mapInArrow(partial(_write_files, self.uri), "path string").write.save(format="noop", mode="append")

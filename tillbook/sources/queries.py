@@ -14,8 +14,8 @@ from tillbook.sources.dataset import Dataset
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived workbooks, spread over the cluster if they lie in too few files to keep it busy."""
     archive = Dataset(spark, data_dir).workbooks.select("libro_id", "contenido")
-    cores = spark.sparkContext.defaultParallelism
-    return archive if len(archive.inputFiles()) >= cores else archive.repartition(cores, "libro_id")
+    is_spread = len(archive.inputFiles()) >= spark.sparkContext.defaultParallelism
+    return archive if is_spread else workbooks.dealt_out(archive)
 
 
 def workbook_validate(spark: SparkSession, data_dir: str) -> DataFrame:

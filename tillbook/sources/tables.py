@@ -131,6 +131,15 @@ class Table(PublishedFolder):
             self._conformed(rows), self.partition_by, lambda partition: partition not in partitions, load
         )
 
+    def compact(self) -> int:
+        """Rewrite the table in well-sized files, as is worth doing after many small appends."""
+        return self.replace(self.read().hint("rebalance"))
+
+    def superseded(self) -> list[str]:
+        """The subfolders that hold no current rows. They may be removed while no job uses the table."""
+        current = {folder[len(self.uri) + 1 :].split("/")[0] for held in self.partitions().values() for folder in held}
+        return [f"{self.uri}/{name}" for name in sorted(files.list_folder(self.uri).keys() - current)]
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Rows in the stored column order. They must have the stored names and types."""
         record = self.record()

@@ -21,19 +21,31 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillbook.functions.conversion import convert
 from tillbook.schema import TABLES
-from tillbook.sources import landing
+from tillbook.sources.landing import LandingFolder
 from tillbook.sources.xlsx import Workbook
 
 REQUIRED_SHEETS = [spec.name for spec in TABLES]
 
 _DECODED = """sheets array<string>, error string, sheet string, data_rows bigint, row_no int,
     cells array<struct<header: string, column_no: int, kind: string, text: string>>"""
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH = 2_000
+_BYTES_PER_TASK = 32 * 2**20
+
+
+def dealt_out(found: DataFrame, total_bytes: int = 0) -> DataFrame:
+    """Workbooks spread evenly over all cores, and over more tasks than that if they are many.
+
+    A file scan packs the largest files into the same task. Unpacking a byte costs about a hundred
+    times more than shuffling it, so it pays to deal the files out first.
+    """
+    cores = found.sparkSession.sparkContext.defaultParallelism
+    return found.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "libro_id")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks of a landing folder: `libro_id`, `archivo`, `recibido` and `contenido`."""
-    return landing.read_files(spark, folder, "xlsx", "libro_id")
+    landing = LandingFolder(spark, folder, "xlsx")
+    return dealt_out(landing.read(), landing.size)
 
 
 def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]:

@@ -8,7 +8,8 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from typing import IO
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 # The ids of the standard's built-in date and time formats.
@@ -30,6 +31,19 @@ def _column_number(position: str) -> int:
     return number
 
 
+def _row_elements(sheet: IO[bytes]) -> Iterator[Element]:
+    """The rows of a sheet's XML, taken from the tree as it grows so that it stays small."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while chunk := sheet.read(8_192):
+        parser.feed(chunk)
+        for rows in document.iterfind("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 class Workbook:
     """The sheets of a workbook. Anything but a complete workbook raises, here or while it is read."""
 
@@ -38,7 +52,8 @@ class Workbook:
         main = dict(self._links("").values())["officeDocument"]
         book, links = self._part(main), self._links(main)
         parts = dict(links.values())
-        self._ns = book.tag.removesuffix("workbook")
+        namespace = book.tag.removesuffix("workbook")
+        self._value_tag, self._inline_tag, self._text_tag = (namespace + tag for tag in ("v", "is", "t"))
         self.sheets = {
             _unescape(sheet.attrib["name"]): links[value][1]
             for sheet in book.find("{*}sheets")
@@ -75,8 +90,10 @@ class Workbook:
 
     def _text(self, item: Element) -> str:
         """Plain text, or rich-text runs joined. Phonetic hints are no part of it."""
-        runs = [item, *item.findall(f"{self._ns}r")]
-        return _unescape("".join([run.findtext(f"{self._ns}t", "") for run in runs]))
+        text = item.findtext(self._text_tag, "")
+        if not text or len(item) > 1:
+            text += "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
+        return _unescape(text)
 
     def _date(self, stored: str, is_serial: bool) -> tuple[str, str]:
         try:
@@ -93,9 +110,9 @@ class Workbook:
     def _value(self, cell: Element) -> tuple[str, str] | None:
         storage = cell.get("t", "n")
         if storage == "inlineStr":
-            item = cell.find(f"{self._ns}is")
+            item = cell.find(self._inline_tag)
             return None if item is None else ("text", self._text(item))
-        stored = cell.findtext(f"{self._ns}v")
+        stored = cell.findtext(self._value_tag)
         if storage == "str" and stored is not None:
             return "text", _unescape(stored)
         if not stored:
@@ -116,16 +133,13 @@ class Workbook:
 
         Numbers come in plain notation, dates as `yyyy-MM-dd HH:mm:ss`, formulas as their stored result.
         """
-        row_tag, row_no = f"{self._ns}row", 0
-        for _, row in iterparse(self._zip.open(self.sheets[sheet])):
-            if row.tag != row_tag:
-                continue
+        row_no = 0
+        for row in _row_elements(self._zip.open(self.sheets[sheet])):
             row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, []
             for cell in row:
                 position = cell.get("r")
                 column_no = _column_number(position) if position else column_no + 1
                 if value := self._value(cell):
                     cells.append((column_no, *value))
-            row.clear()
             if cells:
                 yield row_no, cells

@@ -14,7 +14,7 @@ from tillbook.streaming import customer_match, sales, workbooks
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving workbook to the three tables, and return the ledger of files."""
     store = Store.scratch(spark, "stream")
-    workbooks.ingest_workbooks(store, Dataset(spark, data_dir).restore_workbooks()).awaitTermination()
+    workbooks.catch_up(store, Dataset(spark, data_dir).restore_workbooks())
     return workbooks.ledger_of(store).read().drop("archivo")
 
 

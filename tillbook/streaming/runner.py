@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schema import ARRIVAL_KEY
+from tillbook.scratch import short_lived
 from tillbook.sources.tables import LoadId, Store, Table
 
 # Stores rows by week of receipt. A retry repeats its row's time, so only that week can hold the original.
@@ -21,9 +22,14 @@ def start(
 
     `every` is an interval such as '5 minutes'. Without one, the job ends once it has caught up.
     """
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with short_lived(store.spark):
+            apply(batch, LoadId(name, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, LoadId(name, number)))
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{store.uri}/progress/{name}")
         .trigger(**trigger)
         .start()

@@ -14,8 +14,9 @@ from tillbook.plans.workbook_load import accepted_rows, typed_records
 from tillbook.quality.audits import ROW_COUNTS
 from tillbook.schema import ID, SALES, TABLES, TEXT, TOTAL, struct
 from tillbook.scratch import materialize
-from tillbook.session import together
-from tillbook.sources import landing, workbooks
+from tillbook.session import configured, together
+from tillbook.sources import workbooks
+from tillbook.sources.landing import LandingFolder
 from tillbook.sources.tables import LoadId, Store, Table
 from tillbook.streaming.runner import start
 
@@ -39,7 +40,7 @@ def _ledger_rows(records: DataFrame) -> DataFrame:
 def _enter_empty_files(store: Store, folder: str) -> None:
     """Enter the files of no bytes, which never show up in a micro-batch, as unreadable."""
     ledger = ledger_of(store)
-    new = landing.empty_files(store.spark, folder, "xlsx", "libro_id").join(ledger.read(), "libro_id", "left_anti")
+    new = LandingFolder(store.spark, folder, "xlsx").empty_files().join(ledger.read(), "libro_id", "left_anti")
     if not new.isEmpty():
         ledger.append(_ledger_rows(typed_records(new)))
 
@@ -50,11 +51,20 @@ def ingest_workbooks(
     """Append the rows of each valid new workbook, with its `libro_id` and their `row_no`, and keep the ledger."""
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        records = materialize(typed_records(batch))
+        records = materialize(typed_records(workbooks.dealt_out(batch)))
         rows = {spec.name: accepted_rows(records, spec, "libro_id", "row_no") for spec in TABLES}
         together(store.spark, *[partial(store.table(name).append, rows[name], load) for name in rows])
         ledger_of(store).append(_ledger_rows(records), load)
         _enter_empty_files(store, folder)
 
     _enter_empty_files(store, folder)
-    return start(landing.watch_files(store.spark, folder, "xlsx", "libro_id", files_per_batch), store, "workbooks", apply, every)
+    arriving = LandingFolder(store.spark, folder, "xlsx").watch(files_per_batch)
+    return start(arriving, store, "workbooks", apply, every)
+
+
+def catch_up(store: Store, folder: str) -> None:
+    """Ingest the workbooks that have arrived since the last call, and return when they are stored."""
+    # Spark would otherwise start a task for each file of a micro-batch just to look up its size.
+    cores = str(store.spark.sparkContext.defaultParallelism)
+    with configured(store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        ingest_workbooks(store, folder).awaitTermination()
