@@ -169,7 +169,10 @@ TRICKY_BOOK = workbook(
             [10.505, Xml('<c s="2"><v>43465.75</v></c>'), 9007199254740993, 1, 5, " 10 ", 1, "2.0"],
             [Xml('<c s="3"><f>A1</f><v>7</v></c>'), 44927, Xml('<c t="e"><v>#N/A</v></c>'), True, None, 2.5],
             Xml('<row r="7"><c r="A7" s="1"/></row>'),
-            Xml('<row r="9"><c r="B9" t="d"><v>2023-03-04T05:06:07</v></c><c><v>1</v></c><c r="AB9"><v>3</v></c></row>'),
+            Xml(
+                '<row r="9"><c r="B9" t="d"><v>2023-03-04T05:06:07</v></c>'
+                '<c><v>1</v></c><c r="AB9"><v>3</v></c></row>'
+            ),
             [Xml('<c s="4"><v>1.5E+3</v></c>'), "2023-05-06 07:08:09", Xml("<c><v>1E+2</v></c>"), None, None, True],
         ],
         "productos": [COLUMNS["productos"]],

@@ -78,12 +78,12 @@ def loaded_rows(data_dir: str, table: str) -> list[tuple]:
 def csv_records(content: str, table: str) -> list[tuple | None]:
     """The typed values of each record of a file; None for a malformed one."""
     lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline="")) if line]
-    return [
-        tuple(typed("text" if field else "blank", field, name) for field, name in zip(line, COLUMNS[table], strict=True))
-        if len(line) == len(COLUMNS[table])
-        else None
-        for line in lines[1:]
-    ]
+    names = COLUMNS[table]
+
+    def meaning(field: str, name: str):
+        return typed("text" if field else "blank", field, name)
+
+    return [tuple(map(meaning, line, names)) if len(line) == len(names) else None for line in lines[1:]]
 
 
 def amount(rows, table: str) -> Decimal | None:

@@ -47,7 +47,8 @@ def workbook(sheets: dict[str, list], shared: str = "", epoch_1904: bool = False
     """A workbook of rows of Python values or `Xml`."""
 
     def links(targets: list[tuple[str, str]]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        items = (link.format(n, LINKS, *target) for n, target in enumerate(targets))
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     def sheet(rows: list) -> str:
@@ -95,7 +96,8 @@ def read(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str, object]]]
         for custom in styles.getElementsByTagName("numFmt")
         if "yyyy" in custom.getAttribute("formatCode").lower()
     }
-    formats = [xf.getAttribute("numFmtId") for xf in styles.getElementsByTagName("cellXfs")[0].getElementsByTagName("xf")]
+    (cell_styles,) = styles.getElementsByTagName("cellXfs")
+    formats = [xf.getAttribute("numFmtId") for xf in cell_styles.getElementsByTagName("xf")]
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in book.toxml() else datetime(1899, 12, 30)
 
     def value(cell) -> tuple[str, object]:

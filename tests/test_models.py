@@ -42,7 +42,8 @@ def test_categories_are_proposed_from_names(spark, archive_dir):
 
 
 def test_a_proposal_ignores_case_and_is_null_only_without_examples(spark):
-    labelled = frame(spark, "nombre string, categoria string", [("Té", "a"), ("Maß", "b"), ("Pan", "c"), ("Bollo", "c")])
+    examples = [("Té", "a"), ("Maß", "b"), ("Pan", "c"), ("Bollo", "c")]
+    labelled = frame(spark, "nombre string, categoria string", examples)
     names = frame(spark, "nombre string", [("TÉ verde",), ("MASS",), ("???",)])
     assert dict(categories.propose_categories(labelled, names).collect()) == {"TÉ verde": "a", "MASS": "b", "???": "c"}
     assert {row.predicted for row in categories.propose_categories(labelled.where("false"), names).collect()} == {None}

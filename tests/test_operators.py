@@ -19,9 +19,9 @@ from tillbook.functions import money
 from tillbook.functions.conversion import convert, is_unfit
 from tillbook.operators import history
 from tillbook.operators.components import connected_components
+from tillbook.operators.itemsets import frequent_pairs, frequent_sets
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import lower_median, with_row_number, with_sum_before
-from tillbook.operators.pairs import frequent_pairs
 from tillbook.operators.repeat import repeat_rows
 from tillbook.operators.spelling import close_names
 from tillbook.schema import COLUMN_TYPES
@@ -57,13 +57,14 @@ def test_raw_text_follows_the_typing_rules(spark, column):
     text, data_type = F.col("text"), COLUMN_TYPES[column]
     found = frame(spark, "text string", zip(texts)).select(text, convert(text, data_type), is_unfit(text, data_type))
     meanings = {raw: by_hand.typed("text", raw, column) for raw in texts}
-    assert bag(found) == bag((*by_hand.fitting([raw, value]), value is by_hand.UNFIT) for raw, value in meanings.items())
+    expected = [(*by_hand.fitting([raw, value]), value is by_hand.UNFIT) for raw, value in meanings.items()]
+    assert bag(found) == bag(expected)
 
 
 def test_row_numbers_run_through_ties_without_gaps(spark):
     values = [7] * 300 + list(range(200))
-    numbered = sorted(with_row_number(frame(spark, "n int", zip(values)), [F.desc("n")], "place").collect(), key=lambda row: row.place)
-    assert list(map(tuple, numbered)) == list(zip(sorted(values, reverse=True), range(1, 501), strict=True))
+    numbered = with_row_number(frame(spark, "n int", zip(values)), [F.desc("n")], "place")
+    assert bag(numbered) == bag(zip(sorted(values, reverse=True), range(1, 501), strict=True))
 
 
 def test_the_sum_before_a_row_leaves_out_its_ties(spark):
@@ -97,7 +98,8 @@ def test_versions_continue_across_days(spark):
         ends = [start for _, start in runs[1:]] + [None]
         expected += [(key, number + 1, *runs[number], ends[number]) for number in range(len(runs))]
     found = history.versions(frame(spark, "key int, time timestamp_ntz, value int", seen), "key", "time", "value")
-    assert bag(found.withColumns({end: F.col(end).cast("string") for end in ("valid_from", "valid_to")})) == bag(expected)
+    as_text = {end: F.col(end).cast("string") for end in ("valid_from", "valid_to")}
+    assert bag(found.withColumns(as_text)) == bag(expected)
 
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
@@ -116,6 +118,12 @@ def test_close_names_in_crowded_and_quiet_blocks(spark):
         for block, size, longest in [("crowded", 250, 8), ("mixed", 40, 9), ("quiet", 4, 3)]
         for _ in range(size)
     }
+    for _ in range(150):
+        letters = list("maría de las nieves")
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(letters) + 1)
+            letters[at : at + chance.randrange(2)] = chance.choice(["", "x"])
+        names.add(("typos", "".join(letters)))
     expected = [
         (block, one, other, distance)
         for (block, one), (other_block, other) in combinations(sorted(names), 2)
@@ -140,6 +148,22 @@ def test_a_giant_basket_counts_without_being_squared(spark):
     assert bag(frequent_pairs(giant.union(small), ["basket"], 3)) == bag([(5, 6, 3)])
 
 
+@pytest.mark.parametrize(("minimum", "width"), [(4, 4), (8, 5), (1, 3), (3, 100)])
+def test_sets_are_counted_in_baskets_of_every_size(spark, minimum, width):
+    chance = random.Random(6)
+    baskets = [sorted(chance.sample(range(10), size)) for size in [10, 9, 7] + [1, 2, 3, 5] * 12]
+    items = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    counts = Counter(chosen for basket in baskets for size in range(1, 11) for chosen in combinations(basket, size))
+    found = [(tuple(chosen), count) for chosen, count in frequent_sets(items, ["basket"], minimum, width).collect()]
+    assert bag(found) == bag(entry for entry in counts.items() if entry[1] >= minimum)
+
+
+def test_a_basket_of_thousands_of_frequent_items_does_not_reach_the_miner(spark):
+    giant = spark.range(5_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
+    singles = spark.range(20_000).select("id", F.col("id") % 5_000)
+    assert bag(frequent_sets(giant.union(singles), ["basket"], 5).select(F.size("items"), "count")) == {(1, 5): 5_000}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")

@@ -1,7 +1,7 @@
 """Reading workbooks, against a reader written by hand."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,7 +11,7 @@ from tests.support.rows import bag, frame, records
 from tests.support.xlsx import Xml
 from tillbook.schema import SALES
 from tillbook.sources import queries, workbooks
-from tillbook.sources.xlsx import Workbook
+from tillbook.sources.xlsx_reader import Workbook
 
 
 def test_each_workbook_gets_a_verdict(spark, archive_dir):

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
+from tillbook.operators.itemsets import frequent_pairs, frequent_sets
 from tillbook.operators.joins import regrouped
-from tillbook.operators.pairs import frequent_pairs
 from tillbook.scratch import materialize
 
 # The account for anonymous counter sales. It is many people, so its days are no baskets.
 COUNTER_ACCOUNT = "CLIENTE OCASIONAL"
 
 _BASKET = ["cliente_id", "fecha"]
-_BASKETS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,18 +61,8 @@ def product_pairs(baskets: Baskets) -> DataFrame:
 
 
 def product_sets(baskets: Baskets) -> DataFrame:
-    """The frequent sets of any size, by parallel FP-growth. `maximal` marks those in no larger one.
-
-    A basket's list is bounded by the number of frequent products, which the relative minimum bounds.
-    """
-    lists = materialize(baskets.items.groupBy(_BASKET).agg(F.collect_list("item").alias("items")).select("items"))
-    count = lists.count()
-    tasks = max(lists.sparkSession.sparkContext.defaultParallelism, count // _BASKETS_PER_TASK)
-    # The miner takes a share and rounds its count up; half a basket less is safe from floating point.
-    share = (baskets.minimum - 0.5) / max(count, baskets.minimum)
-    mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets
-    sets = materialize(mined.select(F.sort_array("items").alias("items"), "freq"))
-
+    """The frequent sets of products, of any size. `maximal` marks those that are in no larger one."""
+    sets = frequent_sets(baskets.items, _BASKET, baskets.minimum)
     # Every subset of a frequent set is frequent, so a set in a larger one is also in one just larger.
     contained = (
         sets.select("items", F.explode("items").alias("item"))
@@ -84,6 +72,6 @@ def product_sets(baskets: Baskets) -> DataFrame:
     return sets.join(contained, "items", "left").select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+        F.col("count").alias("baskets"),
         F.col("contained").isNull().alias("maximal"),
     )

@@ -61,17 +61,17 @@ def heavy_hitters(sales: DataFrame, share: float = 0.002) -> DataFrame:
     """
     columns = ["cliente_id", "producto_id"]
     tracked = F.lit(int(16 / share))
-    ids = sales.select(*columns, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
-    sketches = (
-        ids.unpivot("group", columns, "column_name", "id")
+    partial = F.call_function("approx_top_k_accumulate", F.col("id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share) + 1))
+    return (
+        sales.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .unpivot("group", columns, "column_name", "id")
         .dropna(subset="id")
         .groupBy("column_name", "group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(partial.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("column_name")
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("row_count"))
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share) + 1))
-    return (
-        sketches.select("column_name", F.inline(leaders).alias("id", "estimated_rows"), "row_count")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("row_count"))
+        .select("column_name", F.inline(leaders).alias("id", "estimated_rows"), "row_count")
         .where(F.col("estimated_rows") > F.col("row_count") * (0.75 * share))
     )

@@ -37,7 +37,7 @@ def price_history(products: DataFrame, arriving_products: DataFrame) -> DataFram
 def priced_as_of(sales: DataFrame, products: DataFrame, arriving_products: DataFrame) -> DataFrame:
     """Price each sale at the last list price received before its day began, or else at the stored one."""
     from_next_day = _announced(arriving_products).withColumn("fecha", F.date_add(F.col("recibido").cast("date"), 1))
-    changes = latest(from_next_day, "producto_id", "fecha").select("producto_id", "fecha", F.col("precio").alias("update"))
+    changes = latest(from_next_day, "producto_id", "fecha").withColumnRenamed("precio", "update")
     priced = history.join_as_of(sales, changes, "producto_id", "fecha", "update")
     price = F.coalesce("update", "precio")
     source = F.when(F.col("update").isNotNull(), "update").when(price.isNotNull(), "stored").otherwise("none")

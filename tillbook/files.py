@@ -6,6 +6,7 @@ import os
 import posixpath
 import re
 import uuid
+from contextlib import suppress
 from functools import lru_cache
 
 from pyarrow import fs
@@ -90,6 +91,7 @@ class FreshFolder:
         system.create_dir(path)
 
     def discard(self) -> None:
-        if exists(self.uri):
-            system, path = _locate(self.uri)
+        """Remove the folder as far as possible. Tasks of a failed job may still be writing to it."""
+        system, path = _locate(self.uri)
+        with suppress(OSError):
             system.delete_dir(path)

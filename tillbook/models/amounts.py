@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.pricing import list_prices
@@ -26,12 +26,20 @@ _MIN_EXAMPLES = 5
 _EXACT_QUANTITIES = 16
 
 
+def _quantity_tier() -> Column:
+    """The group of quantities that a sale is compared within. All returned goods are in tier 0."""
+    quantity = F.greatest("cantidad", F.lit(0))
+    return F.when(quantity > _EXACT_QUANTITIES, F.pow(2.0, F.ceil(F.log2(quantity)))).otherwise(quantity).cast("long")
+
+
 def estimate_amounts(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Estimate the sales without an amount (role 'missing') and, as a check, those after the cutoff ('test')."""
-    quantity, amount, listed = F.col("cantidad"), F.col("monto_total"), F.col("list_amount")
-    tier = F.when(quantity > _EXACT_QUANTITIES, F.pow(2.0, F.ceil(F.log2(quantity)))).otherwise(F.greatest(quantity, F.lit(0)))
-    priced = lookup(sales.dropna(subset=["fecha", "cantidad"]), list_prices(products), "producto_id").withColumns(
-        {"list_amount": money.list_amount(quantity, F.col("precio")), "tier": tier.cast("long"), "weekday": F.dayofweek("fecha")}
+    amount, listed = F.col("monto_total"), F.col("list_amount")
+    priced = lookup(sales.dropna(subset=["fecha", "cantidad"]), list_prices(products), "producto_id").select(
+        *SALES.columns,
+        money.list_amount(F.col("cantidad"), F.col("precio")).alias("list_amount"),
+        _quantity_tier().alias("tier"),
+        F.dayofweek("fecha").alias("weekday"),
     )
 
     # Shares are kept in thousandths from 0 to 2, so a median needs at most 2,001 counters.

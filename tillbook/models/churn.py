@@ -60,8 +60,9 @@ def churn_risk(sales: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("cliente_id")
         .agg(_standing(cutoff, _HORIZON_MONTHS).alias("earlier"), _standing(cutoff, 0).alias("present"))
     )
-    earlier, present = (
-        standings.select("cliente_id", f"{moment}.*").where(F.col("active_days") > 0) for moment in ("earlier", "present")
-    )
-    risk = _probability(earlier).alias("churn_probability")
-    return present.select("cliente_id", "recency_days", "active_days", "churned", risk)
+
+    def recent_customers(moment: str) -> DataFrame:
+        return standings.select("cliente_id", f"{moment}.*").where(F.col("active_days") > 0)
+
+    risk = _probability(recent_customers("earlier")).alias("churn_probability")
+    return recent_customers("present").select("cliente_id", "recency_days", "active_days", "churned", risk)

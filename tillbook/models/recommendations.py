@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.frames import small_frame
@@ -79,7 +79,8 @@ def _with_tastes(owned: DataFrame, popularity: DataFrame, anchors: int, tastes:
     labels = _cluster(affinity + affinity.T, tastes)
     usual = np.bincount(labels, [row.buyers for row in top], tastes) / sum(row.buyers for row in top)
 
-    def excess(taste: int, share: float):
+    def excess(taste: int, share: float) -> Column:
+        """How many more anchors of a taste the customer owns than its usual share would give."""
         return F.size("bought") * (1 - share) - F.size(F.array_remove("bought", taste))
 
     return (
@@ -101,8 +102,13 @@ def _rankings(owned: DataFrame, customers: DataFrame, products: int) -> DataFram
         )
         for number, (taste, size) in enumerate(members.items())
     ]
-    scored = owned.join(customers, "cliente_id").groupBy("producto_id").agg(F.array(scores).alias("scores"))
-    ranked = with_row_number(scored.select("producto_id", F.inline("scores")), ["taste", F.desc("score"), "producto_id"], "row")
+    scored = (
+        owned.join(customers, "cliente_id")
+        .groupBy("producto_id")
+        .agg(F.array(scores).alias("scores"))
+        .select("producto_id", F.inline("scores"))
+    )
+    ranked = with_row_number(scored, ["taste", F.desc("score"), "producto_id"], "row")
     return ranked.select("taste", (F.col("row") - F.col("ahead")).alias("place"), "producto_id", "score")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import union_all
 from tillbook.operators.joins import lookup
 
 _BEFORE_ANY_DAY = -(2**31)
@@ -69,6 +70,6 @@ def join_as_of(rows: DataFrame, changes: DataFrame, key: str, day: str, value: s
     are asked for, and only then joined to the rows.
     """
     asked = rows.select(key, day).dropna()
-    timeline = changes.unionByName(asked, allowMissingColumns=True).groupBy(key, day).agg(F.max(value).alias(value))
+    timeline = union_all([changes, asked]).groupBy(key, day).agg(F.max(value).alias(value))
     in_force = F.last(value, ignorenulls=True).over(Window.partitionBy(key).orderBy(day))
     return lookup(rows, timeline.withColumn(value, in_force), [key, day], "left")

@@ -1,9 +1,13 @@
-"""Exact counts of the item pairs that share enough baskets, however large some baskets are."""
+"""Exact counts of the items that share enough baskets, however large some baskets are.
+
+The input has one row per basket and `item`. It is read several times, so it should be materialized.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from tillbook.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
 
+_BASKETS_PER_TASK = 500_000
+
 
 def _narrow_pairs(items: DataFrame, basket: Sequence[str]) -> DataFrame:
     """The pairs of baskets that are known to be small."""
@@ -57,11 +63,10 @@ def _shared_baskets(counts: DataFrame, wide: DataFrame, visits: DataFrame, min_b
 def frequent_pairs(items: DataFrame, basket: Sequence[str], min_baskets: int, width: int = 64) -> DataFrame:
     """Each pair `item_a` < `item_b` that shares at least `min_baskets` baskets, with their `count`.
 
-    `items` has one row per basket and `item`, and is read several times. Baskets of up to `width` items
-    list their pairs. A wider basket pairs only its *regulars*, the items that are in `min_baskets` wide
-    baskets. Any other frequent pair must also occur in a narrow basket, and its count is completed by
-    looking it up in the few wide baskets of its rarer item. So a giant basket is never squared, and
-    still counts in full.
+    Baskets of up to `width` items list their pairs. A wider basket pairs only its *regulars*, the items
+    that are in `min_baskets` wide baskets. Any other frequent pair must also occur in a narrow basket,
+    and its count is completed by looking it up in the few wide baskets of its rarer item. So a giant
+    basket is never squared, and still counts in full.
     """
     sizes = items.groupBy(*basket).count()
     wide_baskets = materialize(sizes.where(F.col("count") > width).select(*basket))
@@ -80,3 +85,36 @@ def frequent_pairs(items: DataFrame, basket: Sequence[str], min_baskets: int, wi
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_baskets)
     )
+
+
+def _fp_growth(items: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
+    lists = materialize(items.groupBy(*basket).agg(F.collect_list("item").alias("items")).select("items"))
+    count = lists.count()
+    tasks = max(lists.sparkSession.sparkContext.defaultParallelism, count // _BASKETS_PER_TASK)
+    # The miner takes a share and rounds its count up; half a basket less is safe from floating point.
+    share = (min_baskets - 0.5) / max(count, min_baskets)
+    mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets
+    return materialize(mined.select(F.sort_array("items").alias("items"), F.col("freq").alias("count")))
+
+
+def frequent_sets(items: DataFrame, basket: Sequence[str], min_baskets: int, width: int = 128) -> DataFrame:
+    """Each sorted set of `items`, of any size, that is in at least `min_baskets` baskets, with their `count`.
+
+    Parallel FP-growth does the mining. Its trees are as deep as a basket is wide, so the baskets of more
+    than `width` items are set aside, as many as half the minimum. The others are mined with the minimum
+    lowered by that many, which misses no set, and a join then adds the baskets set aside to the counts.
+    """
+    sizes = items.groupBy(*basket).count().where(F.col("count") > width)
+    aside = materialize(sizes.orderBy(F.desc("count"), *basket).limit(min_baskets // 2).select(*basket))
+    lowered = min_baskets - aside.count()
+    candidates = _fp_growth(items.join(aside, list(basket), "left_anti"), basket, lowered)
+    if lowered == min_baskets:
+        return candidates
+    more = (
+        candidates.select("items", F.explode("items").alias("item"))
+        .join(items.join(aside, list(basket), "left_semi"), "item")
+        .groupBy("items", *basket)
+        .agg((F.count("*") == F.size("items")).cast("long").alias("count"))
+    )
+    totals = candidates.unionByName(more.drop(*basket)).groupBy("items").agg(F.sum("count").alias("count"))
+    return materialize(totals.where(F.col("count") >= min_baskets))

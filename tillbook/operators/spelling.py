@@ -11,35 +11,56 @@ from tillbook.scratch import materialize
 MAX_EDITS = 2
 
 
-def _at_near_lengths(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every `length` that a close name could have."""
-    length = F.col("length")
-    return rows.withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
-
-
 def _with_rivals(names: DataFrame) -> DataFrame:
-    """Count each name's rivals: the other names of its block whose length allows a match."""
-    sized = names.withColumn("length", F.length("name"))
-    counts = (
-        _at_near_lengths(sized.groupBy("block", "length").count())
-        .groupBy("block", "length")
-        .agg((F.sum("count") - 1).alias("rivals"))
-        .where(F.col("rivals") > 0)
+    """The names that share a piece with another of their block, with those `pieces` and how many `rivals` that makes.
+
+    Cut the shorter of two close names in thirds. Two edits leave its head or its tail as it is, or else
+    its middle, moved by one place at most. A name is cut for each length that the shorter could have.
+    """
+    length, width = F.length("name"), F.col("width")
+    widths = F.sequence(*[(F.greatest(size, F.lit(0)) / 3).cast("int") for size in (length - MAX_EDITS, length)])
+    starts = [("head", F.lit(1)), ("tail", length - width + 1), *[("middle", width + move) for move in range(3)]]
+    cuts = [F.xxhash64("block", width, F.lit(part), F.substring("name", start, width)) for part, start in starts]
+    piece = F.explode(F.array_distinct(F.array(cuts)))
+    pieces = names.withColumn("width", F.explode(widths)).withColumn("piece", piece)
+    return (
+        lookup(pieces, pieces.groupBy("piece").count().where(F.col("count") > 1), "piece")
+        .groupBy("block", "name")
+        .agg(F.collect_list("piece").alias("pieces"), F.sum(F.col("count") - 1).alias("rivals"))
+        .withColumns({"length": length, "number": F.monotonically_increasing_id()})
     )
-    return lookup(sized, counts, ["block", "length"])
 
 
-def _variants(names: DataFrame) -> DataFrame:
-    """Hashes of each name with up to two characters deleted. A place past the end deletes nothing."""
+def _sharing_a_piece(some: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Each `name` of some beside every `other` that is its rival."""
+    piece = F.explode("pieces").alias("piece")
+    others = everyone.select("block", piece, F.col("name").alias("other"))
+    return some.select("block", piece, "name").join(others, ["piece", "block"])
+
+
+def _sharing_a_variant(crowd: DataFrame) -> DataFrame:
+    """Each `name` beside every `other` of its block that is the same after up to two deletions from each.
+
+    Only a hash of the variant and the name's `number` are shuffled. A place past the end deletes nothing.
+    """
     nothing = F.lit("")
-    shortened = F.overlay(F.overlay("name", nothing, "first", 1), nothing, "second", 1)
-    return (
-        names.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
-        .repartition("block", "name", "first")
+    variants = (
+        crowd.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
+        .repartition("number", "first")
+        .withColumns({"rest": F.overlay("name", nothing, "first", 1), "block": F.xxhash64("block")})
         .withColumn("second", F.explode(F.sequence("first", F.greatest("first", "length"))))
-        .select(F.xxhash64(shortened).alias("variant"), "block", "name")
+        .select(F.xxhash64("block", F.overlay("rest", nothing, "second", 1)).alias("variant"), "number")
+        .repartition("variant")
         .distinct()
     )
+    met = (
+        variants.join(variants.withColumnRenamed("number", "partner").hint("merge"), "variant")
+        .where(F.col("number") < F.col("partner"))
+        .select("number", "partner")
+        .distinct()
+    )
+    others = crowd.select("block", F.col("number").alias("partner"), F.col("name").alias("other"))
+    return met.join(crowd, "number").join(others, ["block", "partner"])
 
 
 def close_names(names: DataFrame) -> DataFrame:
@@ -51,16 +72,12 @@ def close_names(names: DataFrame) -> DataFrame:
     length and its near matches, not by the size of its block.
     """
     contenders = materialize(_with_rivals(names))
-    crowded = F.col("rivals") > F.pow("length", 2) / 2
-    direct = _at_near_lengths(contenders.where(~crowded)).join(
-        contenders.select("block", "length", F.col("name").alias("other")), ["block", "length"]
-    )
-    variants = _variants(contenders.where(crowded))
-    indirect = variants.join(variants.withColumnRenamed("name", "other"), ["variant", "block"])
+    crowded = F.col("rivals") > F.pow("length", 2)
+    direct = _sharing_a_piece(contenders.where(~crowded), contenders)
     pair = ["block", F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b")]
     return (
         direct.select(pair)
-        .unionByName(indirect.where(F.col("name") < F.col("other")).select(pair))
+        .unionByName(_sharing_a_variant(contenders.where(crowded)).select(pair))
         .withColumn("distance", F.levenshtein("name_a", "name_b", MAX_EDITS))
         .where(F.col("distance") > 0)
         .distinct()

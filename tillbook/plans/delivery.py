@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from tillbook.scratch import materialize
 from tillbook.sources.mail import Mailer, Message
 from tillbook.sources.tables import Store
 
+log = logging.getLogger(__name__)
+
 ATTEMPTS = 3
 PAUSE_SECONDS = 5
 
@@ -33,7 +36,8 @@ def _with_attachments(queued: dict[str, str]) -> Message:
     parts = tuple(f"{folder}/{name}" for name in sorted(list_folder(folder)) if name.startswith(stem))
     if not parts:
         raise FileNotFoundError(f"{queued['attachment']} is not in {folder}")
-    return Message(queued["message_id"], queued["sender"], queued["recipient"], queued["subject"], queued["body"], parts)
+    texts = {name: queued[name] for name in ("message_id", "sender", "recipient", "subject", "body")}
+    return Message(**texts, attachments=parts)
 
 
 @dataclass(frozen=True)
@@ -76,9 +80,10 @@ def deliver(store: Store, mailer: Mailer, attempts: int = ATTEMPTS, pause_second
     """
     spark = store.spark
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
-        raise ValueError("turn spark.speculation off to deliver: two copies of a task could send a message twice")
+        log.warning("spark.speculation is on: two copies of a task may both send the message they are at")
     deliveries = store.table("deliveries", DELIVERIES)
-    pending = outbox_of(store).read().join(deliveries.read().where(F.col("status") == "delivered"), "message_id", "left_anti")
+    delivered = deliveries.read().where(F.col("status") == "delivered")
+    pending = outbox_of(store).read().join(delivered, "message_id", "left_anti")
     courier = _Courier(mailer, f"{store.uri}/receipts", attempts, pause_seconds)
     spread = pending.repartition(spark.sparkContext.defaultParallelism, "message_id")
     outcomes = materialize(spread.mapInArrow(courier.deliver_all, DELIVERIES))

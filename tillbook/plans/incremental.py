@@ -37,6 +37,10 @@ def by_id_range(key: str, ids_per_range: int = 2**20, folders: int = 256) -> str
     return f"pmod({key} div {ids_per_range}, {folders})"
 
 
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
+
+
 def accumulate(table: Table, delta: DataFrame, keys: list[str], count: str, load: LoadId) -> None:
     """Add a load's sums to a summary table, once. A group whose `count` falls to 0 disappears."""
     parts = [table.read(), delta] if table.exists else [delta]
@@ -82,7 +86,7 @@ class LiveSales:
             if self.history is not None:
                 first_arrivals = ids.join(stored, key, "left_anti")
                 displaced = union_all([displaced, lookup(self.history, first_arrivals, key, "left_semi")])
-            changes = materialize(union_all([winners.withColumn("sign", F.lit(1)), displaced.withColumn("sign", F.lit(-1))]))
+            changes = materialize(union_all([_signed(winners, 1), _signed(displaced, -1)]))
             for summary in summaries:
                 summary(changes, load)
             winners = changes.where(F.col("sign") == 1)
@@ -157,4 +161,4 @@ class Headline:
 
 def start_summary(summary: Summary, history: DataFrame) -> None:
     """Give a summary the sales history to start from. Doing so again changes nothing."""
-    summary(history.withColumn("sign", F.lit(1)), LoadId("history"))
+    summary(_signed(history, 1), LoadId("history"))

@@ -206,6 +206,18 @@ def xlsx_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(spark, data_dir, "detail", reporting.DETAIL)
 
 
+def summary_text(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
+    """The lines of the printed summary, without writing a workbook."""
+    return reporting.summary_lines(sales.kpis(Dataset(spark, data_dir).star), generated_at)
+
+
+def report_message(
+    spark: SparkSession, data_dir: str, envelope: Envelope = ENVELOPE, generated_at: datetime = REPORT_TIME
+) -> DataFrame:
+    """The report's message as it would be queued, without writing or queuing anything."""
+    return reporting.compose_messages(sales.kpis(Dataset(spark, data_dir).star), envelope, generated_at)
+
+
 def console_report(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
     """Write the brief workbook, and return the lines of the printed summary."""
     export = reporting.export_of(Store.scratch(spark, "report"), "brief")

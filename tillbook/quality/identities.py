@@ -68,10 +68,11 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     residents = materialize(regrouped(lookup(rows, shared, "block", "left_semi"), "block").distinct())
 
     names = residents.select("block", "name").distinct()
-    equal = names.select("block", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance"))
+    equal = names.select("block", "name", "name", F.lit(0)).toDF("block", "name_a", "name_b", "distance")
     pairs = close_names(names).unionByName(equal)
     for side in "ab":
-        pairs = pairs.join(residents.select("block", "name", "cliente_id").toDF("block", f"name_{side}", side), ["block", f"name_{side}"])
+        bearers = residents.withColumnsRenamed({"name": f"name_{side}", "cliente_id": side})
+        pairs = pairs.join(bearers, ["block", f"name_{side}"])
     return (
         pairs.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("cliente_id_a"), F.greatest("a", "b").alias("cliente_id_b"))

@@ -40,7 +40,7 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each sheet column, derived from all its cells."""
-    return workbooks.column_types(workbooks.decode(_archived(spark, data_dir)))
+    return workbooks.column_types(workbooks.decode(_archived(spark, data_dir))).drop("bigints")
 
 
 def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillbook.functions.conversion import convert
-from tillbook.schema import TABLES
+from tillbook.schema import ID, TABLES
 from tillbook.sources.landing import LandingFolder
-from tillbook.sources.xlsx import Workbook
+from tillbook.sources.xlsx_reader import Workbook
 
 REQUIRED_SHEETS = [spec.name for spec in TABLES]
 
@@ -177,6 +177,7 @@ def column_types(decoded: DataFrame) -> DataFrame:
     """Count the kinds of cells under each sheet's headers, over all workbooks, and infer each column's type.
 
     Only whole numbers without blanks make a 'bigint'. Text that looks like a number or date stays text.
+    `bigints` counts the whole numbers that fit 64 bits.
     """
     kind, is_data = F.col("kind"), F.col("row_no") > 1
     is_whole = F.col("text").rlike(r"\A-?[0-9]+(\.0+)?\z")
@@ -191,7 +192,11 @@ def column_types(decoded: DataFrame) -> DataFrame:
         decoded.select("sheet", "row_no", "data_rows", F.inline("cells"))
         .where(F.col("header").isNotNull())
         .groupBy("sheet", F.col("header").alias("column_name"))
-        .agg(F.sum("data_rows").alias("rows"), *[F.count_if(is_data & test).alias(n) for n, test in kinds.items()])
+        .agg(
+            F.sum("data_rows").alias("rows"),
+            F.count_if((kind == "number") & convert(F.col("text"), ID).isNotNull()).alias("bigints"),
+            *[F.count_if(is_data & test).alias(name) for name, test in kinds.items()],
+        )
     )
     values = sum(map(F.col, kinds))
     inferred = (
@@ -202,7 +207,9 @@ def column_types(decoded: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     blanks = F.col("rows") - values
-    return counts.select("sheet", "column_name", blanks.alias("blanks"), *kinds, inferred.alias("inferred_type"))
+    return counts.select(
+        "sheet", "column_name", blanks.alias("blanks"), *kinds, inferred.alias("inferred_type"), "bigints"
+    )
 
 
 def inferred_rows(decoded: DataFrame, sheet: str, types: dict[str, str]) -> DataFrame:
@@ -211,6 +218,8 @@ def inferred_rows(decoded: DataFrame, sheet: str, types: dict[str, str]) -> Data
     def typed(header: str, inferred: str) -> Column:
         cell = cell_under(header)
         text = F.when(cell["kind"] != "error", cell["text"])
+        if inferred == "bigint":
+            return convert(text, ID).alias(header)
         return text.try_cast("timestamp_ntz" if inferred == "timestamp" else inferred).alias(header)
 
     return data_rows(decoded, sheet).select([typed(*column) for column in types.items()])

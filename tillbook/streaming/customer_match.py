@@ -60,11 +60,12 @@ def match_customers(
 
         # Only weeks that hold a sale of an arriving customer are judged again.
         reach = arrivals.agg(F.timestamp_add("HOUR", F.lit(-wait_hours), F.min("first_seen"))).scalar()
-        concerned = outcomes.read().where(F.col("recibido") >= reach)
-        weeks = outcomes.partitions_of(lookup(concerned, arrivals.select("cliente_id").distinct(), "cliente_id", "left_semi"))
+        in_reach, arrived = outcomes.read().where(F.col("recibido") >= reach), arrivals.select("cliente_id").distinct()
+        weeks = outcomes.partitions_of(lookup(in_reach, arrived, "cliente_id", "left_semi"))
         new_sales = unseen(strangers.dropna(subset="recibido").select(*_SALE), outcomes)
         sales = outcomes.read(weeks).select(*_SALE).unionByName(new_sales)
         outcomes.replace_partitions(weeks, _judge(sales, first_seen.read(), wait_hours), load)
 
-    both = union_all([sales_feed.select(*_SALE), customer_feed.select("cliente_id", F.col("recibido").alias("first_seen"))])
-    return start(both.dropna(subset="cliente_id"), store, "customer_match", apply, every)
+    sightings = customer_feed.select("cliente_id", F.col("recibido").alias("first_seen"))
+    both = union_all([sales_feed.select(*_SALE), sightings]).dropna(subset="cliente_id")
+    return start(both, store, "customer_match", apply, every)
