@@ -39,6 +39,15 @@ def test_each_step_alone(command):
     assert command("check", "out")[0] == 1
 
 
+def test_watching_adds_to_a_loaded_store_and_folder_names_are_no_patterns(command, tmp_path):
+    (tmp_path / "new [1]").mkdir()
+    (tmp_path / "new [1]" / "{dos}*.xlsx").write_bytes(awkward.shop_workbook(sales=[[3, 2, 10, "2023-03-01", 1, 5]]))
+    assert command("load", "in", "out [a]")[0] == 0
+    assert command("watch", "new [1]", "out [a]")[0] == 0
+    assert "Total de ventas analizadas: 3" in command("report", "out [a]")[1]
+    assert command("load", "new [1]", "out [a]", "--mode", "upsert")[1].endswith("1 rows\nCARGA PARCIAL\n")
+
+
 def test_reporting_from_the_database(spark, command):
     assert command("watch", "in", "out")[0] == 0
     with configured(spark, {URL_SETTING: Database.embedded(spark).url}):
@@ -51,6 +60,9 @@ def test_a_ready_made_query(command, awkward_dir):
     assert status == 0 and "2021-12-30" in printed
 
 
-@pytest.mark.parametrize("arguments", [("load", "absent", "out"), ("report", "absent"), ("check", "absent")])
-def test_a_missing_folder_fails_the_command(command, arguments):
-    assert command(*arguments) == (1, "")
+@pytest.mark.parametrize(
+    "arguments",
+    ["load absent out", "report absent", "check absent", "query sales_kpis absent", "load in out --csv --mode upsert"],
+)
+def test_a_missing_folder_or_impossible_mode_fails_the_command(command, arguments):
+    assert command(*arguments.split()) == (1, "")

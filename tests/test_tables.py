@@ -69,6 +69,13 @@ def test_appending_rewrites_nothing_and_needs_the_stored_columns(spark, store):
         table.append(frame(spark, "n bigint, text string", [(3, "c")]))
 
 
+def test_appended_rows_may_add_or_lack_columns(spark, store, numbers):
+    table = store.table("t")
+    for rows in (numbers(1), frame(spark, "source string, n int", [("b", 2)]), numbers(3)):
+        table.append(rows)
+    assert bag(table.read()) == bag([(1, None), (2, "b"), (3, None)])
+
+
 def test_a_named_write_counts_once(store, numbers):
     table = store.table("t")
     for source, number in [("a", 0), ("a", 0), ("b", 0), ("a", 1), ("a", 0)]:

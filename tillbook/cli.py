@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import files
@@ -77,6 +78,8 @@ def run(spark: SparkSession, options: Namespace) -> int:
 def load(spark: SparkSession, options: Namespace) -> int:
     """Load workbooks or CSV files into the three tables."""
     store = Store(spark, options.store)
+    if options.csv and options.mode in ("upsert", "infer"):
+        raise ValueError("CSV files can only replace or append")
     if options.csv:
         result = load_csv(store, options.input, options.mode)
     elif options.mode == "upsert":
@@ -201,6 +204,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.job(SparkSession.getActiveSession() or build_session(), options)
-    except (FileNotFoundError, LoadFailed, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, LoadFailed, ValueError) as error:
         log.error("%s", error)
         return 1

@@ -38,6 +38,11 @@ def path_of(uri: str) -> str:
     return _URI.fullmatch(uri)["path"]
 
 
+def literal(uri: str) -> str:
+    """A URI for Spark's readers, which would take some characters of a name for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", uri)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _URI.fullmatch(uri).groups()
     if scheme == "file":

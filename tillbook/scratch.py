@@ -12,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.files import FreshFolder, qualify
+from tillbook.files import FreshFolder, literal, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -69,4 +69,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_step_folder.get() or _intermediates(shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))

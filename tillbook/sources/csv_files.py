@@ -28,7 +28,7 @@ def _raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     if not files.exists(f"{landing.uri}/{spec.name}"):
         return empty_frame(spark, fields.add("archivo", TEXT))
     reader = spark.read.schema(fields).options(**_READING, **landing.scan_options)
-    records = reader.csv(f"{landing.uri}/{spec.name}", columnNameOfCorruptRecord="malformed")
+    records = reader.csv(files.literal(f"{landing.uri}/{spec.name}"), columnNameOfCorruptRecord="malformed")
     # The CR of a CRLF is left at the end of the last field, and is all there is of an empty line.
     first, last = F.col(spec.columns[0]), spec.columns[-1]
     is_empty_line = first.eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
@@ -87,4 +87,5 @@ class CsvExport(Export):
         if not self.exists:
             return empty_frame(self.spark, schema)
         # Unless some other text stands for null, Spark reads quoted empty text as null too.
-        return self.spark.read.schema(schema).options(**_READING).csv(self.folder, nullValue=uuid.uuid4().hex)
+        reader = self.spark.read.schema(schema).options(**_READING)
+        return reader.csv(files.literal(self.folder), nullValue=uuid.uuid4().hex)

@@ -73,7 +73,7 @@ class LandingFolder:
         return sum(entry.size for entry in self._listing.values())
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        found = reader.format("binaryFile").schema(_BINARY_FILE).options(**self.scan_options).load(self.uri)
+        found = reader.schema(_BINARY_FILE).load(files.literal(self.uri), "binaryFile", **self.scan_options)
         return found.select("*", self.relative_path())
 
     def _describe(self, found: DataFrame) -> DataFrame:

@@ -38,12 +38,11 @@ def compose(message: Message, max_attached_bytes: int = MAX_ATTACHED_BYTES) -> E
     headers = {"From": message.sender, "To": message.recipient, "Subject": message.subject}
     for name, value in {**headers, "Message-ID": f"<{message.message_id}@tillbook>"}.items():
         email[name] = value
-    if sum(info(uri).size for uri in message.attachments) > max_attached_bytes:
-        folder = posixpath.dirname(message.attachments[0])
-        email.set_content(f"{message.body}\nPor su tamaño, el reporte está en: {folder}\n")
-        return email
-    email.set_content(message.body)
-    for uri in message.attachments:
+    body, attached = message.body, message.attachments
+    if sum(info(uri).size for uri in attached) > max_attached_bytes:
+        body, attached = f"{body}\nPor su tamaño, el reporte está en: {posixpath.dirname(attached[0])}\n", ()
+    email.set_content(body, cte="quoted-printable")
+    for uri in attached:
         email.add_attachment(read_bytes(uri), filename=posixpath.basename(uri), **_WORKBOOK_TYPE)
     return email
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook import files
-from tillbook.frames import empty_frame
+from tillbook.frames import empty_frame, union_all
 from tillbook.operators.star import Star
 from tillbook.schema import TABLES, TableSpec
 from tillbook.scratch import new_folder
@@ -100,7 +100,7 @@ class Table(PublishedFolder):
             return empty_frame(self.spark, self._schema)
         schema = StructType.fromJson(record["schema"])
         paths = [
-            f"{self.uri}/{name}"
+            files.literal(f"{self.uri}/{name}")
             for value, names in record["partitions"].items()
             if partitions is None or value in partitions
             for name in names
@@ -141,14 +141,15 @@ class Table(PublishedFolder):
         return [f"{self.uri}/{name}" for name in sorted(files.list_folder(self.uri).keys() - current)]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Rows in the stored column order. They must have the stored names and types."""
+        """Rows in the stored column order. They may add columns or lack some, which read as null, but not both."""
         record = self.record()
         if record is None:
             return rows
         stored = StructType.fromJson(record["schema"])
-        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in stored):
-            raise ValueError(f"{self.uri} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        return rows if rows.columns == stored.names else rows.select(stored.names)
+        had, given = ([field.simpleString() for field in schema] for schema in (stored, rows.schema))
+        if not (set(had) <= set(given) or set(given) <= set(had)):
+            raise ValueError(f"{self.uri} holds {had}, not {given}")
+        return rows if had == given else union_all([empty_frame(self.spark, stored), rows])
 
     def _write(
         self,
