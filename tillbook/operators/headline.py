@@ -38,6 +38,15 @@ def name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -
     return add_up(products.unionByName(customers), *by, "side", "name")
 
 
+def name_totals_of_rows(report_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same as `name_totals`, for a job that has built the report rows anyway."""
+    return (
+        report_rows.unpivot([*by, "monto_total"], ["producto", "cliente"], "side", "name")
+        .groupBy(*by, "side", "name")
+        .agg(money.total("monto_total").alias("total"), F.count("*").alias("total_registros"))
+    )
+
+
 def headline(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One headline record per group of `name_totals` that has report rows."""
 

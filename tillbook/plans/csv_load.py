@@ -20,7 +20,8 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
     Files are parsed once. Malformed records and those with an unfit value go to a quarantine, with
     their file, the reason and their text.
     """
-    records = materialize(union_all(csv_files.read_records(store.spark, folder, spec) for spec in TABLES))
+    landing = LandingFolder(store.spark, folder, "csv")
+    records = materialize(union_all(csv_files.read_records(landing, spec) for spec in TABLES))
     is_loaded = F.col("outcome") == "loaded"
     refused = records.where(~is_loaded).withColumnRenamed("outcome", "reason")
     store.quarantine("records", "csv").append(
@@ -36,8 +37,7 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
     record_audit(store, folder, outcomes)
 
     listed = (
-        LandingFolder(store.spark, folder, "csv")
-        .read()
+        landing.read()
         .select("archivo_id", "archivo", F.substring_index("archivo", "/", 1).alias("hoja"))
         .where(F.col("hoja").isin([spec.name for spec in TABLES]))
     )

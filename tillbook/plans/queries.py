@@ -191,9 +191,10 @@ def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str, name: str, layout: dict[str, int]) -> DataFrame:
-    star, export = Dataset(spark, data_dir).star, reporting.export_of(Store.scratch(spark, "report"), name)
-    reporting.export_report(star, export, layout)
-    return export.read(sales.detail_rows(star).select(*layout).schema)
+    report = reporting.Report.of(Dataset(spark, data_dir).star)
+    export = reporting.export_of(Store.scratch(spark, "report"), name)
+    report.write(export, layout)
+    return export.read(report.rows.select(*layout).schema)
 
 
 def xlsx_report_brief(spark: SparkSession, data_dir: str) -> DataFrame:

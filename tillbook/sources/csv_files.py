@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,37 +15,58 @@ from tillbook.schema import TEXT, TableSpec, struct
 from tillbook.sources.landing import LandingFolder, file_id
 from tillbook.sources.published import Export
 
+LARGE_FILE_BYTES = 128 * 2**20
+
 # With a stated line end, Spark leaves the line breaks inside quoted fields as they are.
 _DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READING = {**_DIALECT, "multiLine": True, "inputBufferSize": 2**16}
+_READING = {**_DIALECT, "multiLine": True, "columnPruning": False, "inputBufferSize": 2**16}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def _splittable(landing: LandingFolder, spec: TableSpec) -> list[str]:
+    """A table's large files in which every line is one record, so that tasks can start reading anywhere."""
+    large = [
+        name for name, size in landing.sizes.items() if size > LARGE_FILE_BYTES and name.startswith(f"{spec.name}/")
+    ]
+    if not large:
+        return []
+    lines = landing.spark.read.text([landing.path(name) for name in large], lineSep="\n")
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    # Read line by line, Spark would pass over such a record instead of finding it malformed.
+    is_only_spaces = F.col("value").rlike(r"\A[\x00-\x20]+\z") & (F.col("value") != "\r")
+    irregular = lines.where(has_open_quote | is_only_spaces).select(landing.relative_path()).distinct()
+    return sorted(set(large) - {name for (name,) in irregular.collect()})
+
+
+def _raw_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
     """A table's records as text fields; `malformed` holds the text of one with too few or too many."""
-    landing = LandingFolder(spark, folder, "csv")
     fields = struct(**dict.fromkeys(spec.columns, TEXT), malformed=TEXT)
     if not files.exists(f"{landing.uri}/{spec.name}"):
-        return empty_frame(spark, fields.add("archivo", TEXT))
-    reader = spark.read.schema(fields).options(**_READING, **landing.scan_options)
-    records = reader.csv(files.literal(f"{landing.uri}/{spec.name}"), columnNameOfCorruptRecord="malformed")
+        return empty_frame(landing.spark, fields.add("archivo", TEXT))
+
+    def parse(names: list[str], whole_files: bool) -> DataFrame:
+        reader = landing.spark.read.schema(fields).options(**_READING, **landing.scan_options)
+        paths = [landing.path(name) for name in names]
+        parsed = reader.csv(paths, multiLine=whole_files, columnNameOfCorruptRecord="malformed")
+        return parsed.select("*", landing.relative_path())
+
+    records = parse([spec.name], whole_files=True)
+    if split := _splittable(landing, spec):
+        records = records.where(~F.col("archivo").isin(split)).unionByName(parse(split, whole_files=False))
+
     # The CR of a CRLF is left at the end of the last field, and is all there is of an empty line.
     first, last = F.col(spec.columns[0]), spec.columns[-1]
     is_empty_line = first.eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
-    return (
-        records.select("*", landing.relative_path())
-        .where(~is_empty_line)
-        .withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-    )
+    return records.where(~is_empty_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
 
-def read_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Every record of the CSV files under `<folder>/<table>`, typed by position, with its source.
+def read_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
+    """Every record of the CSV files in a table's subfolder, typed by position, with its source.
 
     `outcome` is 'malformed' for a record with the wrong number of fields, 'unfit' for one with a value
     that its column cannot take (named in `unfit_columns`, and null), else 'loaded'. `record` keeps the
     text of the first two kinds. Lines may end in LF or CRLF, and an empty field is null, quoted or not.
-    Fields may span lines, so each file is read by one task, as a stream.
+    Fields may span lines, so a file is streamed by one task, unless it is large and proves to have none.
 
     Spark's parser does not say whether a field was quoted. So if a record's last field ends in a bare
     CR, that one character is taken for part of the line end, even inside quotes.
@@ -54,7 +75,7 @@ def read_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
     is_malformed, has_unfit = F.col("malformed").isNotNull(), F.col("unfit_columns") != ""
     as_sent = F.to_csv(F.struct(*spec.columns), {"escape": '"'})
     return (
-        _raw_records(spark, folder, spec)
+        _raw_records(landing, spec)
         .withColumn("unfit_columns", F.when(~is_malformed, unfit))
         .select(
             file_id().alias("archivo_id"),

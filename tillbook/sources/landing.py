@@ -68,9 +68,13 @@ class LandingFolder:
         return {name: entry for name, entry in found.items() if entry.is_file and name.lower().endswith(suffix)}
 
     @property
-    def size(self) -> int:
-        """The bytes of all files together."""
-        return sum(entry.size for entry in self._listing.values())
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file, by relative path."""
+        return {name: entry.size for name, entry in self._listing.items()}
+
+    def path(self, name: str) -> str:
+        """What to give a Spark reader for a file or subfolder."""
+        return files.literal(f"{self.uri}/{name}")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         found = reader.schema(_BINARY_FILE).load(files.literal(self.uri), "binaryFile", **self.scan_options)

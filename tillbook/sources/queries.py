@@ -9,6 +9,7 @@ from tillbook.frames import union_all
 from tillbook.schema import COLUMN_TYPES, SALES, TABLES, TableSpec
 from tillbook.sources import csv_files, workbooks
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.landing import LandingFolder
 
 
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,6 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all CSV files, typed, with unfit values null."""
-    folder = Dataset(spark, data_dir).restore_csv_files()
-    records = union_all(csv_files.read_records(spark, folder, spec) for spec in TABLES)
+    landing = LandingFolder(spark, Dataset(spark, data_dir).restore_csv_files(), "csv")
+    records = union_all(csv_files.read_records(landing, spec) for spec in TABLES)
     return records.where(F.col("outcome") != "malformed").select("archivo_id", "hoja", *COLUMN_TYPES)

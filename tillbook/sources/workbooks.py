@@ -45,7 +45,7 @@ def dealt_out(found: DataFrame, total_bytes: int = 0) -> DataFrame:
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks of a landing folder: `libro_id`, `archivo`, `recibido` and `contenido`."""
     landing = LandingFolder(spark, folder, "xlsx")
-    return dealt_out(landing.read(), landing.size)
+    return dealt_out(landing.read(), sum(landing.sizes.values()))
 
 
 def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]:
