@@ -67,9 +67,9 @@ def bag(rows) -> Counter:
 
 
 def failing(rows: DataFrame) -> DataFrame:
-    """The rows, and one more task that fails."""
-    doomed = rows.sparkSession.range(0, 1, 1, 1).where(F.assert_true(F.col("id") < 0, "made-up failure").isNull())
-    return rows.unionByName(doomed, allowMissingColumns=True).select(rows.columns)
+    """The rows, and further tasks that fail."""
+    fails = F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull()
+    return rows.unionByName(rows.coalesce(1).where(fails))
 
 
 def snapshot(folder: Path) -> dict[Path, int]:

@@ -67,10 +67,26 @@ def test_a_constrained_load_loses_no_row_and_its_tables_break_no_rule(store, dat
         assert bag(store.table(spec.name).read()) + bag(refused) == bag(rows)
 
 
+def apply_batches(live, data, *batches):
+    live.apply(data.arriving(SALES).where(F.col("lote_id").isin(*batches)), LoadId(str(batches)))
+
+
 def test_summary_loads_may_come_in_any_order_and_twice(store, data):
-    summary, live = incremental.CategorySummary(store, data.products), incremental.LiveSales(store, data.sales)
+    summary = incremental.CategorySummary(store, data.products)
+    live = incremental.LiveSales(store, data.sales, [summary])
     for batches in ([3, 9], [1], [1], [2, 8], [3, 9]):
-        incremental.start_summary(summary, data.sales)
-        live.apply(data.arriving(SALES).where(F.col("lote_id").isin(batches)), LoadId(str(batches)), summary)
-    assert_matches_sql(summary.table.read(), queries.category_summary_refresh, data.folder)
+        apply_batches(live, data, *batches)
+    assert_matches_sql(summary.read(), queries.category_summary_refresh, data.folder)
     assert_matches_sql(live.read(), queries.load_upsert, data.folder)
+
+
+def test_a_summary_can_join_late_and_a_stopped_load_is_finished_by_the_next(store, data):
+    apply_batches(incremental.LiveSales(store, data.sales), data, 2, 8)
+    summary = incremental.CategorySummary(store, data.products)
+    live = incremental.LiveSales(store, data.sales, [summary])
+    live.start()
+    broken = incremental.LiveSales(store, data.sales, [incremental.CategorySummary(store, failing(data.products))])
+    with pytest.raises(Exception, match="made-up failure"):
+        apply_batches(broken, data, 1)
+    apply_batches(live, data, 3, 9)
+    assert_matches_sql(summary.read(), queries.category_summary_refresh, data.folder)

@@ -69,18 +69,19 @@ def replay(request, spark, tmp_path, catch_up):
 
 
 def test_sales_and_their_daily_revenue(store, data, replay):
-    live, revenue = LiveSales(store), DailyRevenue(store, data.products)
-    replay(lambda feeds: sales.keep_current(feeds.feed(SALES), live, revenue))
+    revenue = DailyRevenue(store, data.products)
+    live = LiveSales(store, summaries=[revenue])
+    replay(lambda feeds: sales.keep_current(feeds.feed(SALES), live))
     stored = live.versions.read().select(*SALES.columns, "lote_id", "fila", "recibido")
     assert_matches_sql(stored, queries.stream_sales_upsert, data.folder)
-    assert_matches_sql(revenue.table.read(), queries.stream_daily_revenue, data.folder)
+    assert_matches_sql(revenue.read(), queries.stream_daily_revenue, data.folder)
     assert bag(sales.quarantine_of(store).read().select("lote_id", "fila")) == bag([(1, 2), (2, 2)])
 
 
 def test_the_headline_over_stored_sales(store, data, replay):
     headline = Headline(store, data.customers, data.products)
-    replay(lambda feeds: sales.keep_current(feeds.feed(SALES), LiveSales(store, data.sales), headline))
-    assert_matches_sql(headline.table.read(), queries.stream_sales_kpis, data.folder)
+    replay(lambda feeds: sales.keep_current(feeds.feed(SALES), LiveSales(store, data.sales, [headline])))
+    assert_matches_sql(headline.read(), queries.stream_sales_kpis, data.folder)
     assert headline.table.version == 1 + DELIVERIES
 
 

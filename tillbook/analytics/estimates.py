@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.sketches import distinct_estimate, distinct_sketch
+from tillbook.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from tillbook.operators import periods
 from tillbook.operators.star import with_products
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Sketches are merged in this many groups first, so that no task receives one from every input split.
-_MERGE_GROUPS = 256
-
 
 def daily_sketches(sales: DataFrame) -> DataFrame:
     """Per day: the number of sales, and sketches of its distinct customers and products."""
@@ -65,7 +62,7 @@ def heavy_hitters(sales: DataFrame, share: float = 0.002) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share) + 1))
     return (
-        sales.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        sales.withColumn("group", merge_group())
         .unpivot("group", columns, "column_name", "id")
         .dropna(subset="id")
         .groupBy("column_name", "group")

@@ -12,7 +12,6 @@ from tillbook.operators.headline import FIGURES, add_up, headline, name_totals,
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_row_number, with_sum_before
 from tillbook.operators.star import Star, customer_totals, product_totals, report_rows, with_products
-from tillbook.schema import TOTAL
 from tillbook.scratch import materialize
 
 BRIEF_COLUMNS = ["fecha", "cliente", "producto", "monto_total"]
@@ -106,30 +105,28 @@ def category_sums(sales: DataFrame, products: DataFrame, weight: str | None = No
     amount = F.col("monto_total")
     times = F.col(weight) if weight else F.lit(1)
     per_product = sales.groupBy("producto_id").agg(
-        money.total(amount, times).alias("total"),
-        F.sum(times).alias("sales"),
+        money.total(amount, times).alias("total_ventas"),
+        F.sum(times).alias("total_transacciones"),
         F.sum(F.when(amount.isNotNull(), times).otherwise(0)).alias("amounts"),
     )
-    sums = [F.sum(name).alias(name) for name in ("total", "sales", "amounts")]
+    sums = [F.sum(name).alias(name) for name in per_product.columns[1:]]
     return with_products(per_product, products).groupBy("categoria").agg(*sums)
 
 
-def category_summary(sums: DataFrame) -> DataFrame:
-    """Total, number of sales and mean sale from `category_sums`. Without amounts, total and mean are null."""
-    return sums.select(
-        "categoria",
-        F.when(F.col("amounts") > 0, F.col("total")).cast(TOTAL).alias("total_ventas"),
-        F.col("sales").alias("total_transacciones"),
-        money.divide_to_cents(F.col("total"), F.col("amounts")).alias("promedio_venta"),
+def with_mean_sale(sums: DataFrame) -> DataFrame:
+    """Add `promedio_venta` to `category_sums`. For a category without amounts, it and the total are null."""
+    total, amounts = F.col("total_ventas"), F.col("amounts")
+    return sums.withColumns(
+        {"total_ventas": F.when(amounts > 0, total), "promedio_venta": money.divide_to_cents(total, amounts)}
     )
 
 
 def ranked_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The category summary, largest total first and null totals before all. Equal totals share a rank."""
-    summary = category_summary(category_sums(sales, products)).withColumn("one", F.lit(1).cast("long"))
+    summary = with_mean_sale(category_sums(sales, products)).withColumn("one", F.lit(1).cast("long"))
     ranked, _ = with_sum_before(summary, [F.desc_nulls_first("total_ventas")], "one", "ahead")
     return (
         ranked.withColumn("revenue_rank", F.col("ahead") + 1)
-        .drop("one", "ahead")
+        .drop("amounts", "one", "ahead")
         .orderBy("revenue_rank", "categoria")
     )

@@ -33,7 +33,7 @@ def from_cents(cents: Column) -> Column:
 def divide_to_cents(amount: Column, count: Column) -> Column:
     """An amount divided by a positive count, rounded once to cents with halves away from zero.
 
-    Decimal division rounds by itself, and rounding its result again can be off by a cent, so this
+    A decimal quotient is already rounded, and rounding it again can be off by a cent, so this
     works in whole numbers. A count of 0 gives null.
     """
     parts = F.when(count > 0, count.cast("long"))

@@ -1,4 +1,4 @@
-"""Mergeable estimates of distinct counts (HyperLogLog)."""
+"""Mergeable sketches: summaries of bounded size, such as HyperLogLog for distinct counts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A key to merge sketches by first, so that no task receives one from every input split."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a sketch of the non-null values. Hashing them admits every type, and empty text."""

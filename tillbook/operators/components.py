@@ -3,7 +3,7 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a
 number of passes that is polylogarithmic in the longest chain and never adds edges. Here each step is an
 aggregate and a join, so a hub's neighbours are never gathered in one place, and each task also
-contracts the edges it holds, which saves most of the passes.
+collapses the edges it holds, which saves most of the passes.
 
 Edges always point from a `node` to a smaller `parent`.
 """
@@ -22,12 +22,12 @@ from tillbook.operators.joins import lookup
 from tillbook.scratch import materialize
 
 # Bounds a task's memory: two million edges at Spark's default Arrow batch size.
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_PER_COLLAPSE = 200
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges at hand with edges to the smallest node that they can reach."""
-    while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while chunk := list(islice(batches, _BATCHES_PER_COLLAPSE)):
         edges = pa.Table.from_batches(chunk)
         ids, ends = np.unique(np.concatenate([edges["node"], edges["parent"]]), return_inverse=True)
         ends = ends.reshape(2, -1)
@@ -77,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract, "node bigint, parent bigint"))
+        edges = materialize(edges.distinct().mapInArrow(_collapse, "node bigint, parent bigint"))
         if _is_settled(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(_large_star(edges))

@@ -91,7 +91,7 @@ def _fp_growth(items: DataFrame, basket: Sequence[str], min_baskets: int) -> Dat
     lists = materialize(items.groupBy(*basket).agg(F.collect_list("item").alias("items")).select("items"))
     count = lists.count()
     tasks = max(lists.sparkSession.sparkContext.defaultParallelism, count // _BASKETS_PER_TASK)
-    # The miner takes a share and rounds its count up; half a basket less is safe from floating point.
+    # The miner takes a share and uses the ceiling of its count; half a basket less is safe from floating point.
     share = (min_baskets - 0.5) / max(count, min_baskets)
     mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets
     return materialize(mined.select(F.sort_array("items").alias("items"), F.col("freq").alias("count")))

@@ -2,126 +2,87 @@
 
 A load is turned into *changes*: the rows that now count, with `sign` 1, and those they displace, with
 `sign` -1. Summaries add the signed sums of the changes, so a correction takes back what its earlier
-version contributed and unchanged sales are never summed again.
+version contributed and unchanged sales are never summed again. The customers and products that a
+summary joins to must therefore stay the same for its whole life.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.analytics import sales as reports
+from tillbook.analytics.sales import category_sums, with_mean_sale
 from tillbook.frames import union_all
 from tillbook.functions import money
 from tillbook.operators.headline import headline, name_totals, with_period
-from tillbook.operators.joins import lookup
-from tillbook.operators.merge import latest, upsert
+from tillbook.operators.merge import latest, rows_of_ids, upsert
 from tillbook.operators.star import Star, with_categories
-from tillbook.schema import SALES
+from tillbook.schema import ARRIVAL_ORDER, SALES
 from tillbook.scratch import materialize
 from tillbook.session import together
-from tillbook.sources.tables import LoadId, Store, Table
+from tillbook.sources.tables import LoadId, Store, Table, by_id_range
 
-# Takes a load's changes and must ignore a load that it has seen.
-Summary = Callable[[DataFrame, LoadId], None]
 
-
-def by_id_range(key: str, ids_per_range: int = 2**20, folders: int = 256) -> str:
-    """A table layout that keeps neighbouring ids together, so that a load of recent ids touches few folders.
-
-    The ranges wrap around, which bounds the number of folders whatever the ids are.
-    """
-    return f"pmod({key} div {ids_per_range}, {folders})"
-
-
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn("sign", F.lit(sign))
-
-
-def accumulate(table: Table, delta: DataFrame, keys: list[str], count: str, load: LoadId) -> None:
-    """Add a load's sums to a summary table, once. A group whose `count` falls to 0 disappears."""
+def accumulated(table: Table, delta: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """A summary table's sums with those of a load added. A group whose `count` falls to 0 disappears."""
     parts = [table.read(), delta] if table.exists else [delta]
     sums = [F.sum(column).alias(column) for column in delta.columns if column not in keys]
-    table.replace(union_all(parts).groupBy(keys).agg(*sums).where(F.col(count) != 0), load)
+    return union_all(parts).groupBy(keys).agg(*sums).where(F.col(count) != 0)
 
 
 @dataclass(frozen=True)
-class LiveSales:
-    """Sales that arrive in any order and more than once, on top of an optional, unchanging history.
-
-    The table `current_sales` holds the last arrived version of each id, with its arrival columns. The
-    history is only ever read, to find the rows that a first arrival displaces.
-    """
+class Summary(ABC):
+    """A table of a store that is kept current from changes."""
 
+    table_name: ClassVar[str]
     store: Store
-    history: DataFrame | None = None
 
     @property
-    def versions(self) -> Table:
-        return self.store.table("current_sales", SALES.arriving_schema, by_id_range(SALES.key))
+    def table(self) -> Table:
+        return self.store.table(self.table_name)
 
     def read(self) -> DataFrame:
-        """All sales as they now stand."""
-        arrived = self.versions.read().select(SALES.columns)
-        return arrived if self.history is None else upsert(self.history, arrived, SALES.key)
+        return self.table.read()
 
-    def apply(self, arriving: DataFrame, load: LoadId, *summaries: Summary) -> None:
-        """Merge a load and pass its changes to the summaries. Rows without id are ignored.
+    def add(self, changes: DataFrame, load: LoadId) -> None:
+        """Publish the summary with a load's changes, unless it has them already."""
+        if not self.table.has(load):
+            self.table.replace(self._after(changes, load), load)
 
-        The sales are published last. A load repeated after a stop therefore yields the same changes,
-        and the summaries that already have them skip it.
-        """
-        table, key = self.versions, SALES.key
-        if table.has(load):
-            return
-        ids = arriving.select(key).dropna().distinct()
-        touched = table.partitions_of(arriving.dropna(subset=key))
-        stored = table.read(touched)
-        displaced = stored.join(ids, key, "left_semi")
-        winners = latest(arriving.unionByName(displaced), key)
-        if summaries:
-            if self.history is not None:
-                first_arrivals = ids.join(stored, key, "left_anti")
-                displaced = union_all([displaced, lookup(self.history, first_arrivals, key, "left_semi")])
-            changes = materialize(union_all([_signed(winners, 1), _signed(displaced, -1)]))
-            for summary in summaries:
-                summary(changes, load)
-            winners = changes.where(F.col("sign") == 1)
-        table.replace_partitions(touched, upsert(stored, winners, key), load)
+    @abstractmethod
+    def _after(self, changes: DataFrame, load: LoadId) -> DataFrame:
+        """The table's rows once the changes are added."""
 
 
 @dataclass(frozen=True)
-class CategorySummary:
-    """The table `category_summary`, and the sums that it is derived from."""
+class CategorySummary(Summary):
+    """Total, number of sales and mean sale per category."""
 
-    store: Store
+    table_name = "category_summary"
     products: DataFrame
 
-    @property
-    def table(self) -> Table:
-        return self.store.table("category_summary")
+    def read(self) -> DataFrame:
+        return self.table.read().drop("amounts")
 
-    def __call__(self, changes: DataFrame, load: LoadId) -> None:
-        sums = self.store.table("category_sums")
-        accumulate(sums, reports.category_sums(changes, self.products, "sign"), ["categoria"], "sales", load)
-        self.table.replace(reports.category_summary(sums.read()), load)
+    def _after(self, changes: DataFrame, load: LoadId) -> DataFrame:
+        delta = category_sums(changes, self.products, weight="sign")
+        return with_mean_sale(accumulated(self.table, delta, ["categoria"], "total_transacciones"))
 
 
 @dataclass(frozen=True)
-class DailyRevenue:
-    """The table `daily_revenue`: sales, revenue and units per day and category."""
+class DailyRevenue(Summary):
+    """Sales, revenue and units per day and category."""
 
-    store: Store
+    table_name = "daily_revenue"
     products: DataFrame
 
-    @property
-    def table(self) -> Table:
-        return self.store.table("daily_revenue")
-
-    def __call__(self, changes: DataFrame, load: LoadId) -> None:
+    def _after(self, changes: DataFrame, load: LoadId) -> DataFrame:
         times = F.col("sign") * F.col("product_rows")
         delta = (
             with_categories(changes.dropna(subset="fecha"), self.products)
@@ -129,36 +90,102 @@ class DailyRevenue:
             .agg(
                 F.sum(times).alias("sale_count"),
                 money.total("monto_total", times).alias("total"),
-                F.coalesce(F.sum(F.col("cantidad") * times), F.lit(0)).alias("units"),
+                F.zeroifnull(F.sum(F.col("cantidad") * times)).alias("units"),
             )
         )
-        accumulate(self.table, delta, ["fecha", "categoria"], "sale_count", load)
+        return accumulated(self.table, delta, ["fecha", "categoria"], "sale_count")
 
 
 @dataclass(frozen=True)
-class Headline:
-    """The table `sales_kpis`. Sums per name and counts per day let a correction unseat a leader or a date."""
+class Headline(Summary):
+    """The headline record. Sums per name and counts per day let a correction unseat a leader or a date."""
 
-    store: Store
+    table_name = "sales_kpis"
     customers: DataFrame
     products: DataFrame
 
-    @property
-    def table(self) -> Table:
-        return self.store.table("sales_kpis")
-
-    def __call__(self, changes: DataFrame, load: LoadId) -> None:
+    def _after(self, changes: DataFrame, load: LoadId) -> DataFrame:
         names, days = self.store.table("name_totals"), self.store.table("sales_per_day")
         by_name = name_totals(Star(self.customers, self.products, changes), weight="sign")
         by_day = changes.groupBy("fecha").agg(F.sum("sign").alias("sales"))
         together(
             self.store.spark,
-            lambda: accumulate(names, by_name, ["side", "name"], "total_registros", load),
-            lambda: accumulate(days, by_day, ["fecha"], "sales", load),
+            partial(names.replace, accumulated(names, by_name, ["side", "name"], "total_registros"), load),
+            partial(days.replace, accumulated(days, by_day, ["fecha"], "sales"), load),
         )
-        self.table.replace(with_period(headline(names.read()), days.read()), load)
+        return with_period(headline(names.read()), days.read())
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
+
+
+@dataclass(frozen=True)
+class LiveSales:
+    """Sales that arrive in any order and more than once, on top of an optional, unchanging history.
+
+    The table `current_sales` holds the last arrived version of each id, with its arrival columns. The
+    history is only ever read, to find the rows that an id's first arrival displaces.
+    """
+
+    store: Store
+    history: DataFrame | None = None
+    summaries: Sequence[Summary] = ()
+
+    @property
+    def versions(self) -> Table:
+        return self.store.table("current_sales", SALES.arriving_schema, by_id_range(SALES.key))
+
+    @property
+    def _last_changes(self) -> Table:
+        return self.store.table("last_changes")
+
+    def read(self) -> DataFrame:
+        """All sales as they now stand."""
+        arrived = self.versions.read().select(SALES.columns)
+        return arrived if self.history is None else upsert(self.history, arrived, SALES.key)
 
+    def start(self) -> None:
+        """Finish a load that was stopped halfway, and begin each new summary from the sales as they stand."""
+        self._publish_last_changes()
+        for summary in self.summaries:
+            if not summary.table.exists:
+                summary.add(_signed(self.read(), 1), self._last_changes.last_load or LoadId("start"))
 
-def start_summary(summary: Summary, history: DataFrame) -> None:
-    """Give a summary the sales history to start from. Doing so again changes nothing."""
-    summary(_signed(history, 1), LoadId("history"))
+    def apply(self, arriving: DataFrame, load: LoadId) -> None:
+        """Merge a load into the sales and their summaries, once. Rows without id are ignored.
+
+        The changes are stored before any table takes them, so all tables end up with the same ones
+        wherever the job is stopped.
+        """
+        self.start()
+        if not self._last_changes.has(load):
+            self._last_changes.replace(self._changes(arriving), load)
+            self._publish_last_changes()
+
+    def _changes(self, arriving: DataFrame) -> DataFrame:
+        key, arrival = SALES.key, F.struct(*ARRIVAL_ORDER)
+        stored, candidates = self.versions.read_near(arriving), latest(arriving, key)
+        if self.history is not None:
+            # Knowing their true size, Spark can broadcast a small load's ids instead of shuffling the history.
+            candidates = materialize(candidates)
+        winners = (
+            candidates.join(stored.select(key, arrival.alias("held")), key, "left")
+            .where(F.col("held").isNull() | (arrival > F.col("held")))
+            .drop("held")
+        )
+        displaced = [stored.join(winners, key, "left_semi")]
+        if self.history is not None:
+            displaced.append(rows_of_ids(self.history, candidates.join(stored, key, "left_anti"), key))
+        return union_all([_signed(winners, 1), _signed(union_all(displaced), -1)])
+
+    def _publish_last_changes(self) -> None:
+        if load := self._last_changes.last_load:
+            steps = [self._merge_versions, *(summary.add for summary in self.summaries if summary.table.exists)]
+            together(self.store.spark, *[partial(step, self._last_changes.read(), load) for step in steps])
+
+    def _merge_versions(self, changes: DataFrame, load: LoadId) -> None:
+        if not self.versions.has(load):
+            winners = changes.where(F.col("sign") == 1)
+            touched = self.versions.partitions_of(winners)
+            self.versions.replace_partitions(touched, upsert(self.versions.read(touched), winners, SALES.key), load)

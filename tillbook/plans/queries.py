@@ -148,11 +148,12 @@ def monthly_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the category summary, and keep it current from each month's arriving sales."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "summary")
-    summary, live = incremental.CategorySummary(store, data.products), incremental.LiveSales(store, data.sales)
-    incremental.start_summary(summary, data.sales)
+    summary = incremental.CategorySummary(store, data.products)
+    live = incremental.LiveSales(store, data.sales, [summary])
+    live.start()
     for load, rows in _monthly_loads(data.arriving(SALES)):
-        live.apply(rows, load, summary)
-    return summary.table.read()
+        live.apply(rows, load)
+    return summary.read()
 
 
 def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tillbook.functions.dates import month_start
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import lower_median, with_row_number
 from tillbook.operators.star import Star, with_match_count
+from tillbook.quality.constraints import repeated_values
 from tillbook.schema import SALES, TOTAL
 
 # Ids are searched for gaps in blocks of 2^16.
@@ -17,10 +18,15 @@ _BLOCK_BITS = 16
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
-    """Complete sales that are equal in all but their id, and the revenue that the extra ids add."""
+    """Complete sales that are equal in all but their id, and the revenue that the extra ids add.
+
+    A hash of the values picks the suspects, so that only those are grouped by the values themselves.
+    """
+    values = SALES.columns[1:]
+    complete = sales.dropna().withColumn("digest", F.xxhash64(*values))
     return (
-        sales.dropna()
-        .groupBy(SALES.columns[1:])
+        complete.join(repeated_values(complete, "digest"), "digest", "left_semi")
+        .groupBy(values)
         .agg(
             F.count_distinct("venta_id").alias("id_count"),
             F.min("venta_id").alias("first_venta_id"),

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.frames import union_all
 from tillbook.quality import anomalies, audits, constraints, identities
 from tillbook.schema import TABLES, TableSpec
+from tillbook.session import together
 from tillbook.sources.dataset import Dataset
 
 
 def _of_each_table(data: Dataset, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    return union_all(check(rows, spec) for spec, rows in data.star.tables())
+    return union_all(together(data.spark, *[partial(check, rows, spec) for spec, rows in data.star.tables()]))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ class LoadId(NamedTuple):
     number: int = 0
 
 
+def by_id_range(key: str, ids_per_range: int = 2**20, folders: int = 256) -> str:
+    """A table layout that keeps neighbouring ids together, so that a load of recent ids touches few folders.
+
+    The ranges wrap around, which bounds the number of folders whatever the ids are.
+    """
+    return f"pmod({key} div {ids_per_range}, {folders})"
+
+
 def _partition_of_row(partition_by: str | None) -> Column:
     if partition_by is None:
         return F.lit(_ONLY_PARTITION)
@@ -87,6 +95,12 @@ class Table(PublishedFolder):
             return {_ONLY_PARTITION}
         return {value for (value,) in rows.select(_partition_of_row(self.partition_by)).distinct().collect()}
 
+    @property
+    def last_load(self) -> LoadId | None:
+        """The name of the last write, if it had one."""
+        load = (self.record() or {}).get("load")
+        return load and LoadId(*load)
+
     def has(self, load: LoadId) -> bool:
         """Whether a write of that name has been published."""
         return (self.record() or {}).get("loads", {}).get(load.source, -1) >= load.number
@@ -109,6 +123,10 @@ class Table(PublishedFolder):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(_file_schema(schema)).parquet(*paths).toDF(*schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that other rows would be stored in."""
+        return self.read(self.partitions_of(rows) if self.partitions() else ())
+
     def create(self) -> None:
         """Publish the table empty, with its declared schema, unless it exists."""
         if not self.exists:
@@ -172,6 +190,7 @@ class Table(PublishedFolder):
                     "schema": rows.schema.jsonValue(),
                     "partition_by": partition_by,
                     "partitions": partitions,
+                    "load": load,
                     "loads": previous["loads"] | ({load.source: load.number} if load else {}),
                 }
         return count

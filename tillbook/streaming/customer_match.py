@@ -9,10 +9,9 @@ from pyspark.sql.types import IntegerType, TimestampNTZType
 
 from tillbook.frames import union_all
 from tillbook.operators.joins import lookup
-from tillbook.plans.incremental import by_id_range
 from tillbook.schema import ID, TEXT, struct
 from tillbook.scratch import materialize
-from tillbook.sources.tables import LoadId, Store, Table
+from tillbook.sources.tables import LoadId, Store, Table, by_id_range
 from tillbook.streaming.runner import BY_RECEIPT, start, unseen
 
 _SALE = {"lote_id": ID, "fila": IntegerType(), "venta_id": ID, "cliente_id": ID, "recibido": TimestampNTZType()}
@@ -24,7 +23,7 @@ def outcomes_of(store: Store) -> Table:
     return store.table("customer_matches", _OUTCOMES, BY_RECEIPT)
 
 
-def _judge(sales: DataFrame, first_seen: DataFrame, wait_hours: int) -> DataFrame:
+def _decide(sales: DataFrame, first_seen: DataFrame, wait_hours: int) -> DataFrame:
     deadline = F.timestamp_add("HOUR", F.lit(wait_hours), "recibido")
     matched = F.when(F.col("first_seen") <= deadline, F.col("first_seen"))
     status = F.when(matched.isNull(), "unmatched").when(matched > F.col("recibido"), "waited").otherwise("known")
@@ -45,7 +44,7 @@ def match_customers(
 
     It is 'known' if the customer was received no later than the sale, 'waited' if within `wait_hours`
     after it, and 'unmatched' otherwise. Waiting is measured in time of receipt, not of reading: a sale
-    is stored at once, and judged again when a customer turns up that could have been in time for it.
+    is stored at once, and decided again when a customer turns up that could have been in time for it.
     """
     outcomes = outcomes_of(store)
     first_seen = store.table("customer_arrivals", _FIRST_SEEN, by_id_range("cliente_id"))
@@ -58,13 +57,13 @@ def match_customers(
         earliest = union_all([first_seen.read(ranges), arrivals]).groupBy("cliente_id")
         first_seen.replace_partitions(ranges, earliest.agg(F.min("first_seen").alias("first_seen")), load)
 
-        # Only weeks that hold a sale of an arriving customer are judged again.
+        # Only weeks that hold a sale of an arriving customer are decided again.
         reach = arrivals.agg(F.timestamp_add("HOUR", F.lit(-wait_hours), F.min("first_seen"))).scalar()
         in_reach, arrived = outcomes.read().where(F.col("recibido") >= reach), arrivals.select("cliente_id").distinct()
         weeks = outcomes.partitions_of(lookup(in_reach, arrived, "cliente_id", "left_semi"))
         new_sales = unseen(strangers.dropna(subset="recibido").select(*_SALE), outcomes)
         sales = outcomes.read(weeks).select(*_SALE).unionByName(new_sales)
-        outcomes.replace_partitions(weeks, _judge(sales, first_seen.read(), wait_hours), load)
+        outcomes.replace_partitions(weeks, _decide(sales, first_seen.read(), wait_hours), load)
 
     sightings = customer_feed.select("cliente_id", F.col("recibido").alias("first_seen"))
     both = union_all([sales_feed.select(*_SALE), sightings]).dropna(subset="cliente_id")

@@ -29,16 +29,16 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's revenue per sale date and category, restated for late and corrected sales."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "stream")
     revenue = DailyRevenue(store, data.products)
-    sales.keep_current(data.feed(SALES), LiveSales(store), revenue).awaitTermination()
-    return revenue.table.read()
+    sales.keep_current(data.feed(SALES), LiveSales(store, summaries=[revenue])).awaitTermination()
+    return revenue.read()
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline record of the stored sales with the feed merged in."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "stream")
     headline = Headline(store, data.customers, data.products)
-    sales.keep_current(data.feed(SALES), LiveSales(store, data.sales), headline).awaitTermination()
-    return headline.table.read()
+    sales.keep_current(data.feed(SALES), LiveSales(store, data.sales, [headline])).awaitTermination()
+    return headline.read()
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:

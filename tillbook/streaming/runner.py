@@ -40,6 +40,5 @@ def unseen(batch: DataFrame, *tables: Table) -> DataFrame:
     """The distinct rows of a micro-batch that none of some tables stored `BY_RECEIPT` holds yet."""
     rows = batch.distinct()
     for table in tables:
-        if table.exists:
-            rows = rows.join(table.read(table.partitions_of(batch)), ARRIVAL_KEY, "left_anti")
+        rows = rows.join(table.read_near(batch), ARRIVAL_KEY, "left_anti")
     return rows.select(batch.columns)

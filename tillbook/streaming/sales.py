@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from tillbook.frames import empty_frame
 from tillbook.functions import money
 from tillbook.functions.dates import hour_start
-from tillbook.plans.incremental import LiveSales, Summary, accumulate, start_summary
+from tillbook.plans.incremental import LiveSales, accumulated
 from tillbook.quality.constraints import with_failed_columns
 from tillbook.schema import ARRIVAL, SALES, TEXT, TOTAL, struct
 from tillbook.scratch import materialize
@@ -37,19 +36,18 @@ def hours_of(store: Store) -> Table:
     return store.table("arrival_hours", _HOURS)
 
 
-def keep_current(feed: DataFrame, live: LiveSales, *summaries: Summary, every: str | None = None) -> StreamingQuery:
+def keep_current(feed: DataFrame, live: LiveSales, every: str | None = None) -> StreamingQuery:
     """Merge the feed into the live sales and their summaries, and quarantine each row without id once."""
     store = live.store
     quarantine = quarantine_of(store)
-    for summary in summaries:
-        start_summary(summary, empty_frame(store.spark, SALES.schema) if live.history is None else live.history)
+    live.start()
 
     def set_aside(batch: DataFrame, load: LoadId) -> None:
         refused = unseen(batch.where(F.col(SALES.key).isNull()), quarantine)
         quarantine.append(refused.withColumn("failed_columns", F.lit(SALES.key)), load)
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        together(store.spark, lambda: set_aside(batch, load), lambda: live.apply(batch, load, *summaries))
+        together(store.spark, lambda: set_aside(batch, load), lambda: live.apply(batch, load))
 
     return start(feed, store, "sales", apply, every)
 
@@ -70,7 +68,7 @@ def monitor_arrivals(
             F.count_if(age < 0).alias("future_rows"),
         )
         # Rows are marked as seen last, so that a replay still finds them fresh.
-        accumulate(hours, delta, ["window_start"], "sale_rows", load)
+        hours.replace(accumulated(hours, delta, ["window_start"], "sale_rows"), load)
         seen.append(fresh.select(ARRIVAL.names), load)
 
     return start(feed.select(*ARRIVAL.names, "fecha", "monto_total"), store, "arrivals", apply, every)
