@@ -137,16 +137,28 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, at_least: int = 3, one_in: int = 50_000) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession,
+    data_dir: str,
+    at_least: int = 3,
+    one_in: int = 50_000,
+    counter_account: str = baskets.COUNTER_ACCOUNT,
+) -> DataFrame:
     """Pairs of products that customers often buy on the same day."""
     data = Dataset(spark, data_dir)
-    return baskets.product_pairs(baskets.find_baskets(data.sales, data.customers, at_least, one_in))
+    return baskets.product_pairs(baskets.find_baskets(data.sales, data.customers, at_least, one_in, counter_account))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, at_least: int = 5, one_in: int = 2_000) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession,
+    data_dir: str,
+    at_least: int = 5,
+    one_in: int = 2_000,
+    counter_account: str = baskets.COUNTER_ACCOUNT,
+) -> DataFrame:
     """Bundles of any size that customers often buy on the same day."""
     data = Dataset(spark, data_dir)
-    return baskets.product_sets(baskets.find_baskets(data.sales, data.customers, at_least, one_in))
+    return baskets.product_sets(baskets.find_baskets(data.sales, data.customers, at_least, one_in, counter_account))
 
 
 def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 
+# Each remote file system's client and root path, by address.
+_clients: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 @lru_cache(maxsize=8)
 def _default_file_system(spark: SparkSession) -> str:
@@ -23,9 +26,11 @@ def _default_file_system(spark: SparkSession) -> str:
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """The full URI of a path as Spark understands it, which means the same on every machine."""
     path = os.fspath(path).rstrip("/")
-    if _URI.fullmatch(path):
-        return path
     default = _default_file_system(spark)
+    if given := _URI.fullmatch(path):
+        if given["host"] or not default.startswith(f"{given['scheme']}:"):
+            return path
+        path = given["path"]
     if default.startswith("file:"):
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
@@ -47,7 +52,10 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _URI.fullmatch(uri).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}")
+    address = f"{'s3' if scheme == 's3a' else scheme}://{host or ''}"
+    if address not in _clients:
+        _clients[address] = fs.FileSystem.from_uri(address)
+    system, root = _clients[address]
     return system, root.rstrip("/") + path
 
 
@@ -83,11 +91,17 @@ def write_bytes(uri: str, content: bytes) -> None:
     system.create_dir(folder)
     with system.open_output_stream(unfinished, compression=None) as stream:
         stream.write(content)
-    system.move(unfinished, path)
+    try:
+        system.move(unfinished, path)
+    except OSError:
+        # HDFS does not rename over a file. The one that an earlier attempt finished will do.
+        system.delete_file(unfinished)
+        if info(uri).size != len(content):
+            raise
 
 
 class FreshFolder:
-    """A folder made here under a random name. Nothing else is ever removed by this package."""
+    """A folder made here under a random name. This package removes no other folder."""
 
     def __init__(self, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"

@@ -125,16 +125,18 @@ class LiveSales:
     """Sales that arrive in any order and more than once, on top of an optional, unchanging history.
 
     The table `current_sales` holds the last arrived version of each id, with its arrival columns. The
-    history is only ever read, to find the rows that an id's first arrival displaces.
+    history is only ever read, to find the rows that an id's first arrival displaces. Choose a
+    `layout` whose id ranges are about as wide as a load, so that each load rewrites only a few folders.
     """
 
     store: Store
     history: DataFrame | None = None
     summaries: Sequence[Summary] = ()
+    layout: str = by_id_range(SALES.key)
 
     @property
     def versions(self) -> Table:
-        return self.store.table("current_sales", SALES.arriving_schema, by_id_range(SALES.key))
+        return self.store.table("current_sales", SALES.arriving_schema, self.layout)
 
     @property
     def _last_changes(self) -> Table:

@@ -53,7 +53,7 @@ def _monthly_loads(arriving: DataFrame) -> Iterator[tuple[LoadId, DataFrame]]:
         yield LoadId(f"received-{first:%Y-%m}"), arriving.where((received >= start) & (received < end))
 
 
-def _database(spark: SparkSession) -> Database:
+def _default_database(spark: SparkSession) -> Database:
     return Database.configured(spark) or Database.embedded(spark)
 
 
@@ -161,23 +161,25 @@ def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.load_constrained(Store.scratch(spark, "clean"), Dataset(spark, data_dir).star)
 
 
-def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the three tables to the database twice, the second replacing the first, and audit them."""
-    database, star = _database(spark), Dataset(spark, data_dir).star
+    database, star = database or _default_database(spark), Dataset(spark, data_dir).star
     database_jobs.publish(database, star)
     return database_jobs.audit(database, database_jobs.publish(database, star))
 
 
-def database_report(spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
+def database_report(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR, database: Database | None = None
+) -> DataFrame:
     """Publish the three tables to the database, and build a period's brief report from there."""
-    database = _database(spark)
+    database = database or _default_database(spark)
     raise_on_failure(database_jobs.publish(database, Dataset(spark, data_dir).star))
     return sales.brief_rows(database_jobs.read_star(database), period)
 
 
-def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the products to the database, merge the arriving ones there, and return the table."""
-    data, database = Dataset(spark, data_dir), _database(spark)
+    data, database = Dataset(spark, data_dir), database or _default_database(spark)
     database.replace(PRODUCTS.name, data.products)
     quarantine = Store.scratch(spark, "merge").quarantine(PRODUCTS.name, "merge")
     database_jobs.merge(database, PRODUCTS, data.arriving(PRODUCTS), quarantine)
