@@ -10,7 +10,7 @@ from tillbook.functions.dates import ALL_DATES, Period
 from tillbook.operators import periods
 from tillbook.operators.headline import FIGURES, add_up, headline, name_totals, with_period
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordering import with_row_number, with_sum_before
+from tillbook.operators.ordering import scatter, with_row_number, with_sum_before
 from tillbook.operators.star import Star, customer_totals, product_totals, report_rows, with_products
 from tillbook.scratch import materialize
 
@@ -20,7 +20,7 @@ DETAIL_COLUMNS = ["venta_id", "fecha", "cliente", "producto", "cantidad", "monto
 
 def newest_first(rows: DataFrame) -> DataFrame:
     """Report rows by date, newest first. The further keys let the sort split a hot date or id."""
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    spread = scatter(*rows.columns)
     return rows.withColumn("spread", spread).orderBy(F.desc("fecha"), "venta_id", "spread").drop("spread")
 
 

@@ -27,6 +27,7 @@ from tillbook.sources.csv_files import CsvExport
 from tillbook.sources.database import URL_VARIABLE, Database
 from tillbook.sources.mail import PickupFolderMailer, SmtpMailer
 from tillbook.sources.tables import Store
+from tillbook.sources.workbook_export import ROWS_PER_FILE
 from tillbook.streaming.workbooks import catch_up, ingest_workbooks
 
 log = logging.getLogger("tillbook")
@@ -69,7 +70,7 @@ def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
 def run(spark: SparkSession, options: Namespace) -> int:
     """Load workbooks, write both reports and queue the message. Resumes after a stop."""
     envelope = Envelope(options.sender, options.recipient)
-    planned = plan_run(spark, options.input, options.store, envelope, options.at, options.run_id)
+    planned = plan_run(spark, options.input, options.store, envelope, options.at, options.run_id, options.rows_per_file)
     planned.execute()
     _print_summary(planned.summary())
     return 0
@@ -92,7 +93,7 @@ def load(spark: SparkSession, options: Namespace) -> int:
 
 
 def watch(spark: SparkSession, options: Namespace) -> int:
-    """Append each workbook that has not been loaded yet."""
+    """Append each workbook that this command has not seen before."""
     store = Store(spark, options.store)
     if options.every:
         ingest_workbooks(store, options.input, every=options.every).awaitTermination()
@@ -112,7 +113,8 @@ def check(spark: SparkSession, options: Namespace) -> int:
 def report(spark: SparkSession, options: Namespace) -> int:
     """Print the summary and write the brief workbook."""
     star, store = _reported_tables(spark, options), Store(spark, options.store)
-    _print_summary(reporting.console_report(star, reporting.export_of(store, "brief"), options.at))
+    export = reporting.export_of(store, "brief", options.rows_per_file)
+    _print_summary(reporting.console_report(star, export, options.at))
     if options.csv:
         CsvExport(spark, f"{store.uri}/reports/csv").write(sales.newest_first(sales.detail_rows(star)))
     return 0
@@ -123,7 +125,7 @@ def email(spark: SparkSession, options: Namespace) -> int:
     star, store = _reported_tables(spark, options), Store(spark, options.store)
     name, job = ("monthly", reporting.monthly_reports) if options.monthly else ("detail", reporting.email_report)
     envelope = Envelope(options.sender, options.recipient)
-    job(star, reporting.export_of(store, name), reporting.outbox_of(store), envelope, options.at)
+    job(star, reporting.export_of(store, name, options.rows_per_file), reporting.outbox_of(store), envelope, options.at)
     return 0
 
 
@@ -156,10 +158,11 @@ def query(spark: SparkSession, options: Namespace) -> int:
 
 
 def build_parser() -> ArgumentParser:
-    source, store, dated, addressed, selection = (ArgumentParser(add_help=False) for _ in range(5))
+    source, store, exporting, addressed, selection = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("input", help="the folder that the files arrive in")
     store.add_argument("store", help="the folder of the tables and reports")
-    dated.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the report's time")
+    exporting.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the report's time")
+    exporting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="default: %(default)s")
     addressed.add_argument("--sender", required=True)
     addressed.add_argument("--recipient", required=True)
     selection.add_argument("--first", type=date.fromisoformat, help="leave out sales before this day")
@@ -174,14 +177,14 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(run, source, store, addressed, dated).add_argument("--run-id", help="default: a hash of the files")
+    command(run, source, store, addressed, exporting).add_argument("--run-id", help="default: a hash of the files")
     loading = command(load, source, store)
     loading.add_argument("--mode", choices=["replace", "append", "upsert", "infer"], default="replace")
     loading.add_argument("--csv", action="store_true", help="read INPUT/<table>/*.csv, to replace or append")
     command(watch, source, store).add_argument("--every", help="keep watching, as in '5 minutes'")
     command(check, store)
-    command(report, store, selection, dated).add_argument("--csv", action="store_true", help="also export CSV")
-    mailing = command(email, store, selection, addressed, dated)
+    command(report, store, selection, exporting).add_argument("--csv", action="store_true", help="also export CSV")
+    mailing = command(email, store, selection, addressed, exporting)
     mailing.add_argument("--monthly", action="store_true", help="one report and message per calendar month")
     sending = command(deliver, store)
     route = sending.add_mutually_exclusive_group(required=True)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, NumericType
 
 from tillbook.schema import MAX_LENGTHS, TEXT
 
@@ -30,6 +30,16 @@ def convert(text: Column, data_type: DataType) -> Column:
     return F.regexp_extract(text, rf"\A *{_FORMS[type(data_type)]} *\z", 1).try_cast(data_type)
 
 
+def coerce(value: Column, inferred: DataType, declared: DataType) -> Column:
+    """A value of an inferred type in its declared type, by the same rules: a fraction is no id."""
+    if inferred == declared:
+        return value
+    if isinstance(inferred, DoubleType) and isinstance(declared, NumericType):
+        cast = value.try_cast(declared)
+        return cast if isinstance(declared, DecimalType) else F.when(cast == value, cast)
+    return convert(value.cast("string"), declared)
+
+
 def is_unfit(text: Column, data_type: DataType) -> Column:
     """Whether raw text holds something that a column of that type cannot take."""
     if data_type == TEXT:

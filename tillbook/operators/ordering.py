@@ -12,6 +12,16 @@ from pyspark.sql.types import DataType, LongType
 from tillbook.scratch import materialize
 
 
+def scatter(*columns: str) -> Column:
+    """A number that spreads tied rows evenly over tasks.
+
+    It hashes a row's values and the partition it lies in, so that even a flood of equal rows stays as
+    spread out as it arrived. A retried task has the same partition and rows, in whatever order, and
+    therefore sends each row to the same place, which a random number would not.
+    """
+    return F.xxhash64(*columns, F.spark_partition_id())
+
+
 def _per_range(values: dict[int, int | Decimal], data_type: DataType) -> Column:
     """The value of each row's `_range`. There is at most one range per shuffle partition."""
     listed = [str(values.get(index, 0)) for index in range(max(values, default=0) + 1)]
@@ -22,12 +32,11 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     """Number all rows from 1 in the given order. Ties are numbered in any order.
 
     Each range of a distributed sort numbers its own rows and is then shifted by the size of the
-    ranges before it. The last sort key is the partition that a row came from, so that a flood of
-    equal rows stays as spread out as it arrived.
+    ranges before it.
     """
     placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        rows.withColumn("_tie", scatter(*rows.columns))
+        .orderBy(*order, "_tie")
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),

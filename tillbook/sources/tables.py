@@ -12,8 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tillbook import files
 from tillbook.frames import empty_frame, union_all
+from tillbook.functions.conversion import coerce
 from tillbook.operators.star import Star
-from tillbook.schema import TABLES, TableSpec
+from tillbook.schema import TABLES, TEXT, TableSpec
 from tillbook.scratch import new_folder
 from tillbook.sources.published import PublishedFolder
 
@@ -196,6 +197,14 @@ class Table(PublishedFolder):
         return count
 
 
+def _as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    # Inferred names may differ only in case, so columns are addressed by their place.
+    found = {field.name: (F.col(str(place)), field.dataType) for place, field in enumerate(rows.schema)}
+    absent = F.lit(None).cast(TEXT), TEXT
+    columns = [coerce(*found.get(field.name, absent), field.dataType).alias(field.name) for field in spec.schema]
+    return rows.toDF(*map(str, range(len(found)))).select(columns)
+
+
 class Store:
     """A folder of tables: the three stored ones, and the audits, quarantines and summaries around them."""
 
@@ -224,12 +233,4 @@ class Store:
 
     def star(self) -> Star:
         """The three tables in their declared columns and types, also after a load with inferred types."""
-
-        def declared(spec: TableSpec) -> DataFrame:
-            rows = self.table(spec.name).read()
-            places = {name: F.col(str(place)) for place, name in enumerate(rows.columns)}
-            return rows.toDF(*map(str, range(len(places)))).select(
-                [places.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in spec.schema]
-            )
-
-        return Star(*map(declared, TABLES))
+        return Star(*(_as_declared(self.table(spec.name).read(), spec) for spec in TABLES))
