@@ -125,9 +125,10 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 10, anchors: int = 51
     products = popularity.count()
     customers = materialize(_with_tastes(owned, popularity, anchors, tastes))
 
+    # Every place has a product. The join is outer only so that these many rows are never the side broadcast.
     places = repeat_rows(customers, F.least(F.col("owns") + count, F.lit(products)), "place")
     return (
-        lookup(places, _rankings(owned, customers, products), ["taste", "place"])
+        lookup(places, _rankings(owned, customers, products), ["taste", "place"], "left")
         .join(purchases, pair, "left")
         .where(~F.col("owned").eqNullSafe(True))
         .withColumn("rank_no", F.row_number().over(Window.partitionBy("cliente_id").orderBy("place")))

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, shuffled
 from tillbook.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
@@ -38,7 +38,7 @@ def _sliced_pairs(items: DataFrame, basket: Sequence[str], width: int) -> DataFr
     keys = [*basket, "slice"]
     left = sized.select(*basket, own_slice.alias("slice"), F.col("item").alias("item_a"))
     right = sized.select(*basket, every_slice.alias("slice"), F.col("item").alias("item_b"))
-    return left.join(right.hint("merge"), keys).where(F.col("item_a") < F.col("item_b")).select(PAIR)
+    return left.join(shuffled(right), keys).where(F.col("item_a") < F.col("item_b")).select(PAIR)
 
 
 def _shared_baskets(counts: DataFrame, wide: DataFrame, visits: DataFrame, min_baskets: int) -> DataFrame:

@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     return rows.join(regrouped(per_key, *keys), keys, how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast in the next join. Spark sizes an exploded table as if it had not grown."""
+    return rows.hint("merge")
+
+
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key is not null and stands on no row of `known`."""
     ids = known.select(key).distinct().withColumn(flag, F.lit(False))

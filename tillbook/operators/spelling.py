@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, shuffled
 from tillbook.scratch import materialize
 
 MAX_EDITS = 2
@@ -24,7 +24,7 @@ def _with_rivals(names: DataFrame) -> DataFrame:
     piece = F.explode(F.array_distinct(F.array(cuts)))
     pieces = names.withColumn("width", F.explode(widths)).withColumn("piece", piece)
     return (
-        lookup(pieces, pieces.groupBy("piece").count().where(F.col("count") > 1), "piece")
+        lookup(shuffled(pieces), pieces.groupBy("piece").count().where(F.col("count") > 1), "piece")
         .groupBy("block", "name")
         .agg(F.collect_list("piece").alias("pieces"), F.sum(F.col("count") - 1).alias("rivals"))
         .withColumns({"length": length, "number": F.monotonically_increasing_id()})
@@ -35,7 +35,7 @@ def _sharing_a_piece(some: DataFrame, everyone: DataFrame) -> DataFrame:
     """Each `name` of some beside every `other` that is its rival."""
     piece = F.explode("pieces").alias("piece")
     others = everyone.select("block", piece, F.col("name").alias("other"))
-    return some.select("block", piece, "name").join(others, ["piece", "block"])
+    return some.select("block", piece, "name").join(shuffled(others), ["piece", "block"])
 
 
 def _sharing_a_variant(crowd: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _sharing_a_variant(crowd: DataFrame) -> DataFrame:
         .distinct()
     )
     met = (
-        variants.join(variants.withColumnRenamed("number", "partner").hint("merge"), "variant")
+        variants.join(shuffled(variants.withColumnRenamed("number", "partner")), "variant")
         .where(F.col("number") < F.col("partner"))
         .select("number", "partner")
         .distinct()
