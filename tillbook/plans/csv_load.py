@@ -21,7 +21,9 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
     their file, the reason and their text.
     """
     landing = LandingFolder(store.spark, folder, "csv")
-    records = materialize(union_all(csv_files.read_records(landing, spec) for spec in TABLES))
+    # Left alone, Spark starts a task, and writes a file, for every few dozen small files.
+    tasks = landing.task_count(csv_files.LARGE_FILE_BYTES)
+    records = materialize(union_all(csv_files.read_records(landing, spec).coalesce(tasks) for spec in TABLES))
     is_loaded = F.col("outcome") == "loaded"
     refused = records.where(~is_loaded).withColumnRenamed("outcome", "reason")
     store.quarantine("records", "csv").append(
@@ -40,6 +42,7 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
         landing.read()
         .select("archivo_id", "archivo", F.substring_index("archivo", "/", 1).alias("hoja"))
         .where(F.col("hoja").isin([spec.name for spec in TABLES]))
+        .coalesce(tasks)
     )
     priced = [spec for spec in TABLES if spec.amount]
     amount = money.total(F.when(is_loaded, F.coalesce(*[spec.amount for spec in priced])))

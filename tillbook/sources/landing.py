@@ -26,6 +26,9 @@ _ID_COLUMNS = {"xlsx": "libro_id", "csv": "archivo_id"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMPED_NAME = r"(?:^|/)(-?\d+)@([\d-]+)T([\d.-]+)\.\w+$"
 
+# Opening a file takes about as long as processing this much of it.
+_BYTES_TO_OPEN = 16 * 2**10
+
 
 def file_id() -> Column:
     """The id of the file named in `archivo`."""
@@ -72,6 +75,11 @@ class LandingFolder:
         """The bytes of each file, by relative path."""
         return {name: entry.size for name, entry in self._listing.items()}
 
+    def task_count(self, bytes_per_task: int) -> int:
+        """How many tasks the files are worth: one per core at least."""
+        work = sum(size + _BYTES_TO_OPEN for size in self.sizes.values())
+        return max(self.spark.sparkContext.defaultParallelism, work // bytes_per_task)
+
     def path(self, name: str) -> str:
         """What to give a Spark reader for a file or subfolder."""
         return files.literal(f"{self.uri}/{name}")

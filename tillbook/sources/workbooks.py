@@ -32,20 +32,19 @@ _RECORDS_PER_BATCH = 2_000
 _BYTES_PER_TASK = 32 * 2**20
 
 
-def dealt_out(found: DataFrame, total_bytes: int = 0) -> DataFrame:
-    """Workbooks spread evenly over all cores, and over more tasks than that if they are many.
+def dealt_out(found: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Workbooks spread evenly over some tasks, by default one per core.
 
     A file scan packs the largest files into the same task. Unpacking a byte costs about a hundred
     times more than shuffling it, so it pays to deal the files out first.
     """
-    cores = found.sparkSession.sparkContext.defaultParallelism
-    return found.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "libro_id")
+    return found.repartition(tasks or found.sparkSession.sparkContext.defaultParallelism, "libro_id")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks of a landing folder: `libro_id`, `archivo`, `recibido` and `contenido`."""
     landing = LandingFolder(spark, folder, "xlsx")
-    return dealt_out(landing.read(), sum(landing.sizes.values()))
+    return dealt_out(landing.read(), landing.task_count(_BYTES_PER_TASK))
 
 
 def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]:
