@@ -20,6 +20,10 @@ def spark() -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # A zone whose clocks change at midnight, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Santiago",
+        # Hundreds of tiny queries spend most of their time compiling and describing their plans.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.enabled": "false",

@@ -26,6 +26,9 @@ CONNECTIONS_SETTING = "spark.tillbook.jdbc.connections"
 
 _STAGING_ATTEMPTS = 3
 
+# The SQL states for an unknown table in PostgreSQL, MySQL and Db2, and for an unknown table or schema in Derby.
+_NO_SUCH_TABLE = {"42P01", "42S02", "42704", "42X05", "42Y07"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -83,11 +86,14 @@ class Database:
                 raise
 
     def has_table(self, table: str) -> bool:
+        """Whether a table exists. Any other error raises, so that it is not taken for an empty table."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             try:
                 cursor.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return False
+                raise
         return True
 
     def _count(self, table: str) -> int:
