@@ -41,13 +41,13 @@ WITH named AS (
             ELSE 'accepted'
         END AS outcome
     FROM (SELECT *, count(*) AS copies FROM ventas GROUP BY ALL)
-), judged AS (
+), classified AS (
     SELECT 'ventas' AS table_name, outcome, copies, coalesce(monto_total, 0) AS amount FROM sales
     UNION ALL SELECT 'clientes', outcome, copies, NULL FROM customers
     UNION ALL SELECT 'productos', outcome, copies, NULL FROM products
 ), counted AS (
-    SELECT table_name, outcome, 1 AS n, amount FROM judged
-    UNION ALL SELECT table_name, 'copy', copies - 1, amount FROM judged WHERE copies > 1
+    SELECT table_name, outcome, 1 AS n, amount FROM classified
+    UNION ALL SELECT table_name, 'copy', copies - 1, amount FROM classified WHERE copies > 1
 )
 SELECT table_name, outcome, sum(n)::BIGINT AS row_count, sum(n * amount) AS total
 FROM counted
