@@ -69,19 +69,21 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.judge_repetition(docs).drop("text", "repeat_spans")
 
 
-def tempered_mixture(docs: DataFrame, token_share: float = 0.5) -> mixing.Mixture:
-    """A mix in which each source, language and topic weighs as the square root of its words."""
-    profile = vocabulary_profile()
+def tempered_mixture(docs: DataFrame, profile: Column, token_share: float = 0.5) -> mixing.Mixture:
+    """A mix in which each source, language and topic weighs as the square root of its words.
+
+    `profile` is a struct of each document's `topic` and `words`.
+    """
     margins = [mixing.Margin("topic", profile["topic"]), mixing.Margin("lang"), mixing.Margin("source")]
     return mixing.fit_mixture(docs, margins, profile["words"], mixing.Raking(token_share))
 
 
 def mixture_draws(spark: SparkSession, data_dir: str, token_share: float = 0.5, seed: int = 0) -> DataFrame:
     """Each document's calibrated probability in the tempered mix, and whether it is drawn."""
-    docs, profile = Corpus(spark, data_dir).documents, vocabulary_profile()
-    described = docs.select("doc_id", "text", "source", "lang", profile["topic"].alias("topic"), profile["words"].alias("tokens"))
-    drawn = mixing.draw_copies(described, tempered_mixture(docs, token_share), seed)
-    return drawn.withColumn("kept", F.col("copies") > 0).withColumnRenamed("rate", "probability").drop("text", "copies")
+    docs = Corpus(spark, data_dir).documents.withColumn("profile", vocabulary_profile())
+    drawn = mixing.draw_copies(docs, tempered_mixture(docs, F.col("profile"), token_share), seed)
+    probability, kept = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("kept")
+    return drawn.select("doc_id", "source", "lang", "profile.topic", "profile.words", probability, kept)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:

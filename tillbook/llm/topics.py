@@ -9,21 +9,22 @@ from pyspark.sql import Column
 
 from tillbook.llm.texts import ALPHANUMERIC, Words, per_text
 
-_STEM_BYTES = 5
+# Shorter words mostly tell the language, not the subject.
+_CONTENT_WORD_BYTES = 7
 
 
 def vocabulary_profile(topic_bits: int = 3) -> Column:
     """A struct of the row's number of `words` and its `topic`, one of `2 ** topic_bits`.
 
-    The topic is the SimHash of the stems of the text's longer words, so texts with like vocabulary tend to
-    share it. It needs no fitting and depends on no other row. A text without such words has topic 0.
+    The topic is the SimHash of the text's longer words, so texts with like vocabulary tend to share it.
+    It needs no fitting and depends on no other row. A text without such words has topic 0.
     """
 
     def measure(texts: pa.Array) -> dict:
         words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
-        longer = words.ends - words.starts >= _STEM_BYTES
-        stems, text = words.hashes(_STEM_BYTES)[longer], words.text_of[longer]
-        votes = (np.bincount(text, (stems >> bit & 1) - 0.5, len(texts)) for bit in range(topic_bits))
+        longer = words.ends - words.starts >= _CONTENT_WORD_BYTES
+        hashes, text = words.hashes()[longer], words.text_of[longer]
+        votes = (np.bincount(text, (hashes >> bit & 1) - 0.5, len(texts)) for bit in range(topic_bits))
         return {"words": words.counts, "topic": sum((vote > 0) << bit for bit, vote in enumerate(votes))}
 
     return per_text(measure, "words bigint, topic bigint")

@@ -8,7 +8,7 @@ learns to trust them as far as it can on unseen text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ _TERM_BITS = 21
 _TERMS = 2**_TERM_BITS
 # Stems let a word that was never labelled count like its labelled inflections.
 _STEM_BYTES = (4, 6)
+# About one term in a thousand is expected to bear on a category.
+_PRIOR_LOG_ODDS = -7
 
 
 @dataclass(frozen=True)
@@ -97,44 +99,46 @@ class Chain:
         return per_text(self.probabilities, ", ".join(f"`{category}` double" for category in self.links))
 
 
-def _telling_terms(matrix: _Matrix, positive: np.ndarray, negative: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """The terms that a likelihood-ratio test ties most firmly to the positive rows, and a scale for each.
+def _strength(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
+    """From 0 to 1, how firmly terms in that many positive and negative rows are tied to the positive ones.
 
-    The scale is the lower confidence limit of the term's log count ratio. It spares the clearest terms
-    most of the weight penalty (after Wang and Manning, "Baselines and Bigrams").
+    It is the excess of their positive rate over the usual `share`, times the chance that the excess is real,
+    by a likelihood-ratio test against the prior odds of a term.
     """
-    inside = np.bincount(matrix.term[positive[matrix.row]], minlength=_TERMS)
-    outside = np.bincount(matrix.term[negative[matrix.row]], minlength=_TERMS)
-    share = (inside.sum() + 1) / (inside.sum() + outside.sum() + 2)
-    terms = np.flatnonzero(inside)
-    hits, misses = inside[terms] + share, outside[terms] + 1 - share
+    hits, misses = hits + share, misses + 1 - share
     rate = hits / (hits + misses)
-    evidence = (hits * np.log(rate / share) + misses * np.log((1 - rate) / (1 - share))) * (rate > share)
-    best = np.argsort(-evidence, kind="stable")[:most]
-    best = best[evidence[best] > 0]
-    log_ratio = np.log(hits[best] / share * (1 - share) / misses[best])
-    return terms[best], log_ratio * evidence[best] ** 2 / (evidence[best] ** 2 + 10**2)
+    evidence = hits * np.log(rate / share) + misses * np.log((1 - rate) / (1 - share))
+    return np.maximum(rate - share, 0) / (1 - share) * sigmoid(evidence + _PRIOR_LOG_ODDS)
 
 
 def _fit_link(matrix: _Matrix, earlier: np.ndarray, truth: np.ndarray, weight: np.ndarray, most_terms: int) -> Link:
-    """Logistic regression on the rows that have a weight and a known truth."""
+    """Logistic regression over the strongest terms, on the rows that have a weight and a known truth.
+
+    A term's weight is its strength times the sum of a shared factor and a penalised one of its own, so that
+    rare terms profit from common ones. While training, a row's own label is left out of its terms' strengths.
+    """
     weight = weight * (truth >= 0)
     positive, negative = (weight > 0) & (truth == 1), (weight > 0) & (truth == 0)
     if not (positive.any() and negative.any()):
         return Link(np.empty(0, np.int64), np.empty(0), np.zeros(earlier.shape[1]), -np.inf)
-    terms, scale = _telling_terms(matrix, positive, negative, most_terms)
-    sparse, dense = matrix.only(terms), np.column_stack([earlier, np.ones(matrix.rows)])
-    penalty = np.append(np.ones(len(terms) + earlier.shape[1]), 0)
+    hits, misses = (np.bincount(matrix.term[rows[matrix.row]], minlength=_TERMS) for rows in (positive, negative))
+    share, terms = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2), np.flatnonzero(hits)
+    terms = terms[np.argsort(-_strength(hits[terms], misses[terms], share), kind="stable")[:most_terms]]
+    hits, misses, own = hits[terms], misses[terms], matrix.only(terms)
+    unbiased = _strength(hits[own.term] - positive[own.row], misses[own.term] - negative[own.row], share)
+    sparse = replace(own, value=own.value * unbiased)
+    dense = np.column_stack([sparse.times(np.ones(len(terms))), earlier, np.ones(matrix.rows)])
+    penalty = np.concatenate([np.ones(len(terms)), [0.01], np.ones(earlier.shape[1]), [0]])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = sparse.times(point[: len(terms)] * scale) + dense @ point[len(terms) :]
+        margin = sparse.times(point) + dense @ point[len(terms) :]
         error = weight * (sigmoid(margin) - positive)
-        by_term = np.bincount(sparse.term, sparse.value * error[sparse.row], len(terms)) * scale
+        by_term = np.bincount(sparse.term, sparse.value * error[sparse.row], len(terms))
         loss = weight @ (np.logaddexp(0, margin) - positive * margin)
         return loss + penalty @ point**2 / 2, np.append(by_term, error @ dense) + penalty * point
 
-    point = minimize(objective, len(penalty))
-    return Link(terms, point[: len(terms)] * scale, point[len(terms) : -1], point[-1])
+    factors, (shared, *earlier_weights, intercept) = np.split(minimize(objective, len(penalty)), [len(terms)])
+    return Link(terms, (factors + shared) * _strength(hits, misses, share), np.array(earlier_weights), intercept)
 
 
 def _listed_terms(texts: pa.Array) -> dict:
