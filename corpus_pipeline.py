@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import mixing, near_duplicates, packing, queries, secrets, toxicity
 from tillbook.llm.corpus import Corpus
+from tillbook.llm.topics import vocabulary_profile
 from tillbook.scratch import materialize
 
 
@@ -32,7 +33,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the words so that no source, language or topic dominates."""
-    return mixing.sample_mixture(docs, queries.tempered_mixture(docs))
+    return mixing.sample_mixture(docs, queries.tempered_mixture(docs, vocabulary_profile()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
