@@ -101,12 +101,12 @@ def _plausible_pairs(tile: pa.Table, rule: Similarity) -> tuple[np.ndarray, np.n
 
 def _confirmed_links(tile: pa.Table, rule: Similarity) -> dict[int, int]:
     """Links that connect the same groups as all similar pairs of the tile would."""
-    texts, group = tile["text"].cast(pa.large_binary()), tile["component_id"].to_pylist()
+    texts, group = tile["text"], tile["component_id"].to_pylist()
     merged: dict[int, int] = {}
 
     @cache
     def shingles(row: int) -> set[tuple[bytes, ...]]:
-        words = texts[row].as_py().lower().split()
+        words = texts[row].as_py().encode().lower().split()
         return set(zip(*(words[skip:] for skip in range(min(rule.shingle_words, len(words)))), strict=False))
 
     def root(row: int) -> int:

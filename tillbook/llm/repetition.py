@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.texts import Words, sums_between, with_measures
+from tillbook.llm.texts import Words, cut_bytes, sums_between, with_measures
 
 _SYMBOLS = np.array([byte in b"#*$%&|<>" for byte in range(256)])
 _FIELDS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -109,7 +109,7 @@ def _measure(texts: pa.Array, limits: Limits) -> dict:
         "n_words": words.counts,
         "word_chars": word_chars,
         "n_symbols": np.diff(np.searchsorted(np.flatnonzero(_SYMBOLS.take(words.data)), words.offsets)),
-        "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()],
+        "n_dup_lines": [_duplicate_lines(text) for text in cut_bytes(words.data, words.offsets).to_pylist()],
         "n_repeat_words": sums_between(window_ends - window_starts, np.searchsorted(window_starts, words.bounds)),
         "covered_fraction": sums_between(chars_before[ends] - chars_before[starts], span_bounds) / word_chars.clip(1),
         "longest_repeat": longest,

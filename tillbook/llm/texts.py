@@ -57,8 +57,9 @@ def with_measures(docs: DataFrame, measure: Callable[[pa.Array], dict], fields:
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the offsets that bound each string in them."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    _, offsets, data = values.buffers()
+    offset_type = np.int32 if values.type in (pa.string(), pa.binary()) else np.int64
+    offsets = np.frombuffer(offsets, offset_type, values.offset + len(values) + 1)[values.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
