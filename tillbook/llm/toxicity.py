@@ -26,6 +26,7 @@ _TERMS = 2**_TERM_BITS
 _STEM_BYTES = (4, 6)
 # About one term in a thousand is expected to bear on a category.
 _PRIOR_LOG_ODDS = -7
+_TERM_PENALTY = 0.03
 
 
 @dataclass(frozen=True)
@@ -102,13 +103,13 @@ class Chain:
 def _strength(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
     """From 0 to 1, how firmly terms in that many positive and negative rows are tied to the positive ones.
 
-    It is the excess of their positive rate over the usual `share`, times the chance that the excess is real,
-    by a likelihood-ratio test against the prior odds of a term.
+    It is the squared excess of their positive rate over the usual `share`, times the chance that the excess
+    is real, by a likelihood-ratio test against the prior odds of a term.
     """
     hits, misses = hits + share, misses + 1 - share
     rate = hits / (hits + misses)
     evidence = hits * np.log(rate / share) + misses * np.log((1 - rate) / (1 - share))
-    return np.maximum(rate - share, 0) / (1 - share) * sigmoid(evidence + _PRIOR_LOG_ODDS)
+    return (np.maximum(rate - share, 0) / (1 - share)) ** 2 * sigmoid(evidence + _PRIOR_LOG_ODDS)
 
 
 def _fit_link(matrix: _Matrix, earlier: np.ndarray, truth: np.ndarray, weight: np.ndarray, most_terms: int) -> Link:
@@ -128,7 +129,7 @@ def _fit_link(matrix: _Matrix, earlier: np.ndarray, truth: np.ndarray, weight: n
     unbiased = _strength(hits[own.term] - positive[own.row], misses[own.term] - negative[own.row], share)
     sparse = replace(own, value=own.value * unbiased)
     dense = np.column_stack([sparse.times(np.ones(len(terms))), earlier, np.ones(matrix.rows)])
-    penalty = np.concatenate([np.ones(len(terms)), [0.01], np.ones(earlier.shape[1]), [0]])
+    penalty = np.concatenate([np.full(len(terms) + 1, _TERM_PENALTY), np.ones(earlier.shape[1]), [0]])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         margin = sparse.times(point) + dense @ point[len(terms) :]
