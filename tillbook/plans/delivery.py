@@ -1,4 +1,8 @@
-"""Handing queued messages to a mailer, from the executors."""
+"""Handing queued messages to a mailer, from the executors.
+
+A report that was cut into several workbooks goes out as one email per workbook, so that no email grows with
+the report. Each has its own attempts, receipt and outcome.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from tillbook.files import exists, list_folder, read_bytes, write_bytes
+from tillbook.files import exists, read_bytes, write_bytes
+from tillbook.operators.joins import lookup
 from tillbook.plans.reporting import outbox_of
 from tillbook.schema import TEXT, struct
 from tillbook.scratch import materialize
 from tillbook.sources.mail import Mailer, Message
 from tillbook.sources.tables import Store
+from tillbook.sources.workbook_export import manifests
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +37,28 @@ DELIVERIES = struct(
 )
 
 
-def _with_attachments(queued: dict[str, str]) -> Message:
-    folder, stem = queued["attachment_folder"], queued["attachment"].removesuffix(".xlsx")
-    parts = tuple(f"{folder}/{name}" for name in sorted(list_folder(folder)) if name.startswith(stem))
-    if not parts:
-        raise FileNotFoundError(f"{queued['attachment']} is not in {folder}")
+def _emails(messages: DataFrame) -> DataFrame:
+    """One row per workbook of each message, as its export lists them. A part's subject gives its file's number."""
+    folders = [folder for (folder,) in messages.select("attachment_folder").distinct().collect()]
+    report = ["attachment_folder", "attachment"]
+    parts = manifests(messages.sparkSession, folders).drop("rows").toDF(*report, "part")
+    counted = lookup(messages, parts.groupBy(report).count(), report, "left").join(parts, report, "left")
+    is_part = F.col("part") != F.col("attachment")
+    number = F.substr("part", F.length("attachment") - 3, F.length("part") - F.length("attachment") - 1)
+    own = {
+        "message_id": F.concat_ws("-", "message_id", number),
+        "subject": F.format_string("%s (%s/%d)", "subject", number, "count"),
+        "attachment": F.col("part"),
+    }
+    return counted.withColumns({name: F.when(is_part, value).otherwise(F.col(name)) for name, value in own.items()})
+
+
+def _with_workbook(queued: dict[str, str]) -> Message:
+    workbook = f"{queued['attachment_folder']}/{queued['attachment']}"
+    if not exists(workbook):
+        raise FileNotFoundError(workbook)
     texts = {name: queued[name] for name in ("message_id", "sender", "recipient", "subject", "body")}
-    return Message(**texts, attachments=parts)
+    return Message(**texts, attachments=(workbook,))
 
 
 @dataclass(frozen=True)
@@ -56,7 +77,7 @@ class _Courier:
             if outcome:
                 time.sleep(self.pause_seconds)
             try:
-                self.mailer(_with_attachments(queued))
+                self.mailer(_with_workbook(queued))
             except Exception as error:
                 outcome = {"status": "failed", "attempts": attempt, "error": f"{type(error).__name__}: {error}"}
             else:
@@ -72,18 +93,18 @@ class _Courier:
 
 
 def deliver(store: Store, mailer: Mailer, attempts: int = ATTEMPTS, pause_seconds: float = PAUSE_SECONDS) -> DataFrame:
-    """Try every undelivered message of the outbox, add the outcomes to `deliveries`, and return them.
+    """Try every undelivered email of the outbox, add the outcomes to `deliveries`, and return them.
 
-    A failed message stays queued for the next call. A task writes a receipt as soon as the mailer has
-    taken a message, so a retried task or job does not send it again. Only a crash between those two
-    steps can repeat one, under the same `message_id`.
+    A failed email, also one whose workbook is missing, stays queued for the next call. A task writes a
+    receipt as soon as the mailer has taken an email, so a retried task or job does not send it again. Only
+    a crash between those two steps can repeat one, under the same `message_id`.
     """
     spark = store.spark
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         log.warning("spark.speculation is on: two copies of a task may both send the message they are at")
     deliveries = store.table("deliveries", DELIVERIES)
     delivered = deliveries.read().where(F.col("status") == "delivered")
-    pending = outbox_of(store).read().join(delivered, "message_id", "left_anti")
+    pending = _emails(outbox_of(store).read()).join(delivered, "message_id", "left_anti")
     courier = _Courier(mailer, f"{store.uri}/receipts", attempts, pause_seconds)
     spread = pending.repartition(spark.sparkContext.defaultParallelism, "message_id")
     outcomes = materialize(spread.mapInArrow(courier.deliver_all, DELIVERIES))

@@ -9,17 +9,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from email.message import EmailMessage
 
-from tillbook.files import info, read_bytes, write_bytes
-
-# Most mail services refuse messages above 25 MB, and encoding adds a third.
-MAX_ATTACHED_BYTES = 18_000_000
+from tillbook.files import read_bytes, write_bytes
 
 _WORKBOOK_TYPE = {"maintype": "application", "subtype": "vnd.openxmlformats-officedocument.spreadsheetml.sheet"}
 
 
 @dataclass(frozen=True)
 class Message:
-    """A queued message with the URIs of its workbooks. `message_id` is the same on every attempt."""
+    """A message to send, with the URIs of its workbooks. `message_id` is the same on every attempt."""
 
     message_id: str
     sender: str
@@ -32,17 +29,14 @@ class Message:
 Mailer = Callable[[Message], None]
 
 
-def compose(message: Message, max_attached_bytes: int = MAX_ATTACHED_BYTES) -> EmailMessage:
-    """The message as an email. A report too large to attach is pointed to instead."""
+def compose(message: Message) -> EmailMessage:
+    """The message as an email, with its workbooks attached."""
     email = EmailMessage()
     headers = {"From": message.sender, "To": message.recipient, "Subject": message.subject}
     for name, value in {**headers, "Message-ID": f"<{message.message_id}@tillbook>"}.items():
         email[name] = value
-    body, attached = message.body, message.attachments
-    if sum(info(uri).size for uri in attached) > max_attached_bytes:
-        body, attached = f"{body}\nPor su tamaño, el reporte está en: {posixpath.dirname(attached[0])}\n", ()
-    email.set_content(body, cte="quoted-printable")
-    for uri in attached:
+    email.set_content(message.body, cte="quoted-printable")
+    for uri in message.attachments:
         email.add_attachment(read_bytes(uri), filename=posixpath.basename(uri), **_WORKBOOK_TYPE)
     return email
 
