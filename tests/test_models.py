@@ -97,9 +97,10 @@ def test_segments_are_tight(spark, archive_dir):
         assert ((points - means[labels]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_equal_customers_share_a_segment(spark):
-    sales = frame(spark, "ventas", [(n, n, 1, "2024-01-01", 1, "5.00") for n in range(3)])
-    assert {row.segment for row in segments.segment_customers(sales).collect()} == {0}
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_equal_customers_share_a_segment(spark, kinds):
+    sales = frame(spark, "ventas", [(n, n, 1, f"2024-01-0{1 + n % kinds}", 1, 5 + n % kinds) for n in range(6)])
+    assert bag(segments.segment_customers(sales).select("cliente_id", "segment")) == bag((n, n % kinds) for n in range(6))
 
 
 def test_recommendations_are_new_and_beat_the_most_popular_products(spark, archive_dir):
@@ -163,3 +164,33 @@ def test_later_sales_change_no_prediction(data, model):
 
 def test_segments_do_not_depend_on_the_layout(data):
     assert bag(segments.segment_customers(data.sales)) == bag(segments.segment_customers(data.sales.repartition(3)))
+
+
+def test_a_sale_of_years_ago_still_shapes_the_estimated_amount(spark):
+    old = [(n, 1, 1, "2015-06-01", 1, "300.00") for n in range(5)]
+    sales = frame(spark, "ventas", [*old, (9, 1, 1, "2024-10-07", 1, None)])
+    estimated = amounts.estimate_amounts(sales, frame(spark, "productos", [(1, "a", 100, None)]), QUARTER_CUTOFF)
+    assert estimated.first().estimated_amount == 300
+
+
+def test_old_sales_and_refunds_shape_the_forecast_and_one_day_is_enough(spark):
+    products = frame(spark, "productos", [(1, "a", 1, "new"), (2, "b", 1, "old")])
+
+    def december(*sales):
+        rows = frame(spark, "ventas", [(1, 1, product, day, 1, amount) for product, day, amount in sales])
+        return dict(forecast.forecast_revenue(rows, products, MONTH_CUTOFF).groupBy("categoria").sum("forecast").collect())
+
+    last_day, long_ago = (1, "2024-11-30", 100), (2, "2015-12-05", 900)
+    assert december(last_day) == {"new": pytest.approx(3100, rel=0.01)}
+    assert december(last_day, (2, "2024-11-30", -40)) == {"new": pytest.approx(1860, rel=0.01), "old": 0}
+    assert december(last_day, long_ago)["old"] > 0
+
+
+def test_purchases_of_rare_products_alone_decide_a_taste(spark):
+    common = [(customer, product) for customer in range(40) for product in range(600)]
+    niches = [(base + customer, base + product) for base in (1000, 2000) for customer in range(8) for product in range(6)]
+    newcomers = [(1100, 1000), (1100, 1001), (2100, 2000), (2100, 2001)]
+    sales = frame(spark, "ventas", [(1, *pair, "2024-01-01", 1, 1) for pair in common + niches + newcomers])
+    offered = recommendations.recommend(sales, QUARTER_CUTOFF, count=700, factors=4, tastes=3).where("cliente_id % 1000 = 100")
+    scores = {(row.cliente_id, row.producto_id): row.score for row in offered.collect()}
+    assert scores[1100, 1005] > scores[1100, 2005] and scores[2100, 2005] > scores[2100, 1005]

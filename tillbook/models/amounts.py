@@ -1,25 +1,24 @@
 """Estimating the billed amount of a sale from its list amount and the usual discounts.
 
 Discounts depend on the quantity and the weekday. The model is the median share of the list amount that
-was billed in the year to the cutoff, which slipped digits and one-off offers cannot move. A combination
-seen too rarely falls back on its quantity alone, and then on all sales.
+was billed in all sales through the cutoff, which slipped digits and one-off offers cannot move. Recent sales
+weigh more, because list prices are today's. A combination seen too rarely falls back on its quantity alone,
+and then on all sales.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.pricing import list_prices
 from tillbook.functions import money
-from tillbook.functions.dates import Period
 from tillbook.operators.joins import lookup
 from tillbook.schema import SALES
 from tillbook.scratch import materialize
 
-_HISTORY = timedelta(days=364)
 _MIN_EXAMPLES = 5
 
 # Quantities above this are grouped by doubling.
@@ -32,6 +31,17 @@ def _quantity_tier() -> Column:
     return F.when(quantity > _EXACT_QUANTITIES, F.pow(2.0, F.ceil(F.log2(quantity)))).otherwise(quantity).cast("long")
 
 
+def _recency(cutoff: date) -> Column:
+    """A sale's weight, which halves with every 90 days of age and never reaches 0. Whole numbers add up exactly."""
+    return F.floor(256 * F.pow(0.5, F.datediff(F.lit(cutoff), "fecha") / 90)) + 1
+
+
+def _four_digits(value: Column) -> Column:
+    """A number's leading digits. That leaves at most 9,000 values per power of ten for a median to count."""
+    scale = F.pow(10.0, 3 - F.floor(F.log10(F.abs(value))))
+    return F.when(value != 0, F.rint(value * scale) / scale).otherwise(0.0)
+
+
 def estimate_amounts(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Estimate the sales without an amount (role 'missing') and, as a check, those after the cutoff ('test')."""
     amount, listed = F.col("monto_total"), F.col("list_amount")
@@ -42,11 +52,12 @@ def estimate_amounts(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
         F.dayofweek("fecha").alias("weekday"),
     )
 
-    # Shares are kept in thousandths from 0 to 2, so a median needs at most 2,001 counters.
-    share = F.round(F.least(F.greatest(money.ratio(amount, listed), F.lit(0)), F.lit(2)), 3)
-    examples = priced.where(Period(cutoff - _HISTORY, cutoff).contains() & amount.isNotNull() & (listed != 0))
-    counts = materialize(examples.groupBy("tier", "weekday", share.alias("share")).count())
-    median = F.when(F.sum("count") >= _MIN_EXAMPLES, F.percentile("share", 0.5, F.col("count")))
+    counts = materialize(
+        priced.where((F.col("fecha") <= cutoff) & amount.isNotNull() & (listed != 0))
+        .groupBy("tier", "weekday", _four_digits(money.ratio(amount, listed)).alias("share"))
+        .agg(F.count("*").alias("count"), F.sum(_recency(cutoff)).alias("weight"))
+    )
+    median = F.when(F.sum("count") >= _MIN_EXAMPLES, F.percentile("share", 0.5, F.col("weight")))
 
     wanted = priced.where(amount.isNull() | (F.col("fecha") > cutoff))
     for name, keys in {"specific": ["tier", "weekday"], "general": ["tier"]}.items():

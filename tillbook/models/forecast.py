@@ -1,13 +1,15 @@
 """Forecasting daily revenue per category.
 
 Most categories sell too little to show a rhythm of their own, so the rhythm is learned from all sales
-together: a Poisson regression on weekday, month, the days after payday and a trend. Each category then
-gets the share of the forecast that it had of the last year's revenue.
+together: Poisson regressions on weekday, month, the days after payday and a trend, one for what categories
+take in on a day and one for what they pay back. Each category then gets its share of the revenue so far.
+Every day through the cutoff counts, and recent days count more.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,10 +20,13 @@ from tillbook.frames import union_all
 from tillbook.functions import money
 from tillbook.functions.dates import Period
 from tillbook.models.linear import fit_linear
+from tillbook.schema import TOTAL
 from tillbook.scratch import materialize
+from tillbook.session import together
 
-_HISTORY = timedelta(days=4 * 365)
-_SHARE_HISTORY = timedelta(days=364)
+# The age in days at which a day counts half, for the rhythm and for the categories' shares.
+_RHYTHM_MEMORY = 1095
+_SHARE_MEMORY = 365
 _DAYS_AFTER_PAYDAY = 4
 
 
@@ -34,31 +39,37 @@ def _calendar_features(cutoff: date) -> list[Column]:
     ]
 
 
-def _overall_forecast(daily: DataFrame, cutoff: date) -> Column:
-    """The expected revenue of all categories together, as an expression of `fecha`."""
-    past = daily.where(Period(cutoff - _HISTORY, cutoff).contains() & (F.col("total") > 0))
-    first, revenue = past.agg(F.min("fecha"), F.sum("total")).first()
-    if first is None:
+def _recency(cutoff: date, memory: int) -> Column:
+    return 1 / (1 + F.pow(F.datediff(F.lit(cutoff), "fecha") / memory, 2))
+
+
+def _expected(series: DataFrame, flow: str, cutoff: date) -> Column:
+    """A daily flow of money as an expression of `fecha`. The fewer the days, the more it is pulled to their mean."""
+    days, mean = series.agg(F.count("*"), F.avg(flow).cast("double")).first()
+    if not mean:
         return F.lit(0.0)
-    days = (cutoff - first).days + 1
-    mean = float(revenue) / days
-    if days < 28:
-        return F.lit(mean)
-    calendar = daily.sparkSession.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("fecha"))
-    series = materialize(union_all([past, calendar]).groupBy("fecha").agg(money.total("total").alias("total")))
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-5)
-    return F.exp(fit_linear(poisson, series, _calendar_features(cutoff), F.col("total") / mean)) * mean
+    poisson = GeneralizedLinearRegression(family="poisson", regParam=1 / days, tol=1e-5)
+    features, weight = _calendar_features(cutoff), _recency(cutoff, _RHYTHM_MEMORY)
+    return F.exp(fit_linear(poisson, series, features, F.col(flow) / mean, weight)) * mean
+
+
+def _overall_forecast(past: DataFrame, cutoff: date) -> Column:
+    """The expected revenue of all categories together, as an expression of `fecha`."""
+    calendar = past.agg(F.min("fecha").alias("first")).select(F.explode(F.sequence("first", F.lit(cutoff))).alias("fecha"))
+    flows = {"takings": F.greatest(F.col("total"), F.lit(0)), "refunds": F.greatest(-F.col("total"), F.lit(0))}
+    series = materialize(
+        union_all([past, calendar]).groupBy("fecha").agg(*[money.total(flow).alias(name) for name, flow in flows.items()])
+    )
+    takings, refunds = together(past.sparkSession, *[partial(_expected, series, flow, cutoff) for flow in flows])
+    return F.greatest(takings - refunds, F.lit(0.0))
 
 
 def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the month that follows the cutoff, beside what happened and what the cutoff's week repeated gives."""
     daily = materialize(category_revenue(sales, products, "fecha"))
-    recent = F.when(F.col("fecha") > cutoff - _SHARE_HISTORY, F.col("total"))
-    weights = (
-        daily.where(F.col("fecha") <= cutoff)
-        .groupBy("categoria")
-        .agg(F.greatest(money.total(recent), F.lit(0)).alias("weight"))
-    )
+    past = daily.where(F.col("fecha") <= cutoff)
+    weighted = (F.col("total") * _recency(cutoff, _SHARE_MEMORY)).cast(TOTAL)
+    weights = past.groupBy("categoria").agg(F.greatest(money.total(weighted), F.lit(0)).alias("weight"))
     share = F.coalesce(money.ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar()), F.lit(0.0))
     start = F.lit(cutoff + timedelta(days=1))
     month = F.sequence(start, F.date_sub(F.add_months(start, 1), 1))
@@ -75,6 +86,6 @@ def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
         .groupBy("categoria", "fecha")
         .agg(*[money.total(name).alias(name) for name in ("actual", "baseline")], F.max("share").alias("share"))
         .dropna(subset="share")
-        .withColumn("forecast", F.col("share") * _overall_forecast(daily, cutoff))
+        .withColumn("forecast", F.col("share") * _overall_forecast(past, cutoff))
         .drop("share")
     )

@@ -17,9 +17,15 @@ def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array([feature.cast("double") for feature in features])).alias("features")
 
 
-def fit_linear(estimator: Estimator, rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_linear(
+    estimator: Estimator, rows: DataFrame, features: Sequence[Column], label: Column, importance: Column | None = None
+) -> Column:
     """Fit a model and return its linear predictor, before the link function, over the same features."""
-    model = estimator.fit(rows.select(as_vector(features), label.cast("double").alias("label")))
+    columns = [as_vector(features), label.cast("double").alias("label")]
+    if importance is not None:
+        estimator = estimator.copy({estimator.weightCol: "weight"})
+        columns.append(importance.alias("weight"))
+    model = estimator.fit(rows.select(columns))
     weights = model.coefficients.toArray().round(LEARNED_DIGITS).tolist()
     terms = (feature.cast("double") * weight for feature, weight in zip(features, weights, strict=True))
     return sum(terms, F.lit(round(model.intercept, LEARNED_DIGITS)))

@@ -1,93 +1,61 @@
 """Products to offer each customer, learned from what customers of like taste have bought.
 
-The most widely bought products serve as anchors. Spectral clustering of how often they share a buyer
-sorts them into tastes, and each customer joins the taste that their purchases most exceed the average
-in. Every product, anchor or not, is then ranked within each taste by the share of its members who
-bought it. A customer who owns n products finds their best k new ones among the first n + k of that
-ranking, so the result is the model's exact top k without scoring every customer against every product.
+Implicit-feedback matrix factorisation over all purchases gives every customer a vector, and k-means on the
+vectors' directions sorts the customers into tastes. Every product is then ranked within each taste by the
+share of its members who bought it. A customer who owns n products finds their best k new ones among the
+first n + k of that ranking, so the result is the model's exact top k without scoring every customer against
+every product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import small_frame
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_row_number
 from tillbook.operators.repeat import repeat_rows
 from tillbook.scratch import materialize
+from tillbook.session import together
 
 # A taste's shares are blended with those of this many average customers, which steadies small tastes.
 _PRIOR_CUSTOMERS = 20
+_MIN_TASKS = 4
+_PURCHASES_PER_TASK = 2_000_000
 
 
-def _shared_buyers(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's part of the anchors' affinity matrix. Whole-number weights make its sum exact."""
-    affinity = np.zeros((size, size))
-    for batch in batches:
-        lists = batch["anchors"]
-        owned = np.zeros((len(lists), size))
-        owned[lists.value_parent_indices(), lists.flatten()] = 1
-        # Someone who buys everything says little about any one pair.
-        affinity += (owned * (8 * size // owned.sum(axis=1, keepdims=True).clip(1))).T @ owned
-    cells = np.flatnonzero(np.triu(affinity, 1))
-    yield pa.record_batch({"cell": cells, "weight": affinity.flat[cells].astype("int64")})
+def _numbered(owned: DataFrame, key: str, name: str) -> DataFrame:
+    """Each id with its `count` of purchases and a 32-bit number, as the factorisation needs."""
+    return with_row_number(owned.groupBy(key).count(), [key], name).withColumn(name, F.col(name).cast("int"))
 
 
-def _cluster(affinity: np.ndarray, groups: int) -> np.ndarray:
-    """A group for each anchor: spherical k-means on the leading eigenvectors, begun from far-apart anchors."""
-    scale = affinity.sum(axis=0).clip(1) ** -0.5
-    values, vectors = np.linalg.eigh(affinity * np.outer(scale, scale))
-
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-12)
-
-    # The leading eigenvector only repeats each anchor's popularity.
-    points = unit((vectors * values)[:, -groups:-1])
-    centres = points[:1]
-    while len(centres) < groups:
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
-    for _ in range(20):
-        labels = (points @ centres.T).argmax(axis=1)
-        centres = unit(np.eye(groups)[labels].T @ points)
-    return labels
-
-
-def _with_tastes(owned: DataFrame, popularity: DataFrame, anchors: int, tastes: int) -> DataFrame:
+def _with_tastes(owned: DataFrame, users: DataFrame, items: DataFrame, factors: int, tastes: int) -> DataFrame:
     """Each customer with their `taste` and their number of products, `owns`."""
-    top = popularity.orderBy(F.desc("buyers"), "producto_id").take(anchors)
-    places = small_frame(owned.sparkSession, enumerate(row.producto_id for row in top), "anchor int, producto_id long")
-    customers = materialize(
-        owned.join(F.broadcast(places), "producto_id", "left")
-        .groupBy("cliente_id")
-        .agg(F.count("*").alias("owns"), F.collect_list("anchor").alias("anchors"))
-    )
-    if len(top) < 2:
+    customers = users.withColumnRenamed("count", "owns")
+    if not (purchases := owned.count()):
         return customers.select("cliente_id", "owns", F.lit(0).alias("taste"))
 
-    parts = customers.select("anchors").mapInArrow(partial(_shared_buyers, len(top)), "cell long, weight long")
-    cells, weights = parts.groupBy("cell").sum("weight").toArrow().columns
-    affinity = np.zeros((len(top), len(top)))
-    affinity.flat[cells.to_numpy()] = weights.to_numpy()
-    labels = _cluster(affinity + affinity.T, tastes)
-    usual = np.bincount(labels, [row.buyers for row in top], tastes) / sum(row.buyers for row in top)
-
-    def excess(taste: int, share: float) -> Column:
-        """How many more anchors of a taste the customer owns than its usual share would give."""
-        return F.size("bought") * (1 - share) - F.size(F.array_remove("bought", taste))
-
-    return (
-        customers.withColumn("bought", F.transform("anchors", lambda anchor: F.get(F.lit(labels), anchor)))
-        .withColumn("excess", F.array([excess(*entry) for entry in enumerate(usual.tolist())]))
-        .select("cliente_id", "owns", (F.array_position("excess", F.array_max("excess")) - 1).alias("taste"))
+    # Both fits start from values drawn by position, so their layout must follow from the data alone.
+    tasks = max(_MIN_TASKS, purchases // _PURCHASES_PER_TASK)
+    ratings = materialize(
+        owned.join(users, "cliente_id")
+        .join(items, "producto_id")
+        .select("user", "item", F.lit(1.0).alias("rating"))
     )
+    als = ALS(rank=factors, implicitPrefs=True, alpha=10.0, seed=0, numUserBlocks=tasks, numItemBlocks=tasks)
+    model = als.fit(ratings.repartition(tasks, "user", "item").sortWithinPartitions("user", "item"))
+    vectors = materialize(model.userFactors).repartition(tasks, "id").sortWithinPartitions("id")
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(
+        vectors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
+    )
+    clusters = KMeans(k=tastes, seed=0, tol=0.01, solver="row", predictionCol="taste").fit(directions)
+    return customers.join(clusters.transform(directions), "user").select("cliente_id", "owns", "taste")
 
 
 def _rankings(owned: DataFrame, customers: DataFrame, products: int) -> DataFrame:
@@ -112,7 +80,7 @@ def _rankings(owned: DataFrame, customers: DataFrame, products: int) -> DataFram
     return ranked.select("taste", (F.col("row") - F.col("ahead")).alias("place"), "producto_id", "score")
 
 
-def recommend(sales: DataFrame, cutoff: date, count: int = 10, anchors: int = 512, tastes: int = 16) -> DataFrame:
+def recommend(sales: DataFrame, cutoff: date, count: int = 10, factors: int = 16, tastes: int = 16) -> DataFrame:
     """The best products that each customer had not bought by the cutoff, and whether they were `bought_later`."""
     pair = ["cliente_id", "producto_id"]
     purchases = materialize(
@@ -121,9 +89,11 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 10, anchors: int = 51
         .agg((F.min("fecha") <= cutoff).alias("owned"))
     )
     owned = purchases.where("owned").select(pair)
-    popularity = materialize(owned.groupBy("producto_id").agg(F.count("*").alias("buyers")))
-    products = popularity.count()
-    customers = materialize(_with_tastes(owned, popularity, anchors, tastes))
+    users, items = together(
+        sales.sparkSession, lambda: _numbered(owned, "cliente_id", "user"), lambda: _numbered(owned, "producto_id", "item")
+    )
+    products = items.count()
+    customers = materialize(_with_tastes(owned, users, items, factors, tastes))
 
     # Every place has a product. The join is outer only so that these many rows are never the side broadcast.
     places = repeat_rows(customers, F.least(F.col("owns") + count, F.lit(products)), "place")

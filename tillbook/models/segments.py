@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,8 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> D
     # The starting centres are sampled by position, so the layout must follow from the data alone.
     tasks = max(_MIN_TASKS, count // _CUSTOMERS_PER_TASK)
     points = buyers.repartition(tasks, "cliente_id").sortWithinPartitions("cliente_id").select(as_vector(point))
-    fits = [lambda seed=seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points) for seed in range(starts)]
+    # Only the row solver copes with fewer distinct points than centres.
+    fits = [partial(KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit, points) for seed in range(starts)]
     best = min(together(sales.sparkSession, *fits), key=lambda fit: round(fit.summary.trainingCost / count, 6))
     centres = sorted((centre.round(LEARNED_DIGITS).tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
     distances = F.array([sum(F.pow(x - at, 2) for x, at in zip(point, centre, strict=True)) for centre in centres])
