@@ -158,10 +158,20 @@ def test_sets_are_counted_in_baskets_of_every_size(spark, minimum, width):
     assert bag(found) == bag(entry for entry in counts.items() if entry[1] >= minimum)
 
 
-def test_a_basket_of_thousands_of_frequent_items_does_not_reach_the_miner(spark):
-    giant = spark.range(5_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
-    singles = spark.range(20_000).select("id", F.col("id") % 5_000)
-    assert bag(frequent_sets(giant.union(singles), ["basket"], 5).select(F.size("items"), "count")) == {(1, 5): 5_000}
+@pytest.mark.parametrize("giants", [1, 10])
+def test_baskets_of_thousands_of_frequent_items_count_in_full(spark, giants):
+    items = 5_000 * giants
+    wide = spark.range(items).select((-1 - F.col("id") % giants).alias("basket"), F.col("id").alias("item"))
+    singles = spark.range(4 * items).select("id", F.col("id") % items)
+    assert bag(frequent_sets(wide.union(singles), ["basket"], 5).select(F.size("items"), "count")) == {(1, 5): items}
+
+
+def test_equal_baskets_below_the_minimum_do_not_list_their_subsets(spark):
+    baskets = [range(100, 230)] * 2 + [range(40)] * 3 + [[0, 1, 2]] * 2
+    baskets += [[item] for item in range(3, 40)] * 2 + [[item] for item in range(100, 230)] * 3
+    items = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    found = frequent_sets(items, ["basket"], 5).select(F.size("items"), "count")
+    assert bag(found) == {(1, 5): 170, (2, 5): 3, (3, 5): 1}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

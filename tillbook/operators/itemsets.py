@@ -7,17 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import union_all
 from tillbook.operators.joins import lookup, shuffled
 from tillbook.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
 
-_BASKETS_PER_TASK = 500_000
-
 
 def _narrow_pairs(items: DataFrame, basket: Sequence[str]) -> DataFrame:
     """The pairs of baskets that are known to be small."""
@@ -87,34 +85,37 @@ def frequent_pairs(items: DataFrame, basket: Sequence[str], min_baskets: int, wi
     )
 
 
-def _fp_growth(items: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
-    lists = materialize(items.groupBy(*basket).agg(F.collect_list("item").alias("items")).select("items"))
-    count = lists.count()
-    tasks = max(lists.sparkSession.sparkContext.defaultParallelism, count // _BASKETS_PER_TASK)
-    # The miner takes a share and uses the ceiling of its count; half a basket less is safe from floating point.
-    share = (min_baskets - 0.5) / max(count, min_baskets)
-    mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets
-    return materialize(mined.select(F.sort_array("items").alias("items"), F.col("freq").alias("count")))
+def _rarer_first(pairs: DataFrame, singles: DataFrame) -> DataFrame:
+    """Each pair as a `stem` that holds its rarer item, and the other `item`."""
+    for side in "ab":
+        pairs = lookup(pairs, singles.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
+    ordered = F.when(F.col("count_a") <= F.col("count_b"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
+    return pairs.select(F.slice(ordered, 1, 1).alias("stem"), ordered[1].alias("item"), "count")
 
 
-def frequent_sets(items: DataFrame, basket: Sequence[str], min_baskets: int, width: int = 128) -> DataFrame:
+def frequent_sets(items: DataFrame, basket: Sequence[str], min_baskets: int, width: int = 64) -> DataFrame:
     """Each sorted set of `items`, of any size, that is in at least `min_baskets` baskets, with their `count`.
 
-    Parallel FP-growth does the mining. Its trees are as deep as a basket is wide, so the baskets of more
-    than `width` items are set aside, as many as half the minimum. The others are mined with the minimum
-    lowered by that many, which misses no set, and a join then adds the baskets set aside to the counts.
+    The sets grow from the frequent pairs by one item per pass, always by a commoner one, so that a
+    bestseller ends many sets and starts few. A set is tried only if it stays frequent without either of
+    its last two items, and those are a frequent pair. It is counted by looking its last item up in the
+    baskets that hold the rest. No basket's subsets are ever listed, so a wide one costs only its rows.
     """
-    sizes = items.groupBy(*basket).count().where(F.col("count") > width)
-    aside = materialize(sizes.orderBy(F.desc("count"), *basket).limit(min_baskets // 2).select(*basket))
-    lowered = min_baskets - aside.count()
-    candidates = _fp_growth(items.join(aside, list(basket), "left_anti"), basket, lowered)
-    if lowered == min_baskets:
-        return candidates
-    more = (
-        candidates.select("items", F.explode("items").alias("item"))
-        .join(items.join(aside, list(basket), "left_semi"), "item")
-        .groupBy("items", *basket)
-        .agg((F.count("*") == F.size("items")).cast("long").alias("count"))
-    )
-    totals = candidates.unionByName(more.drop(*basket)).groupBy("items").agg(F.sum("count").alias("count"))
-    return materialize(totals.where(F.col("count") >= min_baskets))
+    grown = F.array_append("stem", F.col("item"))
+    singles = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
+    sets = materialize(_rarer_first(frequent_pairs(items, basket, min_baskets, width), singles))
+    steps = sets.select(F.col("stem")[0].alias("item"), F.col("item").alias("next"))
+    found = [singles.select(F.array("item").alias("items"), "count")]
+    holders = items.select(*basket, F.array("item").alias("stem"))
+
+    def extended(stems: DataFrame, by: DataFrame) -> DataFrame:
+        return stems.join(by, "stem").join(items, [*basket, "item"], "left_semi")
+
+    while not sets.isEmpty():
+        found.append(sets.select(F.sort_array(grown).alias("items"), "count"))
+        siblings = sets.select("stem", F.col("item").alias("next"))
+        tried = materialize(sets.drop("count").join(steps, "item").join(siblings, ["stem", "next"], "left_semi"))
+        holders = materialize(extended(holders, tried.drop("next").distinct()).select(*basket, grown.alias("stem")))
+        counted = extended(holders, tried.select(grown.alias("stem"), F.col("next").alias("item")))
+        sets = materialize(counted.groupBy("stem", "item").count().where(F.col("count") >= min_baskets))
+    return union_all(found)
