@@ -1,63 +1,104 @@
-"""CSV files in and out: comma-separated, UTF-8, with a header and RFC 4180 quoting."""
+"""CSV files in and out: comma-separated, UTF-8, with a header and RFC 4180 quoting.
+
+Arriving files are read as text and cut into records and fields by Spark's regular expressions. Its CSV
+parser cannot tell a quoted CR from a line end, and fails a whole job over one very wide record.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.frames import empty_frame
 from tillbook.functions.conversion import convert, is_unfit, names_where
+from tillbook.operators.joins import lookup
 from tillbook.schema import TEXT, TableSpec, struct
+from tillbook.scratch import materialize
 from tillbook.sources.landing import LandingFolder, file_id
 from tillbook.sources.published import Export
 
-LARGE_FILE_BYTES = 128 * 2**20
+# A file up to this size is read in one piece, and a larger one line by line, by many tasks.
+LARGE_FILE_BYTES = 32 * 2**20
 
 # With a stated line end, Spark leaves the line breaks inside quoted fields as they are.
 _DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READING = {**_DIALECT, "multiLine": True, "columnPruning": False, "inputBufferSize": 2**16}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+
+
+def _after_blank_start(text: str) -> Column:
+    return F.ltrim(text, F.lit("\N{BOM}\r\n"))
+
+
+def _records_of_files(whole_files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all(_after_blank_start("value"), F.lit(_RECORD), 0)
+    numbered = whole_files.select("archivo", F.posexplode(records).alias("number", "record"))
+    return numbered.where(F.col("number") > 0).drop("number")
+
+
+def _with_running_sum(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of a value over each line and those before it in its file, working block by block."""
+    block = ["archivo", "block"]
+    earlier = F.sum("own").over(Window.partitionBy("archivo").orderBy("block")) - F.col("own")
+    carried = lines.groupBy(block).agg(F.sum(value).alias("own")).select(*block, earlier.alias("carried"))
+    running = F.col("carried") + F.sum(value).over(Window.partitionBy(block).orderBy("line"))
+    return lines.join(carried, block).withColumn(name, running).drop("carried")
 
-def _splittable(landing: LandingFolder, spec: TableSpec) -> list[str]:
-    """A table's large files in which every line is one record, so that tasks can start reading anywhere."""
-    large = [
-        name for name, size in landing.sizes.items() if size > LARGE_FILE_BYTES and name.startswith(f"{spec.name}/")
-    ]
-    if not large:
-        return []
-    lines = landing.spark.read.text([landing.path(name) for name in large], lineSep="\n")
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    # Read line by line, Spark would pass over such a record instead of finding it malformed.
-    is_only_spaces = F.col("value").rlike(r"\A[\x00-\x20]+\z") & (F.col("value") != "\r")
-    irregular = lines.where(has_open_quote | is_only_spaces).select(landing.relative_path()).distinct()
-    return sorted(set(large) - {name for (name,) in irregular.collect()})
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """The records of files read in blocks. Only files with line breaks inside quotes are shuffled, to rejoin those."""
+    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    quotes, place = F.regexp_count("value", F.lit('"')), F.struct("block", "line")
+    headers = lines.where(_after_blank_start("value") != "").groupBy("archivo").agg(
+        F.min(place).alias("header"), F.bool_or(quotes % 2 == 1).alias("has_breaks")
+    )
+    lines = lookup(lines, materialize(headers), "archivo").withColumn("is_data", place > F.col("header"))
+    opens_record = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
+    broken = _with_running_sum(_with_running_sum(lines.where("has_breaks"), quotes, "quotes"), opens_record, "number")
+    in_order = F.sort_array(F.collect_list(F.struct(place, "value")))["value"]
+    rejoined = broken.groupBy("archivo", "number").agg(
+        F.array_join(in_order, "\n").alias("value"), F.bool_and("is_data").alias("is_data")
+    )
+    records = lines.where(~F.col("has_breaks")).unionByName(rejoined, allowMissingColumns=True)
+    return records.where("is_data").select("archivo", F.col("value").alias("record"))
 
 
 def _raw_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
-    """A table's records as text fields; `malformed` holds the text of one with too few or too many."""
-    fields = struct(**dict.fromkeys(spec.columns, TEXT), malformed=TEXT)
+    """The text of each `record` in a table's files, without its line end."""
     if not files.exists(f"{landing.uri}/{spec.name}"):
-        return empty_frame(landing.spark, fields.add("archivo", TEXT))
+        return empty_frame(landing.spark, struct(archivo=TEXT, record=TEXT))
+
+    def scan(large: bool) -> DataFrame:
+        reader = landing.spark.read.options(**landing.scan_options)
+        return (
+            reader.text(landing.path(spec.name), wholetext=not large, lineSep="\n")
+            .where((F.col("_metadata.file_size") > LARGE_FILE_BYTES) == large)
+            .select("value", landing.relative_path(), F.col("_metadata.file_block_start").alias("block"))
+        )
 
-    def parse(names: list[str], whole_files: bool) -> DataFrame:
-        reader = landing.spark.read.schema(fields).options(**_READING, **landing.scan_options)
-        paths = [landing.path(name) for name in names]
-        parsed = reader.csv(paths, multiLine=whole_files, columnNameOfCorruptRecord="malformed")
-        return parsed.select("*", landing.relative_path())
+    records = _records_of_files(scan(large=False))
+    if landing.largest_file > LARGE_FILE_BYTES:
+        records = records.unionByName(_records_of_lines(scan(large=True)))
+    record = F.col("record")
+    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(~record.isin("", "\r")).withColumn("record", without_cr)
 
-    records = parse([spec.name], whole_files=True)
-    if split := _splittable(landing, spec):
-        records = records.where(~F.col("archivo").isin(split)).unionByName(parse(split, whole_files=False))
 
-    # The CR of a CRLF is left at the end of the last field, and is all there is of an empty line.
-    first, last = F.col(spec.columns[0]), spec.columns[-1]
-    is_empty_line = first.eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
-    return records.where(~is_empty_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def read_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
@@ -66,16 +107,15 @@ def read_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
     `outcome` is 'malformed' for a record with the wrong number of fields, 'unfit' for one with a value
     that its column cannot take (named in `unfit_columns`, and null), else 'loaded'. `record` keeps the
     text of the first two kinds. Lines may end in LF or CRLF, and an empty field is null, quoted or not.
-    Fields may span lines, so a file is streamed by one task, unless it is large and proves to have none.
-
-    Spark's parser does not say whether a field was quoted. So if a record's last field ends in a bare
-    CR, that one character is taken for part of the line end, even inside quotes.
     """
+    texts = {name: _unquoted(F.get("fields", place)) for place, name in enumerate(spec.columns)}
     unfit = names_where({field.name: is_unfit(F.col(field.name), field.dataType) for field in spec.schema})
-    is_malformed, has_unfit = F.col("malformed").isNotNull(), F.col("unfit_columns") != ""
-    as_sent = F.to_csv(F.struct(*spec.columns), {"escape": '"'})
+    is_malformed, has_unfit = F.size("fields") != len(spec.columns), F.col("unfit_columns") != ""
     return (
         _raw_records(landing, spec)
+        # Exploding a single element keeps later filters from splitting the record again for every field.
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumns(texts)
         .withColumn("unfit_columns", F.when(~is_malformed, unfit))
         .select(
             file_id().alias("archivo_id"),
@@ -83,7 +123,7 @@ def read_records(landing: LandingFolder, spec: TableSpec) -> DataFrame:
             F.lit(spec.name).alias("hoja"),
             F.when(is_malformed, "malformed").when(has_unfit, "unfit").otherwise("loaded").alias("outcome"),
             "unfit_columns",
-            F.when(is_malformed, F.col("malformed")).when(has_unfit, as_sent).alias("record"),
+            F.when(is_malformed | has_unfit, F.col("record")).alias("record"),
             *[convert(F.col(field.name), field.dataType).alias(field.name) for field in spec.schema],
         )
     )

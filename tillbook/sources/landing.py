@@ -8,19 +8,19 @@ begin with `.` or `_` are ignored, so an upload should use such a name until it
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import files
-from tillbook.files import write_bytes
+from tillbook.files import list_folder, write_bytes
 from tillbook.frames import small_frame
+from tillbook.scratch import materialize
 
 _ID_COLUMNS = {"xlsx": "libro_id", "csv": "archivo_id"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,6 +29,10 @@ _STAMPED_NAME = r"(?:^|/)(-?\d+)@([\d-]+)T([\d.-]+)\.\w+$"
 # Opening a file takes about as long as processing this much of it.
 _BYTES_TO_OPEN = 16 * 2**10
 
+# Once this many entries are known, the subfolders that remain are listed by the executors.
+_ENTRIES_LISTED_HERE = 5_000
+_LISTED = "archivo string, modificationTime timestamp, length bigint"
+
 
 def file_id() -> Column:
     """The id of the file named in `archivo`."""
@@ -42,6 +46,18 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.select(["path"])
 
 
+def _entry(name: str, found: FileInfo) -> tuple:
+    return name, found.mtime, found.size
+
+
+def _list_subfolders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = pa.struct({"archivo": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "length": pa.int64()})
+    for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+        listed = list_folder(f"{root}/{prefix}".rstrip("/"), recursive=True)
+        entries = [_entry(prefix + name, found) for name, found in listed.items() if found.is_file]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, columns))
+
+
 class LandingFolder:
     """The files with one extension, in any case, under a folder that must exist. A lone file will do too."""
 
@@ -64,21 +80,39 @@ class LandingFolder:
         return F.substring_index(path, f"{files.path_of(self.uri)}/", -1).alias("archivo")
 
     @cached_property
-    def _listing(self) -> dict[str, FileInfo]:
+    def _listing(self) -> DataFrame:
+        """Every file's relative path, modification time and length. Spark's own listing omits files of no bytes."""
         own = files.info(self.uri)
-        found = {self.uri: own} if own.is_file else files.list_folder(self.uri, recursive=True)
-        suffix = f".{self.extension}"
-        return {name: entry for name, entry in found.items() if entry.is_file and name.lower().endswith(suffix)}
+        entries, waiting = ([_entry(self.uri, own)], []) if own.is_file else ([], [""])
+        while waiting and len(entries) + len(waiting) < _ENTRIES_LISTED_HERE:
+            prefix = waiting.pop(0)
+            for name, found in list_folder(f"{self.uri}/{prefix}".rstrip("/")).items():
+                if found.is_file:
+                    entries.append(_entry(prefix + name, found))
+                else:
+                    waiting.append(f"{prefix}{name}/")
+        listing = small_frame(self.spark, entries, _LISTED).coalesce(1)
+        if waiting:
+            subfolders = small_frame(self.spark, zip(waiting), "prefix string")
+            listing = listing.union(materialize(subfolders.mapInArrow(partial(_list_subfolders, self.uri), _LISTED)))
+        return listing.where(F.col("archivo").rlike(rf"(?i)\.{self.extension}\z"))
+
+    @cached_property
+    def _totals(self) -> Row:
+        return self._listing.agg(
+            F.zeroifnull(F.sum(F.col("length") + _BYTES_TO_OPEN)).alias("work"),
+            F.zeroifnull(F.max("length")).alias("largest"),
+            F.zeroifnull(F.bit_xor(F.xxhash64("*"))).alias("digest"),
+        ).first()
 
     @property
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each file, by relative path."""
-        return {name: entry.size for name, entry in self._listing.items()}
+    def largest_file(self) -> int:
+        """The bytes of the largest file."""
+        return self._totals.largest
 
     def task_count(self, bytes_per_task: int) -> int:
         """How many tasks the files are worth: one per core at least."""
-        work = sum(size + _BYTES_TO_OPEN for size in self.sizes.values())
-        return max(self.spark.sparkContext.defaultParallelism, work // bytes_per_task)
+        return max(self.spark.sparkContext.defaultParallelism, self._totals.work // bytes_per_task)
 
     def path(self, name: str) -> str:
         """What to give a Spark reader for a file or subfolder."""
@@ -100,9 +134,7 @@ class LandingFolder:
 
     def empty_files(self) -> DataFrame:
         """The rows of `read` for the files of no bytes, which Spark's file sources pass over."""
-        empty = [(name, entry.mtime, b"") for name, entry in self._listing.items() if not entry.size]
-        found = small_frame(self.spark, empty, "archivo string, modificationTime timestamp, content binary")
-        return self._describe(found)
+        return self._describe(self._listing.where(F.col("length") == 0).withColumn("content", F.lit(b"")))
 
     def read(self) -> DataFrame:
         """One row per file: its id, `archivo`, `recibido` and `contenido`, which is read only if used."""
@@ -116,10 +148,7 @@ class LandingFolder:
 
     def fingerprint(self) -> str:
         """A short text that changes whenever a file is added, removed or modified."""
-        digest = hashlib.sha256()
-        for name, entry in sorted(self._listing.items()):
-            digest.update(repr((name, entry.size, entry.mtime_ns)).encode())
-        return digest.hexdigest()[:16]
+        return f"{self._totals.digest % 2**64:016x}"
 
     def restore(self, archive: DataFrame, subfolder: str | None = None) -> None:
         """Write the `contenido` of each archived row to a file, in one folder per month of receipt.
