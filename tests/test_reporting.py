@@ -70,6 +70,10 @@ def test_a_period_reaches_the_scan_and_unused_columns_do_not(spark, small_dir):
     assert "direccion" not in plan
 
 
+def test_the_headline_takes_one_pass_over_the_sales(spark, small_dir):
+    assert plan_of(queries.sales_kpis(spark, small_dir), "formatted").count("ventas.parquet") == 1
+
+
 def test_the_mean_is_rounded_once(spark):
     amounts = [(1, 1, 10, None, 1, amount) for amount in ["0.01"] * 10_000 + ["0.00"] * 10_001]
     summary = sales.ranked_categories(frame(spark, "ventas", amounts), frame(spark, "productos", PRODUCTS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, Period
 from tillbook.operators import periods
-from tillbook.operators.headline import FIGURES, add_up, headline, name_totals, with_period
+from tillbook.operators.headline import FIGURES, add_up, dated_headline, headline, name_totals
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import scatter, with_row_number, with_sum_before
 from tillbook.operators.star import Star, customer_totals, product_totals, report_rows, with_products
@@ -57,8 +57,7 @@ def priced_rows(star: Star, period: Period = ALL_DATES) -> DataFrame:
 
 def kpis(star: Star, period: Period = ALL_DATES) -> DataFrame:
     """The headline record with the first and last date of the period's sales; no row without report rows."""
-    sales = star.sales.where(period.contains())
-    return with_period(headline(name_totals(star.with_sales(sales))), sales)
+    return dated_headline(star.with_sales(star.sales.where(period.contains())))
 
 
 def requested_kpis(star: Star, requests: DataFrame) -> DataFrame:

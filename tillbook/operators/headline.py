@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.star import Star, customer_totals, date_bounds, product_totals
+from tillbook.functions.dates import ALL_DATES
+from tillbook.operators.star import Star, date_bounds, with_match_count
+from tillbook.schema import CUSTOMERS, PRODUCTS
 
 FIGURES = ["total", "producto_top", "monto_producto", "cliente_top", "monto_cliente", "total_registros"]
+PERIOD = ["fecha_min", "fecha_max"]
 
 
 def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
@@ -24,18 +27,43 @@ def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def _widest_period() -> list[Column]:
+    return [F.min("fecha_min").alias("fecha_min"), F.max("fecha_max").alias("fecha_max")]
+
+
+def _dated_name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """`name_totals` with the `PERIOD` of each group's sales, also of those without report rows."""
+    sales = with_match_count(star.sales.where(ALL_DATES.contains()), star.customers, CUSTOMERS.key, "customers", "left")
+    sales = with_match_count(sales, star.products, PRODUCTS.key, "products", "left")
+
+    def entry(side: str, key: str, other_rows: str) -> Column:
+        is_reported = F.col("customers").isNotNull() & F.col("products").isNotNull()
+        times = F.when(is_reported, F.col(other_rows) * F.col(weight) if weight else F.col(other_rows)).otherwise(0)
+        return F.struct(F.lit(side).alias("side"), F.col(key).alias("id"), times.alias("times"))
+
+    def names(side: str, key: str, table: DataFrame) -> DataFrame:
+        return table.select(F.lit(side).alias("side"), F.col(key).alias("id"), F.col("nombre").alias("name"))
+
+    both = F.array(entry("producto", PRODUCTS.key, "customers"), entry("cliente", CUSTOMERS.key, "products"))
+    named = names("producto", PRODUCTS.key, star.products).union(names("cliente", CUSTOMERS.key, star.customers))
+    return (
+        sales.select(*by, "monto_total", *[F.col("fecha").alias(end) for end in PERIOD], F.inline(both))
+        .groupBy(*by, "side", "id")
+        .agg(money.total("monto_total", F.col("times")).alias("total"), F.sum("times").alias("times"), *_widest_period())
+        .join(named, ["side", "id"], "left")
+        .groupBy(*by, "side", "name")
+        .agg(money.total("total").alias("total"), F.sum("times").alias("total_registros"), *_widest_period())
+    )
+
+
 def name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Revenue and report rows per `side` ('producto' or 'cliente') and `name`.
+    """Revenue and report rows per `side` ('producto' or 'cliente') and `name`, from one pass over the sales.
 
-    These figures add up over periods and loads, which the headline itself does not.
+    The report rows are never built: on each side, sales are weighted by their matches on the other and
+    summed per id before any name is attached. These figures add up over periods and loads, which the
+    headline itself does not.
     """
-    products, customers = (
-        totals(star, by, weight).select(
-            *by, F.lit(side).alias("side"), F.col(side).alias("name"), "total", "total_registros"
-        )
-        for side, totals in (("producto", product_totals), ("cliente", customer_totals))
-    )
-    return add_up(products.unionByName(customers), *by, "side", "name")
+    return _dated_name_totals(star, by, weight).drop(*PERIOD)
 
 
 def name_totals_of_rows(report_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +75,8 @@ def name_totals_of_rows(report_rows: DataFrame, by: Sequence[str] = ()) -> DataF
     )
 
 
-def headline(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One headline record per group of `name_totals` that has report rows."""
+def headline(totals: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """One headline record per group of `name_totals` that has report rows, with any `more` aggregates."""
 
     def leader(side: str) -> list[Column]:
         named = (F.col("side") == side) & F.col("name").isNotNull()
@@ -64,11 +92,17 @@ def headline(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *leader("producto"),
             *leader("cliente"),
             F.sum(F.when(one_side, F.col("total_registros"))).alias("total_registros"),
+            *more,
         )
         .where(F.col("total_registros") > 0)
     )
 
 
+def dated_headline(star: Star) -> DataFrame:
+    """The headline record with the `PERIOD` of all sales, reported or not."""
+    return headline(_dated_name_totals(star), more=_widest_period())
+
+
 def with_period(record: DataFrame, dated: DataFrame) -> DataFrame:
     """Add `fecha_min` and `fecha_max`, the first and last `fecha` of another table."""
     bounds = date_bounds(dated).select(F.struct("fecha_min", "fecha_max")).scalar()
