@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import bag, failing
+from tests.support.rows import bag, failing, frame, local
 from tests.support.sql import assert_matches_sql
 from tillbook.plans import incremental, merging, queries
 from tillbook.quality.constraints import scorecard
@@ -29,6 +29,46 @@ def test_a_merge_can_fail_and_be_repeated_in_any_order(store, data):
         assert bag(store.quarantine("ventas", "merge").read().select("lote_id", "fila")) == bag([(1, 2), (2, 2)])
 
 
+FAR_APART = [-5, 5, 5 + 2**28, 5 + 2**40]
+
+
+def correction_of(spark, sale_id):
+    return frame(spark, "ventas_entrantes", [(2, 1, "2025-01-02", sale_id, 1, 1, "2024-01-01", 2, "9.00")])
+
+
+def test_a_merge_of_one_row_neither_reads_nor_rewrites_other_id_ranges(spark, store):
+    table = store.table("ventas")
+    table.replace(frame(spark, "ventas", [(sale_id, 1, 1, "2024-01-01", 1, 1) for sale_id in [*FAR_APART, None]]))
+    merging.merge(store, SALES, correction_of(spark, 6))
+    before = table.partitions()
+    others = [path for value, (folder,) in before.items() if value != "0" for path in local(folder).glob("*.parquet")]
+    contents = [path.read_bytes() for path in others]
+    # The damage is made up for the test: reading these files would fail.
+    for path in others:
+        path.write_bytes(b"damaged")
+    merging.merge(store, SALES, correction_of(spark, 5))
+    for path, content in zip(others, contents, strict=True):
+        path.write_bytes(content)
+    assert len(before) == 5 and {value for value in before if table.partitions()[value] != before[value]} == {"0"}
+    assert dict(table.read().select("venta_id", "cantidad").collect()) == {**dict.fromkeys([*FAR_APART, None], 1), 5: 2, 6: 2}
+
+
+def test_a_live_load_rewrites_only_its_id_range_and_appends_its_name_totals(spark, store, monkeypatch):
+    first = frame(spark, "ventas_entrantes", [(1, n, "2025-01-01", id_, 1, 1, "2024-01-01", 1, 1) for n, id_ in enumerate(FAR_APART)])
+    known = frame(spark, "clientes", [(1, "Ana", None, None)]), frame(spark, "productos", [(1, "Yerba", 1, None)])
+    headline, names = incremental.Headline(store, *known), store.table("name_totals")
+    live = incremental.LiveSales(store, summaries=[headline])
+    live.apply(first, LoadId("a", 1))
+    ranges, (deltas,) = live.versions.partitions(), names.partitions().values()
+    live.apply(correction_of(spark, 5), LoadId("a", 2))
+    assert {value for value in ranges if live.versions.partitions()[value] != ranges[value]} == {"0"}
+    assert names.partitions()["all"][:-1] == deltas and headline.read().first().total == 12
+
+    monkeypatch.setattr(incremental, "_DELTAS_PER_FOLD", 2)
+    live.apply(correction_of(spark, -5), LoadId("a", 3))
+    assert len(names.partitions()["all"]) == 1 and headline.read().first().monto_cliente == 20
+
+
 def test_refused_customers_change_nothing_and_are_quarantined_with_the_reason(store, data):
     store.table("clientes").replace(data.customers)
     merging.merge_checked_customers(store, data.arriving(CUSTOMERS))

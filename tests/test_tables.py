@@ -1,9 +1,12 @@
 """Tables change whole or not at all, and never lose a published file."""
 
+from unittest.mock import MagicMock
+
 import pytest
 
 from tests.support import awkward
 from tests.support.rows import bag, failing, frame, local, snapshot
+from tillbook import files
 from tillbook.plans.loading import store_rows
 from tillbook.schema import TABLES
 from tillbook.sources.published import ConcurrentWrite
@@ -103,6 +106,29 @@ def test_compacting_keeps_rows_and_named_writes_and_supersedes_the_old_folders(s
     assert held(table) == [0, 1, 2] and table.has(LoadId("a", 2)) and table.superseded() == folders
 
 
+def test_compacting_sizes_the_files_and_leaves_compact_partitions_alone(spark, store):
+    table, target = store.table("t", partition_by="id < 0"), 40_000
+    table.append(spark.range(-1, 0).selectExpr("id", "xxhash64(id) AS noise"))
+    for load in range(10):
+        table.append(spark.range(1000 * load, 1000 * load + 1000).selectExpr("id", "xxhash64(id) AS noise"))
+    rows, lone, size = bag(table.read()), table.partitions()["true"], sum(table.file_sizes()["false"])
+    assert table.compact(target) == 10_000
+    assert bag(table.read()) == rows and table.partitions()["true"] == lone
+    assert 1 < len(table.file_sizes()["false"]) <= 2 * size / target and max(table.file_sizes()["false"]) < 1.3 * target
+    before = snapshot(local(table.uri))
+    assert table.compact(target) == 0 and snapshot(local(table.uri)) == before
+
+
+def test_a_stopped_compaction_leaves_the_table_as_it_was(store, numbers, monkeypatch):
+    table = store.table("t")
+    for number in range(3):
+        table.append(numbers(number))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "write_bytes", MagicMock(side_effect=KeyboardInterrupt))
+        table.compact()
+    assert held(table) == [0, 1, 2] and table.compact() == 3 and held(table) == [0, 1, 2]
+
+
 def test_a_second_writer_is_noticed(store, numbers):
     table = store.table("t")
     with pytest.raises(ConcurrentWrite), table.draft():

@@ -28,12 +28,27 @@ from tillbook.scratch import materialize
 from tillbook.session import together
 from tillbook.sources.tables import LoadId, Store, Table, by_id_range
 
+# Sums that are stored as one delta per load are folded into one after this many loads.
+_DELTAS_PER_FOLD = 32
+
+
+def _summed(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
+    sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(keys).agg(*sums).where(F.col(count) != 0)
+
 
 def accumulated(table: Table, delta: DataFrame, keys: list[str], count: str) -> DataFrame:
     """A summary table's sums with those of a load added. A group whose `count` falls to 0 disappears."""
-    parts = [table.read(), delta] if table.exists else [delta]
-    sums = [F.sum(column).alias(column) for column in delta.columns if column not in keys]
-    return union_all(parts).groupBy(keys).agg(*sums).where(F.col(count) != 0)
+    return _summed(union_all([table.read(), delta] if table.exists else [delta]).select(delta.columns), keys, count)
+
+
+def add_delta(table: Table, delta: DataFrame, keys: list[str], count: str, load: LoadId) -> DataFrame:
+    """Add a load's sums to a table with too many groups to rewrite each time, and return all its sums."""
+    if sum(map(len, table.partitions().values())) < _DELTAS_PER_FOLD:
+        table.append(delta, load)
+    else:
+        table.replace(accumulated(table, delta, keys, count), load)
+    return _summed(table.read(), keys, count)
 
 
 @dataclass(frozen=True)
@@ -108,12 +123,12 @@ class Headline(Summary):
         names, days = self.store.table("name_totals"), self.store.table("sales_per_day")
         by_name = name_totals(Star(self.customers, self.products, changes), weight="sign")
         by_day = changes.groupBy("fecha").agg(F.sum("sign").alias("sales"))
-        together(
+        totals, _ = together(
             self.store.spark,
-            partial(names.replace, accumulated(names, by_name, ["side", "name"], "total_registros"), load),
+            partial(add_delta, names, by_name, ["side", "name"], "total_registros", load),
             partial(days.replace, accumulated(days, by_day, ["fecha"], "sales"), load),
         )
-        return with_period(headline(names.read()), days.read())
+        return with_period(headline(totals), days.read())
 
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook import files
-from tillbook.frames import empty_frame, union_all
+from tillbook.frames import empty_frame, small_frame, union_all
 from tillbook.functions.conversion import coerce
+from tillbook.operators.ordering import scatter
 from tillbook.operators.star import Star
 from tillbook.schema import TABLES, TEXT, TableSpec
 from tillbook.scratch import new_folder
@@ -21,6 +25,8 @@ from tillbook.sources.published import PublishedFolder
 NULL_PARTITION = "none"
 _ONLY_PARTITION = "all"
 
+FILE_BYTES = 128 * 2**20
+
 
 class LoadId(NamedTuple):
     """Names a write so that repeating it changes nothing. A source's numbers must rise."""
@@ -29,12 +35,13 @@ class LoadId(NamedTuple):
     number: int = 0
 
 
-def by_id_range(key: str, ids_per_range: int = 2**20, folders: int = 256) -> str:
-    """A table layout that keeps neighbouring ids together, so that a load of recent ids touches few folders.
+def by_id_range(key: str, bits: int = 22) -> str:
+    """A table layout with a folder for every 2**bits neighbouring ids, by default about one file's worth.
 
-    The ranges wrap around, which bounds the number of folders whatever the ids are.
+    A merge then rewrites only the ranges that its ids fall in, however large the table is. It suits serial
+    numbers; ids that lie far apart need more bits.
     """
-    return f"pmod({key} div {ids_per_range}, {folders})"
+    return f"shiftright({key}, {bits})"
 
 
 def _partition_of_row(partition_by: str | None) -> Column:
@@ -50,12 +57,13 @@ def _file_schema(schema: StructType) -> StructType:
     return StructType([StructField(f"{n}_{field.name}", field.dataType) for n, field in enumerate(schema)])
 
 
-def _write_files(rows: DataFrame, uri: str, partition_by: str | None) -> tuple[int, dict[str, str]]:
+def _write_files(rows: DataFrame, uri: str, partition_by: str | None, rebalance: bool) -> tuple[int, dict[str, str]]:
     """Write rows to an empty folder. Returns their number and each partition's relative path."""
     rows = rows.toDF(*_file_schema(rows.schema).names)
     if partition_by:
+        rows = rows.withColumn("partition", _partition_of_row(partition_by))
         # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-        rows = rows.withColumn("partition", _partition_of_row(partition_by)).hint("rebalance", "partition")
+        rows = rows.hint("rebalance", "partition") if rebalance else rows
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.parquet(uri, mode="append", partitionBy="partition" if partition_by else None)
@@ -70,7 +78,7 @@ class Table(PublishedFolder):
 
     `schema` lets the table be read before its first write. `partition_by` is a SQL expression whose
     value names each row's subfolder; it takes effect when the table is first written or replaced, and
-    is remembered from then on. Every write returns the number of rows it stored.
+    is remembered until a replacement brings other columns. Every write returns the number of rows it stored.
     """
 
     def __init__(
@@ -85,6 +93,14 @@ class Table(PublishedFolder):
         record = self.record()
         return record["partition_by"] if record else self._partition_by
 
+    @property
+    def partition_of_row(self) -> Column:
+        return _partition_of_row(self.partition_by)
+
+    def is_ranged_by(self, key: str) -> bool:
+        """Whether the layout is `by_id_range` of a key, so that an id can only ever be in one partition."""
+        return bool(re.fullmatch(rf"shiftright\({key}, \d+\)", self.partition_by or ""))
+
     def partitions(self) -> dict[str, list[str]]:
         """The folders that hold each partition's current rows."""
         stored = (self.record() or {}).get("partitions", {})
@@ -94,7 +110,7 @@ class Table(PublishedFolder):
         """The partitions that rows would be stored in."""
         if self.partition_by is None:
             return {_ONLY_PARTITION}
-        return {value for (value,) in rows.select(_partition_of_row(self.partition_by)).distinct().collect()}
+        return {value for (value,) in rows.select(self.partition_of_row).distinct().collect()}
 
     @property
     def last_load(self) -> LoadId | None:
@@ -113,17 +129,24 @@ class Table(PublishedFolder):
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been published in {self.uri}")
             return empty_frame(self.spark, self._schema)
+        wanted = (names for value, names in record["partitions"].items() if partitions is None or value in partitions)
+        return self._read_folders(record, [name for names in wanted for name in names])
+
+    def _read_folders(self, record: dict, names: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
-        paths = [
-            files.literal(f"{self.uri}/{name}")
-            for value, names in record["partitions"].items()
-            if partitions is None or value in partitions
-            for name in names
-        ]
-        if not paths:
+        if not names:
             return empty_frame(self.spark, schema)
+        paths = [files.literal(f"{self.uri}/{name}") for name in names]
         return self.spark.read.schema(_file_schema(schema)).parquet(*paths).toDF(*schema.names)
 
+    def _file_sizes(self, name: str) -> list[int]:
+        return [entry.size for entry in files.list_folder(f"{self.uri}/{name}").values()]
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each current data file, by partition."""
+        stored = (self.record() or {}).get("partitions", {})
+        return {value: [size for name in names for size in self._file_sizes(name)] for value, names in stored.items()}
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that other rows would be stored in."""
         return self.read(self.partitions_of(rows) if self.partitions() else ())
@@ -135,24 +158,62 @@ class Table(PublishedFolder):
                 schema = self._schema.jsonValue()
                 draft.record = {"schema": schema, "partition_by": self._partition_by, "partitions": {}, "loads": {}}
 
-    def replace(self, rows: DataFrame, load: LoadId | None = None, keep_if_empty: bool = False) -> int:
-        """Make rows the table's whole content and schema."""
-        layout = self._partition_by or self.partition_by
-        return self._write(rows, layout, lambda partition: False, load, keep_if_empty)
+    def replace(
+        self, rows: DataFrame, load: LoadId | None = None, keep_if_empty: bool = False, rebalance: bool = True
+    ) -> int:
+        """Make rows the table's whole content and schema. Without `rebalance`, tasks write the rows they hold."""
+        same_columns = self.exists and self.read(partitions=()).dtypes == rows.dtypes
+        layout = self._partition_by or (self.partition_by if same_columns else None)
+        return self._write(rows, layout, lambda partition, folder: False, load, keep_if_empty, rebalance)
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> int:
         """Add rows, leaving all stored files as they are."""
-        return self._write(self._conformed(rows), self.partition_by, lambda partition: True, load)
+        return self._write(self._conformed(rows), self.partition_by, lambda partition, folder: True, load)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, load: LoadId | None = None) -> int:
         """Drop some partitions and add rows, leaving the files of all other partitions as they are."""
         return self._write(
-            self._conformed(rows), self.partition_by, lambda partition: partition not in partitions, load
+            self._conformed(rows), self.partition_by, lambda partition, folder: partition not in partitions, load
         )
 
-    def compact(self) -> int:
-        """Rewrite the table in well-sized files, as is worth doing after many small appends."""
-        return self.replace(self.read().hint("rebalance"))
+    def compact(self, file_bytes: int = FILE_BYTES) -> int:
+        """Merge the small files that appends leave into files of about `file_bytes`. Returns the rows rewritten.
+
+        A folder's files are small if they average under half that size. Those of one partition are merged
+        if there are more than their bytes call for. All other files stay as they are, and those replaced
+        become `superseded`. Merged files may turn out small again, so this repeats until nothing is left to do.
+        """
+        return sum(iter(partial(self._merge_small_files, file_bytes), 0)) if self.exists else 0
+
+    def _merge_small_files(self, file_bytes: int) -> int:
+        record, small, plan, tasks = self.record(), set(), [], 0
+        for value, names in record["partitions"].items():
+            sizes = {name: self._file_sizes(name) for name in names}
+            sizes = {name: own for name, own in sizes.items() if 2 * sum(own) < file_bytes * len(own)}
+            size, count = sum(map(sum, sizes.values())), sum(map(len, sizes.values()))
+            if count > math.ceil(2 * size / file_bytes):
+                small.update(sizes)
+                plan.append((value, tasks, math.ceil(size / file_bytes)))
+                tasks += plan[-1][-1]
+        if not plan:
+            return 0
+        rows = self._dealt(self._read_folders(record, sorted(small)), plan, tasks)
+        return self._write(rows, self.partition_by, lambda partition, folder: folder not in small, None, rebalance=False)
+
+    def _dealt(self, rows: DataFrame, plan: list[tuple[str, int, int]], tasks: int) -> DataFrame:
+        """Rows spread over the tasks that a plan gives each partition: its first task and their number."""
+        names, stored = rows.columns, rows.toDF(*_file_schema(rows.schema).names)
+        columns = [f"`{name.replace('`', '``')}`" for name in stored.columns]
+        shares = small_frame(self.spark, plan, "partition string, first_task int, task_count int")
+        task = F.col("first_task") + F.pmod(scatter(*columns), F.col("task_count"))
+        return (
+            stored.withColumn("partition", self.partition_of_row)
+            .join(shares, "partition")
+            .select(*columns, task.cast("int").alias("partition"))
+            .repartitionById(tasks, "partition")
+            .drop("partition")
+            .toDF(*names)
+        )
 
     def superseded(self) -> list[str]:
         """The subfolders that hold no current rows. They may be removed while no job uses the table."""
@@ -174,17 +235,22 @@ class Table(PublishedFolder):
         self,
         rows: DataFrame,
         partition_by: str | None,
-        survives: Callable[[str], bool],
+        survives: Callable[[str, str], bool],
         load: LoadId | None,
         keep_if_empty: bool = False,
+        rebalance: bool = True,
     ) -> int:
         if load and self.has(load):
             return 0
         with self.draft() as draft:
-            count, written = _write_files(rows, draft.uri, partition_by)
+            count, written = _write_files(rows, draft.uri, partition_by, rebalance)
             if count or not keep_if_empty:
                 previous = draft.previous or {"partitions": {}, "loads": {}}
-                partitions = {value: names for value, names in previous["partitions"].items() if survives(value)}
+                partitions = {
+                    value: kept
+                    for value, names in previous["partitions"].items()
+                    if (kept := [name for name in names if survives(value, name)])
+                }
                 for value, path in written.items():
                     partitions.setdefault(value, []).append(draft.name + path)
                 draft.record = {
@@ -197,11 +263,13 @@ class Table(PublishedFolder):
         return count
 
 
-def _as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def as_declared(rows: DataFrame, spec: TableSpec, keep_extra: bool = False) -> DataFrame:
+    """Rows in a table's declared columns and types, and then, if asked, in the other columns they have."""
     # Inferred names may differ only in case, so columns are addressed by their place.
     found = {field.name: (F.col(str(place)), field.dataType) for place, field in enumerate(rows.schema)}
     absent = F.lit(None).cast(TEXT), TEXT
     columns = [coerce(*found.get(field.name, absent), field.dataType).alias(field.name) for field in spec.schema]
+    columns += [column.alias(name) for name, (column, _) in found.items() if keep_extra and name not in spec.columns]
     return rows.toDF(*map(str, range(len(found)))).select(columns)
 
 
@@ -231,6 +299,6 @@ class Store:
         for spec in TABLES:
             self.table(spec.name).create()
 
-    def star(self) -> Star:
+    def star(self, keep_extra: bool = False) -> Star:
         """The three tables in their declared columns and types, also after a load with inferred types."""
-        return Star(*(_as_declared(self.table(spec.name).read(), spec) for spec in TABLES))
+        return Star(*(as_declared(self.table(spec.name).read(), spec, keep_extra) for spec in TABLES))

@@ -62,9 +62,9 @@ def match_customers(
         in_reach, arrived = outcomes.read().where(F.col("recibido") >= reach), arrivals.select("cliente_id").distinct()
         weeks = outcomes.partitions_of(lookup(in_reach, arrived, "cliente_id", "left_semi"))
         new_sales = unseen(strangers.dropna(subset="recibido").select(*_SALE), outcomes)
-        sales = outcomes.read(weeks).select(*_SALE).unionByName(new_sales)
-        outcomes.replace_partitions(weeks, _decide(sales, first_seen.read(), wait_hours), load)
+        sales = materialize(outcomes.read(weeks).select(*_SALE).unionByName(new_sales))
+        outcomes.replace_partitions(weeks, _decide(sales, first_seen.read_near(sales), wait_hours), load)
 
     sightings = customer_feed.select("cliente_id", F.col("recibido").alias("first_seen"))
     both = union_all([sales_feed.select(*_SALE), sightings]).dropna(subset="cliente_id")
-    return start(both, store, "customer_match", apply, every)
+    return start(both, store, "customer_match", apply, every, growing=[outcomes])

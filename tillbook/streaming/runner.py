@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,18 +14,29 @@ from tillbook.sources.tables import LoadId, Store, Table
 # Stores rows by week of receipt. A retry repeats its row's time, so only that week can hold the original.
 BY_RECEIPT = "trunc(cast(recibido as date), 'week')"
 
+_BATCHES_PER_COMPACTION = 50
+
 
 def start(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, LoadId], None], every: str | None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, LoadId], None],
+    every: str | None,
+    growing: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start or resume a job. Its progress is saved in the store, beside the tables it belongs to.
 
-    `every` is an interval such as '5 minutes'. Without one, the job ends once it has caught up.
+    `every` is an interval such as '5 minutes'. Without one, the job ends once it has caught up. The
+    `growing` tables, to which each micro-batch appends, have their small files merged now and then.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with short_lived(store.spark):
             apply(batch, LoadId(name, number))
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            for table in growing:
+                table.compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

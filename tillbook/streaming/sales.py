@@ -49,7 +49,7 @@ def keep_current(feed: DataFrame, live: LiveSales, every: str | None = None) ->
     def apply(batch: DataFrame, load: LoadId) -> None:
         together(store.spark, lambda: set_aside(batch, load), lambda: live.apply(batch, load))
 
-    return start(feed, store, "sales", apply, every)
+    return start(feed, store, "sales", apply, every, growing=[quarantine])
 
 
 def monitor_arrivals(
@@ -71,7 +71,7 @@ def monitor_arrivals(
         hours.replace(accumulated(hours, delta, ["window_start"], "sale_rows"), load)
         seen.append(fresh.select(ARRIVAL.names), load)
 
-    return start(feed.select(*ARRIVAL.names, "fecha", "monto_total"), store, "arrivals", apply, every)
+    return start(feed.select(*ARRIVAL.names, "fecha", "monto_total"), store, "arrivals", apply, every, growing=[seen])
 
 
 def screen(
@@ -89,4 +89,4 @@ def screen(
             lambda: quarantine.append(checked.where(~passes), load),
         )
 
-    return start(feed, store, "screening", apply, every)
+    return start(feed, store, "screening", apply, every, growing=[accepted, quarantine])
