@@ -10,7 +10,7 @@ from tests.support import awkward, by_hand, xlsx
 from tests.support.rows import bag, frame, records
 from tests.support.xlsx import Xml
 from tillbook.schema import SALES
-from tillbook.sources import queries, workbooks
+from tillbook.sources import landing, queries, workbooks
 from tillbook.sources.xlsx_reader import Workbook
 
 
@@ -130,6 +130,30 @@ def test_a_plain_folder_is_searched_and_its_files_named_by_path(spark, tmp_path)
     }
 
 
+def test_a_large_tree_is_listed_by_the_executors_to_the_same_end(spark, tmp_path, monkeypatch):
+    for number in range(12):
+        path = tmp_path / f"zona {number % 3}" / f"mes {number % 2}" / f"{number}.xlsx"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bytes(number % 4))
+
+    def looked_at():
+        folder = landing.LandingFolder(spark, tmp_path, "xlsx")
+        return folder.fingerprint(), folder.largest_file, bag(folder.empty_files().select("archivo"))
+
+    here = looked_at()
+    monkeypatch.setattr(landing, "_ENTRIES_LISTED_HERE", 2)
+    assert looked_at() == here
+    assert here[1:] == (3, bag([("zona 0/mes 0/0.xlsx",), ("zona 1/mes 0/4.xlsx",), ("zona 2/mes 0/8.xlsx",)]))
+
+
+def test_unwanted_sheets_are_checked_for_damage_but_not_converted(spark):
+    # The cell that cannot be converted and the unclosed row are made up for the test.
+    odd_cell, cut_off = [["a"], [Xml("<c><v>x</v></c>")]], [["a"], *[[1]] * 2000, Xml("<row>")]
+    books = [(number, xlsx.workbook({"ventas": [["a"], [1]], "otra": rows})) for number, rows in enumerate([odd_cell, cut_off])]
+    decoded = workbooks.decode(frame(spark, "libro_id int, contenido binary", books), data_of=["ventas"])
+    assert bag(decoded.where("sheet IS NULL").select("libro_id", decoded.error.isNull())) == bag([(0, True), (1, False)])
+
+
 def test_a_lone_file_can_stand_for_a_folder(spark, tmp_path):
     (tmp_path / "uno.xlsx").write_bytes(awkward.PLAIN_BOOK)
     (tmp_path / "otro.xlsx").write_bytes(b"")

@@ -23,7 +23,8 @@ def load_csv(store: Store, folder: str, mode: str = "replace") -> LoadResult:
     landing = LandingFolder(store.spark, folder, "csv")
     # Left alone, Spark starts a task, and writes a file, for every few dozen small files.
     tasks = landing.task_count(csv_files.LARGE_FILE_BYTES)
-    records = materialize(union_all(csv_files.read_records(landing, spec).coalesce(tasks) for spec in TABLES))
+    parsed = union_all(csv_files.read_records(landing, spec).coalesce(tasks) for spec in TABLES)
+    records = materialize(parsed, partition_by="hoja")
     is_loaded = F.col("outcome") == "loaded"
     refused = records.where(~is_loaded).withColumnRenamed("outcome", "reason")
     store.quarantine("records", "csv").append(

@@ -60,13 +60,14 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a Parquet table, and read them from it.
 
     The table cuts the lineage, survives lost executors and tells the planner its true size. It lasts
-    until this process ends, or the enclosing `short_lived` block does.
+    until this process ends, or the enclosing `short_lived` block does. A filter on the `partition_by` column,
+    which becomes the last one, reads only the files of its values.
     """
     spark = rows.sparkSession
     path = f"{_step_folder.get() or _intermediates(shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal(path))

@@ -52,14 +52,16 @@ def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]
     sheets = list(book.sheets)
     yield sheets, None, None, None, None, None
     for sheet in sheets:
-        headers, first_row, data_rows = {}, [], 0
-        for row_no, cells in book.rows(sheet):
+        is_wanted = data_of is None or sheet in data_of
+        if not is_wanted:
+            book.check(sheet)
+        headers, first_row, data_rows = {}, [], 0 if is_wanted else None
+        for row_no, cells in islice(book.rows(sheet), None if is_wanted else 1):
             if row_no == 1:
                 leftmost = {text: column for column, kind, text in sorted(cells, reverse=True) if kind == "text"}
                 headers, first_row = {column: text for text, column in leftmost.items()}, sorted(cells)
-                continue
-            data_rows += 1
-            if data_of is None or sheet in data_of:
+            elif is_wanted:
+                data_rows += 1
                 yield sheets, None, sheet, None, row_no, [(headers.get(cell[0]), *cell) for cell in cells]
         yield sheets, None, sheet, data_rows, 1, [(headers.get(cell[0]), *cell) for cell in first_row]
 
@@ -81,8 +83,9 @@ def decode(workbooks: DataFrame, data_of: Collection[str] | None = None) -> Data
 
     - one per file, with a null `sheet`, and an `error` if it is unreadable;
     - one per sheet, with `row_no` 1, the `cells` of that row and the number of `data_rows`;
-    - one per data row, of all sheets or only those named in `data_of`.
+    - one per data row.
 
+    If `data_of` names some sheets, the others give only their first row and are checked to be well-formed.
     Every record of a readable file lists its `sheets`, so files can be accepted without a join.
     """
     carried = workbooks.drop("contenido").schema
@@ -172,6 +175,11 @@ def typed_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
+def is_whole_number() -> Column:
+    """Whether a cell, given as `kind` and `text`, holds a whole number."""
+    return (F.col("kind") == "number") & F.col("text").rlike(r"\A-?[0-9]+(\.0+)?\z")
+
+
 def column_types(decoded: DataFrame) -> DataFrame:
     """Count the kinds of cells under each sheet's headers, over all workbooks, and infer each column's type.
 
@@ -179,10 +187,9 @@ def column_types(decoded: DataFrame) -> DataFrame:
     `bigints` counts the whole numbers that fit 64 bits.
     """
     kind, is_data = F.col("kind"), F.col("row_no") > 1
-    is_whole = F.col("text").rlike(r"\A-?[0-9]+(\.0+)?\z")
     kinds = {
-        "wholes": (kind == "number") & is_whole,
-        "fractions": (kind == "number") & ~is_whole,
+        "wholes": is_whole_number(),
+        "fractions": (kind == "number") & ~is_whole_number(),
         "dates": kind == "date",
         "booleans": kind == "boolean",
         "texts": kind == "text",
@@ -211,23 +218,28 @@ def column_types(decoded: DataFrame) -> DataFrame:
     )
 
 
+def inferred_column(header: str, inferred: str) -> Column:
+    """A decoded row's value under a header, in a type that `column_types` infers."""
+    cell = cell_under(header)
+    text = F.when(cell["kind"] != "error", cell["text"])
+    if inferred == "bigint":
+        return convert(text, ID).alias(header)
+    return text.try_cast("timestamp_ntz" if inferred == "timestamp" else inferred).alias(header)
+
+
 def inferred_rows(decoded: DataFrame, sheet: str, types: dict[str, str]) -> DataFrame:
-    """A sheet's data rows with one column per header, in the types that `column_types` inferred."""
+    """A sheet's data rows with one column per header."""
+    return data_rows(decoded, sheet).select([inferred_column(*column) for column in types.items()])
 
-    def typed(header: str, inferred: str) -> Column:
-        cell = cell_under(header)
-        text = F.when(cell["kind"] != "error", cell["text"])
-        if inferred == "bigint":
-            return convert(text, ID).alias(header)
-        return text.try_cast("timestamp_ntz" if inferred == "timestamp" else inferred).alias(header)
 
-    return data_rows(decoded, sheet).select([typed(*column) for column in types.items()])
+def declared_columns() -> Column:
+    """The columns of the table that a decoded record's sheet feeds."""
+    return F.coalesce(*[F.when(F.col("sheet") == spec.name, F.lit(spec.columns)) for spec in TABLES])
 
 
 def header_drift(decoded: DataFrame) -> DataFrame:
     """The required sheets whose headers are missing, undeclared, repeated or out of declared order."""
     declared, found = F.col("declared"), F.col("found")
-    columns_of_sheet = F.coalesce(*[F.when(F.col("sheet") == spec.name, F.lit(spec.columns)) for spec in TABLES])
 
     def is_extra(cell: Column) -> Column:
         is_repeat = cell["header"].isNull()
@@ -235,7 +247,7 @@ def header_drift(decoded: DataFrame) -> DataFrame:
 
     compared = (
         decoded.where((F.col("row_no") == 1) & F.col("sheet").isin(REQUIRED_SHEETS))
-        .withColumns({"declared": columns_of_sheet, "found": F.filter("cells", lambda c: c["kind"] == "text")})
+        .withColumns({"declared": declared_columns(), "found": F.filter("cells", lambda c: c["kind"] == "text")})
         .withColumns(
             {
                 "missing": F.array_except(declared, found["text"]),

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import IO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+from xml.parsers.expat import ParserCreate
 from zipfile import ZipFile
 
 # The ids of the standard's built-in date and time formats.
@@ -143,3 +144,7 @@ class Workbook:
                     cells.append((column_no, *value))
             if cells:
                 yield row_no, cells
+
+    def check(self, sheet: str) -> None:
+        """Raise unless a sheet is whole and well-formed, without looking at its cells."""
+        ParserCreate().ParseFile(self._zip.open(self.sheets[sheet]))

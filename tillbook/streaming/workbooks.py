@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from tillbook.functions import money
-from tillbook.plans.workbook_load import accepted_rows, typed_records
+from tillbook.plans.workbook_load import PART, accepted_rows, typed_records
 from tillbook.quality.audits import ROW_COUNTS
 from tillbook.schema import ID, SALES, TABLES, TEXT, TOTAL, struct
 from tillbook.scratch import materialize
@@ -48,18 +48,21 @@ def _enter_empty_files(store: Store, folder: str) -> None:
 def ingest_workbooks(
     store: Store, folder: str, files_per_batch: int = 100_000, every: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of each valid new workbook, with its `libro_id` and their `row_no`, and keep the ledger."""
+    """Append the rows of each valid new workbook, with its `libro_id` and their `row_no`, and keep the ledger.
+
+    Files of no bytes add no rows. They enter the ledger whenever the job is started.
+    """
 
     def apply(batch: DataFrame, load: LoadId) -> None:
-        records = materialize(typed_records(workbooks.dealt_out(batch)))
+        records = materialize(typed_records(workbooks.dealt_out(batch)), PART)
         rows = {spec.name: accepted_rows(records, spec, "libro_id", "row_no") for spec in TABLES}
         together(store.spark, *[partial(store.table(name).append, rows[name], load) for name in rows])
         ledger_of(store).append(_ledger_rows(records), load)
-        _enter_empty_files(store, folder)
 
     _enter_empty_files(store, folder)
     arriving = LandingFolder(store.spark, folder, "xlsx").watch(files_per_batch)
-    return start(arriving, store, "workbooks", apply, every)
+    growing = [ledger_of(store), *(store.table(spec.name) for spec in TABLES)]
+    return start(arriving, store, "workbooks", apply, every, growing)
 
 
 def catch_up(store: Store, folder: str) -> None:
