@@ -27,6 +27,12 @@ def test_run_and_deliver(command, tmp_path):
     assert len(list((tmp_path / "mail").iterdir())) == 1
 
 
+def test_a_run_with_a_partial_load_fails(command, tmp_path):
+    (tmp_path / "in" / "uno.xlsx").write_bytes(awkward.shop_workbook([[1, "Ana"]], [[10, "Yerba"]], []))
+    status, printed = command("run", "in", "out", *ADDRESSES)
+    assert status == 1 and printed.endswith("CARGA PARCIAL\nNo sales to report.\n")
+
+
 def test_each_step_alone(command):
     status, printed = command("load", "in", "out")
     assert status == 0 and printed.endswith("ventas: loaded, 2 rows\nCARGA COMPLETADA\n")
@@ -37,6 +43,7 @@ def test_each_step_alone(command):
     assert command("deliver", "out", "--pickup", "mail") == (0, "2 delivered, 0 failed\n")
     assert command("load", "in", "out", "--mode", "append")[0] == 0
     assert command("check", "out")[0] == 1
+    assert [command("compact", "out") for _ in range(2)] == [(0, "4 rows rewritten\n"), (0, "0 rows rewritten\n")]
 
 
 def test_watching_adds_to_a_loaded_store_and_folder_names_are_no_patterns(command, tmp_path):
@@ -55,6 +62,17 @@ def test_reporting_from_the_database(spark, command):
         assert "Total de ventas analizadas: 2" in command("report", "elsewhere", "--from-database")[1]
 
 
+def test_a_run_into_the_database_an_extract_and_a_named_append(spark, command):
+    with configured(spark, {URL_SETTING: Database.embedded(spark).url}):
+        assert command("extract", "copy")[0] == 1
+        status, printed = command("run", "in", "out", "--database", *ADDRESSES)
+        assert status == 0 and "Total de ventas analizadas: 2" in printed
+        assert command("extract", "copy")[0] == 0
+        for _ in range(2):
+            assert command("publish", "copy", "--mode", "append", "--load-name", "it's monday")[0] == 0
+        assert "Total de ventas analizadas: 16" in command("report", "out", "--from-database")[1]
+
+
 def test_a_ready_made_query(command, awkward_dir):
     status, printed = command("query", "date_bounds", awkward_dir)
     assert status == 0 and "2021-12-30" in printed

@@ -19,14 +19,15 @@ from tillbook.operators.star import Star
 from tillbook.plans import database_jobs, delivery, reporting, workbook_load
 from tillbook.plans.csv_load import load_csv
 from tillbook.plans.full_run import plan_run
-from tillbook.plans.loading import LoadFailed, Outcome, is_complete, verdict
+from tillbook.plans.loading import LoadFailed, Outcome, is_complete, record_audit, verdict
 from tillbook.plans.reporting import Envelope
 from tillbook.quality import constraints
+from tillbook.schema import SALES, TABLES
 from tillbook.session import build_session
 from tillbook.sources.csv_files import CsvExport
 from tillbook.sources.database import URL_VARIABLE, Database
 from tillbook.sources.mail import PickupFolderMailer, SmtpMailer
-from tillbook.sources.tables import Store
+from tillbook.sources.tables import FILE_BYTES, Store
 from tillbook.sources.workbook_export import ROWS_PER_FILE
 from tillbook.streaming.workbooks import catch_up, ingest_workbooks
 
@@ -70,10 +71,14 @@ def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
 def run(spark: SparkSession, options: Namespace) -> int:
     """Load workbooks, write both reports and queue the message. Resumes after a stop."""
     envelope = Envelope(options.sender, options.recipient)
-    planned = plan_run(spark, options.input, options.store, envelope, options.at, options.run_id, options.rows_per_file)
+    database = _database(spark) if options.database else None
+    planned = plan_run(
+        spark, options.input, options.store, envelope, options.at, options.run_id, options.rows_per_file, database
+    )
     planned.execute()
+    status = _print_outcomes(planned.outcomes())
     _print_summary(planned.summary())
-    return 0
+    return status
 
 
 def load(spark: SparkSession, options: Namespace) -> int:
@@ -143,8 +148,36 @@ def deliver(spark: SparkSession, options: Namespace) -> int:
 
 
 def publish(spark: SparkSession, options: Namespace) -> int:
-    """Replace the three tables in the SQL database with the stored ones."""
-    return _print_outcomes(database_jobs.publish(_database(spark), _existing_store(spark, options).star()))
+    """Load the stored tables into the SQL database."""
+    database, store = _database(spark), _existing_store(spark, options)
+    if options.enforce or options.mode == "upsert":
+        counts = database_jobs.load_enforced(database, store, store.star(), options.mode)
+        counts.show()
+        return 0
+    if options.mode == "append":
+        outcomes = database_jobs.append(database, store.star(), options.load_name)
+    else:
+        outcomes = database_jobs.publish(database, store.star(keep_extra=True))
+    record_audit(store, f"publish --mode {options.mode}", outcomes)
+    return _print_outcomes(outcomes)
+
+
+def extract(spark: SparkSession, options: Namespace) -> int:
+    """Copy the three tables from the SQL database, or bring an earlier copy up to date."""
+    database = _database(spark)
+    if absent := [spec.name for spec in TABLES if not database.has_table(spec.name)]:
+        raise ValueError(f"the database has no table {', '.join(absent)}")
+    database_jobs.extract(database, Store(spark, options.store)).show()
+    return 0
+
+
+def compact(spark: SparkSession, options: Namespace) -> int:
+    """Merge the small files of a stored table."""
+    table = _existing_store(spark, options).table(options.table)
+    if not table.exists:
+        raise FileNotFoundError(f"no table has been published in {table.uri}")
+    print(f"{table.compact(options.file_bytes)} rows rewritten")
+    return 0
 
 
 def query(spark: SparkSession, options: Namespace) -> int:
@@ -177,7 +210,9 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(run, source, store, addressed, exporting).add_argument("--run-id", help="default: a hash of the files")
+    running = command(run, source, store, addressed, exporting)
+    running.add_argument("--run-id", help="default: a hash of the files")
+    running.add_argument("--database", action="store_true", help="keep the three tables in the SQL database")
     loading = command(load, source, store)
     loading.add_argument("--mode", choices=["replace", "append", "upsert", "infer"], default="replace")
     loading.add_argument("--csv", action="store_true", help="read INPUT/<table>/*.csv, to replace or append")
@@ -192,7 +227,14 @@ def build_parser() -> ArgumentParser:
     route.add_argument("--smtp-host", help=f"a mail relay, with its password in {SMTP_PASSWORD_VARIABLE}")
     sending.add_argument("--smtp-port", type=int, default=587)
     sending.add_argument("--smtp-user", help="default: the message's sender")
-    command(publish, store)
+    publishing = command(publish, store)
+    publishing.add_argument("--mode", choices=["replace", "append", "upsert"], default="replace")
+    publishing.add_argument("--enforce", action="store_true", help="keep the declared rules; upsert always does")
+    publishing.add_argument("--load-name", help="names an append, so that repeating it adds nothing")
+    command(extract, store)
+    compacting = command(compact, store)
+    compacting.add_argument("--table", default=SALES.name, help="default: %(default)s")
+    compacting.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="default: %(default)s")
     querying = command(query)
     querying.add_argument("name", choices=sorted(ready_made()), metavar="name", help="%(choices)s")
     querying.add_argument("data", help="the folder of <table>.parquet")

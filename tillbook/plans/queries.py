@@ -5,22 +5,23 @@ To keep tables between runs, call the functions that these use with a `Store` of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
-from tillbook.frames import union_all
-from tillbook.functions import wording
+from tillbook.frames import small_frame, union_all
+from tillbook.functions import money, wording
 from tillbook.functions.dates import REPORT_YEAR, Period
 from tillbook.operators import merge
-from tillbook.operators.headline import FIGURES
+from tillbook.operators.headline import FIGURES, with_period
+from tillbook.operators.star import Star
 from tillbook.plans import database_jobs, delivery, incremental, merging, reporting
 from tillbook.plans.csv_load import load_csv
 from tillbook.plans.full_run import plan_run
-from tillbook.plans.loading import raise_on_failure
+from tillbook.plans.loading import monthly_loads, raise_on_failure
 from tillbook.plans.reporting import Envelope
 from tillbook.plans.workbook_load import load_inferred, load_workbooks, upsert_workbooks
 from tillbook.quality.audits import column_census
@@ -31,7 +32,7 @@ from tillbook.sources.csv_files import CsvExport
 from tillbook.sources.database import Database
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.mail import PickupFolderMailer
-from tillbook.sources.tables import LoadId, Store
+from tillbook.sources.tables import Store, by_id_range
 
 # The default time and addresses of the ready-made reports.
 REPORT_TIME = datetime(2025, 4, 1, 8, 0)
@@ -39,24 +40,13 @@ ENVELOPE = Envelope("reportes@oficina.example", "gerencia@oficina.example")
 
 
 def _store_with(data: Dataset, label: str, *specs: TableSpec) -> Store:
-    """A new store that starts with some of the data folder's tables."""
+    """A new store that starts with some of the data folder's tables, stored by id range."""
     store = Store.scratch(data.spark, label)
-    together(data.spark, *[lambda spec=spec: store.table(spec.name).replace(data.stored(spec)) for spec in specs])
+    tables = {spec: store.table(spec.name, partition_by=by_id_range(spec.key)) for spec in specs}
+    together(data.spark, *[partial(table.replace, data.stored(spec)) for spec, table in tables.items()])
     return store
 
 
-def _monthly_loads(arriving: DataFrame) -> Iterator[tuple[LoadId, DataFrame]]:
-    """The arriving rows as one load per calendar month of receipt, each cut by a filter that reaches the scan."""
-    received = F.col("recibido")
-    for (first,) in sorted(arriving.select(F.trunc(received.cast("date"), "month")).distinct().collect()):
-        start, end = (F.add_months(F.lit(first), months).cast("timestamp_ntz") for months in (0, 1))
-        yield LoadId(f"received-{first:%Y-%m}"), arriving.where((received >= start) & (received < end))
-
-
-def _default_database(spark: SparkSession) -> Database:
-    return Database.configured(spark) or Database.embedded(spark)
-
-
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the workbooks, write both reports, queue the message, and return the headline."""
     workbooks = Dataset(spark, data_dir).restore_workbooks()
@@ -71,6 +61,7 @@ def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks without a declared schema, and list the columns that were stored."""
     loaded = load_inferred(Store.scratch(spark, "load"), Dataset(spark, data_dir).restore_workbooks())
+    raise_on_failure(loaded.outcomes)
     return loaded.report.drop("ordinal")
 
 
@@ -102,7 +93,7 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the arriving sales to the stored ones, a month of receipt at a time, and return the table."""
     data = Dataset(spark, data_dir)
     table = _store_with(data, "append", SALES).table(SALES.name)
-    for load, rows in _monthly_loads(data.arriving(SALES)):
+    for load, rows in monthly_loads(data.arriving(SALES)):
         table.append(rows.select(SALES.columns), load)
     return table.read()
 
@@ -151,7 +142,7 @@ def category_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = incremental.CategorySummary(store, data.products)
     live = incremental.LiveSales(store, data.sales, [summary])
     live.start()
-    for load, rows in _monthly_loads(data.arriving(SALES)):
+    for load, rows in monthly_loads(data.arriving(SALES)):
         live.apply(rows, load)
     return summary.read()
 
@@ -163,7 +154,7 @@ def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the three tables to the database twice, the second replacing the first, and audit them."""
-    database, star = database or _default_database(spark), Dataset(spark, data_dir).star
+    database, star = database or Database.default(spark), Dataset(spark, data_dir).star
     database_jobs.publish(database, star)
     return database_jobs.audit(database, database_jobs.publish(database, star))
 
@@ -172,18 +163,47 @@ def database_report(
     spark: SparkSession, data_dir: str, period: Period = REPORT_YEAR, database: Database | None = None
 ) -> DataFrame:
     """Publish the three tables to the database, and build a period's brief report from there."""
-    database = database or _default_database(spark)
+    database = database or Database.default(spark)
     raise_on_failure(database_jobs.publish(database, Dataset(spark, data_dir).star))
     return sales.brief_rows(database_jobs.read_star(database), period)
 
 
 def database_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the products to the database, merge the arriving ones there, and return the table."""
-    data, database = Dataset(spark, data_dir), database or _default_database(spark)
-    database.replace(PRODUCTS.name, data.products)
+    data, database = Dataset(spark, data_dir), database or Database.default(spark)
+    database.replace(PRODUCTS, data.products)
     quarantine = Store.scratch(spark, "merge").quarantine(PRODUCTS.name, "merge")
     database_jobs.merge(database, PRODUCTS, data.arriving(PRODUCTS), quarantine)
-    return database_jobs.read_table(database, PRODUCTS)
+    return database.read(PRODUCTS)
+
+
+def database_enforced_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Fill database tables that enforce the rules, twice, merge the arriving rows, and count both loads."""
+    data, store, database = Dataset(spark, data_dir), Store.scratch(spark, "rules"), database or Database.default(spark)
+    database_jobs.load_enforced(database, store, data.star)
+    replaced = database_jobs.load_enforced(database, store, data.star)
+    merged = database_jobs.load_enforced(database, store, Star(*map(data.arriving, TABLES)), "upsert")
+    return union_all(rows.select(F.lit(number).alias("load_no"), "*") for number, rows in enumerate([replaced, merged], 1))
+
+
+def database_full_run(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Run from workbooks through the database to the message, and list the stored columns beside the headline."""
+    workbooks, database = Dataset(spark, data_dir).restore_workbooks(), database or Database.default(spark)
+    run = plan_run(spark, workbooks, new_folder(spark, "run"), ENVELOPE, REPORT_TIME, database=database)
+    figures = run.execute().agg(
+        F.zeroifnull(F.max("total_registros")).alias("total_registros"),
+        money.total("total").alias("total"),
+        *[F.max(name).alias(name) for name in ("producto_top", "cliente_top")],
+    )
+    census = []
+    for spec, outcome in zip(TABLES, run.outcomes(), strict=True):
+        if outcome.row_count:
+            columns = run.rows_of(spec).columns
+            rows, *values = database.value_counts(spec.name, columns)
+            census += [(spec.name, name, rows, count) for name, count in zip(columns, values, strict=True)]
+    listed = small_frame(spark, census, "table_name string, column_name string, row_count bigint, value_count bigint")
+    headline = with_period(figures, run.star.sales).select(F.struct("*")).scalar()
+    return listed.withColumn("headline", headline).select(*listed.columns, "headline.*")
 
 
 def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +214,7 @@ def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str, name: str, layout: dict[str, int]) -> DataFrame:
-    report = reporting.Report.of(Dataset(spark, data_dir).star)
+    report = reporting.Report.of(Dataset(spark, data_dir).star, layout)
     export = reporting.export_of(Store.scratch(spark, "report"), name)
     report.write(export, layout)
     return export.read(report.rows.select(*layout).schema)

@@ -1,22 +1,30 @@
 """Tables in a SQL database, read and written over JDBC by many tasks at once.
 
-Executors only ever write to a staging table. One transaction in the database then swaps it in or merges
-it, so readers never see part of a load and a failed load changes nothing.
+Executors only ever write to a staging table. One transaction in the database then moves its rows
+over, so readers never see part of a load and a failed load changes nothing. A table is never dropped or
+renamed, so it keeps its keys, references, indexes and grants.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tillbook import files
+from tillbook.frames import empty_frame
+from tillbook.schema import MAX_LENGTHS, TableSpec
 from tillbook.scratch import new_folder, runs_in_one_process
+from tillbook.sources.tables import as_declared
 
 URL_VARIABLE = "TILLBOOK_JDBC_URL"
 USER_VARIABLE = "TILLBOOK_JDBC_USER"
@@ -26,6 +34,11 @@ CONNECTIONS_SETTING = "spark.tillbook.jdbc.connections"
 
 _STAGING_ATTEMPTS = 3
 
+# Lists the named appends that each table has taken.
+_LEDGER = "tillbook_appends"
+# Ends the name of a column that exists only to make a unique rule exact.
+_EXACT = " (exact)"
+
 # The SQL states for an unknown table in PostgreSQL, MySQL and Db2, and for an unknown table or schema in Derby.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42704", "42X05", "42Y07"}
 
@@ -57,8 +70,12 @@ class Database:
             raise ValueError(f"executors cannot see an embedded database: set {URL_SETTING} or {URL_VARIABLE}")
         folder = files.path_of(new_folder(spark, "database"))
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        # Derby appends to a table one page at a time, and further writers only slow it down.
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true", writers=1)
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+
+    @classmethod
+    def default(cls, spark: SparkSession) -> Database:
+        """The configured database, or else a new embedded one."""
+        return cls.configured(spark) or cls.embedded(spark)
 
     def _connect(self) -> closing:
         """A connection through the session's JVM, for the statements that Spark's JDBC source lacks."""
@@ -68,10 +85,32 @@ class Database:
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _quote(self, *columns: str) -> str:
+    @cached_property
+    def _naming(self) -> tuple[str, int]:
+        """The database's quotation mark for names, and the longest column name it takes."""
         with self._connect() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        return ", ".join(mark + column.replace(mark, mark * 2) + mark for column in columns)
+            about = connection.getMetaData()
+            return about.getIdentifierQuoteString(), about.getMaxColumnNameLength() or 128
+
+    def _column_name(self, name: str) -> str:
+        """A name as it is, unless it is empty, too long or ends in a space. Then a digest stands in for its end."""
+        if name.rstrip() == name and 0 < len(name.encode()) <= self._naming[1]:
+            return name
+        return f"{name[:12]}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
+    def _quote(self, *columns: str) -> str:
+        mark = self._naming[0]
+        return ", ".join(mark + self._column_name(column).replace(mark, mark * 2) + mark for column in columns)
+
+    @property
+    def _pads_text(self) -> bool:
+        """Whether the database ignores trailing spaces when it compares, and calls long text CLOB."""
+        return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
+
+    def _column(self, column: StructField) -> str:
+        own = {"STRING": "CLOB" if self._pads_text else "TEXT", "DOUBLE": "DOUBLE PRECISION", "TIMESTAMP_NTZ": "TIMESTAMP"}
+        standard = column.dataType.simpleString().upper()
+        return f"{self._quote(column.name)} {own.get(standard, standard)}"
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -85,45 +124,105 @@ class Database:
                 connection.rollback()
                 raise
 
-    def has_table(self, table: str) -> bool:
-        """Whether a table exists. Any other error raises, so that it is not taken for an empty table."""
+    def _numbers(self, query: str) -> list[int | None]:
+        """The whole numbers in the first row of a query's answer; none if it has no rows."""
+        with self._connect() as connection, closing(connection.createStatement()) as cursor:
+            answer = cursor.executeQuery(query)
+            places = range(1, answer.getMetaData().getColumnCount() + 1) if answer.next() else ()
+            return [None if answer.getObject(place) is None else answer.getLong(place) for place in places]
+
+    def columns(self, table: str) -> list[str]:
+        """A table's columns; none if it does not exist. Any other error raises, lest it pass for an empty table."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             try:
-                cursor.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+                about = cursor.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
             except Py4JJavaError as error:
                 if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
-                    return False
+                    return []
                 raise
-        return True
+            names = [about.getColumnLabel(place + 1) for place in range(about.getColumnCount())]
+        return [name for name in names if not name.endswith(_EXACT)]
+
+    def has_table(self, table: str) -> bool:
+        return bool(self.columns(table))
 
-    def _count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+    def _has_primary_key(self, table: str) -> bool:
+        with self._connect() as connection:
+            about = connection.getMetaData()
+            stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
+            with closing(about.getPrimaryKeys(None, connection.getSchema(), stored_name)) as keys:
+                return keys.next()
+
+    def value_counts(self, table: str, columns: list[str]) -> list[int]:
+        """A table's number of rows, and then of the values in each of some columns."""
+        counts = [f"COUNT(CASE WHEN {self._quote(name)} IS NOT NULL THEN 1 END)" for name in columns]
+        return self._numbers(f"SELECT {', '.join(['COUNT(*)', *counts])} FROM {table}")
 
-    def read(self, table: str, split_by: Sequence[str]) -> DataFrame:
-        """A whole table, read by several tasks at once. Filters and column choices are left to the database.
+    def _ranges(self, table: str, key: str) -> list[str]:
+        """Conditions that each row meets one of: a null id, or one of some ranges with about equally many rows.
 
-        Every row falls to exactly one task, by a hash of some integer columns. Unlike ranges of one
-        id, that stays even when ids are hot, null or far apart.
+        The borders are found by stepping along the id's index, so far-off ids do not make them uneven.
         """
-        remainders = " + ".join(f"MOD(COALESCE({self._quote(name)}, 0), {self.readers})" for name in split_by)
-        shares = [f"MOD(ABS({remainders}), {self.readers}) = {task}" for task in range(self.readers)]
+        (count,) = self._numbers(f"SELECT COUNT({key}) FROM {table}")
+        step, borders = max(-(-count // self.readers), 1), []
+        for _ in range(self.readers - 1):
+            rest = f"{key} > {borders[-1]}" if borders else f"{key} IS NOT NULL"
+            borders += self._numbers(
+                f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY"
+            )
+        if not borders:
+            return ["1 = 1"]
+        between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(borders)]
+        return [f"{key} IS NULL", f"{key} <= {borders[0]}", *between, f"{key} > {borders[-1]}"]
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A table in its declared columns and types, read by ranges of its id; empty if it does not exist.
+
+        Filters and column choices are left to the database.
+        """
+        if not (stored := self.columns(spec.name)):
+            return empty_frame(self.spark, spec.schema)
+        spelling = {name.lower(): name for name in stored} | {name: name for name in stored}
+        found = {name: self._quote(spelling[name]) for name in spec.columns if name in spelling}
+        shares = self._ranges(spec.name, found[spec.key]) if spec.key in found else ["1 = 1"]
+        declared = f"(SELECT {', '.join(found.values())} FROM {spec.name}) declared"
         properties = {"fetchsize": str(self.batch_rows), **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        rows = self.spark.read.jdbc(self.url, declared, predicates=shares, properties=properties)
+        return as_declared(rows.toDF(*found), spec)
+
+    def create_with_rules(self, spec: TableSpec) -> None:
+        """Create a table, unless it exists, with its key, references, required columns and unique values."""
+        if self.has_table(spec.name):
+            return
+        parts = []
+        for column in spec.schema:
+            part = self._column(column)
+            if column.name in MAX_LENGTHS:
+                # Derby measures text in UTF-16 units, of which a code point may take two.
+                part = f"{self._quote(column.name)} VARCHAR({MAX_LENGTHS[column.name] * (1 + self._pads_text)})"
+            parts.append(f"{part} NOT NULL" if column.name in (spec.key, *spec.required) else part)
+        for name in spec.unique:
+            if self._pads_text:
+                parts.append(f"{self._quote(name + _EXACT)} GENERATED ALWAYS AS ({self._quote(name)} || '.')")
+            parts.append(f"UNIQUE ({self._quote(name + _EXACT if self._pads_text else name)})")
+        parts.append(f"PRIMARY KEY ({self._quote(spec.key)})")
+        parts += [f"FOREIGN KEY ({self._quote(parent.key)}) REFERENCES {parent.name}" for parent in spec.parents]
+        self.execute(f"CREATE TABLE {spec.name} ({', '.join(parts)})")
 
     @contextmanager
     def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
-        """A new table that holds exactly the rows, and is gone after the block.
+        """A new table that holds exactly the rows, in columns named by their place, and is gone after the block.
 
         A task that is lost between its commit and its report runs again and writes its rows twice.
         The count reveals that, and the table is then written anew.
         """
-        writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.writers)
+        by_place = rows.toDF(*map(str, range(len(rows.columns))))
+        writer = by_place.repartition(self.writers).write.options(batchsize=self.batch_rows)
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex[:16]}"
             try:
                 writer.jdbc(self.url, staging, properties=dict(self.properties))
-                if self._count(staging) == count:
+                if self.value_counts(staging, []) == [count]:
                     yield staging
                     return
             finally:
@@ -131,30 +230,74 @@ class Database:
                     self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"the database did not receive exactly {count} rows in {_STAGING_ATTEMPTS} attempts")
 
-    def _rename(self, old: str, new: str) -> str:
-        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
-            return f"RENAME TABLE {old} TO {new}"
-        return f"ALTER TABLE {old} RENAME TO {new}"
+    def _inserting(self, spec: TableSpec, rows: DataFrame, staging: str) -> list[str]:
+        """The statements that add staged rows to a table, and whatever table or columns they lack."""
+        insert = f"INSERT INTO {spec.name} ({self._quote(*rows.columns)}) SELECT * FROM {staging}"
+        if stored := self.columns(spec.name):
+            new = [column for column in rows.schema if self._column_name(column.name) not in stored]
+            return [*(f"ALTER TABLE {spec.name} ADD COLUMN {self._column(column)}" for column in new), insert]
+        create = f"CREATE TABLE {spec.name} ({', '.join(map(self._column, rows.schema))})"
+        return [create, insert, f"CREATE INDEX {spec.name}_by_id ON {spec.name} ({self._quote(spec.key)})"]
+
+    def replace_together(self, tables: Mapping[TableSpec, DataFrame]) -> None:
+        """Give some tables, in load order, new rows and columns in one transaction, which their references need."""
+        with ExitStack() as staged:
+            statements = [f"DELETE FROM {spec.name}" for spec in reversed(tables) if self.has_table(spec.name)]
+            for spec, rows in tables.items():
+                statements += self._inserting(spec, rows, staged.enter_context(self._staged(rows, rows.count())))
+                obsolete = set(self.columns(spec.name)) - set(map(self._column_name, rows.columns))
+                statements += [f"ALTER TABLE {spec.name} DROP COLUMN {self._quote(name)}" for name in obsolete]
+            if self.has_table(_LEDGER):
+                statements += [f"DELETE FROM {_LEDGER} WHERE table_name = '{spec.name}'" for spec in tables]
+            self.execute(*statements)
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Create or replace a table and return its number of rows. Without rows, nothing changes."""
+    def replace(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Create a table or replace its content, and return its number of rows. Without rows, nothing changes."""
         if count := rows.count():
+            self.replace_together({spec: rows})
+        return count
+
+    def append(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> int:
+        """Add rows to a table, which is created if need be, and return their number.
+
+        An append with a `name` is noted in the same transaction, so it can be repeated without adding them twice.
+        """
+        digest = name and hashlib.sha256(name.encode()).hexdigest()
+        if digest and (earlier := self._appended_before(spec, digest)):
+            return earlier[0]
+        if count := rows.count():
+            notes = [f"INSERT INTO {_LEDGER} VALUES ('{spec.name}', '{digest}', {count})"] if digest else []
             with self._staged(rows, count) as staging:
-                drop = [f"DROP TABLE {table}"] if self.has_table(table) else []
-                self.execute(*drop, self._rename(staging, table))
+                self.execute(*self._inserting(spec, rows, staging), *notes)
         return count
 
-    def upsert(self, table: str, winners: DataFrame, key: str) -> int:
+    def _appended_before(self, spec: TableSpec, digest: str) -> list[int]:
+        if not self.has_table(_LEDGER):
+            columns = "table_name VARCHAR(64) NOT NULL, digest CHAR(64) NOT NULL, appended BIGINT"
+            self.execute(f"CREATE TABLE {_LEDGER} ({columns}, PRIMARY KEY (table_name, digest))")
+        return self._numbers(f"SELECT appended FROM {_LEDGER} WHERE table_name = '{spec.name}' AND digest = '{digest}'")
+
+    def _merging(self, spec: TableSpec, winners: DataFrame, staging: str) -> list[str]:
+        new = {self._quote(name): f"arrived.{self._quote(str(place))}" for place, name in enumerate(winners.columns)}
+        key = self._quote(spec.key)
+        has_arrived = f"{key} IN (SELECT {new[key]} FROM {staging} arrived)"
+        if not self._has_primary_key(spec.name):
+            deletions = [f"DELETE FROM {spec.name} WHERE {has_arrived}"] if self.has_table(spec.name) else []
+            return deletions + self._inserting(spec, winners, staging)
+        # Other tables may refer to the rows, so they are updated where they stand.
+        same_id = f"{new[key]} = {spec.name}.{key}"
+        changes = [f"{name} = (SELECT {new[name]} FROM {staging} arrived WHERE {same_id})" for name in new if name != key]
+        return [
+            f"UPDATE {spec.name} SET {', '.join(changes)} WHERE {has_arrived}",
+            f"INSERT INTO {spec.name} ({', '.join(new)}) SELECT * FROM {staging} arrived "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {spec.name} WHERE {same_id})",
+        ]
+
+    def upsert(self, spec: TableSpec, winners: DataFrame) -> int:
         """Put `winners`, one row per id, in place of the rows of their ids. No other row is touched."""
+        winners = winners.select(spec.columns)
         if count := winners.count():
             with self._staged(winners, count) as staging:
-                if not self.has_table(table):
-                    self.execute(self._rename(staging, table))
-                    return count
-                column, columns = self._quote(key), self._quote(*winners.columns)
-                self.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({column})")
-                self.execute(
-                    f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})",
-                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-                )
+                self.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({self._quote('0')})")
+                self.execute(*self._merging(spec, winners, staging))
         return count
