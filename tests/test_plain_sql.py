@@ -1,15 +1,34 @@
 """Every query that has a plain SQL statement returns what the statement does, by a plan that scales."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.plans import assert_scales
 from tests.support.sql import assert_matches_sql
 from tillbook.catalog import ready_made
 from tillbook.plain_sql import plain_sql
+from tillbook.scratch import materialize
 
 STATED = {name: query for name, query in ready_made().items() if plain_sql(query)}
 
 
+@pytest.fixture(autouse=True)
+def checked_writes(monkeypatch):
+    """Holds the plan behind every intermediate and stored table to the same standard as the last one."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
+def test_a_plan_hidden_behind_an_intermediate_table_is_checked_too(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = STATED[name](spark, data_dir)
