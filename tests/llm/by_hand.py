@@ -46,12 +46,12 @@ def pattern_secrets(text: str | None) -> tuple:
     """The counts of the three kinds, and the digest of their spans."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [match for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6],
-        "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
-        "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
+        "assign": [match.span(2) for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6],
+        "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
+        "hex": [match.span() for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
     }
-    spans = sorted((m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, kind in enumerate(found) for m in found[kind])
-    return *map(len, found.values()), sha256(",".join(span for *_, span in spans).encode()).hexdigest()
+    spans = [(start, order, f"{kind}:{start}:{end}") for order, kind in enumerate(found) for start, end in found[kind]]
+    return *map(len, found.values()), sha256(",".join(span for *_, span in sorted(spans)).encode()).hexdigest()
 
 
 def repeated_places(words: list[str], width: int) -> set[int]:

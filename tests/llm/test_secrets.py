@@ -31,7 +31,7 @@ CASES = {
     'greeting = "n0t#real"\npwd = read_pwd()\npwd = pwd': [],
     'password_file = "/run/db7"\npublic_key = "ssh-x25"\npwd = "<your pwd>"\nif pwd == "n0t#real"': [],
     "The key: patience. Credentials: required.": [],
-    "🙂 Token = 'abcdef' ſecret=abcdef": [("assign", "Token = 'abcdef")],
+    "🙂 Token = 'abcdef' ſecret=abcdef": [("assign", "abcdef")],
 }
 
 
