@@ -5,10 +5,11 @@ from itertools import compress, takewhile
 
 from tests.support.plans import plan_of
 from tests.support.rows import frame
-from tillbook.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from tillbook.llm.preferences import ChatTemplate, format_preference_turns, format_preferences
 
 TURNS = "array<struct<role string, text string>>"
 PAIRS = f"pair int, chosen {TURNS}, rejected {TURNS}"
+TURN_ROWS = "pair_id int, side string, turn int, role string, text string"
 ASK, GOOD, BAD = ("user", "¿2+2? 🙂"), ("assistant", "4"), ("assistant", "cinco")
 
 
@@ -65,7 +66,28 @@ def test_clashing_columns_an_empty_table_and_a_plan_without_python_or_shuffle(sp
     assert not any(word in plan_of(format_preferences(pairs.coalesce(1))) for word in ("Python", "Exchange"))
 
 
-def test_turns_are_gathered_in_order_and_once(spark):
-    turns = [(1, 10, *GOOD), (1, 2, *ASK), (1, 2, *ASK), (1, None, "system", None), (1, 10, *BAD), (None, 0, *ASK)]
-    (row,) = gather_turns(frame(spark, "conv_id int, turn int, role string, text string", turns)).collect()
-    assert list(map(tuple, row.turns)) == [("system", None), ASK, GOOD, BAD]
+def test_turn_rows_are_taken_in_order_and_once(spark):
+    shared = [(1, side, *turn) for side in ("chosen", "rejected") for turn in [(2, *ASK), (2, *ASK), (None, "system", None)]]
+    own = [(1, "chosen", 10, *BAD), (1, "chosen", 10, *GOOD), (1, "other", 3, *ASK), (None, "chosen", 0, *ASK)]
+    turns = frame(spark, TURN_ROWS, shared + own).selectExpr("*", "'x' AS segment", "'x' AS prompt")
+    (row,) = format_preference_turns(turns).collect()
+    assert (row.prompt, row.chosen, row.rejected) == (rendered([("system", ""), ASK]), rendered([GOOD, BAD]), "")
+    assert format_preference_turns(turns.where("false")).isEmpty()
+
+
+def test_the_segments_of_long_pairs_add_up_to_the_whole_pairs(spark):
+    chance = random.Random(1)
+    pairs = [[chance.choices([ASK, GOOD, BAD], [9, 1, 1], k=chance.randint(1, 14)) for _ in "cr"] for _ in range(200)]
+    turns = [
+        (number, side, place, *turn)
+        for number, pair in enumerate(pairs)
+        for side, conversation in zip(("chosen", "rejected"), pair, strict=True)
+        for place, turn in enumerate(conversation)
+    ]
+    rows = sorted(format_preference_turns(frame(spark, TURN_ROWS, turns), turns_per_row=3).collect())
+    assert max(row.segment for row in rows) == 4
+    for whole in formatted(spark, pairs):
+        segments = [row for row in rows if row.pair_id == whole.pair]
+        assert {row.status for row in segments} == {whole.status}
+        for part in ("prompt", "chosen", "rejected", "chosen_mask", "rejected_mask"):
+            assert "".join(row[part] for row in segments) == whole[part]

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import join_side
+from tillbook.operators.joins import lookup, regrouped
+from tillbook.scratch import materialize
+
+SIDES = ("chosen", "rejected")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -57,16 +64,31 @@ class ChatTemplate:
         return F.array_contains(F.array(F.lit(False), *map(content.contains, markers)), True)
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
-    """One row per `conv_id`, with its `turns` as an array of `role` and `text` in the order of `turn`.
+def _split(pairs: DataFrame, forked_earlier: Column) -> DataFrame:
+    """Move the turns with which both sides begin to `prompt`."""
+    agreement = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    common, shared = (F.array_position(agreement, False) - 1).cast("int"), F.col("prompt_turns")
+    return (
+        pairs.withColumn("prompt_turns", F.when(forked_earlier, 0).otherwise(common))
+        .withColumn("prompt", F.slice("chosen", 1, shared))
+        .withColumns({side: F.slice(side, shared + 1, F.size(side) - shared) for side in SIDES})
+    )
+
 
-    A conversation becomes one training example, so like a document it must fit in a row. Repeated rows
-    count once, and rows without `conv_id` belong to no conversation. A null `turn` comes first, and equal
-    ones are ordered by role and text.
-    """
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
-    spoken = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(spoken.alias("turns"))
+def _status(template: ChatTemplate, anywhere: Callable[[Column], Column] = lambda found: found) -> Column:
+    """The status of a split pair. `anywhere` combines a finding over the pair's rows, if it has several."""
+    chosen, rejected = map(F.col, SIDES)
+    return (
+        F.when(~anywhere(F.size(chosen) + F.size(rejected) > 0), "identical")
+        .when(~anywhere(template.trains(chosen)) | ~anywhere(template.trains(rejected)), "no_reply")
+        .when(anywhere(template.is_forged(F.concat("prompt", chosen, rejected))), "forged_marker")
+        .otherwise("ok")
+    )
+
+
+def _rendered(split: DataFrame, template: ChatTemplate) -> DataFrame:
+    masked = split.withColumns({f"{side}_mask": template.mask(F.col(side)) for side in SIDES})
+    return masked.withColumns({part: template.render(F.col(part)) for part in ("prompt", *SIDES)})
 
 
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -80,20 +102,40 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     trained turn) or `forged_marker`. A null conversation is empty, a null text is empty, and a null role is
     `missing_role`. Every row is formatted alone, with all its turns.
     """
-    sides = ("chosen", "rejected")
-    agreement = F.array_append(F.zip_with(*sides, lambda one, other: one.eqNullSafe(other)), False)
-    shared, chosen, rejected = F.col("prompt_turns"), F.col("chosen"), F.col("rejected")
-    status = (
-        F.when(F.size(chosen) + F.size(rejected) == 0, "identical")
-        .when(~(template.trains(chosen) & template.trains(rejected)), "no_reply")
-        .when(template.is_forged(F.concat("prompt", chosen, rejected)), "forged_marker")
-        .otherwise("ok")
-    )
-    return (
-        pairs.withColumns({side: template.complete(F.col(side)) for side in sides})
-        .withColumn("prompt_turns", (F.array_position(agreement, False) - 1).cast("int"))
-        .withColumn("prompt", F.slice(chosen, 1, shared))
-        .withColumns({side: F.slice(side, shared + 1, F.size(side) - shared) for side in sides})
-        .withColumns({**{f"{side}_mask": template.mask(F.col(side)) for side in sides}, "status": status})
-        .withColumns({part: template.render(F.col(part)) for part in ("prompt", *sides)})
-    )
+    split = _split(pairs.withColumns({side: template.complete(F.col(side)) for side in SIDES}), F.lit(False))
+    return _rendered(split.withColumn("status", _status(template)), template)
+
+
+def _gathered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    def side(name: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == name, F.struct("turn", "role", "text")))
+        return template.complete(F.sort_array(own)).alias(name)
+
+    return regrouped(turns, "pair_id").groupBy("pair_id", "segment").agg(*map(side, SIDES))
+
+
+def format_preference_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+) -> DataFrame:
+    """`format_preferences` for pairs stored one turn to a row: `pair_id`, `side`, `turn`, `role` and `text`.
+
+    `side` is `chosen` or `rejected`, and both number their turns alike, from 0. A pair gives one row per
+    `segment` of `turns_per_row` turn numbers, so no task ever holds an endless conversation. Nearly every
+    pair has only segment 0; a longer one's strings are those of its segments joined, and all share its status.
+
+    Repeated rows count once. A null `turn` comes first, and equal ones are ordered by role and text. Rows
+    without `pair_id` or with another side belong to no pair, and other columns are ignored.
+    """
+    segment = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
+    turns = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).withColumn("segment", segment)
+    long_pairs = join_side(turns.where(F.col("turn") >= turns_per_row).select("pair_id").distinct())
+    short = format_preferences(_gathered(turns.join(long_pairs, "pair_id", "left_anti"), template), template)
+    if long_pairs.isEmpty():
+        return short
+
+    segments = materialize(_gathered(turns.join(long_pairs, "pair_id", "left_semi"), template))
+    forks = segments.where(F.col("chosen") != F.col("rejected")).groupBy("pair_id").agg(F.min("segment").alias("fork"))
+    split = _split(lookup(segments, forks, "pair_id", "left"), F.col("segment") > F.col("fork")).drop("fork")
+    split = regrouped(split, "pair_id")
+    statuses = split.groupBy("pair_id").agg(_status(template, F.bool_or).alias("status"))
+    return short.unionByName(_rendered(lookup(split, statuses, "pair_id"), template))
