@@ -22,8 +22,9 @@ MANTISSA_BITS = 10
 SKETCH_FIELDS = "n_shingles bigint, fingerprint binary, registers binary"
 
 
-def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each distinct shingle, sorted by both."""
+    words = Words(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     text = np.repeat(np.arange(len(counts)), counts)
     first, end = words.bounds[text] + count_within(counts), words.bounds[text + 1]
@@ -38,6 +39,12 @@ def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return text[new], hashes[new]
 
 
+def shingle_sets(texts: pa.Array, width: int) -> dict:
+    """The hashes of each text's distinct `shingles`."""
+    text, hashes = _shingle_hashes(texts, width)
+    return {"shingles": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), hashes.view("i8"))}
+
+
 def _compress(hashes: np.ndarray) -> np.ndarray:
     """Registers for the bits that follow the bucket's. A float's exponent counts their leading zeros."""
     fraction, exponent = np.frexp((hashes << BUCKET_BITS >> 11 | 1).astype(np.float64))
@@ -47,7 +54,7 @@ def _compress(hashes: np.ndarray) -> np.ndarray:
 
 def sketch(texts: pa.Array, width: int) -> dict:
     """The size of each text's shingle set, a 128-bit fingerprint of that set, and its registers."""
-    text, hashes = _shingle_hashes(Words(pc.ascii_lower(texts)), width)
+    text, hashes = _shingle_hashes(texts, width)
     slot = text * BUCKETS + (hashes >> 64 - BUCKET_BITS).astype(np.int64)
     smallest = np.diff(slot, prepend=-1) != 0
     registers = np.zeros(len(texts) * BUCKETS, "<u2")

@@ -8,7 +8,8 @@
 
 A comparison first asks the sketches, and fetches texts only for documents that they leave a partner.
 Both steps run on tiles of two bounded blocks, and a tile reports only links that join two groups, so the
-pairs of a large group are never listed, and no task holds a whole bucket.
+pairs of a large group are never listed, and no task holds a whole bucket. Where thousands remain to be
+compared, as around a passage that many share, those with too many shingles of their own are set aside first.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import hyperminhash
 from tillbook.llm.rows import join_side, unused_name
-from tillbook.llm.texts import with_measures
+from tillbook.llm.texts import per_text, with_measures
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, regrouped, shuffled
 from tillbook.scratch import materialize
@@ -40,13 +41,15 @@ class Similarity:
     A document's set holds its distinct runs of `shingle_words` words, with A-Z in lower case; a shorter
     text is one shingle. Sets are linked if their intersection is at least `percent` of their union. Bands
     are cut so that sets right at that limit share none with at most `miss_probability`. `block_bytes`
-    bounds the texts that a task compares at a time and loses no link.
+    bounds the texts that a task compares at a time, and more than `crowd` probes are thinned out before
+    they are compared. Neither loses a link.
     """
 
     shingle_words: int = 5
     percent: int = 80
     miss_probability: float = 1e-5
     block_bytes: int = 2**20
+    crowd: int = 8192
 
 
 def _sketched(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -133,7 +136,7 @@ def _links(members: DataFrame, candidates: DataFrame, rule: Similarity) -> DataF
         links = _confirmed_links(tile, rule)
         return pa.table({"one": np.fromiter(links, np.int64), "other": np.fromiter(links.values(), np.int64)})
 
-    by_sketch = _tiles(materialize(members.distinct()), F.lit(_ROW_BYTES), candidates.drop("text"), rule)
+    by_sketch = _tiles(members, F.lit(_ROW_BYTES), candidates.drop("text"), rule)
     partnered = materialize(by_sketch.applyInArrow(screen, _MEMBER).distinct())
     by_text = _tiles(partnered, F.col("text_bytes") + _ROW_BYTES, candidates.drop("text_bytes"), rule)
     return by_text.applyInArrow(confirm, "one bigint, other bigint")
@@ -156,6 +159,33 @@ def _unsettled(members: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(members: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """Drop from each crowd the documents that provably have no link in it, at a cost linear in their text.
+
+    Shingles that no other member has lie in the union of every pair with their document, and in no intersection.
+    """
+    crowds = materialize(members.where("probe").groupBy("anchor").count().where(F.col("count") > rule.crowd))
+    if crowds.isEmpty():
+        return members
+    texts = members.join(crowds, "anchor", "left_semi").join(candidates.select("doc_id", "text", "n_shingles"), "doc_id")
+    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    hashes = per_text(partial(hyperminhash.shingle_sets, width=rule.shingle_words), "shingles array<bigint>")
+    unshared = (
+        texts.select("anchor", "row", F.explode_outer(hashes["shingles"]).alias("shingle"))
+        .groupBy("anchor", "shingle")
+        .agg(F.when(F.count("*") == 1, F.min("row")).alias("row"))
+        .groupBy("row")
+        .count()
+    )
+    own = F.zeroifnull("count")
+    shared = F.col("n_shingles") - own
+    hopeful = texts.drop("text").join(unshared, "row", "left").where(100 * shared >= rule.percent * (own + shared))
+    hopeful = materialize(hopeful)
+    smallest = hopeful.groupBy("anchor").agg(F.min("n_shingles").alias("smallest"))
+    linkable = lookup(hopeful, smallest, "anchor").where(100 * shared >= rule.percent * (own + F.col("smallest")))
+    return members.join(crowds, "anchor", "left_anti").unionByName(linkable.select(members.columns))
+
+
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """For each row, `doc_id`, `n_shingles`, `component_id` (the smallest id it is connected to) and `kept`.
 
@@ -178,13 +208,15 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     texts = docs.select("doc_id", "text").join(join_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
     candidates = materialize(_sketched(regrouped(texts, "doc_id").distinct(), rule).drop("fingerprint"))
 
-    around_first = members.drop("bucket").withColumn("probe", doc_id == F.col("anchor"))
+    around_first = materialize(members.drop("bucket").distinct()).withColumn("probe", doc_id == F.col("anchor"))
     stars = connected_components(_links(around_first, candidates, rule).union(copies))
     others = materialize(_merged(members.where(doc_id != F.col("anchor")).drop("anchor"), stars))
-    bridges = connected_components(_links(_unsettled(others), candidates, rule))
+    unsettled = _without_loners(materialize(_unsettled(others).distinct()), candidates, rule)
+    bridges = connected_components(_links(unsettled, candidates, rule))
 
     grouped = _merged(_merged(sketches.select("doc_id", "n_shingles", doc_id.alias("component_id")), stars), bridges)
-    return grouped.select("doc_id", "n_shingles", "component_id", doc_id.eqNullSafe(F.col("component_id")).alias("kept"))
+    kept = doc_id.eqNullSafe(F.col("component_id"))
+    return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
