@@ -16,6 +16,8 @@ from tillbook.llm.secrets import find_secrets, redact_secrets
 CASES = {
     'dbPassphrase = "correct horse 9!"': [("literal", "correct horse 9!")],
     "pwd: str = 'n0t#real'": [("literal", "n0t#real")],
+    "db: SecretStr = 'n0t#real'": [("literal", "n0t#real")],
+    "Try this: pwd=n0t#real": [("literal", "n0t#real")],
     'signing_key := "n0t\\"real"': [("literal", 'n0t\\"real')],
     '{"user": "ana", "credentials": "n0t#real"}': [("literal", "n0t#real")],
     ":private_key => 'n0t#real'": [("literal", "n0t#real")],
@@ -41,7 +43,8 @@ def test_literals_that_reach_sensitive_names_are_found_in_every_syntax(spark):
 
 
 def test_pattern_matches_equal_those_of_plain_searches(spark, tmp_path, documents, odd_rows):
-    pieces = ["token", "API_key", "paſſwd", "toKen", "=", ":", " ", '"', "'", "AKIA", "A1B2C3D4", "0123456789ab", "é🙂", "\n"]
+    names = ["token", "API_key", "paſſwd", "to\N{KELVIN SIGN}en"]
+    pieces = [*names, *"=: \"'\n", "AKIA", "A1B2C3D4", "0123456789ab", "é🙂"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(2000)]
     texts += [text for text, *_ in documents.values()] + [text for _, text in odd_rows]

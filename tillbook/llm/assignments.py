@@ -12,9 +12,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 _IDENTIFIER = r"[A-Za-z_][\w.-]*+"
+_OPERATOR = rf"""
+    :[ \t]++ (?P<annotation>[&\w.\[\]<>]++) [ \t]++=
+    | := | => | =(?!=)
+    | :(?! [:/] | [ \t]*+ {_IDENTIFIER} =[^=\s] )  # A colon may just introduce another assignment.
+"""
+# Names that no operator follows are matched too, so that each is scanned only once.
 _TARGET = re.compile(
-    rf"""(?<!\w)(?P<name>{_IDENTIFIER})
-         (?P<operator>["'\]]{{0,2}}+ [ \t]*+ (?: :[ \t]++[&\w.\[\]<>]++[ \t]++= | := | => | =(?!=) | :(?![:/]) ) [ \t]*+)?
+    rf"""(?<!\w)(?P<name>{_IDENTIFIER}) (?P<operator>["'\]]{{0,2}}+ [ \t]*+ (?:{_OPERATOR}) [ \t]*+)?
        | <(?P<element>{_IDENTIFIER})>(?P<content>[^<>\s]++)</""",
     re.VERBOSE | re.ASCII,
 )
@@ -34,9 +39,10 @@ class Literal(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A name and its value: literals, and earlier assignments given by their number."""
+    """A name, its type if one is stated, and its value: literals, and earlier assignments by their number."""
 
     name: str
+    annotation: str
     literals: list[Literal]
     uses: list[int]
 
@@ -70,7 +76,8 @@ def assignments(text: str) -> list[Assignment]:
     defined: dict[str, int] = {}
     position = 0 if any(sign in text for sign in ("=", ":", "</")) else len(text)
     while target := next((t for t in _TARGET.finditer(text, position) if t.lastgroup != "name"), None):
-        assignment, position = Assignment(target["name"] or target["element"], [], []), target.end()
+        assignment = Assignment(target["name"] or target["element"], target["annotation"] or "", [], [])
+        position = target.end()
         if target["element"]:
             assignment.literals.append(Literal(*target.span("content"), quoted=True))
         else:

@@ -53,7 +53,7 @@ HARMLESS_ENDINGS = frozenset("count dir field file hint label length name path p
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STAND_IN = re.compile(r"(?i)none|null|true|false|changeme|example|todo|your[-_ ].*|[<\[].*[>\]]|(.)\1*")
-_SPANS = "spans array<struct<kind string, start int, end int, value_start int, score double>>"
+_SPANS = "spans array<struct<kind string, start int, end int, score double>>"
 
 
 class Span(NamedTuple):
@@ -84,8 +84,8 @@ def _assigned_spans(text: str, threshold: float) -> Iterator[Span]:
     """Literals that flow into sensitive names. One backward pass hands each name's weight to what it uses."""
     found = assignments(text)
     inherited = [0.0] * len(found)
-    for name, literals, uses in reversed(found):
-        own = name_sensitivity(name)
+    for name, annotation, literals, uses in reversed(found):
+        own = max(name_sensitivity(name), name_sensitivity(annotation))
         weight = max(own, inherited.pop())
         for earlier in uses:
             inherited[earlier] = max(inherited[earlier], weight)
