@@ -67,7 +67,8 @@ def base_measures(text: str | None) -> tuple:
     lines = Counter(line for line in text.split("\n") if WORD.search(line))
     repeated = len(repeated_places(words, 8))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), lines.total() - len(lines), repeated, failed
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), symbols, lines.total() - len(lines), repeated, failed
 
 
 def pieces(ids: list[int], capacity: int) -> list[tuple[int, list[int]]]:

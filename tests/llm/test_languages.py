@@ -32,7 +32,8 @@ def model(spark):
 
 def test_the_family_comes_first_and_each_pair_within_it_has_a_machine(model):
     assert model.families.classes.tolist() == ["germanic", "romance", "xx"]
-    assert {name: len(contest.normals) for name, contest in model.languages.items()} == {"germanic": 0, "romance": 3, "xx": 0}
+    machines = {name: len(contest.normals) for name, contest in model.languages.items()}
+    assert machines == {"germanic": 0, "romance": 3, "xx": 0}
 
 
 def test_close_relatives_are_told_apart_on_unseen_texts(spark, model):
@@ -50,8 +51,10 @@ def test_odd_rows_and_clashing_columns(odd_docs, odd_rows, model):
     rows = identify_languages(odd_docs("score", "lang_pred"), model).collect()
     assert bag((row.doc_id, row.text) for row in rows) == bag(odd_rows)
     for row in rows:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES and 0 < row.score <= 1 if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_no_language_or_one_to_learn_from_and_a_tie(spark):

@@ -18,7 +18,7 @@ def scanned(spark, texts, **options):
 
 def test_every_notice_is_found_wherever_the_windows_fall(spark):
     cases = [(template, before) for template in NOTICES for before in (0, 1, 7, 15, 31, 33, 62)]
-    rows = scanned(spark, [f"{prose(n, before)}\n{template.text.upper()}." for n, (template, before) in enumerate(cases)])
+    rows = scanned(spark, [f"{prose(before, before)}\n{template.text.upper()}." for template, before in cases])
     for row, (template, before) in zip(rows, cases, strict=True):
         (match,) = row.matches
         assert (match.license, match.first_word, match.containment) == (template.license, before, 1)

@@ -51,13 +51,15 @@ def test_the_sample_meets_all_three_margins_and_the_budget(docs, raking):
 def test_a_table_worked_by_hand_keeps_its_odds_ratio(spark):
     cells = [("a", "x", 400), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100)]
     margins = [Margin("source", exponent=0), Margin("lang", exponent=0)]
-    mixture = fit_mixture(frame(spark, "source string, lang string, tokens int", cells), margins, F.col("tokens"), Raking(0.3))
+    docs = frame(spark, "source string, lang string, tokens int", cells)
+    mixture = fit_mixture(docs, margins, F.col("tokens"), Raking(0.3))
     assert [row.rate for row in sorted(mixture.cells.collect())] == pytest.approx([0.175, 0.35, 0.35, 0.7], abs=1e-6)
 
 
 def test_fitting_with_spark_jobs_and_another_layout_draw_the_same_rows(docs):
     few = docs.where("doc_id < 3000")
-    here, there = (fit_mixture(few, MARGINS, F.col("tokens"), Raking(max_passes=2, local_cells=cells)) for cells in (100, 1))
+    rakings = [Raking(max_passes=2, local_cells=cells) for cells in (100, 1)]
+    here, there = (fit_mixture(few, MARGINS, F.col("tokens"), raking) for raking in rakings)
     assert here.small and not there.small
     assert bag(sample_mixture(few, here)) == bag(sample_mixture(few.repartition(3), there))
     assert bag(sample_mixture(few, here)) != bag(sample_mixture(few, here, seed=1))

@@ -23,7 +23,7 @@ from tillbook.llm.packing import pack, sequences
 from tillbook.llm.tokens import Encoder, default_tokenizer, token_pieces
 
 examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
-PIECES = ["a", "é", "語", "🙂", "1", "!", "'s", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", " ", "　", "<|endoftext|>"]
+PIECES = [*"aé語🙂1!  \n\r\t\x1c\x85\xa0\N{PARAGRAPH SEPARATOR}\N{IDEOGRAPHIC SPACE}", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def as_bytes(ids):
 
 
 def bins_of(patterns):
-    return [[size for size, count in contents for _ in range(count)] for bins, contents in patterns for _ in range(bins)]
+    return [[*Counter(dict(contents)).elements()] for bins, contents in patterns for _ in range(bins)]
 
 
 def fewest_bins(items, capacity):
@@ -85,7 +85,15 @@ def test_fixing_dominant_bins_never_costs_a_bin(items):
 
 @pytest.mark.parametrize(
     ("items", "companions"),
-    [([11], ()), ([1, 2, 3, 10], (10,)), ([6, 7], (7,)), ([4, 4, 9], (9,)), ([3, 4, 4, 6], (6, 4)), ([5, 5, 8], None), ([2, 3, 4], None)],
+    [
+        ([11], ()),
+        ([1, 2, 3, 10], (10,)),
+        ([6, 7], (7,)),
+        ([4, 4, 9], (9,)),
+        ([3, 4, 4, 6], (6, 4)),
+        ([5, 5, 8], None),
+        ([2, 3, 4], None),
+    ],
 )
 def test_each_rule_of_dominance(items, companions):
     assert dominant_companions(items, 10) == companions
@@ -118,7 +126,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(odd_docs, odd_rows, token
 
 def test_a_hot_length_unfit_lengths_and_clashing_columns(spark):
     lengths = [3] * 3000 + [4] * 1500 + [None, 0, 11]
-    pieces = frame(spark, "length int", zip(lengths)).selectExpr("*", "1 AS doc_id", "0 AS piece", "7 AS piece_row", "'x' AS offset")
+    columns = "length int, doc_id int, piece int, piece_row int, offset string"
+    pieces = frame(spark, columns, [(length, 1, 0, 7, "theirs") for length in lengths])
     placed = pack(pieces, 10)
     assert bag(placed.where("sequence_id IS NULL").select("length", "piece_row")) == bag([(None, 7), (0, 7), (11, 7)])
     assert assert_gapless(placed.dropna(subset="sequence_id").collect(), 10) == 1750

@@ -65,7 +65,8 @@ def test_a_second_run_gives_the_same(spark, after, medium_dir):
 
 
 def test_odd_rows_and_clashing_columns_pass_every_stage(spark, odd_docs, small_dir):
-    docs = odd_docs("lang", "kept", "rate", "length").selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    docs = odd_docs("lang", "kept", "rate", "length")
+    docs = docs.selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
     *between, packed = staged(spark, docs, small_dir).values()
     assert all(rows.dtypes == docs.dtypes for rows in between)
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(between[-1].select("doc_id"))

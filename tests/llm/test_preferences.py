@@ -67,7 +67,8 @@ def test_clashing_columns_an_empty_table_and_a_plan_without_python_or_shuffle(sp
 
 
 def test_turn_rows_are_taken_in_order_and_once(spark):
-    shared = [(1, side, *turn) for side in ("chosen", "rejected") for turn in [(2, *ASK), (2, *ASK), (None, "system", None)]]
+    opening = [(2, *ASK), (2, *ASK), (None, "system", None)]
+    shared = [(1, side, *turn) for side in ("chosen", "rejected") for turn in opening]
     own = [(1, "chosen", 10, *BAD), (1, "chosen", 10, *GOOD), (1, "other", 3, *ASK), (None, "chosen", 0, *ASK)]
     turns = frame(spark, TURN_ROWS, shared + own).selectExpr("*", "'x' AS segment", "'x' AS prompt")
     (row,) = format_preference_turns(turns).collect()

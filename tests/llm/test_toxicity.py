@@ -20,12 +20,14 @@ def example(number):
     """A text with its labels. It is severe if it both insults and threatens."""
     chance = random.Random(number)
     insult, threat = chance.random() < 0.3, chance.random() < 0.3
-    marks = chance.choices(["zounderkite", "quibberdick"], k=2 * insult) + chance.choices(["xyzzy", "whomp"], k=2 * threat)
+    marks = chance.choices(["zounderkite", "quibberwomp"], k=2 * insult)
+    marks += chance.choices(["xyzzy", "whomp"], k=2 * threat)
     return number, " ".join([prose(number, 40), *marks]), int(insult), int(threat), int(insult and threat)
 
 
 def tables(spark, examples):
-    return frame(spark, DOCS, [row[:2] for row in examples]), frame(spark, LABELS, [row[:1] + row[2:] for row in examples])
+    labels = [row[:1] + row[2:] for row in examples]
+    return frame(spark, DOCS, [row[:2] for row in examples]), frame(spark, LABELS, labels)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,7 @@ def test_an_earlier_model_that_only_memorises_earns_no_trust(spark):
 
 def test_a_passage_at_the_end_of_a_long_text_counts(spark, chain):
     clean = prose(7, 5000)
-    docs = frame(spark, DOCS, [(1, clean), (2, f"{clean} Zounderkite, QUIBBERDICK zounderkite quibberdick!")])
+    docs = frame(spark, DOCS, [(1, clean), (2, f"{clean} Zounderkite, QUIBBERWOMP zounderkite quibberwomp!")])
     assert bag(drop_toxic(docs, chain, reject_on=["insult", "threat"])) == bag([(1, clean)])
 
 

@@ -70,7 +70,8 @@ def template_plan(spark: SparkSession, templates: Sequence[Template], rule: Matc
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
     described = ("template", "license", "family", "restricted")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    listed = small_frame(spark, numbered, "template int, license string, family string, restricted boolean, text string")
+    columns = "template int, license string, family string, restricted boolean, text string"
+    listed = small_frame(spark, numbered, columns)
     size, needed, stride = F.size("shingles"), F.col("needed"), F.col("stride")
     least_similarity = needed / (2 * stride + size - needed)
     bands = F.ceil(math.log1p(-rule.collision_probability) / F.log1p(-(least_similarity**rule.rows_per_band)))

@@ -49,8 +49,9 @@ class Margin:
             return F.pow(tokens, self.exponent)
         if any(weight < 0 for weight in self.weights.values()):
             raise ValueError(f"the weights of {self.name} must not be negative")
-        listed = [part for key, weight in self.weights.items() for part in (_as_value(F.lit(key)), F.lit(float(weight)))]
-        return F.coalesce(F.try_element_at(F.create_map(listed).cast("map<string,double>"), value), F.lit(0.0))
+        keys = F.array([_as_value(F.lit(key)) for key in self.weights]).cast("array<string>")
+        by_value = F.map_from_arrays(keys, F.lit([float(weight) for weight in self.weights.values()]))
+        return F.coalesce(F.try_element_at(by_value, value), F.lit(0.0))
 
 
 @dataclass(frozen=True)

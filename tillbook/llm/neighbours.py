@@ -55,7 +55,12 @@ def _forest_index(forest: Forest, k: int) -> Index:
                 if not (missing := missing - found):
                     break
         leaves = max(math.ceil(np.quantile(opened_until_found, forest.recall)), forest.trees)
-        return lambda query: np.flatnonzero(np.bincount(np.concatenate([*islice(leaves_by_promise(trees, query), leaves)])))
+
+        def candidates(query: np.ndarray) -> np.ndarray:
+            opened = list(islice(leaves_by_promise(trees, query), leaves))
+            return np.flatnonzero(np.bincount(np.concatenate(opened)))
+
+        return candidates
 
     return build
 

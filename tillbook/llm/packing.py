@@ -20,7 +20,7 @@ from tillbook.llm.rows import join_side, unused_name
 from tillbook.operators.ordering import with_row_number
 from tillbook.scratch import materialize
 
-_SLOTS = "length bigint, first bigint, last bigint, per_bin bigint, first_sequence bigint, base bigint, dominant boolean"
+_SLOTS = "length long, first long, last long, per_bin long, first_sequence long, base long, dominant boolean"
 _PLACE = ("sequence_id", "offset", "dominant")
 
 
@@ -53,7 +53,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     fitting = stored.where(F.col("length").between(1, capacity))
     counts = dict(fitting.groupBy("length").count().collect())
     slots = small_frame(pieces.sparkSession, _slots(counts, capacity), _SLOTS)
-    numbered = with_row_number(fitting.select(row, "length", "doc_id", "piece"), ["length", "doc_id", "piece"], "number")
+    order = ["length", "doc_id", "piece"]
+    numbered = with_row_number(fitting.select(row, *order), order, "number")
     turn = F.col("number") - F.col("first")
     places = (
         numbered.join(F.broadcast(slots), "length")

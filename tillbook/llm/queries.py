@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import languages, licenses, mixing, near_duplicates, neighbours, packing, repetition, secrets, toxicity
+from tillbook.llm import (
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    repetition,
+    secrets,
+    toxicity,
+)
 from tillbook.llm.corpus import Corpus
 from tillbook.llm.tokens import default_tokenizer, token_pieces
 from tillbook.llm.topics import vocabulary_profile
@@ -50,7 +60,8 @@ def _of_kind(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
