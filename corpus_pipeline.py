@@ -6,6 +6,8 @@ stage before it kept. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillbook.llm import mixing, near_duplicates, packing, queries, secrets, tox
 from tillbook.llm.corpus import Corpus
 from tillbook.llm.topics import vocabulary_profile
 from tillbook.scratch import materialize
+from tillbook.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus's documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.sequences(run(build_session(), options.corpus)).write.parquet(options.output)
