@@ -97,16 +97,20 @@ def deliver(store: Store, mailer: Mailer, attempts: int = ATTEMPTS, pause_second
 
     A failed email, also one whose workbook is missing, stays queued for the next call. A task writes a
     receipt as soon as the mailer has taken an email, so a retried task or job does not send it again. Only
-    a crash between those two steps can repeat one, under the same `message_id`.
+    a crash between those two steps can repeat one, under the same `message_id`. Once all its emails are
+    out, a message is listed in `sent_messages` and no longer needs its files.
     """
     spark = store.spark
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         log.warning("spark.speculation is on: two copies of a task may both send the message they are at")
-    deliveries = store.table("deliveries", DELIVERIES)
+    deliveries, finished = store.table("deliveries", DELIVERIES), store.table("sent_messages", struct(message_id=TEXT))
+    unfinished = outbox_of(store).read().join(finished.read(), "message_id", "left_anti")
     delivered = deliveries.read().where(F.col("status") == "delivered")
-    pending = _emails(outbox_of(store).read()).join(delivered, "message_id", "left_anti")
+    pending = _emails(unfinished).join(delivered, "message_id", "left_anti")
     courier = _Courier(mailer, f"{store.uri}/receipts", attempts, pause_seconds)
     spread = pending.repartition(spark.sparkContext.defaultParallelism, "message_id")
     outcomes = materialize(spread.mapInArrow(courier.deliver_all, DELIVERIES))
     deliveries.append(outcomes)
+    failed = outcomes.where(F.col("status") == "failed").select(F.substring_index("message_id", "-", 1))
+    finished.append(unfinished.select("message_id").subtract(failed))
     return outcomes
