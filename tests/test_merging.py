@@ -50,11 +50,13 @@ def test_a_merge_of_one_row_neither_reads_nor_rewrites_other_id_ranges(spark, st
     for path, content in zip(others, contents, strict=True):
         path.write_bytes(content)
     assert len(before) == 5 and {value for value in before if table.partitions()[value] != before[value]} == {"0"}
-    assert dict(table.read().select("venta_id", "cantidad").collect()) == {**dict.fromkeys([*FAR_APART, None], 1), 5: 2, 6: 2}
+    quantities = dict(table.read().select("venta_id", "cantidad").collect())
+    assert quantities == {**dict.fromkeys([*FAR_APART, None], 1), 5: 2, 6: 2}
 
 
 def test_a_live_load_rewrites_only_its_id_range_and_appends_its_name_totals(spark, store, monkeypatch):
-    first = frame(spark, "ventas_entrantes", [(1, n, "2025-01-01", id_, 1, 1, "2024-01-01", 1, 1) for n, id_ in enumerate(FAR_APART)])
+    sent = [(1, row, "2025-01-01", sale_id, 1, 1, "2024-01-01", 1, 1) for row, sale_id in enumerate(FAR_APART)]
+    first = frame(spark, "ventas_entrantes", sent)
     known = frame(spark, "clientes", [(1, "Ana", None, None)]), frame(spark, "productos", [(1, "Yerba", 1, None)])
     headline, names = incremental.Headline(store, *known), store.table("name_totals")
     live = incremental.LiveSales(store, summaries=[headline])

@@ -100,7 +100,8 @@ def test_segments_are_tight(spark, archive_dir):
 @pytest.mark.parametrize("kinds", [1, 3])
 def test_equal_customers_share_a_segment(spark, kinds):
     sales = frame(spark, "ventas", [(n, n, 1, f"2024-01-0{1 + n % kinds}", 1, 5 + n % kinds) for n in range(6)])
-    assert bag(segments.segment_customers(sales).select("cliente_id", "segment")) == bag((n, n % kinds) for n in range(6))
+    found = segments.segment_customers(sales).select("cliente_id", "segment")
+    assert bag(found) == bag((n, n % kinds) for n in range(6))
 
 
 def test_recommendations_are_new_and_beat_the_most_popular_products(spark, archive_dir):
@@ -178,7 +179,8 @@ def test_old_sales_and_refunds_shape_the_forecast_and_one_day_is_enough(spark):
 
     def december(*sales):
         rows = frame(spark, "ventas", [(1, 1, product, day, 1, amount) for product, day, amount in sales])
-        return dict(forecast.forecast_revenue(rows, products, MONTH_CUTOFF).groupBy("categoria").sum("forecast").collect())
+        days = forecast.forecast_revenue(rows, products, MONTH_CUTOFF)
+        return dict(days.groupBy("categoria").sum("forecast").collect())
 
     last_day, long_ago = (1, "2024-11-30", 100), (2, "2015-12-05", 900)
     assert december(last_day) == {"new": pytest.approx(3100, rel=0.01)}
@@ -188,9 +190,9 @@ def test_old_sales_and_refunds_shape_the_forecast_and_one_day_is_enough(spark):
 
 def test_purchases_of_rare_products_alone_decide_a_taste(spark):
     common = [(customer, product) for customer in range(40) for product in range(600)]
-    niches = [(base + customer, base + product) for base in (1000, 2000) for customer in range(8) for product in range(6)]
+    niches = [(base + buyer, base + product) for base in (1000, 2000) for buyer in range(8) for product in range(6)]
     newcomers = [(1100, 1000), (1100, 1001), (2100, 2000), (2100, 2001)]
     sales = frame(spark, "ventas", [(1, *pair, "2024-01-01", 1, 1) for pair in common + niches + newcomers])
-    offered = recommendations.recommend(sales, QUARTER_CUTOFF, count=700, factors=4, tastes=3).where("cliente_id % 1000 = 100")
+    offered = recommendations.recommend(sales, QUARTER_CUTOFF, count=700, factors=4, tastes=3)
     scores = {(row.cliente_id, row.producto_id): row.score for row in offered.collect()}
     assert scores[1100, 1005] > scores[1100, 2005] and scores[2100, 2005] > scores[2100, 1005]

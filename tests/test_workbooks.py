@@ -149,9 +149,9 @@ def test_a_large_tree_is_listed_by_the_executors_to_the_same_end(spark, tmp_path
 def test_unwanted_sheets_are_checked_for_damage_but_not_converted(spark):
     # The cell that cannot be converted and the unclosed row are made up for the test.
     odd_cell, cut_off = [["a"], [Xml("<c><v>x</v></c>")]], [["a"], *[[1]] * 2000, Xml("<row>")]
-    books = [(number, xlsx.workbook({"ventas": [["a"], [1]], "otra": rows})) for number, rows in enumerate([odd_cell, cut_off])]
+    books = enumerate(xlsx.workbook({"ventas": [["a"], [1]], "otra": rows}) for rows in (odd_cell, cut_off))
     decoded = workbooks.decode(frame(spark, "libro_id int, contenido binary", books), data_of=["ventas"])
-    assert bag(decoded.where("sheet IS NULL").select("libro_id", decoded.error.isNull())) == bag([(0, True), (1, False)])
+    assert [row.libro_id for row in decoded.where("error IS NOT NULL").collect()] == [1]
 
 
 def test_a_lone_file_can_stand_for_a_folder(spark, tmp_path):

@@ -55,11 +55,10 @@ def _expected(series: DataFrame, flow: str, cutoff: date) -> Column:
 
 def _overall_forecast(past: DataFrame, cutoff: date) -> Column:
     """The expected revenue of all categories together, as an expression of `fecha`."""
-    calendar = past.agg(F.min("fecha").alias("first")).select(F.explode(F.sequence("first", F.lit(cutoff))).alias("fecha"))
-    flows = {"takings": F.greatest(F.col("total"), F.lit(0)), "refunds": F.greatest(-F.col("total"), F.lit(0))}
-    series = materialize(
-        union_all([past, calendar]).groupBy("fecha").agg(*[money.total(flow).alias(name) for name, flow in flows.items()])
-    )
+    calendar = past.select(F.explode(F.sequence(F.min("fecha"), F.lit(cutoff))).alias("fecha"))
+    flows = {"takings": F.col("total"), "refunds": -F.col("total")}
+    sums = [money.total(F.greatest(flow, F.lit(0))).alias(name) for name, flow in flows.items()]
+    series = materialize(union_all([past, calendar]).groupBy("fecha").agg(*sums))
     takings, refunds = together(past.sparkSession, *[partial(_expected, series, flow, cutoff) for flow in flows])
     return F.greatest(takings - refunds, F.lit(0.0))
 

@@ -90,7 +90,9 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 10, factors: int = 16
     )
     owned = purchases.where("owned").select(pair)
     users, items = together(
-        sales.sparkSession, lambda: _numbered(owned, "cliente_id", "user"), lambda: _numbered(owned, "producto_id", "item")
+        sales.sparkSession,
+        lambda: _numbered(owned, "cliente_id", "user"),
+        lambda: _numbered(owned, "producto_id", "item"),
     )
     products = items.count()
     customers = materialize(_with_tastes(owned, users, items, factors, tastes))

@@ -46,10 +46,11 @@ def _dated_name_totals(star: Star, by: Sequence[str] = (), weight: str | None =
 
     both = F.array(entry("producto", PRODUCTS.key, "customers"), entry("cliente", CUSTOMERS.key, "products"))
     named = names("producto", PRODUCTS.key, star.products).union(names("cliente", CUSTOMERS.key, star.customers))
+    weighted = money.total("monto_total", F.col("times"))
     return (
         sales.select(*by, "monto_total", *[F.col("fecha").alias(end) for end in PERIOD], F.inline(both))
         .groupBy(*by, "side", "id")
-        .agg(money.total("monto_total", F.col("times")).alias("total"), F.sum("times").alias("times"), *_widest_period())
+        .agg(weighted.alias("total"), F.sum("times").alias("times"), *_widest_period())
         .join(named, ["side", "id"], "left")
         .groupBy(*by, "side", "name")
         .agg(money.total("total").alias("total"), F.sum("times").alias("total_registros"), *_widest_period())

@@ -183,7 +183,8 @@ def database_enforced_load(spark: SparkSession, data_dir: str, database: Databas
     database_jobs.load_enforced(database, store, data.star)
     replaced = database_jobs.load_enforced(database, store, data.star)
     merged = database_jobs.load_enforced(database, store, Star(*map(data.arriving, TABLES)), "upsert")
-    return union_all(rows.select(F.lit(number).alias("load_no"), "*") for number, rows in enumerate([replaced, merged], 1))
+    loads = enumerate([replaced, merged], 1)
+    return union_all(rows.select(F.lit(number).alias("load_no"), "*") for number, rows in loads)
 
 
 def database_full_run(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -103,12 +103,13 @@ class Database:
         return ", ".join(mark + self._column_name(column).replace(mark, mark * 2) + mark for column in columns)
 
     @property
-    def _pads_text(self) -> bool:
-        """Whether the database ignores trailing spaces when it compares, and calls long text CLOB."""
+    def _like_derby(self) -> bool:
+        """Whether the database ignores trailing spaces when it compares, calls long text CLOB and lacks LIMIT."""
         return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
 
     def _column(self, column: StructField) -> str:
-        own = {"STRING": "CLOB" if self._pads_text else "TEXT", "DOUBLE": "DOUBLE PRECISION", "TIMESTAMP_NTZ": "TIMESTAMP"}
+        text = "CLOB" if self._like_derby else "TEXT"
+        own = {"STRING": text, "DOUBLE": "DOUBLE PRECISION", "TIMESTAMP_NTZ": "TIMESTAMP"}
         standard = column.dataType.simpleString().upper()
         return f"{self._quote(column.name)} {own.get(standard, standard)}"
 
@@ -164,12 +165,11 @@ class Database:
         The borders are found by stepping along the id's index, so far-off ids do not make them uneven.
         """
         (count,) = self._numbers(f"SELECT COUNT({key}) FROM {table}")
-        step, borders = max(-(-count // self.readers), 1), []
+        skip, borders = max(-(-count // self.readers) - 1, 0), []
+        one_row = f"OFFSET {skip} ROWS FETCH FIRST 1 ROW ONLY" if self._like_derby else f"LIMIT 1 OFFSET {skip}"
         for _ in range(self.readers - 1):
             rest = f"{key} > {borders[-1]}" if borders else f"{key} IS NOT NULL"
-            borders += self._numbers(
-                f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY"
-            )
+            borders += self._numbers(f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key} {one_row}")
         if not borders:
             return ["1 = 1"]
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(borders)]
@@ -199,12 +199,12 @@ class Database:
             part = self._column(column)
             if column.name in MAX_LENGTHS:
                 # Derby measures text in UTF-16 units, of which a code point may take two.
-                part = f"{self._quote(column.name)} VARCHAR({MAX_LENGTHS[column.name] * (1 + self._pads_text)})"
+                part = f"{self._quote(column.name)} VARCHAR({MAX_LENGTHS[column.name] * (1 + self._like_derby)})"
             parts.append(f"{part} NOT NULL" if column.name in (spec.key, *spec.required) else part)
         for name in spec.unique:
-            if self._pads_text:
+            if self._like_derby:
                 parts.append(f"{self._quote(name + _EXACT)} GENERATED ALWAYS AS ({self._quote(name)} || '.')")
-            parts.append(f"UNIQUE ({self._quote(name + _EXACT if self._pads_text else name)})")
+            parts.append(f"UNIQUE ({self._quote(name + _EXACT if self._like_derby else name)})")
         parts.append(f"PRIMARY KEY ({self._quote(spec.key)})")
         parts += [f"FOREIGN KEY ({self._quote(parent.key)}) REFERENCES {parent.name}" for parent in spec.parents]
         self.execute(f"CREATE TABLE {spec.name} ({', '.join(parts)})")
@@ -286,7 +286,8 @@ class Database:
             return deletions + self._inserting(spec, winners, staging)
         # Other tables may refer to the rows, so they are updated where they stand.
         same_id = f"{new[key]} = {spec.name}.{key}"
-        changes = [f"{name} = (SELECT {new[name]} FROM {staging} arrived WHERE {same_id})" for name in new if name != key]
+        own_row = f"FROM {staging} arrived WHERE {same_id}"
+        changes = [f"{name} = (SELECT {value} {own_row})" for name, value in new.items() if name != key]
         return [
             f"UPDATE {spec.name} SET {', '.join(changes)} WHERE {has_arrived}",
             f"INSERT INTO {spec.name} ({', '.join(new)}) SELECT * FROM {staging} arrived "

@@ -162,8 +162,9 @@ class Table(PublishedFolder):
         self, rows: DataFrame, load: LoadId | None = None, keep_if_empty: bool = False, rebalance: bool = True
     ) -> int:
         """Make rows the table's whole content and schema. Without `rebalance`, tasks write the rows they hold."""
-        same_columns = self.exists and self.read(partitions=()).dtypes == rows.dtypes
-        layout = self._partition_by or (self.partition_by if same_columns else None)
+        layout = self._partition_by or self.partition_by
+        if layout != self._partition_by and self.read(partitions=()).dtypes != rows.dtypes:
+            layout = None
         return self._write(rows, layout, lambda partition, folder: False, load, keep_if_empty, rebalance)
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> int:
@@ -198,7 +199,7 @@ class Table(PublishedFolder):
         if not plan:
             return 0
         rows = self._dealt(self._read_folders(record, sorted(small)), plan, tasks)
-        return self._write(rows, self.partition_by, lambda partition, folder: folder not in small, None, rebalance=False)
+        return self._write(rows, self.partition_by, lambda _, folder: folder not in small, None, rebalance=False)
 
     def _dealt(self, rows: DataFrame, plan: list[tuple[str, int, int]], tasks: int) -> DataFrame:
         """Rows spread over the tasks that a plan gives each partition: its first task and their number."""
