@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,13 @@ ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _BYTES_PER_ROW = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts cross to Python 4 MB at a time, unless the session names a size. Both sides hold several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
 
 
 def valid_text() -> Column:
@@ -39,6 +46,7 @@ def per_text(measure: Callable[[pa.Array], dict], fields: str, chunk_bytes: int
     `measure` gets one chunk of `valid_text` at a time, which bounds its memory, and returns an array for
     each field.
     """
+    bound_batches(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.texts import chunks, count_within, cut_bytes, raw_bytes, valid_text
+from tillbook.llm.texts import bound_batches, chunks, count_within, cut_bytes, raw_bytes, valid_text
 
 _ID_BYTES = 4
 
@@ -60,37 +61,43 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(description))
         self.cached_words = cached_words
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenize new words. Those that cannot affect their neighbours go in as one text, which is quicker."""
-        joinable = [word for word in words if word[0] in b" \n" and 0x20 < word[-1] < 0x7F]
-        lone = list(set(words).difference(joinable))
-        texts = [b"".join(joinable[first : first + 256]) for first in range(0, len(joinable), 256)] + lone
-        ids = np.fromiter(chain.from_iterable(self._ids([text.decode() for text in texts])), "<u4")
-        word_ends = np.cumsum([0, *map(len, joinable), *map(len, lone)])
-        bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, side="right")
-        self.cache.update(zip(joinable + lone, cut_bytes(ids, bounds * _ID_BYTES).to_numpy(False), strict=True))
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _tokenize(self, words: list[bytes]) -> pa.Array:
+        """The ids of each word. Neighbours that cannot affect each other go in as one text, which is quicker."""
+        joins = [0x20 < left[-1] < 0x7F and right[0] in b" \n" for left, right in pairwise(words)]
+        cuts = [0, *(place for place, joined in enumerate(joins, 1) if not joined or place % 256 == 0), len(words)]
+        ids = np.concatenate([self._ids(b"".join(words[first:last])) for first, last in pairwise(cuts)])
+        bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([0, *map(len, words)]), side="right")
+        return cut_bytes(ids, bounds * _ID_BYTES)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are tokenized, and remembered while there is room."""
+        places = pc.index_in(self.cache["word"], distinct)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known] = False
+        new = distinct.filter(is_new)
+        learned = pa.table({"word": new, "ids": self._tokenize(new.to_numpy(zero_copy_only=False).tolist())})
+        ids = pa.concat_arrays(self.cache["ids"].filter(places.is_valid()).chunks + learned["ids"].chunks)
+        if len(self.cache) < self.cached_words:
+            self.cache = pa.concat_tables([self.cache, learned])
+        return ids.take(np.argsort(np.append(known, np.flatnonzero(is_new))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
-        if not self.by_word:
-            ids = self._ids(texts.to_pylist())
-            return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)])
         data, offsets = raw_bytes(texts)
+        if not self.by_word:
+            ids = list(map(self._ids, cut_bytes(data, offsets).to_pylist()))
+            return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
         edges = _word_edges(data, offsets)
         words = cut_bytes(data, edges).dictionary_encode()
-        distinct = words.dictionary.to_numpy(False).tolist()
-        while len(self.cache) > self.cached_words:
-            self.cache.popitem()
-        self._learn([word for word in distinct if word not in self.cache])
-        known = pa.array(list(map(self.cache.get, distinct)), pa.large_binary())
-        ids, word_bounds = raw_bytes(known.take(words.indices))
+        ids, word_bounds = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(edges, offsets)] // _ID_BYTES
 
 
@@ -120,8 +127,10 @@ def token_pieces(docs: DataFrame, tokenizer: str | os.PathLike, capacity: int, e
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
-            for rows in chunks(batch["text"], 4 * 2**20):
+            for rows in chunks(batch["text"], 8 * 2**20):
                 yield pieces_of(batch["doc_id"][rows], batch["text"][rows])
+            pa.default_memory_pool().release_unused()
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
