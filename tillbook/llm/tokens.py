@@ -109,11 +109,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | os.PathLike, capacity: int, e
     in the document, its `length` and its `ids`, as little-endian unsigned 32-bit numbers. A null or empty
     text is just `end_id`. Rows with null or repeated ids are cut like any other; other columns are ignored.
     """
-    # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer).read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"description": Path(tokenizer).read_text(encoding="utf-8")})
 
     def pieces_of(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        ids, bounds = encoder.value.encode(texts)
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["description"])
+        ids, bounds = shared.value["encoder"].encode(texts)
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         row, piece = np.repeat(np.arange(len(texts)), counts), count_within(counts)
