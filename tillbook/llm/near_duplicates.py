@@ -14,12 +14,14 @@ compared, as around a passage that many share, those with too many shingles of t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import hyperminhash
@@ -29,7 +31,9 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, regrouped, shuffled
 from tillbook.scratch import materialize
 
-_MEMBER = "anchor bigint, doc_id bigint, component_id bigint, probe boolean, text_bytes int"
+Tile = dict[str, np.ndarray]
+
+_TILE = ("anchor", "left", "right")
 # What a row counts for in a block besides its text: its sketch, and its share of the tile's estimates.
 _ROW_BYTES = 2048
 
@@ -71,7 +75,7 @@ def _shared_buckets(sketches: DataFrame, rule: Similarity) -> DataFrame:
     return lookup(shuffled(placed), shared.where(F.col("size") > 1).drop("size"), "bucket")
 
 
-def _tiles(members: DataFrame, size: Column, payload: DataFrame, rule: Similarity) -> GroupedData:
+def _tiles(members: DataFrame, size: Column, payload: DataFrame, rule: Similarity) -> DataFrame:
     """Deal each anchor's probes and other members into blocks, and pair every block of probes with every block."""
     probe, spread = F.col("probe"), F.xxhash64("doc_id")
     blocks = members.groupBy("anchor").agg(
@@ -85,31 +89,45 @@ def _tiles(members: DataFrame, size: Column, payload: DataFrame, rule: Similarit
         .withColumn("block", F.when(probe, F.pmod(spread, probing)).otherwise(probing + F.pmod(spread, probed)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), probing + probed * probe.cast("bigint") - 1)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .groupBy("anchor", "left", "right")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
     )
 
 
-def _plausible_pairs(tile: pa.Table, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Tile]]:
+    """The tiles that end in each batch. Most are tiny, and would cost more as Arrow tables of their own."""
+    unfinished: list[Tile] = []
+    for batch in batches:
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names if name != "registers"}
+        rows["registers"] = hyperminhash.unpack(batch["registers"])
+        rows = {name: np.concatenate([part[name] for part in [*unfinished, rows]]) for name in rows}
+        cuts = np.flatnonzero(np.any([np.diff(rows[name]) for name in _TILE], axis=0)) + 1
+        tiles = [{name: rows[name][first:last] for name in rows} for first, last in pairwise([0, *cuts, None])]
+        yield tiles[:-1]
+        unfinished = tiles[-1:]
+    yield unfinished
+
+
+def _plausible_pairs(tile: Tile, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the tile's two blocks that lie in different groups and that their sketches do not rule out."""
-    block, sizes, group = (tile[name].to_numpy() for name in ("block", "n_shingles", "component_id"))
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
+    registers, sizes, group = tile["registers"], tile["n_shingles"], tile["component_id"]
+    left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left", "right"))
     if not (len(left) and len(right)):
         return left[:0], right[:0]
-    registers = hyperminhash.unpack(tile["registers"].combine_chunks())
     close = hyperminhash.may_reach(rule.percent / 100, registers[left], sizes[left], registers[right], sizes[right])
     close &= group[left, None] != group[right]
     one, other = np.nonzero(np.triu(close) if left[0] == right[0] else close)
     return left[one], right[other]
 
 
-def _confirmed_links(tile: pa.Table, rule: Similarity) -> dict[int, int]:
+def _confirmed_links(tile: Tile, rule: Similarity) -> dict[int, int]:
     """Links that connect the same groups as all similar pairs of the tile would."""
-    texts, group = tile["text"], tile["component_id"].to_pylist()
+    texts, group = tile["text"], tile["component_id"].tolist()
     merged: dict[int, int] = {}
 
     @cache
     def shingles(row: int) -> set[tuple[bytes, ...]]:
-        words = texts[row].as_py().encode().lower().split()
+        words = texts[row].encode().lower().split()
         return set(zip(*(words[skip:] for skip in range(min(rule.shingle_words, len(words)))), strict=False))
 
     def root(row: int) -> int:
@@ -117,7 +135,7 @@ def _confirmed_links(tile: pa.Table, rule: Similarity) -> dict[int, int]:
             group[row] = merged[group[row]]
         return group[row]
 
-    for one, other in np.transpose(_plausible_pairs(tile, rule)).tolist():
+    for one, other in zip(*map(np.ndarray.tolist, _plausible_pairs(tile, rule)), strict=True):
         if root(one) != root(other):
             shared = len(shingles(one) & shingles(other))
             if 100 * shared >= rule.percent * (len(shingles(one)) + len(shingles(other)) - shared):
@@ -127,19 +145,22 @@ def _confirmed_links(tile: pa.Table, rule: Similarity) -> dict[int, int]:
 
 def _links(members: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
     """Links between groups, from comparing each anchor's probes with all its members."""
+    columns = [*members.columns, "text_bytes"]
 
-    def screen(tile: pa.Table) -> pa.Table:
-        partnered = np.union1d(*_plausible_pairs(tile, rule))
-        return tile.select(["anchor", "doc_id", "component_id", "probe", "text_bytes"]).take(partnered)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in filter(None, _whole_tiles(batches)):
+            kept = [(tile, np.union1d(*_plausible_pairs(tile, rule))) for tile in tiles]
+            yield pa.record_batch({name: np.concatenate([tile[name][rows] for tile, rows in kept]) for name in columns})
 
-    def confirm(tile: pa.Table) -> pa.Table:
-        links = _confirmed_links(tile, rule)
-        return pa.table({"one": np.fromiter(links, np.int64), "other": np.fromiter(links.values(), np.int64)})
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            links = [link for tile in tiles for link in _confirmed_links(tile, rule).items()]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
     by_sketch = _tiles(members, F.lit(_ROW_BYTES), candidates.drop("text"), rule)
-    partnered = materialize(by_sketch.applyInArrow(screen, _MEMBER).distinct())
+    partnered = materialize(by_sketch.mapInArrow(screen, by_sketch.select(columns).schema).distinct())
     by_text = _tiles(partnered, F.col("text_bytes") + _ROW_BYTES, candidates.drop("text_bytes"), rule)
-    return by_text.applyInArrow(confirm, "one bigint, other bigint")
+    return by_text.mapInArrow(confirm, "one bigint, other bigint")
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
