@@ -78,6 +78,8 @@ def _shared_buckets(sketches: DataFrame, rule: Similarity) -> DataFrame:
 def _tiles(members: DataFrame, size: Column, payload: DataFrame, rule: Similarity) -> DataFrame:
     """Deal each anchor's probes and other members into blocks, and pair every block of probes with every block."""
     probe, spread = F.col("probe"), F.xxhash64("doc_id")
+    # However long a text is, it fills just one block.
+    size = F.least(size, F.lit(rule.block_bytes))
     blocks = members.groupBy("anchor").agg(
         F.ceil(F.sum(size * probe.cast("bigint")) / rule.block_bytes).alias("probing"),
         F.ceil(F.sum(size * (~probe).cast("bigint")) / rule.block_bytes).alias("probed"),
@@ -188,7 +190,7 @@ def _without_loners(members: DataFrame, candidates: DataFrame, rule: Similarity)
     crowds = materialize(members.where("probe").groupBy("anchor").count().where(F.col("count") > rule.crowd))
     if crowds.isEmpty():
         return members
-    texts = members.join(crowds, "anchor", "left_semi").join(candidates.select("doc_id", "text", "n_shingles"), "doc_id")
+    texts = members.join(crowds, "anchor", "left_semi").join(candidates.drop("registers", "text_bytes"), "doc_id")
     texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
     hashes = per_text(partial(hyperminhash.shingle_sets, width=rule.shingle_words), "shingles array<bigint>")
     unshared = (
