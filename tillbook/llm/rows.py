@@ -17,7 +17,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_side(narrow: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+def join_side(narrow: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
     """A table of a few numbers per row, ready for a join with wide rows.
 
     It is stored and counted. If it is small it is broadcast, so that the wide rows stay where they are.
