@@ -147,6 +147,16 @@ class Database:
     def has_table(self, table: str) -> bool:
         return bool(self.columns(table))
 
+    def _spelling(self, spec: TableSpec) -> dict[str, str]:
+        """How a table spells the declared columns that it has. One made elsewhere may have them in capitals."""
+        stored = self.columns(spec.name)
+        found = {name.lower(): name for name in stored} | {name: name for name in stored}
+        return {name: found[name] for name in spec.columns if name in found}
+
+    def _respelled(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        spelling = self._spelling(spec)
+        return rows.toDF(*(spelling.get(name, name) for name in rows.columns))
+
     def _has_primary_key(self, table: str) -> bool:
         with self._connect() as connection:
             about = connection.getMetaData()
@@ -180,10 +190,8 @@ class Database:
 
         Filters and column choices are left to the database.
         """
-        if not (stored := self.columns(spec.name)):
+        if not (found := {name: self._quote(stored) for name, stored in self._spelling(spec).items()}):
             return empty_frame(self.spark, spec.schema)
-        spelling = {name.lower(): name for name in stored} | {name: name for name in stored}
-        found = {name: self._quote(spelling[name]) for name in spec.columns if name in spelling}
         shares = self._ranges(spec.name, found[spec.key]) if spec.key in found else ["1 = 1"]
         declared = f"(SELECT {', '.join(found.values())} FROM {spec.name}) declared"
         properties = {"fetchsize": str(self.batch_rows), **self.properties}
@@ -243,7 +251,8 @@ class Database:
         """Give some tables, in load order, new rows and columns in one transaction, which their references need."""
         with ExitStack() as staged:
             statements = [f"DELETE FROM {spec.name}" for spec in reversed(tables) if self.has_table(spec.name)]
-            for spec, rows in tables.items():
+            for spec in tables:
+                rows = self._respelled(spec, tables[spec])
                 statements += self._inserting(spec, rows, staged.enter_context(self._staged(rows, rows.count())))
                 obsolete = set(self.columns(spec.name)) - set(map(self._column_name, rows.columns))
                 statements += [f"ALTER TABLE {spec.name} DROP COLUMN {self._quote(name)}" for name in obsolete]
@@ -268,7 +277,7 @@ class Database:
         if count := rows.count():
             notes = [f"INSERT INTO {_LEDGER} VALUES ('{spec.name}', '{digest}', {count})"] if digest else []
             with self._staged(rows, count) as staging:
-                self.execute(*self._inserting(spec, rows, staging), *notes)
+                self.execute(*self._inserting(spec, self._respelled(spec, rows), staging), *notes)
         return count
 
     def _appended_before(self, spec: TableSpec, digest: str) -> list[int]:
@@ -279,7 +288,7 @@ class Database:
 
     def _merging(self, spec: TableSpec, winners: DataFrame, staging: str) -> list[str]:
         new = {self._quote(name): f"arrived.{self._quote(str(place))}" for place, name in enumerate(winners.columns)}
-        key = self._quote(spec.key)
+        key = self._quote(winners.columns[0])
         has_arrived = f"{key} IN (SELECT {new[key]} FROM {staging} arrived)"
         if not self._has_primary_key(spec.name):
             deletions = [f"DELETE FROM {spec.name} WHERE {has_arrived}"] if self.has_table(spec.name) else []
@@ -296,7 +305,7 @@ class Database:
 
     def upsert(self, spec: TableSpec, winners: DataFrame) -> int:
         """Put `winners`, one row per id, in place of the rows of their ids. No other row is touched."""
-        winners = winners.select(spec.columns)
+        winners = self._respelled(spec, winners.select(spec.columns))
         if count := winners.count():
             with self._staged(winners, count) as staging:
                 self.execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({self._quote('0')})")
