@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import small_frame
 from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, Period
 from tillbook.operators import periods
@@ -120,12 +121,16 @@ def with_mean_sale(sums: DataFrame) -> DataFrame:
     )
 
 
-def ranked_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The category summary, largest total first and null totals before all. Equal totals share a rank."""
-    summary = with_mean_sale(category_sums(sales, products)).withColumn("one", F.lit(1).cast("long"))
-    ranked, _ = with_sum_before(summary, [F.desc_nulls_first("total_ventas")], "one", "ahead")
-    return (
-        ranked.withColumn("revenue_rank", F.col("ahead") + 1)
-        .drop("amounts", "one", "ahead")
-        .orderBy("revenue_rank", "categoria")
-    )
+def ranked_categories(sales: DataFrame, products: DataFrame, few: int = 10_000) -> DataFrame:
+    """The category summary, largest total first and null totals before all. Equal totals share a rank.
+
+    A `few` categories are ranked in one task, and more by a distributed sort.
+    """
+    summary, order = with_mean_sale(category_sums(sales, products)).drop("amounts"), F.desc_nulls_first("total_ventas")
+    if len(rows := summary.take(few + 1)) <= few:
+        listed = small_frame(sales.sparkSession, rows, summary.schema).coalesce(1)
+        ranked = listed.withColumn("revenue_rank", F.rank().over(Window.orderBy(order)).cast("long"))
+    else:
+        counted, _ = with_sum_before(summary.withColumn("one", F.lit(1).cast("long")), [order], "one", "ahead")
+        ranked = counted.select(*summary.columns, (F.col("ahead") + 1).alias("revenue_rank"))
+    return ranked.orderBy("revenue_rank", "categoria")
