@@ -32,7 +32,7 @@ from tillbook.sources.csv_files import CsvExport
 from tillbook.sources.database import Database
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.mail import PickupFolderMailer
-from tillbook.sources.tables import Store, by_id_range
+from tillbook.sources.tables import Store, by_id_range, range_bits_for
 
 # The default time and addresses of the ready-made reports.
 REPORT_TIME = datetime(2025, 4, 1, 8, 0)
@@ -42,8 +42,12 @@ ENVELOPE = Envelope("reportes@oficina.example", "gerencia@oficina.example")
 def _store_with(data: Dataset, label: str, *specs: TableSpec) -> Store:
     """A new store that starts with some of the data folder's tables, stored by id range."""
     store = Store.scratch(data.spark, label)
-    tables = {spec: store.table(spec.name, partition_by=by_id_range(spec.key)) for spec in specs}
-    together(data.spark, *[partial(table.replace, data.stored(spec)) for spec, table in tables.items()])
+
+    def fill(spec: TableSpec) -> None:
+        rows = data.stored(spec)
+        store.table(spec.name, partition_by=by_id_range(spec.key, range_bits_for(rows.count()))).replace(rows)
+
+    together(data.spark, *[partial(fill, spec) for spec in specs])
     return store
 
 

@@ -26,6 +26,7 @@ NULL_PARTITION = "none"
 _ONLY_PARTITION = "all"
 
 FILE_BYTES = 128 * 2**20
+RANGE_BITS = 22
 
 
 class LoadId(NamedTuple):
@@ -35,7 +36,7 @@ class LoadId(NamedTuple):
     number: int = 0
 
 
-def by_id_range(key: str, bits: int = 22) -> str:
+def by_id_range(key: str, bits: int = RANGE_BITS) -> str:
     """A table layout with a folder for every 2**bits neighbouring ids, by default about one file's worth.
 
     A merge then rewrites only the ranges that its ids fall in, however large the table is. It suits serial
@@ -44,6 +45,11 @@ def by_id_range(key: str, bits: int = 22) -> str:
     return f"shiftright({key}, {bits})"
 
 
+def range_bits_for(rows: int) -> int:
+    """Narrower ranges for a table that will stay small, so that it still has several to write in parallel."""
+    return min(max((rows // 64).bit_length(), 16), RANGE_BITS)
+
+
 def _partition_of_row(partition_by: str | None) -> Column:
     if partition_by is None:
         return F.lit(_ONLY_PARTITION)
