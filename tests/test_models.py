@@ -68,6 +68,12 @@ def test_the_forecast_beats_repeating_the_last_week(spark, archive_dir):
         assert error < sum(abs(row.baseline - row.actual) for row in rows)
 
 
+def test_the_forecast_also_beats_it_on_a_larger_shop(spark, large_dir):
+    errors = [F.sum(F.abs(F.col(estimate) - F.col("actual"))) for estimate in ("forecast", "baseline")]
+    error, baseline_error = queries.revenue_forecast(spark, large_dir).agg(*errors).first()
+    assert error < 0.8 * float(baseline_error)
+
+
 def test_churn_is_ranked_well(spark, archive_dir):
     sql = """SELECT cliente_id, DATE '2024-09-30' - max(fecha) FILTER (fecha <= '2024-09-30'),
         count(DISTINCT fecha) FILTER (fecha <= '2024-09-30') AS days, max(fecha) <= '2024-09-30'

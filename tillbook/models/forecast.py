@@ -1,9 +1,9 @@
 """Forecasting daily revenue per category.
 
 Most categories sell too little to show a rhythm of their own, so the rhythm is learned from all sales
-together: Poisson regressions on weekday, month, the days after payday and a trend, one for what categories
-take in on a day and one for what they pay back. Each category then gets its share of the revenue so far.
-Every day through the cutoff counts, and recent days count more.
+together. One ridge regression finds the level of a day from its month, the days after payday and a trend, and
+a second how each weekday scales that level. Each category then gets its share of the revenue so far. Every
+day through the cutoff counts, also one with more refunds than sales, and recent days count more.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,6 @@ from tillbook.functions.dates import Period
 from tillbook.models.linear import fit_linear
 from tillbook.schema import TOTAL
 from tillbook.scratch import materialize
-from tillbook.session import together
 
 # The age in days at which a day counts half, for the rhythm and for the categories' shares.
 _RHYTHM_MEMORY = 1095
@@ -30,9 +29,8 @@ _SHARE_MEMORY = 365
 _DAYS_AFTER_PAYDAY = 4
 
 
-def _calendar_features(cutoff: date) -> list[Column]:
+def _season_features(cutoff: date) -> list[Column]:
     return [
-        *[F.dayofweek("fecha") == weekday for weekday in range(1, 8)],
         *[F.month("fecha") == month for month in range(1, 13)],
         F.dayofmonth("fecha") <= _DAYS_AFTER_PAYDAY,
         F.datediff("fecha", F.lit(cutoff)) / 365,
@@ -43,24 +41,21 @@ def _recency(cutoff: date, memory: int) -> Column:
     return 1 / (1 + F.pow(F.datediff(F.lit(cutoff), "fecha") / memory, 2))
 
 
-def _expected(series: DataFrame, flow: str, cutoff: date) -> Column:
-    """A daily flow of money as an expression of `fecha`. The fewer the days, the more it is pulled to their mean."""
-    days, mean = series.agg(F.count("*"), F.avg(flow).cast("double")).first()
-    if not mean:
-        return F.lit(0.0)
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=1 / days, tol=1e-5)
-    features, weight = _calendar_features(cutoff), _recency(cutoff, _RHYTHM_MEMORY)
-    return F.exp(fit_linear(poisson, series, features, F.col(flow) / mean, weight)) * mean
-
-
 def _overall_forecast(past: DataFrame, cutoff: date) -> Column:
-    """The expected revenue of all categories together, as an expression of `fecha`."""
+    """The expected revenue of all categories together, as an expression of `fecha`.
+
+    The fewer days there are to learn from, the more it is pulled towards their mean.
+    """
     calendar = past.select(F.explode(F.sequence(F.min("fecha"), F.lit(cutoff))).alias("fecha"))
-    flows = {"takings": F.col("total"), "refunds": -F.col("total")}
-    sums = [money.total(F.greatest(flow, F.lit(0))).alias(name) for name, flow in flows.items()]
-    series = materialize(union_all([past, calendar]).groupBy("fecha").agg(*sums))
-    takings, refunds = together(past.sparkSession, *[partial(_expected, series, flow, cutoff) for flow in flows])
-    return F.greatest(takings - refunds, F.lit(0.0))
+    series = materialize(union_all([past, calendar]).groupBy("fecha").agg(money.total("total").alias("total")))
+    days, unit = series.agg(F.count("*"), F.avg(F.abs("total")).cast("double")).first()
+    if not unit:
+        return F.lit(0.0)
+    ridge = LinearRegression(regParam=1 / days, standardization=False, solver="normal")
+    fit = partial(fit_linear, ridge, series, label=F.col("total") / unit, importance=_recency(cutoff, _RHYTHM_MEMORY))
+    level = fit(_season_features(cutoff))
+    expected = fit([F.when(F.dayofweek("fecha") == weekday, level).otherwise(0.0) for weekday in range(1, 8)])
+    return F.greatest(expected * unit, F.lit(0.0))
 
 
 def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
