@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ def balanced_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) ->
     distinct texts with that label for which the row stands.
     """
     usable = labelled.where(F.col("text_bytes").between(1, bound.text_bytes))
-    distinct = usable.select("label", "text_key", "text_bytes").distinct()
+    distinct = materialize(usable.select("label", "text_key", "text_bytes").distinct())
     in_turn = ("turn", "text_key", "label")
     drawn = (
         _likely_first(distinct, bound.rows)
