@@ -28,7 +28,7 @@ def text_keys(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def balanced_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> DataFrame:
-    """Whole, distinct texts drawn from every value of `label` in turn until the bound is reached.
+    """Whole, distinct texts drawn evenly from all values of `label` until the bound is reached.
 
     `labelled` holds `text_keys` and a `label`. Only keys are ranked, by their hash, so the draw is
     repeatable and moves no text. Returns `text`, `text_key`, `label` and a `weight`: the number of
@@ -36,10 +36,12 @@ def balanced_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) ->
     """
     usable = labelled.where(F.col("text_bytes").between(1, bound.text_bytes))
     distinct = materialize(usable.select("label", "text_key", "text_bytes").distinct())
+    # Keys are spread evenly, so a key's size tells about which place it has within its label, without any sort.
+    turn = (F.col("text_key") / 2.0**64 + 0.5) * F.col("count")
     in_turn = ("turn", "text_key", "label")
     drawn = (
-        _likely_first(distinct, bound.rows)
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("text_key")))
+        lookup(distinct, distinct.groupBy("label").count(), "label")
+        .withColumn("turn", turn)
         .orderBy(*in_turn)
         .limit(bound.rows)
         .withColumn("bytes_so_far", F.sum("text_bytes").over(Window.orderBy(*in_turn)))
@@ -50,13 +52,6 @@ def balanced_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) ->
     return texts.join(F.broadcast(drawn), "text_key").dropDuplicates(["text_key", "label"])
 
 
-def _likely_first(distinct: DataFrame, rows: int) -> DataFrame:
-    """About twice `rows` of each label's lowest keys, with its `count`, so that no task sorts a whole label."""
-    counts = distinct.groupBy("label").count()
-    quantile = F.col("text_key") / 2.0**64 + 0.5
-    return lookup(distinct, counts, "label").where(quantile * F.col("count") <= 2 * rows + 100)
-
-
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
