@@ -46,7 +46,7 @@ def pattern_secrets(text: str | None) -> tuple:
     """The counts of the three kinds, and the digest of their spans."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [match.span(2) for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6],
+        "assign": [match.span() for match in re.finditer(assign, text or "", re.I | re.A) if len(match[2]) >= 6],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
     }

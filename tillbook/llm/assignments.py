@@ -1,8 +1,15 @@
 """Names and the literals assigned to them, in source code and configuration files of most syntaxes.
 
-One lexer serves `name = "x"`, `name: str = 'x'`, `name := x`, `"name": "x"`, `:name => "x"`,
-`settings["name"] = "x"`, `NAME=x` and `<name>x</name>`. Constants are propagated in reading order through
-plain references, `+` concatenation and `$NAME`, `${NAME}` or `{name}` interpolation.
+One lexer serves
+
+- operators: `name = "x"`, `name: str = 'x'`, `name := x`, `"name": "x"`, `:name => "x"`, `settings["name"] = "x"`;
+- declarations and options: `#define NAME "x"`, `ENV NAME x`, `--name x`;
+- accessors: `setProperty("name", "x")`, `getenv("NAME", "x")`;
+- markup and entries: `<name>x</name>`, `key="name" value="x"`, YAML's block scalars;
+- what strings hold in turn: `"Server=a;Name=x"`, `scheme://user:x@host`.
+
+Constants are propagated in reading order through plain references, `+` concatenation and `$NAME`,
+`${NAME}` or `{name}` interpolation.
 """
 
 from __future__ import annotations
@@ -19,17 +26,30 @@ _OPERATOR = rf"""
 """
 # Names that no operator follows are matched too, so that each is scanned only once.
 _TARGET = re.compile(
-    rf"""(?<!\w)(?P<name>{_IDENTIFIER}) (?P<operator>["'\]]{{0,2}}+ [ \t]*+ (?:{_OPERATOR}) [ \t]*+)?
-       | <(?P<element>{_IDENTIFIER})>(?P<content>[^<>\s]++)</""",
+    rf"""(?<![\w-]) (?: (?:\#define|ENV|setenv)[ \t]++ | -- ) (?P<declared>{_IDENTIFIER}) [ \t]++ (?![-=:])
+       | (?<!\w)(?P<name>{_IDENTIFIER}) (?P<operator>["'\]]{{0,2}}+ [ \t]*+ (?:{_OPERATOR}) [ \t]*+)?
+       | (?<=\() ["'](?P<argument>{_IDENTIFIER})["'] [ \t]*+ , \s*+
+       | <(?P<element>{_IDENTIFIER})>(?P<content>[^<>\s]++)</
+       | :// [^\s:/@"']*+ : (?P<login>[^\s/@"']++) @""",
     re.VERBOSE | re.ASCII,
 )
-_TERM = re.compile(
-    r"""[bfru]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-      | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&()\[\]{}<>])++)(?P<call>[(\[])?""",
-    re.VERBOSE,
-)
+# Every target holds one of these, so other texts need no lexing.
+_SIGNS = ("=", ":", "</", "--", '("', "('", "#define", "ENV", "setenv")
+_ACCESSOR = re.compile(r"(?i)\b(?:define|get|put|set)\w*\($")
+_LONGEST_ACCESSOR = 40
+_TERMS = [
+    re.compile(pattern, re.VERBOSE)
+    for pattern in (
+        r"""[bfru]{0,2} (?P<quote>"{3}|'{3}) (?P<quoted>(?s:\\.|(?!(?P=quote))[^\\])*+) (?P=quote)""",
+        r"""[bfru]{0,2} (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)""",
+        r"""[|>][+-]? [ \t]*+ \r?\n (?P<indent>[ ]++) (?P<quoted>[^\r\n]++ (?:\r?\n (?P=indent) [^\r\n]*+)*+)""",
+        r"""(?P<bare>(?:\$\{\w++\}|[^\s"'`,;&()\[\]{}<>])++) (?P<call>[(\[])?""",
+    )
+]
 _PLUS = re.compile(r"[ \t]*\+\s*")
 _PLACEHOLDER = re.compile(r"\$?\{(\w+)\}|\$([A-Za-z_]\w*)", re.ASCII)
+# How many strings within strings are lexed. A fixed depth keeps the time linear in the text.
+_NESTING = 2
 
 
 class Literal(NamedTuple):
@@ -47,43 +67,77 @@ class Assignment(NamedTuple):
     uses: list[int]
 
 
-def _terms(text: str, position: int) -> Iterator[re.Match]:
-    """The operands of the concatenation that starts at a position."""
-    while term := _TERM.match(text, position):
+def _terms(text: str, position: int, end: int) -> Iterator[re.Match]:
+    """The operands of the concatenation that starts at a position. Their last group tells their kind."""
+    while term := next(filter(None, (pattern.match(text, position, end) for pattern in _TERMS)), None):
         yield term
-        if not (plus := _PLUS.match(text, term.end())):
+        if not (plus := _PLUS.match(text, term.end(), end)):
             return
         position = plus.end()
 
 
-def _add_term(assignment: Assignment, term: re.Match, defined: dict[str, int]) -> None:
-    part = "quoted" if term["quote"] else "bare"
-    value = term[part]
-    if term["call"] or not value:
-        return
-    if part == "bare" and all(name in defined for name in value.split("+")):
-        assignment.uses.extend(defined[name] for name in value.split("+"))
-        return
-    named = (braced or plain for braced, plain in _PLACEHOLDER.findall(value))
-    assignment.uses.extend(defined[name] for name in named if name in defined)
-    if _PLACEHOLDER.sub("", value):
-        assignment.literals.append(Literal(*term.span(part), quoted=part == "quoted"))
+def _assigns(target: re.Match) -> bool:
+    if target.lastgroup == "argument":
+        return bool(_ACCESSOR.search(target.string, max(target.start() - _LONGEST_ACCESSOR, 0), target.start()))
+    return target.lastgroup != "name"
+
+
+class _Lexer:
+    """The assignments `found` in a text so far, and the latest one that `defined` each name."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.found: list[Assignment] = []
+        self.defined: dict[str, int] = {}
+
+    def read(self, position: int, end: int, nesting: int) -> None:
+        if not any(self.text.find(sign, position, end) >= 0 for sign in _SIGNS):
+            return
+        while target := next(filter(_assigns, _TARGET.finditer(self.text, position, end)), None):
+            if target.lastgroup in ("content", "login"):
+                terms = [target]
+            else:
+                terms = list(_terms(self.text, target.end(), end))
+            position = [target, *terms][-1].end()
+            assignment = Assignment(self._name(target), target["annotation"] or "", [], [])
+            for term in terms:
+                self._add_term(assignment, term)
+            self.defined[assignment.name] = len(self.found)
+            self.found.append(assignment)
+            for start, stop, quoted in tuple(assignment.literals) if nesting else ():
+                if quoted or "://" in self.text[start:stop]:
+                    self.read(start, stop, nesting - 1)
+
+    def _name(self, target: re.Match) -> str:
+        """What a target assigns to. An entry's `value` takes its name from the `name` or `key` before it."""
+        if target["login"]:
+            return "password"
+        name = target["name"] or target["declared"] or target["argument"] or target["element"]
+        if name.lower() == "value" and self.found:
+            label = self.found[-1]
+            if label.name.lower() in ("name", "key") and len(label.literals) == 1:
+                start, end, _ = label.literals[0]
+                if re.fullmatch(_IDENTIFIER, self.text[start:end]):
+                    label.literals.clear()
+                    return self.text[start:end]
+        return name
+
+    def _add_term(self, assignment: Assignment, term: re.Match) -> None:
+        kind, defined = term.lastgroup, self.defined
+        value = term[kind]
+        if kind == "call":
+            return
+        if kind == "bare" and all(name in defined for name in value.split("+")):
+            assignment.uses.extend(defined[name] for name in value.split("+"))
+            return
+        named = (braced or plain for braced, plain in _PLACEHOLDER.findall(value))
+        assignment.uses.extend(defined[name] for name in named if name in defined)
+        if _PLACEHOLDER.sub("", value):
+            assignment.literals.append(Literal(*term.span(kind), quoted=kind != "bare"))
 
 
 def assignments(text: str) -> list[Assignment]:
     """The assignments of a text in reading order. A name stands for its latest assignment."""
-    found: list[Assignment] = []
-    defined: dict[str, int] = {}
-    position = 0 if any(sign in text for sign in ("=", ":", "</")) else len(text)
-    while target := next((t for t in _TARGET.finditer(text, position) if t.lastgroup != "name"), None):
-        assignment = Assignment(target["name"] or target["element"], target["annotation"] or "", [], [])
-        position = target.end()
-        if target["element"]:
-            assignment.literals.append(Literal(*target.span("content"), quoted=True))
-        else:
-            for term in _terms(text, position):
-                _add_term(assignment, term, defined)
-                position = term.end()
-        defined[assignment.name] = len(found)
-        found.append(assignment)
-    return found
+    lexer = _Lexer(text)
+    lexer.read(0, len(text), _NESTING)
+    return lexer.found

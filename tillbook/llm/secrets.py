@@ -53,14 +53,18 @@ HARMLESS_ENDINGS = frozenset("count dir field file hint label length name path p
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STAND_IN = re.compile(r"(?i)none|null|true|false|changeme|example|todo|your[-_ ].*|[<\[].*[>\]]|(.)\1*")
-_SPANS = "spans array<struct<kind string, start int, end int, score double>>"
+_SPANS = "spans array<struct<kind string, start int, value_start int, end int, score double>>"
 
 
 class Span(NamedTuple):
-    """A secret's code points from `start` up to `end`. The name that it is assigned to is no part of it."""
+    """A finding's code points from `start` up to `end`.
+
+    The secret itself begins at `value_start`. That is later than `start` only for `assign`, which opens with the name.
+    """
 
     kind: str
     start: int
+    value_start: int
     end: int
     score: float
 
@@ -91,7 +95,7 @@ def _assigned_spans(text: str, threshold: float) -> Iterator[Span]:
             inherited[earlier] = max(inherited[earlier], weight)
         for start, end, quoted in literals if weight else ():
             if (score := weight * literal_secrecy(text[start:end], quoted)) >= threshold:
-                yield Span("literal" if weight == own else "propagated", start, end, round(score, 3))
+                yield Span("literal" if weight == own else "propagated", start, start, end, round(score, 3))
 
 
 def _spans(texts: pa.Array, threshold: float) -> Iterator[tuple[str, list[Span]]]:
@@ -99,13 +103,13 @@ def _spans(texts: pa.Array, threshold: float) -> Iterator[tuple[str, list[Span]]
     occurs = {kind: pc.match_substring_regex(texts, pattern).to_pylist() for kind, (pattern, _) in PATTERNS.items()}
     for row, text in enumerate(texts.to_pylist()):
         spans = [
-            Span(kind, *match.span("value"), 1.0)
+            Span(kind, match.start(), *match.span("value"), 1.0)
             for kind, (pattern, shortest) in PATTERNS.items()
             if occurs[kind][row]
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match["value"]) >= shortest
         ]
-        known = {(span.start, span.end) for span in spans}
+        known = {(span.value_start, span.end) for span in spans}
         spans += (span for span in _assigned_spans(text, threshold) if (span.start, span.end) not in known)
         yield text, sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -122,7 +126,7 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def _blanked(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for start, end in sorted((span.start, span.end) for span in spans):
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start >= done:
             parts += text[done:start], placeholder
         done = max(done, end)
