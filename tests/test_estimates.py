@@ -102,6 +102,14 @@ def test_the_sample_is_fair_to_copies_and_does_not_depend_on_the_layout(spark):
     assert bag(monthly_sample(sales.repartition(7), 60)) == bag(drawn)
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 100_000])
+def test_the_sample_is_whole_with_any_number_of_buckets_and_differs_by_seed(spark, buckets):
+    sales = frame(spark, "ventas", [(n, 1, 1, day, 1, "1.00") for day in ("2024-01-31", None) for n in range(300)])
+    one, other = (monthly_sample(sales, 40, seed, buckets).collect() for seed in (0, 1))
+    assert len(one) == len(set(one)) == len(set(other)) == 80 and set(one) != set(other)
+    assert {(row.month_rows, row.weight) for row in one} == {(300, 7.5)}
+
+
 def test_every_pair_of_near_duplicates_is_found(spark, archive_dir):
     addresses, expected = {}, {}
     for customer, name, _, address in records(archive_dir, "clientes"):
