@@ -54,6 +54,18 @@ def test_an_earlier_model_that_only_memorises_earns_no_trust(spark):
     assert fit_chain(*tables(spark, labelled), CATEGORIES[:2]).links["threat"].earlier_weights[0] < 1
 
 
+def test_categories_that_show_only_in_style_are_learned(spark):
+    def styled(number):
+        text, style = prose(number, 40), number % 4
+        forms = [text.upper(), text.replace(" ", "?!? "), " ".join([text] * 5), text]
+        return number, forms[style], *(int(style == kind) for kind in range(3))
+
+    chain = fit_chain(*tables(spark, [styled(number) for number in range(400)]), CATEGORIES)
+    unseen = [styled(number) for number in range(1000, 1100)]
+    verdicts = [(F.col(f"p_{category}") >= 0.5).cast("int") for category in CATEGORIES]
+    assert bag(score_toxicity(tables(spark, unseen)[0], chain).select("doc_id", "text", *verdicts)) == bag(unseen)
+
+
 def test_a_passage_at_the_end_of_a_long_text_counts(spark, chain):
     clean = prose(7, 5000)
     docs = frame(spark, DOCS, [(1, clean), (2, f"{clean} Zounderkite, QUIBBERWOMP zounderkite quibberwomp!")])

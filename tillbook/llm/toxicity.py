@@ -1,12 +1,13 @@
 """Toxicity by a classifier chain (Read et al., "Classifier Chains for Multi-label Classification").
 
-Each category has a logistic regression over hashed words and word stems and the probabilities of all
-earlier categories. While a later model is trained, those probabilities are predicted out of fold, so it
-learns to trust them as far as it can on unseen text.
+Each category has a logistic regression over hashed words, word stems, marks of style such as shouting, and
+the probabilities of all earlier categories. While a later model is trained, those probabilities are
+predicted out of fold, so it learns to trust them as far as it can on unseen text.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.texts import ALPHANUMERIC, Words, per_text, with_measures
+from tillbook.llm.texts import ALPHANUMERIC, Words, mix, per_text, raw_bytes, with_measures
 from tillbook.llm.training import SampleBound, balanced_sample, minimize, sigmoid, text_keys
 from tillbook.operators.joins import lookup
 
@@ -27,6 +28,11 @@ _STEM_BYTES = (4, 6)
 # About one term in a thousand is expected to bear on a category.
 _PRIOR_LOG_ODDS = -7
 _TERM_PENALTY = 0.03
+_STYLE_BYTES = [
+    np.array([chr(byte) in members for byte in range(256)])
+    for members in (string.punctuation, string.ascii_uppercase, string.digits)
+]
+_STYLE_LEVELS = np.array([0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 
 
 @dataclass(frozen=True)
@@ -49,13 +55,31 @@ class _Matrix:
         return np.bincount(self.row, self.value * weights[self.term], self.rows)
 
 
+def _repeated_share(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The share of each text's words that begin a run of three which it has had before."""
+    runs = mix(mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:])
+    within = words.text_of[:-2] == words.text_of[2:]
+    keys = np.sort((words.text_of[2:] << 40 | (runs >> 24).astype(np.int64))[within])
+    return np.bincount(keys[1:][np.diff(keys) == 0] >> 40, minlength=len(words.counts)) / words.counts.clip(1)
+
+
+def _style_entries(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A term for every level that a text's shares of signs, capitals, digits and repeats reach."""
+    data, offsets = raw_bytes(texts)
+    counts = [np.diff(np.searchsorted(np.flatnonzero(members.take(data)), offsets)) for members in _STYLE_BYTES]
+    shares = np.column_stack([*(counts / np.diff(offsets).clip(1)), _repeated_share(words, hashes)])
+    row, mark, level = np.nonzero(shares[:, :, None] >= _STYLE_LEVELS)
+    return row << _TERM_BITS | mark * len(_STYLE_LEVELS) + level
+
+
 def _term_matrix(texts: pa.Array, wanted: np.ndarray | None = None) -> _Matrix:
     """Damped term counts. Length is discounted only mildly, so that a long text cannot hide a toxic passage."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    entries = []
-    for stem in (None, *_STEM_BYTES):
-        term = (words.hashes(stem) >> (stem or 0) & _TERMS - 1).astype(np.int64)
-        counted = words.ends - words.starts >= (stem or 0)
+    whole = words.hashes()
+    entries = [_style_entries(texts, words, whole)]
+    for stem in (0, *_STEM_BYTES):
+        term = ((words.hashes(stem) if stem else whole) >> stem & _TERMS - 1).astype(np.int64)
+        counted = words.ends - words.starts >= stem
         if wanted is not None:
             counted &= wanted[term]
         entries.append(words.text_of[counted] << _TERM_BITS | term[counted])
