@@ -61,8 +61,10 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 def _fit_machine(profiles: np.ndarray, side: np.ndarray, cost: float) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, for rows on side 1 or -1; those on 0 sit out."""
+    if not side.all():
+        profiles, side = profiles[side != 0], side[side != 0]
     share = np.where(side > 0, 1 / (side > 0).sum(), 1 / (side < 0).sum())
-    weight = cost * np.abs(side) * share * np.count_nonzero(side) / 2
+    weight = cost * share * len(side) / 2
 
     def objective(normal: np.ndarray) -> tuple[float, np.ndarray]:
         shortfall = np.maximum(1 - side * (profiles @ normal.astype(np.float32)), 0)
