@@ -202,3 +202,26 @@ def test_purchases_of_rare_products_alone_decide_a_taste(spark):
     offered = recommendations.recommend(sales, QUARTER_CUTOFF, count=700, factors=4, tastes=3)
     scores = {(row.cliente_id, row.producto_id): row.score for row in offered.collect()}
     assert scores[1100, 1005] > scores[1100, 2005] and scores[2100, 2005] > scores[2100, 1005]
+
+
+def test_offers_from_the_shortlist_equal_those_from_the_whole_ranking(spark, monkeypatch):
+    bought = [(customer, (customer * 7 + n * n) % 41) for customer in range(40) for n in range(customer % 20 + 1)]
+    days = ["2024-01-05", "2024-02-05", "2024-11-05"]
+    sales = frame(spark, "ventas", [(n, *pair, days[n % 3], 1, "1.00") for n, pair in enumerate(bought)])
+    repeat, expanded = recommendations.repeat_rows, []
+
+    def count_and_repeat(customers, *arguments):
+        expanded.append(customers.count())
+        return repeat(customers, *arguments)
+
+    def three_tastes(owned, users, *_):
+        return users.selectExpr("cliente_id", "count AS owns", "int(cliente_id % 3) AS taste")
+
+    monkeypatch.setattr(recommendations, "repeat_rows", count_and_repeat)
+    monkeypatch.setattr(recommendations, "_with_tastes", three_tastes)
+    offers = bag(recommendations.recommend(sales, QUARTER_CUTOFF))
+    assert expanded == [0]
+    for places in (15, 0):
+        monkeypatch.setattr(recommendations, "_SHORTLIST", places)
+        assert bag(recommendations.recommend(sales, QUARTER_CUTOFF)) == offers
+    assert 0 < expanded[1] < expanded[2] == len(offers) / 10

@@ -18,7 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hashed, lookup
 from tillbook.operators.ordering import with_row_number
 from tillbook.operators.repeat import repeat_rows
 from tillbook.scratch import materialize
@@ -28,6 +28,12 @@ from tillbook.session import together
 _PRIOR_CUSTOMERS = 20
 _MIN_TASKS = 4
 _PURCHASES_PER_TASK = 2_000_000
+# Every pass of the factorisation sends each vector to each block that needs it, so blocks are as large as
+# a task can hold, at twelve bytes a purchase.
+_PURCHASES_PER_BLOCK = 32_000_000
+# This many first places of each taste's ranking are sent to every task.
+_SHORTLIST = 1_000
+_PAIR = ["cliente_id", "producto_id"]
 
 
 def _numbered(owned: DataFrame, key: str, name: str) -> DataFrame:
@@ -43,12 +49,13 @@ def _with_tastes(owned: DataFrame, users: DataFrame, items: DataFrame, factors:
 
     # Both fits start from values drawn by position, so their layout must follow from the data alone.
     tasks = max(_MIN_TASKS, purchases // _PURCHASES_PER_TASK)
+    blocks = max(_MIN_TASKS, purchases // _PURCHASES_PER_BLOCK)
     ratings = materialize(
-        owned.join(users, "cliente_id")
-        .join(items, "producto_id")
+        owned.join(hashed(users), "cliente_id")
+        .join(hashed(items), "producto_id")
         .select("user", "item", F.lit(1.0).alias("rating"))
     )
-    als = ALS(rank=factors, implicitPrefs=True, alpha=10.0, seed=0, numUserBlocks=tasks, numItemBlocks=tasks)
+    als = ALS(rank=factors, implicitPrefs=True, alpha=10.0, seed=0, numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(ratings.repartition(tasks, "user", "item").sortWithinPartitions("user", "item"))
     vectors = materialize(model.userFactors).repartition(tasks, "id").sortWithinPartitions("id")
     directions = Normalizer(inputCol="factors", outputCol="features").transform(
@@ -71,7 +78,7 @@ def _rankings(owned: DataFrame, customers: DataFrame, products: int) -> DataFram
         for number, (taste, size) in enumerate(members.items())
     ]
     scored = (
-        owned.join(customers, "cliente_id")
+        owned.join(hashed(customers), "cliente_id")
         .groupBy("producto_id")
         .agg(F.array(scores).alias("scores"))
         .select("producto_id", F.inline("scores"))
@@ -80,15 +87,52 @@ def _rankings(owned: DataFrame, customers: DataFrame, products: int) -> DataFram
     return ranked.select("taste", (F.col("row") - F.col("ahead")).alias("place"), "producto_id", "score")
 
 
+def _from_shortlist(customers: DataFrame, purchases: DataFrame, shortlist: DataFrame, count: int) -> DataFrame:
+    """The offers for customers who cannot own too much of their taste's shortlist. No candidate is shuffled."""
+    product, is_owned = F.col("producto_id"), F.col("owned")
+    in_order = F.sort_array(F.collect_list(F.struct("place", product)))["producto_id"]
+    bought = (
+        purchases.join(F.broadcast(shortlist), "producto_id", "left_semi")
+        .groupBy("cliente_id")
+        .agg(
+            F.collect_list(F.when(is_owned, product)).alias("had"),
+            F.collect_list(F.when(~is_owned, product)).alias("later"),
+        )
+    )
+    had, later = (F.coalesce(name, F.array()) for name in ("had", "later"))
+    offers = F.slice(F.array_except(F.slice("best", 1, F.size(had) + count), had), 1, count)
+    return (
+        customers.join(bought, "cliente_id", "left")
+        .join(F.broadcast(shortlist.groupBy("taste").agg(in_order.alias("best"))), "taste")
+        .select("cliente_id", "taste", "later", F.posexplode(offers).alias("ahead", "producto_id"))
+        .join(F.broadcast(shortlist), ["taste", "producto_id"])
+        .withColumns({"rank_no": F.col("ahead") + 1, "bought_later": F.array_contains(later, product)})
+        .select("cliente_id", "rank_no", "producto_id", "score", "bought_later")
+    )
+
+
+def _from_rankings(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The offers for customers with any number of products, from the places within their `reach`."""
+    places = repeat_rows(customers, F.col("reach"), "place")
+    # Every place has a product. The join is outer only so that these many rows are never the side broadcast.
+    return (
+        lookup(places, rankings, ["taste", "place"], "left")
+        .join(purchases.join(hashed(customers), "cliente_id", "left_semi"), _PAIR, "left")
+        .where(~F.col("owned").eqNullSafe(True))
+        .withColumn("rank_no", F.row_number().over(Window.partitionBy("cliente_id").orderBy("place")))
+        .where(F.col("rank_no") <= count)
+        .select("cliente_id", "rank_no", "producto_id", "score", F.col("owned").isNotNull().alias("bought_later"))
+    )
+
+
 def recommend(sales: DataFrame, cutoff: date, count: int = 10, factors: int = 16, tastes: int = 16) -> DataFrame:
     """The best products that each customer had not bought by the cutoff, and whether they were `bought_later`."""
-    pair = ["cliente_id", "producto_id"]
     purchases = materialize(
-        sales.dropna(subset=[*pair, "fecha"])
-        .groupBy(pair)
+        sales.dropna(subset=[*_PAIR, "fecha"])
+        .groupBy(_PAIR)
         .agg((F.min("fecha") <= cutoff).alias("owned"))
     )
-    owned = purchases.where("owned").select(pair)
+    owned = purchases.where("owned").select(_PAIR)
     users, items = together(
         sales.sparkSession,
         lambda: _numbered(owned, "cliente_id", "user"),
@@ -96,14 +140,10 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 10, factors: int = 16
     )
     products = items.count()
     customers = materialize(_with_tastes(owned, users, items, factors, tastes))
+    rankings = _rankings(owned, customers, products)
 
-    # Every place has a product. The join is outer only so that these many rows are never the side broadcast.
-    places = repeat_rows(customers, F.least(F.col("owns") + count, F.lit(products)), "place")
-    return (
-        lookup(places, _rankings(owned, customers, products), ["taste", "place"], "left")
-        .join(purchases, pair, "left")
-        .where(~F.col("owned").eqNullSafe(True))
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("cliente_id").orderBy("place")))
-        .where(F.col("rank_no") <= count)
-        .select("cliente_id", "rank_no", "producto_id", "score", F.col("owned").isNotNull().alias("bought_later"))
+    customers = customers.withColumn("reach", F.least(F.col("owns") + count, F.lit(products)))
+    is_near, shortlist = F.col("reach") <= _SHORTLIST, materialize(rankings.where(F.col("place") <= _SHORTLIST))
+    return _from_shortlist(customers.where(is_near), purchases, shortlist, count).unionByName(
+        _from_rankings(materialize(customers.where(~is_near)), purchases, rankings, count)
     )

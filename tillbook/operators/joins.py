@@ -7,11 +7,15 @@ before or after, defeats it: Spark shares one shuffle between the two and a hot
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About the least that a stored row with an id takes.
+_ROW_BYTES = 10
+
 
 def regrouped(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows with their keys restated as expressions, so that Spark reuses no partitioning by them."""
@@ -32,6 +36,22 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def outgrows_broadcast(table: DataFrame) -> bool:
+    """Whether a table has too many rows for the session's broadcast threshold. The rows are counted."""
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
+    return table.count() * _ROW_BYTES > int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def hashed(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Have the next join hold this side in hash tables, one per shuffle partition, if it is too large to broadcast.
+
+    Spark would otherwise sort both sides, and a task would hold every row that the other side has of a hot
+    key. Now those rows only stream past. For an aggregate, name its `source`, which is cheaper to count.
+    """
+    return side.hint("shuffle_hash") if outgrows_broadcast(side if source is None else source) else side
+
+
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key is not null and stands on no row of `known`."""
     ids = known.select(key).distinct().withColumn(flag, F.lit(False))
