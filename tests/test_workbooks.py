@@ -10,7 +10,7 @@ from tests.support import awkward, by_hand, xlsx
 from tests.support.rows import bag, frame, records
 from tests.support.xlsx import Xml
 from tillbook.schema import SALES
-from tillbook.sources import landing, queries, workbooks
+from tillbook.sources import landing, queries, workbooks, xlsx_reader
 from tillbook.sources.xlsx_reader import Workbook
 
 
@@ -163,3 +163,35 @@ def test_a_lone_file_can_stand_for_a_folder(spark, tmp_path):
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         workbooks.read_workbooks(spark, tmp_path / "absent")
+
+
+def large_book(*last_rows) -> bytes:
+    """A plain sheet with odd values of every kind, all made up for the test."""
+    texts = ["ñ🙂", " a\nb ", "a\r\nb", "<&>", "_x000D_", "a_b", "", "=1", "1.50"]
+    numbers = map(Decimal, ["0", "-0.00", "100", "100.00", "12.50", "0.05", "1.0", "1E+3", "9999999999999.99"])
+    stored = [Xml(f"<c><v>{text}</v></c>") for text in ("", "007", "07.10", "1.0049999999999999", "9" * 20 + ".10")]
+    values = [*texts, *numbers, *stored, None, True, date(2023, 1, 1), Xml('<c s="3"><v>5.10</v></c>')]
+    rows = [[values[(n + column) % len(values)] for column in range(n % 7)] for n in range(1_500)]
+    return xlsx.workbook({"ventas": [["a", "b", None, "a", 5], *rows, *last_rows]})
+
+
+def test_a_large_plain_sheet_is_not_parsed_cell_by_cell(monkeypatch):
+    parse, parsed = Workbook._value, []
+    monkeypatch.setattr(Workbook, "_value", lambda book, cell: parsed.append(cell) or parse(book, cell))
+    monkeypatch.setattr(xlsx_reader, "_BLOCK_BYTES", 20_000)
+    book = Workbook(large_book())
+    blocks = book.plain_cells("ventas")
+    cells = [tuple(cell.values()) for block in blocks for cell in block.to_pylist()]
+    assert len(blocks) > 1 and len(parsed) < len(cells) / 20
+    assert cells == [(row_no, *cell) for row_no, row in book.rows("ventas") for cell in row]
+
+
+def test_a_sheet_decodes_alike_whether_it_is_plain_or_not(spark):
+    def decoded(*last_rows):
+        return workbooks.decode(frame(spark, "contenido binary", [(large_book(*last_rows),)])).collect()
+
+    assert decoded() == decoded(Xml('<row r="9999"/>'))
+    # The damage is made up for the test.
+    for cell in ("<c><v>1</c>", "<c><v>x</v></c>", '<c t="inlineStr"><is><t>&x;</t></is></c>'):
+        (record,) = decoded([Xml(cell)])
+        assert record.error

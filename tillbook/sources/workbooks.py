@@ -11,8 +11,9 @@ by its exact header, the leftmost if it is repeated.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from itertools import islice
+from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,21 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return dealt_out(landing.read(), landing.task_count(_BYTES_PER_TASK))
 
 
-def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]:
+def _data_records(cells: pa.RecordBatch, headers: dict[int, str], shared: pa.StructArray) -> pa.StructArray:
+    """The records of the data rows in a batch of plain cells. One `shared` record gives their other fields."""
+    cells = cells.slice(np.searchsorted(cells["row_no"].to_numpy(), 2))
+    row_no, starts = np.unique(cells["row_no"].to_numpy(), return_index=True)
+    columns = cells["column_no"].dictionary_encode()
+    header = pa.array(map(headers.get, columns.dictionary.to_pylist()), pa.string()).take(columns.indices)
+    list_type = shared.type["cells"].type
+    described = pa.StructArray.from_arrays([header, *cells.columns[1:]], fields=list(list_type.value_type))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(cells)), pa.int32()), described, list_type)
+    *others, _, _ = shared.take(np.zeros(len(row_no), np.int32)).flatten()
+    return pa.StructArray.from_arrays([*others, pa.array(row_no, pa.int32()), lists], fields=list(shared.type))
+
+
+def _records(content: bytes, data_of: Collection[str] | None, record_type: pa.DataType) -> Iterator[tuple | pa.Array]:
+    """The records of one file, one by one or, for the data rows of a plain sheet, in arrays."""
     book = Workbook(content)
     sheets = list(book.sheets)
     yield sheets, None, None, None, None, None
@@ -55,23 +70,35 @@ def _records(content: bytes, data_of: Collection[str] | None) -> Iterator[tuple]
         is_wanted = data_of is None or sheet in data_of
         if not is_wanted:
             book.check(sheet)
+        plain = book.plain_cells(sheet) if is_wanted else []
         headers, first_row, data_rows = {}, [], 0 if is_wanted else None
-        for row_no, cells in islice(book.rows(sheet), None if is_wanted else 1):
+        for row_no, cells in islice(book.rows(sheet), None if plain is None else 1):
             if row_no == 1:
                 leftmost = {text: column for column, kind, text in sorted(cells, reverse=True) if kind == "text"}
                 headers, first_row = {column: text for text, column in leftmost.items()}, sorted(cells)
-            elif is_wanted:
+            elif plain is None:
                 data_rows += 1
                 yield sheets, None, sheet, None, row_no, [(headers.get(cell[0]), *cell) for cell in cells]
+        for cells in plain or []:
+            records = _data_records(cells, headers, pa.array([{"sheets": sheets, "sheet": sheet}], record_type))
+            data_rows += len(records)
+            yield records
         yield sheets, None, sheet, data_rows, 1, [(headers.get(cell[0]), *cell) for cell in first_row]
 
 
+def _in_arrays(records: Iterator[tuple | pa.Array], record_type: pa.DataType) -> Iterator[pa.Array]:
+    for is_single, run in groupby(records, lambda record: isinstance(record, tuple)):
+        if is_single:
+            while chunk := list(islice(run, _RECORDS_PER_BATCH)):
+                yield pa.array(chunk, record_type)
+        else:
+            yield from filter(len, run)
+
+
 def _unpack(content: bytes, data_of: Collection[str] | None, record_type: pa.DataType) -> list[pa.Array]:
     """All records of one file, held back until its end: damage anywhere makes the whole file unreadable."""
-    records = _records(content, data_of)
     try:
-        chunks = iter(lambda: list(islice(records, _RECORDS_PER_BATCH)), [])
-        return [pa.array(chunk, record_type) for chunk in chunks]
+        return list(_in_arrays(_records(content, data_of, record_type), record_type))
     except MemoryError:
         raise
     except Exception as error:
