@@ -56,7 +56,7 @@ def report_rows(star: Star, period: Period = ALL_DATES) -> DataFrame:
 
 def with_match_count(sales: DataFrame, table: DataFrame, key: str, name: str, how: str = "inner") -> DataFrame:
     """Add the number of rows of a dimension that each sale matches, without multiplying the sale."""
-    return lookup(sales, table.groupBy(key).agg(F.count("*").alias(name)), key, how)
+    return lookup(sales, hashed(table.groupBy(key).agg(F.count("*").alias(name)), table), key, how)
 
 
 def with_categories(sales: DataFrame, products: DataFrame, *more: str) -> DataFrame:
@@ -88,7 +88,7 @@ def product_totals(star: Star, by: Sequence[str] = (), weight: str | None = None
     `weight` one that says how often each sale counts.
     """
     totals = _totals_per_id(star.sales, PRODUCTS.key, star.customers, CUSTOMERS.key, by, weight)
-    return with_products(totals, star.products)
+    return with_products(totals, hashed(star.products))
 
 
 def customer_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
