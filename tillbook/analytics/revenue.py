@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, month_start
 from tillbook.operators.headline import add_up
+from tillbook.operators.joins import spread_by
 from tillbook.operators.ordering import with_sum_before
 from tillbook.operators.star import Star, date_bounds, product_totals, with_categories, with_match_count
 from tillbook.schema import TOTAL
@@ -45,7 +46,7 @@ def rollup(star: Star) -> DataFrame:
     )
     flags, times = _count_buyers_once(), F.col("customer_rows")
     months = (
-        with_match_count(per_buyer, star.customers, "cliente_id", "customer_rows")
+        with_match_count(spread_by(per_buyer, "cliente_id"), star.customers, "cliente_id", "customer_rows")
         .withColumns(flags)
         .groupBy("month_start", "categoria")
         .agg(

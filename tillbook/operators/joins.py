@@ -52,6 +52,14 @@ def hashed(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return side.hint("shuffle_hash") if outgrows_broadcast(side if source is None else source) else side
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by key over all shuffle partitions, for a step that needs far more memory than they take.
+
+    Spark would merge the partitions by their compressed size, whatever is done with them next.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key is not null and stands on no row of `known`."""
     ids = known.select(key).distinct().withColumn(flag, F.lit(False))

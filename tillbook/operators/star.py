@@ -65,7 +65,7 @@ def with_categories(sales: DataFrame, products: DataFrame, *more: str) -> DataFr
     `product_rows` says how many product rows a pair stands for.
     """
     kinds = products.groupBy(PRODUCTS.key, "categoria", *more).agg(F.count("*").alias("product_rows"))
-    return sales.join(kinds, PRODUCTS.key)
+    return lookup(sales, hashed(kinds, products), PRODUCTS.key)
 
 
 def _totals_per_id(
