@@ -1,13 +1,18 @@
 """What merges and constrained loads leave in the store."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import plan_of
 from tests.support.rows import bag, failing, frame, local
 from tests.support.sql import assert_matches_sql
+from tillbook.operators.merge import rows_of_ids
 from tillbook.plans import incremental, merging, queries
 from tillbook.quality.constraints import scorecard
 from tillbook.schema import CUSTOMERS, SALES
+from tillbook.session import configured
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.tables import LoadId
 
@@ -132,3 +137,14 @@ def test_a_summary_can_join_late_and_a_stopped_load_is_finished_by_the_next(stor
         apply_batches(broken, data, 1)
     apply_batches(live, data, 3, 9)
     assert_matches_sql(summary.read(), queries.category_summary_refresh, data.folder)
+
+
+def test_the_rows_of_many_ids_are_found_without_shuffling_the_history(spark):
+    history = spark.range(100_000).select(F.nullif(F.col("id") % 50_000 - 100, F.lit(7)).alias("venta_id"))
+    wanted = [*range(-100, 49_900, 100)]
+    ids = frame(spark, "venta_id bigint", zip([*wanted, 0, None, 2**62]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of_ids(history, ids, "venta_id")
+        assert bag(found) == bag(zip(wanted * 2))
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(found, "formatted"))
+    assert 0 < max(map(float, shuffled)) < 2_000

@@ -181,20 +181,15 @@ class LiveSales:
             self._publish_last_changes()
 
     def _changes(self, arriving: DataFrame) -> DataFrame:
-        key, arrival = SALES.key, F.struct(*ARRIVAL_ORDER)
-        stored, candidates = self.versions.read_near(arriving), latest(arriving, key)
+        key, held = SALES.key, F.col("held")
+        stored = self.versions.read_near(arriving).select(key, F.struct("*").alias("held"))
+        is_later = F.struct(*ARRIVAL_ORDER) > F.struct(*[held[name].alias(name) for name in ARRIVAL_ORDER])
+        # One join finds both the winners and the versions that they displace.
+        winners = materialize(latest(arriving, key).join(stored, key, "left").where(held.isNull() | is_later))
+        displaced = [winners.where(held.isNotNull()).select("held.*")]
         if self.history is not None:
-            # Knowing their true size, Spark can broadcast a small load's ids instead of shuffling the history.
-            candidates = materialize(candidates)
-        winners = (
-            candidates.join(stored.select(key, arrival.alias("held")), key, "left")
-            .where(F.col("held").isNull() | (arrival > F.col("held")))
-            .drop("held")
-        )
-        displaced = [stored.join(winners, key, "left_semi")]
-        if self.history is not None:
-            displaced.append(rows_of_ids(self.history, candidates.join(stored, key, "left_anti"), key))
-        return union_all([_signed(winners, 1), _signed(union_all(displaced), -1)])
+            displaced.append(rows_of_ids(self.history, winners.where(held.isNull()), key))
+        return union_all([_signed(winners.drop("held"), 1), _signed(union_all(displaced), -1)])
 
     def _publish_last_changes(self) -> None:
         if load := self._last_changes.last_load:
