@@ -10,7 +10,7 @@ from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, Period
 from tillbook.operators import periods
 from tillbook.operators.headline import FIGURES, add_up, dated_headline, headline, name_totals
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, spread_by
 from tillbook.operators.ordering import scatter, with_row_number, with_sum_before
 from tillbook.operators.star import Star, customer_totals, product_totals, report_rows, with_products
 from tillbook.scratch import materialize
@@ -75,7 +75,8 @@ def requested_kpis(star: Star, requests: DataFrame) -> DataFrame:
 
     # One row per calendar day at most, so this side is always small.
     sales = star.sales.join(F.broadcast(calendar.select("fecha", "stretch").distinct()), "fecha")
-    totals = name_totals(star.with_sales(sales), ["stretch"])
+    # With all sums of a name in one task, their repeats for each period are added up without a shuffle.
+    totals = spread_by(name_totals(star.with_sales(sales), ["stretch"]), "side", "name")
     per_period = lookup(totals, calendar.select("stretch", *ends).distinct(), "stretch")
     records = headline(add_up(per_period, *ends, "side", "name"), ends)
     return lookup(asked, records, ends).select("solicitud_id", "destinatario", *FIGURES)
