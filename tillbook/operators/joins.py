@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # About the least that a stored row with an id takes.
 _ROW_BYTES = 10
+# About how many times smaller text is when stored.
+_TEXT_COMPRESSION = 4
 
 
 def regrouped(rows: DataFrame, *keys: str) -> DataFrame:
@@ -36,11 +38,15 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def outgrows_broadcast(table: DataFrame) -> bool:
-    """Whether a table has too many rows for the session's broadcast threshold. The rows are counted."""
+def _broadcast_bytes(table: DataFrame) -> int:
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
-    return table.count() * _ROW_BYTES > int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def outgrows_broadcast(table: DataFrame) -> bool:
+    """Whether a table has too many rows for the session's broadcast threshold. The rows are counted."""
+    return table.count() * _ROW_BYTES > _broadcast_bytes(table)
 
 
 def hashed(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -52,6 +58,18 @@ def hashed(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return side.hint("shuffle_hash") if outgrows_broadcast(side if source is None else source) else side
 
 
+def as_dimension(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Have the next join broadcast this side of numbers and text if it measures small enough, and else hash it.
+
+    `hashed` leaves a side of few rows to Spark, which still sorts both sides if its own estimate is over the
+    threshold. Here the other side always streams. For an aggregate, name its `source`, which is cheaper to measure.
+    """
+    lengths = [F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in side.dtypes if kind == "string"]
+    rows, *text_bytes = (side if source is None else source).agg(F.count("*"), *lengths).first()
+    stored_bytes = max(rows * _ROW_BYTES, sum(text_bytes) // _TEXT_COMPRESSION)
+    return side.hint("shuffle_hash" if stored_bytes > _broadcast_bytes(side) else "broadcast")
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows dealt by key over all shuffle partitions, for a step that needs far more memory than they take.
 

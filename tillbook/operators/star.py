@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES, Period
-from tillbook.operators.joins import hashed, lookup
+from tillbook.operators.joins import as_dimension, hashed, lookup
 from tillbook.schema import CUSTOMERS, PRODUCTS, TABLES, TableSpec
 
 
@@ -47,11 +47,11 @@ def with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def report_rows(star: Star, period: Period = ALL_DATES) -> DataFrame:
     """The report rows of a period.
 
-    No join is forced to broadcast: both dimensions grow with the business, so Spark decides by their
-    size and splits hot ids when it shuffles. The sales stream past a large dimension without being sorted.
+    Both dimensions grow with the business, so each is measured and broadcast only while it is small. Spark
+    splits hot ids when it shuffles. The sales stream past a dimension of any size without being sorted.
     """
-    sales = star.sales.where(period.contains())
-    return with_products(with_customers(sales, hashed(star.customers)), hashed(star.products))
+    sales, names = star.sales.where(period.contains()), star.customers.select(CUSTOMERS.key, "nombre")
+    return with_products(with_customers(sales, as_dimension(names)), as_dimension(star.products))
 
 
 def with_match_count(sales: DataFrame, table: DataFrame, key: str, name: str, how: str = "inner") -> DataFrame:
