@@ -81,6 +81,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key is not null and stands on no row of `known`."""
     ids = known.select(key).distinct().withColumn(flag, F.lit(False))
-    return lookup(rows, hashed(ids, known), key, "left").select(
+    return lookup(rows, as_dimension(ids, known), key, "left").select(
         *rows.columns, F.coalesce(flag, F.col(key).isNotNull()).alias(flag)
     )
