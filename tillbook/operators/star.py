@@ -56,7 +56,7 @@ def report_rows(star: Star, period: Period = ALL_DATES) -> DataFrame:
 
 def with_match_count(sales: DataFrame, table: DataFrame, key: str, name: str, how: str = "inner") -> DataFrame:
     """Add the number of rows of a dimension that each sale matches, without multiplying the sale."""
-    return lookup(sales, hashed(table.groupBy(key).agg(F.count("*").alias(name)), table), key, how)
+    return lookup(sales, as_dimension(table.groupBy(key).agg(F.count("*").alias(name)), table), key, how)
 
 
 def with_categories(sales: DataFrame, products: DataFrame, *more: str) -> DataFrame:
