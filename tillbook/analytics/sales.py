@@ -76,7 +76,7 @@ def requested_kpis(star: Star, requests: DataFrame) -> DataFrame:
     # One row per calendar day at most, so this side is always small.
     sales = star.sales.join(F.broadcast(calendar.select("fecha", "stretch").distinct()), "fecha")
     # With all sums of a name in one task, their repeats for each period are added up without a shuffle.
-    totals = spread_by(name_totals(star.with_sales(sales), ["stretch"]), "side", "name")
+    totals = spread_by(name_totals(star.with_sales(sales), ["stretch"], partial=True), "side", "name")
     per_period = lookup(totals, calendar.select("stretch", *ends).distinct(), "stretch")
     records = headline(add_up(per_period, *ends, "side", "name"), ends)
     return lookup(asked, records, ends).select("solicitud_id", "destinatario", *FIGURES)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.dates import ALL_DATES
+from tillbook.operators.joins import is_hot
 from tillbook.operators.star import Star, date_bounds, with_match_count
 from tillbook.schema import CUSTOMERS, PRODUCTS
 
@@ -31,7 +32,9 @@ def _widest_period() -> list[Column]:
     return [F.min("fecha_min").alias("fecha_min"), F.max("fecha_max").alias("fecha_max")]
 
 
-def _dated_name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def _dated_name_totals(
+    star: Star, by: Sequence[str] = (), weight: str | None = None, partial: bool = False
+) -> DataFrame:
     """`name_totals` with the `PERIOD` of each group's sales, also of those without report rows."""
     sales = with_match_count(star.sales.where(ALL_DATES.contains()), star.customers, CUSTOMERS.key, "customers", "left")
     sales = with_match_count(sales, star.products, PRODUCTS.key, "products", "left")
@@ -44,27 +47,37 @@ def _dated_name_totals(star: Star, by: Sequence[str] = (), weight: str | None =
     def names(side: str, key: str, table: DataFrame) -> DataFrame:
         return table.select(F.lit(side).alias("side"), F.col(key).alias("id"), F.col("nombre").alias("name"))
 
+    def per_name(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*by, "side", "name").agg(
+            money.total("total").alias("total"), F.sum("total_registros").alias("total_registros"), *_widest_period()
+        )
+
     both = F.array(entry("producto", PRODUCTS.key, "customers"), entry("cliente", CUSTOMERS.key, "products"))
     named = names("producto", PRODUCTS.key, star.products).union(names("cliente", CUSTOMERS.key, star.customers))
     weighted = money.total("monto_total", F.col("times"))
-    return (
+    per_id = (
         sales.select(*by, "monto_total", *[F.col("fecha").alias(end) for end in PERIOD], F.inline(both))
         .groupBy(*by, "side", "id")
-        .agg(weighted.alias("total"), F.sum("times").alias("times"), *_widest_period())
-        .join(named, ["side", "id"], "left")
-        .groupBy(*by, "side", "name")
-        .agg(money.total("total").alias("total"), F.sum("times").alias("total_registros"), *_widest_period())
+        .agg(weighted.alias("total"), F.sum("times").alias("total_registros"), *_widest_period())
     )
+    if not partial:
+        return per_name(per_id.join(named, ["side", "id"], "left"))
+    is_common = is_hot(named, "side", "name")
+    common, rare = (per_id.join(named.where(test), ["side", "id"]).drop("id") for test in (is_common, ~is_common))
+    return per_name(common).unionByName(rare)
 
 
-def name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def name_totals(star: Star, by: Sequence[str] = (), weight: str | None = None, partial: bool = False) -> DataFrame:
     """Revenue and report rows per `side` ('producto' or 'cliente') and `name`, from one pass over the sales.
 
     The report rows are never built: on each side, sales are weighted by their matches on the other and
     summed per id before any name is attached. These figures add up over periods and loads, which the
     headline itself does not.
+
+    `partial` totals save a shuffle for a caller that gathers and adds them up by name anyway. Namesakes then
+    keep a row each, unless their name is so common that it would swamp the task that gathers it.
     """
-    return _dated_name_totals(star, by, weight).drop(*PERIOD)
+    return _dated_name_totals(star, by, weight, partial).drop(*PERIOD)
 
 
 def name_totals_of_rows(report_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -69,12 +69,26 @@ def as_dimension(side: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return side.hint("shuffle_hash" if stored_bytes > _broadcast_bytes(side) else "broadcast")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows dealt by key over all shuffle partitions, for a step that needs far more memory than they take.
 
     Spark would merge the partitions by their compressed size, whatever is done with them next.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def is_hot(rows: DataFrame, *keys: str) -> Column:
+    """A test for the keys that hold more than one shuffle partition's share of the rows, which are counted.
+
+    There are fewer such keys than partitions. They go by their hash, so now and then another key passes too.
+    """
+    counts = rows.groupBy(F.hash(*keys)).count()
+    hot = counts.where(F.col("count") * _shuffle_partitions(rows) > counts.agg(F.sum("count")).scalar())
+    return F.hash(*keys).isin([digest for digest, _ in hot.collect()])
 
 
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
